@@ -8,6 +8,7 @@ merged and used to choose the splits.
 """
 
 import math
+import pickle
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,16 +16,16 @@ from functools import partial
 from typing import Self
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tripcast.models import histograms
 from tripcast.models.binning import Bins, fit_bins
 from tripcast.models.forest import NO_SPLIT, Forest
 from tripcast.models.histograms import Request, View
 from tripcast.operators.vectors import FEATURES
-from tripcast.session import materialize
+from tripcast.session import use_shared_checkpoints
 
 CHECKPOINT_EVERY = 10
 MIN_GAIN = 1e-6
@@ -37,8 +38,7 @@ MAX_SCORES_PER_TASK = 10_000_000
 MERGE_FAN_IN = 32
 MAX_COLLECTED_BYTES = 128 * 2**20
 _BYTES_PER_SUM = 20
-
-_STATE = StructType([StructField(name, BinaryType()) for name in histograms.STATE_COLUMNS])
+_SUMS_IN_CACHE = 20_000
 
 
 @dataclass(frozen=True)
@@ -52,6 +52,10 @@ class Regularisation:
     min_child_weight: float = 1.0
     max_bins: int = 64
 
+    def __post_init__(self):
+        if not (0 < self.row_share <= 1 and 0 < self.feature_share <= 1 and self.l2 > 0 and self.max_bins > 0):
+            raise ValueError(f"Shares must lie in (0, 1], and l2 and max_bins above 0: {self}")
+
 
 @dataclass(frozen=True)
 class Fit:
@@ -92,14 +96,18 @@ class Booster:
             rows.select(F.xxhash64("id"), F.col("label").cast("short"), fold.cast("short"), FEATURES)
             .toDF("seed", "label", "fold", FEATURES)
             .repartition(self._partitions, "seed")
-            .mapInArrow(partial(histograms.pack_blocks, bins=self._bins, forests=self.forests), _STATE)
+            .mapInArrow(partial(histograms.pack_blocks, bins=self._bins, forests=self.forests), "scored binary")
+            .rdd.map(lambda row: pickle.loads(row.scored))
         )
-        self._unapplied = None
+        use_shared_checkpoints(rows.sparkSession)
+        self._state.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+        self._previous = None
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:
+        self._release_previous()
         self._state.unpersist()
 
     def grow_to(self, rounds: int) -> list[Forest]:
@@ -107,7 +115,7 @@ class Booster:
         while self.forests[0].rounds < rounds:
             trees = self._grow_round(self.forests[0].rounds)
             self.forests = [old.followed_by(new) for old, new in zip(self.forests, trees.as_forests(), strict=True)]
-            self._unapplied = (trees.split, trees.value)
+            self._advance(trees)
         return self.forests
 
     def _grow_round(self, round_index: int) -> "_Trees":
@@ -117,15 +125,14 @@ class Booster:
         ask = partial(Request, self._bins, self._draw_views(random), row_salt, self._regularisation.row_share)
 
         nodes = trees.roots()
-        sums = self._start_round(ask(0, trees.split, trees.slots_for(nodes)), round_index)
+        sums = self._sum(ask(0, trees.split, trees.slots_for(nodes)))
         trees.set_totals(nodes, sums[:, -1])
-        for level in range(1, trees.depth + 1):
+        for level in range(1, trees.depth + 1 if len(self._bins.feature) else 0):
             parents, lighter, heavier = trees.split_nodes(nodes, sums, level)
             if not len(parents):
                 break
             # Only the lighter child of each split is summed; its sibling is what remains of the parent.
-            request = ask(level, trees.split, trees.slots_for(lighter))
-            summed = self._total(self._state.mapInArrow(partial(histograms.sum_nodes, request=request), _STATE), request)
+            summed = self._sum(ask(level, trees.split, trees.slots_for(lighter)))
             nodes, sums = np.append(lighter, heavier), np.vstack([summed, sums[parents] - summed])
         trees.extend_leaves()
         return trees
@@ -146,22 +153,25 @@ class Booster:
             views.append(View(models, held_out, with_totals))
         return views
 
-    def _start_round(self, request: Request, round_index: int) -> np.ndarray:
-        previous = self._state
-        state = previous.mapInArrow(partial(histograms.start_round, request=request, finished=self._unapplied), _STATE)
-        if self._unapplied is None or round_index % CHECKPOINT_EVERY == 0:
-            state = materialize(state)
-        self._state = state.persist()
-        sums = self._total(state.select("sums").where("sums IS NOT NULL"), request)
-        previous.unpersist()
-        return sums
-
-    def _total(self, partials: DataFrame, request: Request) -> np.ndarray:
+    def _sum(self, request: Request) -> np.ndarray:
+        partials = self._state.mapPartitions(partial(histograms.sum_nodes, request=request))
         count, most_bytes = self._partitions, math.prod(request.shape) * _BYTES_PER_SUM
         while count > 1 and count * most_bytes > MAX_COLLECTED_BYTES:
             count = math.ceil(count / MERGE_FAN_IN)
-            partials = partials.repartition(count).mapInArrow(partial(histograms.merge_sums, shape=request.shape), _STATE)
-        return histograms.add_partials((row.sums for row in partials.collect()), request.shape)
+            partials = partials.repartition(count).mapPartitions(partial(histograms.merge_partials, shape=request.shape))
+        return histograms.add_partials(partials.collect(), request.shape)
+
+    def _advance(self, trees: "_Trees") -> None:
+        """Add the trees to the scores. The next pass computes that, so the old scores are kept until after it."""
+        self._release_previous()
+        apply = partial(histograms.apply_trees, bins=self._bins, splits=trees.split, values=trees.value)
+        self._previous, self._state = self._state, self._state.map(apply).persist(StorageLevel.MEMORY_AND_DISK)
+        if self.forests[0].rounds % CHECKPOINT_EVERY == 0:
+            self._state.checkpoint()
+
+    def _release_previous(self) -> None:
+        if self._previous is not None:
+            self._previous.unpersist()
 
 
 class _Trees:
@@ -195,9 +205,12 @@ class _Trees:
     def split_nodes(self, nodes: np.ndarray, sums: np.ndarray, level: int) -> tuple[np.ndarray, ...]:
         """Split the nodes that gain from it. For those whose children may split again, return the row of
         `sums`, the lighter child and the heavier child."""
-        chosen, split, gain, right = self._best_splits(sums)
-        parent, left = nodes[chosen], sums[chosen, -1] - right
-        self.split.flat[parent], self._gain.flat[parent] = split, gain
+        step = max(1, _SUMS_IN_CACHE // sums.shape[1])
+        found = [self._best_splits(sums[start : start + step]) for start in range(0, len(sums), step)]
+        split, gain, right = map(np.concatenate, zip(*found, strict=True))
+        chosen = np.flatnonzero(gain > MIN_GAIN)
+        parent, right, left = nodes[chosen], right[chosen], (sums[:, -1] - right)[chosen]
+        self.split.flat[parent], self._gain.flat[parent] = split[chosen], gain[chosen]
         left_child = parent + parent % self._n_nodes + 1
         self.set_totals(left_child, left)
         self.set_totals(left_child + 1, right)
@@ -221,24 +234,20 @@ class _Trees:
             for model, fit in enumerate(self._fits)
         ]
 
-    def _best_splits(self, sums: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For each row of `sums` that has a useful split: the row, the bin, the gain and the right child's totals."""
-        bins, l2, least = self._bins, self._regularisation.l2, max(self._regularisation.min_child_weight, 1e-9)
-        before = np.cumsum(sums, axis=1) - sums
-        outer = before[:, bins.end] - before[:, bins.first]
-        node, split = np.nonzero((outer.imag >= least) & (outer.imag <= sums[:, -1:].imag - least))
-        outer, total = outer[node, split], sums[node, -1]
+    def _best_splits(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per row of `sums`: the bin of the best split, its gain, and the totals of its right child."""
+        bins, l2, least = self._bins, self._regularisation.l2, self._regularisation.min_child_weight
 
         def worth(totals: np.ndarray) -> np.ndarray:
             return totals.real**2 / (totals.imag + l2)
 
-        gain = worth(outer) + worth(total - outer) - worth(total)
-        most = np.full(len(sums), MIN_GAIN)
-        np.maximum.at(most, node, gain)
-        winners = np.flatnonzero(gain == most[node])
-        best = winners[np.unique(node[winners], return_index=True)[1]]
-        right = np.where(bins.threshold[split[best]] < 0, total[best] - outer[best], outer[best])
-        return node[best], split[best], gain[best], right
+        before = np.cumsum(sums, axis=1) - sums
+        outer = before.take(bins.end, axis=1) - before.take(bins.first, axis=1)
+        inner = sums[:, -1:] - outer
+        apart = (worth(outer) + worth(inner)) * (np.minimum(outer.imag, inner.imag) >= least)
+        best = np.arange(len(sums)), apart.argmax(axis=1)
+        right = np.where(bins.threshold[best[1]] < 0, inner[best], outer[best])
+        return best[1], apart[best] - worth(sums[:, -1]), right
 
 
 def _partitions_for(n_scores: int, rows: DataFrame) -> int:

@@ -6,7 +6,7 @@ the rows are partitioned and whichever tasks are retried.
 """
 
 import pickle
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,9 +15,11 @@ import pyarrow as pa
 from tripcast.models.binning import Bins
 from tripcast.models.forest import NO_SPLIT, Forest, descend, finite_entries, margins, pick, softmax
 
-STATE_COLUMNS = ("block", "margins", "sums")
+# A block's fields with its scores [model, class, row]; and the non-zero cells of histograms with their sums.
+Scored = tuple[tuple, np.ndarray]
+Partial = tuple[np.ndarray, np.ndarray]
 
-_GRID = 2.0**16
+_STEPS_PER_UNIT = 2.0**16
 
 
 class Block(NamedTuple):
@@ -68,44 +70,34 @@ def pack_blocks(batches: Iterator[pa.RecordBatch], bins: Bins, forests: Sequence
         order = np.argsort(binned.astype(np.min_scalar_type(len(edges))), kind="stable")
         starts = np.searchsorted(binned[order], np.arange(len(edges) + 2))
         block = (*(batch[name].to_numpy() for name in ("seed", "label", "fold")), row[order], starts)
-        yield _state_row(block=block, margins=np.stack([margins(forest, batch["features"]) for forest in forests]))
+        scores = np.stack([margins(forest, batch["features"]) for forest in forests])
+        yield pa.record_batch({"scored": [pickle.dumps((block, scores))]})
 
 
-def start_round(
-    batches: Iterator[pa.RecordBatch], request: Request, finished: tuple[np.ndarray, np.ndarray] | None
-) -> Iterator[pa.RecordBatch]:
-    """Add the (splits, values) of the trees just finished to the scores, and sum the next roots on the way."""
-    sums = np.zeros(request.shape, complex)
-    for block, scores in _read_blocks(batches):
-        if finished is not None:
-            splits, values = finished
-            reached = _route(block, request.bins, splits, splits.shape[-1].bit_length() - 1)
-            scores = scores + np.stack([pick(*model) for model in zip(values, reached, strict=True)])
-        _add_block(sums, block, scores, request)
-        yield _state_row(block=tuple(block), margins=scores)
-    yield _state_row(sums=_sparse(sums))
+def apply_trees(scored: Scored, bins: Bins, splits: np.ndarray, values: np.ndarray) -> Scored:
+    """The block with one more boosting round's trees added to its scores."""
+    block, scores = scored
+    reached = _route(Block(*block), bins, splits, splits.shape[-1].bit_length() - 1)
+    return block, scores + np.stack([pick(*model) for model in zip(values, reached, strict=True)])
 
 
-def sum_nodes(batches: Iterator[pa.RecordBatch], request: Request) -> Iterator[pa.RecordBatch]:
+def sum_nodes(partition: Iterable[Scored], request: Request) -> Iterator[Partial]:
     """One partial result for all the blocks of a partition."""
     sums = np.zeros(request.shape, complex)
-    for block, scores in _read_blocks(batches):
-        _add_block(sums, block, scores, request)
-    yield _state_row(sums=_sparse(sums))
+    for block, scores in partition:
+        _add_block(sums, Block(*block), scores, request)
+    yield _sparse(sums)
 
 
-def merge_sums(batches: Iterator[pa.RecordBatch], shape: tuple[int, int]) -> Iterator[pa.RecordBatch]:
+def merge_partials(partials: Iterable[Partial], shape: tuple[int, int]) -> Iterator[Partial]:
     """Many partial results as one."""
-    partials = (cell.as_buffer() for batch in batches for cell in batch["sums"])
-    yield _state_row(sums=_sparse(add_partials(partials, shape)))
+    yield _sparse(_dense(partials, shape))
 
 
-def add_partials(partials: Iterator[bytes], shape: tuple[int, int]) -> np.ndarray:
-    """The dense sum of partial results."""
-    sums = np.zeros(shape, complex)
-    for partial in partials:
-        cells, values = pickle.loads(partial)
-        sums.reshape(-1)[cells] += values
+def add_partials(partials: Iterable[Partial], shape: tuple[int, int]) -> np.ndarray:
+    """The histograms that the partial results add up to."""
+    sums = _dense(partials, shape)
+    sums *= 1 / _STEPS_PER_UNIT
     return sums
 
 
@@ -132,7 +124,7 @@ def _derivatives(scores: np.ndarray, label: np.ndarray) -> np.ndarray:
     pairs = np.empty((*scores.shape, 2))
     pairs[..., 0] = probability - (label == np.arange(len(scores))[:, None])
     pairs[..., 1] = 2 * probability * (1 - probability)
-    return (np.rint(pairs * _GRID) * (1 / _GRID)).view(complex)[..., 0]
+    return np.rint(pairs * _STEPS_PER_UNIT).view(complex)[..., 0]
 
 
 def _subset(block: Block, chosen: np.ndarray) -> Block:
@@ -157,18 +149,15 @@ def _uniform(seed: np.ndarray, salt: np.uint64) -> np.ndarray:
     return (seed.view(np.uint64) * (salt | np.uint64(1)) >> np.uint64(32)) / 2.0**32
 
 
-def _sparse(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    cells = np.flatnonzero(sums != 0)
-    return cells.astype(np.min_scalar_type(sums.size)), sums.take(cells)
+def _sparse(sums: np.ndarray) -> Partial:
+    cells = np.flatnonzero(sums.astype(bool))
+    steps = sums.take(cells).view(float)
+    narrow = np.abs(steps).max(initial=0) <= np.iinfo(np.int32).max
+    return cells.astype(np.min_scalar_type(sums.size)), steps.astype(np.int32) if narrow else steps
 
 
-def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, np.ndarray]]:
-    for batch in batches:
-        for block, scores in zip(batch["block"], batch["margins"], strict=True):
-            if block.is_valid:
-                yield Block(*pickle.loads(block.as_buffer())), pickle.loads(scores.as_buffer())
-
-
-def _state_row(**cells: object) -> pa.RecordBatch:
-    packed = {name: pickle.dumps(cells[name]) if name in cells else None for name in STATE_COLUMNS}
-    return pa.record_batch({name: pa.array([cell], pa.binary()) for name, cell in packed.items()})
+def _dense(partials: Iterable[Partial], shape: tuple[int, int]) -> np.ndarray:
+    sums = np.zeros(shape, complex)
+    for cells, steps in partials:
+        np.add.at(sums.reshape(-1), cells, steps.astype(float).view(complex))
+    return sums

@@ -5,14 +5,15 @@ A user has a few dozen non-zero features out of many hundreds. They travel throu
 """
 
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from tripcast.functions.values import constant_array, look_up, or_zero, same_values
 from tripcast.operators.layout import COUNT, FLAG, NUMBER, Layout
@@ -20,8 +21,9 @@ from tripcast.operators.small import collect_at_most
 from tripcast.operators.vocabulary import PAIR
 
 FEATURES = "features"
+MAX_DENSE_CELLS = 1_000_000
 
-_COLUMN_TYPES = {NUMBER: "double", FLAG: "int", COUNT: "bigint"}
+_COLUMN_TYPES = {NUMBER: DoubleType(), FLAG: IntegerType(), COUNT: LongType()}
 
 
 def encode_columns(layout: Layout, columns: Collection[str]) -> Column:
@@ -85,14 +87,24 @@ def to_long(rows: DataFrame, keys: Sequence[str], layout: Layout) -> DataFrame:
 
 
 def to_wide(rows: DataFrame, layout: Layout) -> DataFrame:
-    """The rows with their vector spread over one column per feature, gaps 0."""
-    kept = [name for name in rows.columns if name != FEATURES]
-    # SQL text builds hundreds of columns far faster than Column objects, and toDF accepts any name.
-    spread = (
-        f"CAST(coalesce({FEATURES}[{position}], 0D) AS {_COLUMN_TYPES[feature.kind]}) AS _{position}"
-        for position, feature in enumerate(layout)
-    )
-    return rows.selectExpr(*kept, *spread).toDF(*kept, *layout.names)
+    """The rows with their vector spread over one column per feature, gaps 0.
+
+    One scatter per Arrow batch fills all columns; a map lookup per column would search each row hundreds of times.
+    """
+    spread = StructType([StructField(feature.name, _COLUMN_TYPES[feature.kind], False) for feature in layout])
+    schema = StructType([*(field for field in rows.schema if field.name != FEATURES), *spread])
+    names, dtypes = schema.names, [kind.to_pandas_dtype() for kind in to_arrow_schema(spread).types]
+    step = max(1, MAX_DENSE_CELLS // len(names))
+
+    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+            row, position, amount = unpack(part[FEATURES])
+            dense = np.zeros((len(dtypes), len(part)))
+            dense[position, row] = amount
+            columns = (column.astype(dtype) for column, dtype in zip(dense, dtypes, strict=True))
+            yield pa.record_batch([*part.drop_columns(FEATURES).columns, *columns], names=names)
+
+    return rows.mapInArrow(scatter, schema)
 
 
 def to_ml_vector(vector: Column, size: int) -> Column:
