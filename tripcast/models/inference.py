@@ -1,6 +1,7 @@
 """Applying forests to DataFrames of feature vectors. Each function maps over the rows once and shuffles none."""
 
 from collections.abc import Callable, Collection, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +16,15 @@ from tripcast.operators.vectors import FEATURES
 
 def predict(rows: DataFrame, forest: Forest) -> DataFrame:
     """Replace `features` by `probabilities`: one per class, summing to 1."""
+    return with_probabilities(rows, partial(margins, forest))
+
+
+def with_probabilities(rows: DataFrame, scores_of: Callable[[pa.MapArray], np.ndarray]) -> DataFrame:
+    """Replace `features` by the softmax of the scores [class, row] that a function gives each batch of vectors."""
 
     def score(vectors: pa.MapArray) -> list[pa.Array]:
-        probabilities = softmax(margins(forest, vectors))
-        return [pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * forest.n_classes, probabilities.T.ravel())]
+        probabilities = softmax(scores_of(vectors))
+        return [pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * len(probabilities), probabilities.T.ravel())]
 
     return _map_vectors(rows, score, "probabilities array<double>")
 

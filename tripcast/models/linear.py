@@ -3,22 +3,26 @@
 from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcast.functions.values import constant_array
+from tripcast.models.inference import with_probabilities
 from tripcast.models.labels import encode_label, fit_labels
 from tripcast.operators.features import fit_flags
 from tripcast.operators.layout import Layout
-from tripcast.operators.vectors import FEATURES, combine, empty_vector, encode_columns, to_ml_vector
+from tripcast.operators.vectors import FEATURES, combine, encode_columns, to_ml_vector, unpack
 from tripcast.schemas import CATEGORIES, LABEL
 from tripcast.session import materialize
 from tripcast.sources.versions import load_document, save_document
 
 PENALTY = 0.005
-MAX_ITERATIONS = 2_000
-TOLERANCE = 1e-10
+MAX_ITERATIONS = 500
+TOLERANCE = 1e-6
+
+_HUGE = 1e10
 
 
 @dataclass(frozen=True)
@@ -34,10 +38,9 @@ class SoftmaxModel:
     def fit(cls, users: DataFrame, penalty: float = PENALTY) -> Self:
         """Minimise the mean log loss plus `penalty` times the sum of all squared weights, the constant's too.
 
-        MLlib never penalises an intercept, and it ignores an input that is the same in every row. So the
-        constant is passed as an ordinary input, beside one extra row of zeros that weighs as much as all
-        users together. That row's loss is the same under any weights, and every input now varies. It does
-        halve the mean loss, so the penalty is halved with it (MLlib's is regParam / 2).
+        MLlib never penalises an intercept, so the constant is passed as an ordinary input. It also divides
+        each input by its spread, which would drop the constant and let rare flags stall the optimiser. One
+        extra row with huge inputs and next to no weight evens out the spreads without moving the minimum.
         """
         profiles = materialize(users.groupBy(*CATEGORIES, LABEL).count())
         layout, labels = fit_flags(profiles), fit_labels(profiles)
@@ -45,14 +48,15 @@ class SoftmaxModel:
         if len(labels) < 2:
             return cls([[0.0] * len(labels)] * n_inputs, layout, labels, 0)
         inputs = combine(encode_columns(layout, CATEGORIES), F.create_map(F.lit(len(layout)), F.lit(1.0)))
-        zeros = profiles.agg(F.sum("count"), F.lit(0), empty_vector())
-        rows = profiles.select("count", encode_label(labels).alias("label"), inputs.alias(FEATURES)).union(zeros)
+        huge = F.map_from_arrays(F.sequence(F.lit(0), F.lit(len(layout))), F.array_repeat(F.lit(_HUGE), n_inputs))
+        evener = profiles.agg(F.sum("count") / _HUGE**2, F.lit(0), huge)
+        rows = profiles.select("count", encode_label(labels).alias("label"), inputs.alias(FEATURES)).union(evener)
         regression = LogisticRegression(
             family="multinomial",
             weightCol="count",
             fitIntercept=False,
             standardization=False,
-            regParam=penalty,
+            regParam=2 * penalty,
             maxIter=MAX_ITERATIONS,
             tol=TOLERANCE,
         )
@@ -77,14 +81,11 @@ class SoftmaxModel:
 
     def predict(self, users: DataFrame) -> DataFrame:
         """(id, probabilities) per user. Null and unseen values set no flag."""
-        weights = constant_array(self.weights, "array<double>")
-        scores = F.aggregate(
-            F.map_keys(encode_columns(self.layout, CATEGORIES)),
-            weights[len(self.layout)],
-            lambda total, position: F.zip_with(total, weights[position], lambda a, b: a + b),
-        )
-        return (
-            users.select("id", F.transform(scores, lambda score: F.exp(score)).alias("odds"))
-            .withColumn("all_odds", F.aggregate("odds", F.lit(0.0), lambda total, odds: total + odds))
-            .select("id", F.transform("odds", lambda odds: odds / F.col("all_odds")).alias("probabilities"))
-        )
+        weights = np.array(self.weights)
+
+        def scores_of(vectors: pa.MapArray) -> np.ndarray:
+            row, position, _ = unpack(vectors)
+            return np.array([own[-1] + np.bincount(row, own[position], len(vectors)) for own in weights.T])
+
+        flags = users.select("id", encode_columns(self.layout, CATEGORIES).alias(FEATURES))
+        return with_probabilities(flags, scores_of)

@@ -35,15 +35,17 @@ def with_running_total(rows: DataFrame, groups: Sequence[str], order: Sequence[s
         )
         .where(F.col("_pieces") > 1)
     )
-    local = Window.partitionBy(*(f"row.{name}" for name in piece))
-    so_far = local.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_order = Window.partitionBy(*(f"row.{name}" for name in piece)).orderBy(*order)
+    so_far = F.sum(weight).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    in_piece = F.sum(weight).over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return (
-        ranged.alias("row")
+        ranged.repartitionById(max(1, ranged.rdd.getNumPartitions()), "_range")
+        .alias("row")
         .join(F.broadcast(crossing).alias("crossing"), same_values("row", "crossing", piece), "left")
         .select(
             *(f"row.{name}" for name in rows.columns),
-            (F.sum(weight).over(so_far) + F.coalesce("_before", F.lit(0))).alias("running"),
-            F.coalesce("_total", F.sum(weight).over(local)).alias("total"),
+            (so_far + F.coalesce("_before", F.lit(0))).alias("running"),
+            F.coalesce("_total", in_piece).alias("total"),
         )
     )
 
@@ -67,7 +69,20 @@ def value_at(value: str, position: Column) -> Column:
     return F.min(F.when(F.col("running") >= position, F.col(value)))
 
 
-def median_value(value: str) -> Column:
-    """Aggregate over `with_running_total` of value counts: the median, between the middle two if even."""
+def medians(rows: DataFrame, key: str, value: str, large_keys: DataFrame) -> DataFrame:
+    """(key, median) of non-null values, exactly; the mean of the middle two for an even count.
+
+    An ordinary group is sorted as one array. The groups named in `large_keys` would not fit in one, so their
+    values are counted and ranked across tasks.
+    """
+    ordered, size = F.col("ordered"), F.size("ordered")
+    small = (
+        rows.join(large_keys, key, "left_anti")
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_list(value)).alias("ordered"))
+        .select(key, ((ordered[F.shiftright(size - 1, 1)] + ordered[F.shiftright(size, 1)]) / 2).alias("median"))
+    )
+    counted = rows.join(large_keys, key, "left_semi").groupBy(key, value).count()
     middle = (F.col("total") + 1) / 2
-    return (value_at(value, F.floor(middle)) + value_at(value, F.ceil(middle))) / 2
+    median = (value_at(value, F.floor(middle)) + value_at(value, F.ceil(middle))) / 2
+    return small.union(with_running_total(counted, [key], [value], F.col("count")).groupBy(key).agg(median))

@@ -51,14 +51,10 @@ def pack(amounts: DataFrame, key: str, layout: Layout) -> DataFrame:
     return placed.groupBy(key).agg(F.map_from_entries(entries).alias(FEATURES))
 
 
-def empty_vector() -> Column:
-    """The vector in which every feature is 0."""
-    return F.create_map().cast("map<int, double>")
-
-
 def combine(*vectors: Column) -> Column:
     """One vector from several that share no position. A null vector, as after an outer join, adds nothing."""
-    return F.map_concat(*(F.coalesce(vector, empty_vector()) for vector in vectors))
+    nothing = F.create_map().cast("map<int, double>")
+    return F.map_concat(*(F.coalesce(vector, nothing) for vector in vectors))
 
 
 def entries_of(rows: DataFrame, *keep: str) -> DataFrame:

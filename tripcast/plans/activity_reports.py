@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tripcast.functions.values import NOT_PROVIDED, nan_to_null, or_not_provided
 from tripcast.operators.activity import PRIMARY, SECONDS_COLUMNS, device_pairs, device_totals, leading_devices
-from tripcast.operators.ordering import median_value, with_running_total
+from tripcast.operators.ordering import medians
 from tripcast.schemas import LABEL
 from tripcast.session import materialize
 from tripcast.sources.inputs import Source, read_table, read_users
+from tripcast.sources.tables import with_known_size
 
 
 def user_devices(spark: SparkSession, source: Source) -> DataFrame:
@@ -58,26 +59,22 @@ def action_usage_by_destination(spark: SparkSession, source: Source) -> DataFram
     return usage.select("action", LABEL, "n_rows", "n_users", reach.alias("reach"), lift.alias("lift"))
 
 
-def user_activity_summary(spark: SparkSession, source: Source) -> DataFrame:
+def user_activity_summary(spark: SparkSession, source: Source, *, large_from: int = 100_000) -> DataFrame:
     """Summarise each user's log by volume, variety and durations, to tell typical users from robots.
 
-    The median is exact. A robot's durations are counted per distinct value and ranked across many tasks.
+    The median is exact. The durations of a user with `large_from` or more of them are ranked across many tasks.
     """
-    log = read_table(spark, source, "sessions").dropna(subset="user_id")
-    variety = log.groupBy("user_id").agg(
-        F.count("*").alias("n_rows"),
-        F.count_distinct("action").alias("n_actions"),
-        F.count_distinct("device_type").alias("n_devices"),
-    )
-    timed = log.select("user_id", nan_to_null("secs_elapsed").alias("secs")).dropna().groupBy("user_id", "secs").count()
-    durations = (
-        with_running_total(timed, ["user_id"], ["secs"], F.col("count"))
-        .groupBy("user_id")
-        .agg(
-            F.sum("count").alias("n_timed"),
-            F.sum(F.col("secs") * F.col("count")).alias("total_secs"),
-            median_value("secs").alias("median_secs"),
+    log = read_table(spark, source, "sessions").dropna(subset="user_id").withColumn("secs", nan_to_null("secs_elapsed"))
+    summary = materialize(
+        log.groupBy("user_id").agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct("action").alias("n_actions"),
+            F.count_distinct("device_type").alias("n_devices"),
+            F.count("secs").alias("n_timed"),
+            F.coalesce(F.sum("secs"), F.lit(0.0)).alias("total_secs"),
             F.max("secs").alias("max_secs"),
         )
     )
-    return variety.join(durations, "user_id", "left").fillna({"n_timed": 0, "total_secs": 0.0})
+    robots = with_known_size(summary.where(F.col("n_timed") >= large_from).select("user_id"))
+    middle = medians(log.select("user_id", "secs").dropna(), "user_id", "secs", robots).toDF("user_id", "median_secs")
+    return summary.join(middle, "user_id", "left").select(*summary.columns[:-1], "median_secs", "max_secs")

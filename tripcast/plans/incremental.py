@@ -14,14 +14,21 @@ from tripcast.operators.cleaning import clean
 from tripcast.operators.features import activity_amounts, attach_activity, encode_users
 from tripcast.operators.ordering import with_row_number
 from tripcast.operators.small import collect_at_most
-from tripcast.operators.updates import add_totals, latest_versions, log_totals, named_features, newer_versions
+from tripcast.operators.updates import (
+    add_totals,
+    feature_amounts,
+    first_totals,
+    latest_versions,
+    log_totals,
+    newer_versions,
+)
 from tripcast.operators.vectors import pack
-from tripcast.operators.vocabulary import PAIR
+from tripcast.operators.vocabulary import PAIR, with_names
 from tripcast.plans.scoring import prepare_scoring
 from tripcast.schemas import SESSIONS, TIME, TRAIN_USERS, WHOLE
-from tripcast.session import materialize, new_folder
+from tripcast.session import new_folder
 from tripcast.sources.inputs import Source, fingerprint, read_table
-from tripcast.sources.tables import Table
+from tripcast.sources.tables import Table, with_known_size
 
 MAX_DAYS_AT_ONCE = 10_000
 
@@ -57,7 +64,7 @@ def upsert_session_features(spark: SparkSession, source: Source, output: str | N
     output = output or new_folder(spark, "activity-features")
     features = Table(spark, f"{output}/features", key=["id"])
     if not features.exists():
-        features.replace(add_totals(log_totals(read_table(spark, source, "sessions"))))
+        features.replace(first_totals(read_table(spark, source, "sessions")))
 
     # One scan of the feed totals all pending days. Copies share their arrival time, so they fall on one day.
     feed = read_table(spark, source, "session_feed").withColumn("day", F.col("received_at").cast("date"))
@@ -65,10 +72,8 @@ def upsert_session_features(spark: SparkSession, source: Source, output: str | N
     totals = log_totals(distinct_events(pending, "day", *SESSIONS.names), "day").hint("rebalance", "day")
     by_day = Table(spark, new_folder(spark, "daily-totals"), partition_by=["day"]).replace(totals)
     for (day,) in sorted(collect_at_most(by_day.select("day").distinct(), MAX_DAYS_AT_ONCE, "days")):
-        new = by_day.where(F.col("day") == day).drop("day")
-        touched = features.read().join(new.select("id"), "id", "left_semi")
-        features.add(add_totals(touched, new), batch=day.isoformat())
-    return named_features(features.read())
+        features.add(add_totals(features.read(), by_day.where(F.col("day") == day).drop("day")), day.isoformat())
+    return _named(feature_amounts(features.read()))
 
 
 def append_new_values(vocabulary: Table, feed: DataFrame) -> None:
@@ -92,7 +97,7 @@ def refresh_rankings(spark: SparkSession, source: Source, model: DestinationMode
     """Replace the stored rankings of the users who have a feed event, scoring them on log and feed together."""
     feed, run = read_table(spark, source, "session_feed"), fingerprint(spark, source, ["sessions", "session_feed"])
     ranked_ids = rankings.read().where(F.col("rank") == 1).select("id")
-    touched = materialize(feed.select(F.col("user_id").alias("id")).distinct().join(ranked_ids, "id", "left_semi"))
+    touched = with_known_size(feed.select(F.col("user_id").alias("id")).distinct().join(ranked_ids, "id", "left_semi"))
     log = read_table(spark, source, "sessions").unionByName(distinct_events(feed, *SESSIONS.names))
     activity = pack(activity_amounts(log).join(touched, "id", "left_semi"), "id", model.layout)
     users = clean(read_table(spark, source, "test_users").join(touched, "id", "left_semi"))
@@ -172,6 +177,13 @@ def backfill_daily_snapshots(
     return snapshots.read()
 
 
+def _named(amounts: DataFrame) -> DataFrame:
+    """(id, feature, value). Names are given on reading, since a new value can shift the suffix of an old one."""
+    names = with_known_size(with_names(amounts.select(*PAIR).dropna().distinct()))
+    named = amounts.join(names, list(PAIR), "left")
+    return named.select("id", F.coalesce("name", "column_name").alias("feature"), F.col("amount").alias("value"))
+
+
 def _positioned(values: DataFrame, first: int) -> DataFrame:
     numbered = with_row_number(values.withColumn("all", F.lit(0)), ["all"], ["added_on", *PAIR], "number")
     return numbered.select(*PAIR, (F.col("number") + first - 1).cast("int").alias("position"), "added_on")

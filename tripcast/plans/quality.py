@@ -1,16 +1,13 @@
 """Checking the inputs before features are built from them."""
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from tripcast.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR, parse_compact_time, parse_day, seconds_between
 from tripcast.functions.values import nan_to_null, null_outliers, ratio, sum_if
 from tripcast.operators.cleaning import CREATED, FIRST_ACTIVE, MAX_AGE, MIN_AGE
-from tripcast.operators.small import small_frame
-from tripcast.schemas import ACTION_COLUMNS, REAL, SESSIONS, TEXT, WHOLE
+from tripcast.operators.profiling import profile
+from tripcast.schemas import ACTION_COLUMNS, SESSIONS
 from tripcast.session import materialize, new_folder
 from tripcast.sources.inputs import Source, read_table, read_users
 from tripcast.sources.tables import Table
@@ -88,41 +85,7 @@ def validate_sessions(spark: SparkSession, source: Source, output: str | None =
 
 def profile_columns(spark: SparkSession, source: Source) -> DataFrame:
     """Show the gaps, distinct values, skew, range and longest text of every column of the users and the log."""
-    profiles = (
-        profile(read_table(spark, source, name)).select(F.lit(name).alias("table_name"), "*")
-        for name in ("train_users", "test_users", "sessions")
-    )
-    return reduce(DataFrame.unionByName, profiles)
-
-
-def profile(table: DataFrame) -> DataFrame:
-    """One row of exact statistics per text or numeric column, from a single scan. NaN counts as missing."""
-    slots = {"text": TEXT, "whole": WHOLE, "real": REAL}
-
-    def cell(field: StructField) -> Column:
-        value = nan_to_null(field.name) if field.dataType == REAL else F.col(field.name)
-        held = {slot: value if kind == field.dataType else F.lit(None).cast(kind) for slot, kind in slots.items()}
-        return F.struct(F.lit(field.name).alias("column_name"), *(held[slot].alias(slot) for slot in slots))
-
-    cells = table.select(F.inline(F.array(*map(cell, table.schema))), F.lit(1).alias("n"))
-    every_column = small_frame(table.sparkSession, ((name, 0) for name in table.columns), "column_name string, n int")
-    number = F.coalesce("real", "whole")
-    present = number.isNotNull() | F.col("text").isNotNull()
-    return (
-        cells.unionByName(every_column, allowMissingColumns=True)
-        .groupBy("column_name", *slots)
-        .agg(F.sum("n").alias("n"))
-        .groupBy("column_name")
-        .agg(
-            F.sum("n").alias("n_rows"),
-            sum_if(~present, "n").alias("n_missing"),
-            F.count_if(present).alias("n_distinct"),
-            F.max(F.when(present, F.col("n")).otherwise(0)).alias("top_count"),
-            F.min(number).alias("min_value"),
-            F.max(number).alias("max_value"),
-            F.max(F.length("text")).alias("max_length"),
-        )
-    )
+    return profile({name: read_table(spark, source, name) for name in ("train_users", "test_users", "sessions")})
 
 
 def late_event_report(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,15 +7,20 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SETTINGS = {
+    # Recording the Python call site of every column expression is most of the cost of building a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lets Spark drop each of the session's checkpoints once nothing refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Without `master`, the one given to spark-submit applies.
 
     The jobs also run on any other session: no result depends on its time zone or ANSI mode.
     """
-    builder = SparkSession.builder.appName("tripcast")
-    # Recording the Python call site of every column expression is most of the cost of building a plan.
-    builder = builder.config(map={"spark.python.sql.dataFrameDebugging.enabled": "false", **(settings or {})})
+    builder = SparkSession.builder.appName("tripcast").config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

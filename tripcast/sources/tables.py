@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tripcast.functions.values import same_values
 from tripcast.operators.small import small_frame
+from tripcast.session import new_folder
 from tripcast.sources import files
 from tripcast.sources.versions import (
     VERSION,
@@ -21,6 +22,7 @@ from tripcast.sources.versions import (
 )
 
 MAX_LAYERS = 12
+SMALL_CHANGES = 8 * 2**20
 
 
 @dataclass(frozen=True)
@@ -97,18 +99,31 @@ class Table:
 
     def _read_layers(self, manifest: dict, layers: list[dict]) -> DataFrame:
         schema, key = StructType.fromJson(manifest["schema"]), manifest["key"]
-        folders = [version_folder(self.path, layer[VERSION]) for layer in layers]
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        if key and len(layers) > 1 and VERSION in rows.columns:
+
+        def scan(chosen: list[dict]) -> DataFrame:
+            folders = (version_folder(self.path, layer[VERSION]) for layer in chosen)
+            return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+
+        rows, changed_bytes = scan(layers), sum(layer["bytes"] for layer in layers[1:])
+        if key and changed_bytes:
             # Only the keys of the later layers are grouped; the first, largest layer is just filtered by them.
-            changed = rows.where(F.col(VERSION) > layers[0][VERSION])
-            newest = changed.groupBy(*key).agg(F.max(VERSION).alias("_newest"))
+            newest = scan(layers[1:]).groupBy(*key).agg(F.max(VERSION).alias("_newest"))
+            newest = with_known_size(newest) if changed_bytes > SMALL_CHANGES else newest
             outdated = same_values("stored", "newest", key) & (F.col(VERSION) < F.col("_newest"))
             rows = rows.alias("stored").join(newest.alias("newest"), outdated, "left_anti")
         rows = rows.drop(VERSION)
         return rows if rows.columns == schema.names else rows.select(*schema.names)
 
 
+def with_known_size(rows: DataFrame) -> DataFrame:
+    """`rows` written to the shared folder, for joining to something large.
+
+    Spark then plans on their real size: it broadcasts them if they are small, without first shuffling the
+    large side, and otherwise makes a shuffle join in which it can split hot keys.
+    """
+    return Table(rows.sparkSession, new_folder(rows.sparkSession, "lookup")).replace(rows.hint("rebalance"))
+
+
 def _first_layer_to_merge(sizes: list[int]) -> int:
     """Leave alone the old layers that outweigh all later ones, so a row is rewritten only a few times."""
     return next((i for i in range(len(sizes) - 2) if sizes[i] <= sum(sizes[i + 1 :])), len(sizes) - 2)

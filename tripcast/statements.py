@@ -1,20 +1,21 @@
-"""Each job's result restated in plain DuckDB SQL, which the tests compare the job with.
+"""Each exact job's result restated in plain DuckDB SQL, which the tests compare the job with.
 
 The statements lie in the `sql` folders beside the jobs, read the input tables as views of the same names, and
 include one another as `$name`.
 """
 
-from importlib.resources import files
+from pathlib import Path
 from string import Template
 
-_FOLDERS = ("plans/sql", "streaming/sql")
+_FILES = {path.stem: path for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
+
+
+def statement_names() -> list[str]:
+    """The names of all statements, those that only others include too."""
+    return list(_FILES)
 
 
 def statement(name: str) -> str:
     """The named statement, with those that it includes filled in as subqueries."""
-    for folder in _FOLDERS:
-        path = files("tripcast") / folder / f"{name}.sql"
-        if path.is_file():
-            template = Template(path.read_text(encoding="utf-8"))
-            return template.substitute({part: f"(\n{statement(part)})" for part in template.get_identifiers()})
-    raise KeyError(f"No SQL statement is named {name}.")
+    template = Template(_FILES[name].read_text(encoding="utf-8"))
+    return template.substitute({part: f"(\n{statement(part)})" for part in template.get_identifiers()})

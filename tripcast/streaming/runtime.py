@@ -4,7 +4,6 @@ Every job processes what has arrived and then ends. Its checkpoint lies in its o
 with that folder takes up exactly the files that are new, and a run that was stopped loses and repeats nothing.
 """
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -45,7 +44,7 @@ def open_stream(spark: SparkSession, source: Source, name: str, output: str) ->
             raise ValueError(f"{folder} has changed. Deliver a growing input as a folder of Parquet files.")
         table = inbox.replace_once(run, lambda: table.repartition(max(BATCHES, table.rdd.getNumPartitions())))
         folder = current_version(spark, inbox.path).folder
-    per_batch = min(max(1, math.ceil(len(table.inputFiles()) / BATCHES)), MAX_FILES_PER_BATCH)
+    per_batch = min(max(1, len(table.inputFiles()) // BATCHES), MAX_FILES_PER_BATCH)
     stream = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", per_batch).parquet(folder)
     return stream.select(*TABLES[name].names)
 
