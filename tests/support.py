@@ -1,10 +1,13 @@
 """Helpers that the tests share: building small inputs and comparing results."""
 
+import itertools
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -68,6 +71,29 @@ def deliver(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping(owner: type, method: str, after: int) -> Iterator[None]:
+    """Within the block, let `method` work `after` times and raise `Stop` from then on."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def guarded(*args, **options):
+        if next(calls) > after:
+            raise Stop
+        return original(*args, **options)
+
+    with mock.patch.object(owner, method, guarded):
+        yield
+
+
+def versions(path: str) -> int:
+    """How many times the output at `path` was written."""
+    return len(list(Path(path).glob("version=*")))
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """The result of a DuckDB statement over the input tables in `folder`."""
     with duckdb.connect() as database:

@@ -8,7 +8,6 @@ merged and used to choose the splits.
 """
 
 import math
-import pickle
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -22,10 +21,10 @@ from pyspark.sql import functions as F
 
 from tripcast.models import histograms
 from tripcast.models.binning import Bins, fit_bins
+from tripcast.models.blocks import cached_blocks
 from tripcast.models.forest import NO_SPLIT, Forest
 from tripcast.models.histograms import Request, View
 from tripcast.operators.vectors import FEATURES
-from tripcast.session import use_shared_checkpoints
 
 CHECKPOINT_EVERY = 10
 MIN_GAIN = 1e-6
@@ -92,15 +91,10 @@ class Booster:
         self._bins = fit_bins(rows, n_rows, n_features, regularisation.max_bins)
         self._partitions = _partitions_for(n_rows * n_classes * len(fits), rows)
         fold = F.col("fold") if "fold" in rows.columns else F.lit(0)
-        self._state = (
-            rows.select(F.xxhash64("id"), F.col("label").cast("short"), fold.cast("short"), FEATURES)
-            .toDF("seed", "label", "fold", FEATURES)
-            .repartition(self._partitions, "seed")
-            .mapInArrow(partial(histograms.pack_blocks, bins=self._bins, forests=self.forests), "scored binary")
-            .rdd.map(lambda row: pickle.loads(row.scored))
-        )
-        use_shared_checkpoints(rows.sparkSession)
-        self._state.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+        seed = F.xxhash64("id").alias("seed")
+        narrow = rows.select(seed, F.col("label").cast("short"), fold.cast("short").alias("fold"), FEATURES)
+        pack = partial(histograms.pack_block, bins=self._bins, forests=self.forests)
+        self._state = cached_blocks(narrow.repartition(self._partitions, "seed"), pack)
         self._previous = None
 
     def __enter__(self) -> Self:

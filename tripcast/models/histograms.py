@@ -5,7 +5,6 @@ are rounded to a fixed grid, which makes their sums exact: the model is then the
 the rows are partitioned and whichever tasks are retried.
 """
 
-import pickle
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -60,18 +59,17 @@ class Request(NamedTuple):
         return int(self.slots.max()) + 1, len(self.bins.feature) + 1
 
 
-def pack_blocks(batches: Iterator[pa.RecordBatch], bins: Bins, forests: Sequence[Forest]) -> Iterator[pa.RecordBatch]:
-    """Turn (seed, label, fold, features) rows into blocks, each with its scores under the given forests."""
+def pack_block(batch: pa.RecordBatch, bins: Bins, forests: Sequence[Forest]) -> Scored:
+    """Turn (seed, label, fold, features) rows into a block, with its scores under the given forests."""
+    # NumPy orders complex numbers by their real part first, so one search finds the bins of all features.
     edges = bins.feature + 1j * bins.upper
-    for batch in batches:
-        row, position, amount = finite_entries(batch["features"])
-        row = np.append(row, np.arange(len(batch))).astype(np.min_scalar_type(len(batch)))
-        binned = np.append(np.searchsorted(edges, position + 1j * amount), np.full(len(batch), len(edges)))
-        order = np.argsort(binned.astype(np.min_scalar_type(len(edges))), kind="stable")
-        starts = np.searchsorted(binned[order], np.arange(len(edges) + 2))
-        block = (*(batch[name].to_numpy() for name in ("seed", "label", "fold")), row[order], starts)
-        scores = np.stack([margins(forest, batch["features"]) for forest in forests])
-        yield pa.record_batch({"scored": [pickle.dumps((block, scores))]})
+    row, position, amount = finite_entries(batch["features"])
+    row = np.append(row, np.arange(len(batch))).astype(np.min_scalar_type(len(batch)))
+    binned = np.append(np.searchsorted(edges, position + 1j * amount), np.full(len(batch), len(edges)))
+    order = np.argsort(binned.astype(np.min_scalar_type(len(edges))), kind="stable")
+    starts = np.searchsorted(binned[order], np.arange(len(edges) + 2))
+    block = (*(batch[name].to_numpy() for name in ("seed", "label", "fold")), row[order], starts)
+    return block, np.stack([margins(forest, batch["features"]) for forest in forests])
 
 
 def apply_trees(scored: Scored, bins: Bins, splits: np.ndarray, values: np.ndarray) -> Scored:

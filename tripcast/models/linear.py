@@ -1,91 +1,134 @@
-"""A ridge-penalised softmax regression on one-hot flags, fitted by MLlib."""
+"""A ridge-penalised softmax regression on one-hot flags.
 
+MLlib's logistic regression cannot state this objective: it never penalises an intercept, and it drops an input
+that is constant. So the loss and its gradient are summed over the executors here, and L-BFGS follows them.
+"""
+
+from collections import deque
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripcast.models.blocks import cached_blocks
+from tripcast.models.forest import softmax
 from tripcast.models.inference import with_probabilities
 from tripcast.models.labels import encode_label, fit_labels
 from tripcast.operators.features import fit_flags
 from tripcast.operators.layout import Layout
-from tripcast.operators.vectors import FEATURES, combine, encode_columns, to_ml_vector, unpack
+from tripcast.operators.vectors import FEATURES, encode_columns, unpack
 from tripcast.schemas import CATEGORIES, LABEL
 from tripcast.session import materialize
 from tripcast.sources.versions import load_document, save_document
 
 PENALTY = 0.005
-MAX_ITERATIONS = 500
-TOLERANCE = 1e-6
+MAX_PASSES = 500
+
+# The fit has converged once the weights are provably within this distance of the minimum.
+TOLERANCE = 1e-3
 
-_HUGE = 1e10
+_REMEMBERED_STEPS = 40
 
 
 @dataclass(frozen=True)
 class SoftmaxModel:
-    """`weights[input][class]`, the inputs being the layout's flags and then a constant 1."""
+    """`weights[class, input]`, the inputs being the layout's flags and then a constant 1."""
 
-    weights: list[list[float]]
+    weights: np.ndarray
     layout: Layout
     labels: list[str]
-    iterations: int
+    passes: int
+    converged: bool
 
     @classmethod
     def fit(cls, users: DataFrame, penalty: float = PENALTY) -> Self:
         """Minimise the mean log loss plus `penalty` times the sum of all squared weights, the constant's too.
 
-        MLlib never penalises an intercept, so the constant is passed as an ordinary input. It also divides
-        each input by its spread, which would drop the constant and let rare flags stall the optimiser. One
-        extra row with huge inputs and next to no weight evens out the spreads without moving the minimum.
+        Users with the same categories and label are merged into one weighted row first.
         """
         profiles = materialize(users.groupBy(*CATEGORIES, LABEL).count())
-        layout, labels = fit_flags(profiles), fit_labels(profiles)
-        n_inputs = len(layout) + 1
-        if len(labels) < 2:
-            return cls([[0.0] * len(labels)] * n_inputs, layout, labels, 0)
-        inputs = combine(encode_columns(layout, CATEGORIES), F.create_map(F.lit(len(layout)), F.lit(1.0)))
-        huge = F.map_from_arrays(F.sequence(F.lit(0), F.lit(len(layout))), F.array_repeat(F.lit(_HUGE), n_inputs))
-        evener = profiles.agg(F.sum("count") / _HUGE**2, F.lit(0), huge)
-        rows = profiles.select("count", encode_label(labels).alias("label"), inputs.alias(FEATURES)).union(evener)
-        regression = LogisticRegression(
-            family="multinomial",
-            weightCol="count",
-            fitIntercept=False,
-            standardization=False,
-            regParam=2 * penalty,
-            maxIter=MAX_ITERATIONS,
-            tol=TOLERANCE,
-        )
-        fitted = regression.fit(rows.withColumn(FEATURES, to_ml_vector(F.col(FEATURES), n_inputs)))
-        return cls(fitted.coefficientMatrix.toArray().T.tolist(), layout, labels, fitted.summary.totalIterations)
+        layout, labels, (n_users,) = fit_flags(profiles), fit_labels(profiles), profiles.agg(F.sum("count")).first()
+        if not labels:
+            raise ValueError("There are no labelled rows to learn from.")
+        rows = profiles.select(encode_columns(layout, CATEGORIES), encode_label(labels), F.col("count") / n_users)
+        blocks = cached_blocks(rows.toDF(FEATURES, "label", "share"), _pack)
+
+        def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
+            parts = blocks.map(partial(_loss_and_gradient, weights))
+            loss, gradient = parts.treeReduce(lambda a, b: (a[0] + b[0], a[1] + b[1]))
+            return loss + penalty * np.vdot(weights, weights), gradient + 2 * penalty * weights
+
+        try:
+            # The penalty curves the objective by at least 2 * penalty, so a small gradient bounds the distance.
+            weights, passes = _minimise(objective, np.zeros((len(labels), len(layout) + 1)), 2 * penalty * TOLERANCE)
+        finally:
+            blocks.unpersist()
+        return cls(weights, layout, labels, passes, converged=passes < MAX_PASSES)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """The model last saved at `path`."""
         saved = load_document(spark, path)
-        return cls(saved["weights"], Layout.from_records(saved["layout"]), saved["labels"], saved["iterations"])
-
-    @property
-    def converged(self) -> bool:
-        """Whether the optimiser stopped by itself, before the limit on iterations."""
-        return self.iterations < MAX_ITERATIONS
+        return cls(**saved | {"weights": np.array(saved["weights"]), "layout": Layout.from_records(saved["layout"])})
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Publish the weights with their vocabulary and labels."""
-        content = {"labels": self.labels, "layout": self.layout.to_records(), "weights": self.weights}
-        save_document(spark, path, {"iterations": self.iterations, **content})
+        save_document(spark, path, vars(self) | {"weights": self.weights.tolist(), "layout": self.layout.to_records()})
 
     def predict(self, users: DataFrame) -> DataFrame:
         """(id, probabilities) per user. Null and unseen values set no flag."""
-        weights = np.array(self.weights)
-
-        def scores_of(vectors: pa.MapArray) -> np.ndarray:
-            row, position, _ = unpack(vectors)
-            return np.array([own[-1] + np.bincount(row, own[position], len(vectors)) for own in weights.T])
-
-        flags = users.select("id", encode_columns(self.layout, CATEGORIES).alias(FEATURES))
-        return with_probabilities(flags, scores_of)
+        flags, weights = users.select("id", encode_columns(self.layout, CATEGORIES).alias(FEATURES)), self.weights
+        return with_probabilities(flags, lambda vectors: _scores(weights, *unpack(vectors)[:2], len(vectors)))
+
+
+def _pack(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    row, position, _ = unpack(batch[FEATURES])
+    return row, position, batch["label"].to_numpy(), batch["share"].to_numpy()
+
+
+def _scores(weights: np.ndarray, row: np.ndarray, position: np.ndarray, n_rows: int) -> np.ndarray:
+    return np.array([own[-1] + np.bincount(row, own[position], n_rows) for own in weights])
+
+
+def _loss_and_gradient(weights: np.ndarray, block: tuple[np.ndarray, ...]) -> tuple[float, np.ndarray]:
+    row, position, label, share = block
+    probability = softmax(_scores(weights, row, position, len(label)))
+    errors = (probability - (label == np.arange(len(weights))[:, None])) * share
+    gradient = [np.append(np.bincount(position, error[row], weights.shape[1] - 1), error.sum()) for error in errors]
+    return -share @ np.log(probability[label, np.arange(len(label))]), np.array(gradient)
+
+
+def _minimise(
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, flat_enough: float
+) -> tuple[np.ndarray, int]:
+    """L-BFGS with step halving, for a strongly convex objective. Returns the point and the evaluations made."""
+    (loss, gradient), passes = objective(point), 1
+    history, length = deque(maxlen=_REMEMBERED_STEPS), 1.0
+    while np.linalg.norm(gradient) > flat_enough and passes < MAX_PASSES:
+        step = -length * _divide_by_curvature(gradient, history)
+        (new_loss, new_gradient), passes = objective(point + step), passes + 1
+        if new_loss <= loss + 1e-4 * np.vdot(gradient, step):
+            history.append((step, new_gradient - gradient))
+            point, loss, gradient, length = point + step, new_loss, new_gradient, 1.0
+        else:
+            length /= 2
+    return point, passes
+
+
+def _divide_by_curvature(gradient: np.ndarray, history: deque) -> np.ndarray:
+    """The two-loop recursion over the remembered (step, change of gradient) pairs."""
+    direction, amounts = gradient.copy(), []
+    for step, change in reversed(history):
+        amounts.append(np.vdot(step, direction) / np.vdot(step, change))
+        direction -= amounts[-1] * change
+    if history:
+        step, change = history[-1]
+        direction *= np.vdot(step, change) / np.vdot(change, change)
+    for step, change in history:
+        direction += (amounts.pop() - np.vdot(change, direction) / np.vdot(step, change)) * step
+    return direction

@@ -49,7 +49,7 @@ def upsert_users(spark: SparkSession, source: Source, output: str | None = None,
         no_update = {"update_id": F.lit(None).cast(WHOLE), "updated_at": F.lit(None).cast(TIME)}
         users.replace(read_table(spark, source, "train_users").withColumns({**no_update, "origin": F.lit("kept")}))
     updates = read_table(spark, source, "user_updates")
-    cuts = updates.approxQuantile("update_id", [step / batches for step in range(1, batches)], 0.01)
+    cuts = updates.approxQuantile("update_id", [step / batches for step in range(batches)], 0.01)[1:]
     for low, high in itertools.pairwise([-math.inf, *sorted(set(cuts)), math.inf]):
         merge_user_updates(users, updates.where((F.col("update_id") > low) & (F.col("update_id") <= high)))
     return users.read().select(*TRAIN_USERS.names, "origin", "update_id")
