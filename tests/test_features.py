@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import Stop, action, assert_same_rows, csv_lines, deliver, rows_of, stopping, user, versions
+from tripcast.encoders import count_encode, from_wide, one_hot
 from tripcast.operators import statistics, vectors
 from tripcast.operators.cleaning import active_calendar_features, calendar_features, clean
 from tripcast.operators.layout import COUNT, FLAG, NUMBER, Feature, Layout
@@ -118,6 +119,24 @@ def test_too_many_features_for_columns_are_stored_as_vectors(spark, output, monk
     assert rows_of(FeatureSet.load(spark, output).long("id")) == [("a", "n, m", 4.0)]
 
 
+def test_vectors_survive_a_round_trip_through_oddly_named_columns(spark):
+    rows = small_frame(spark, [("a", {0: -1.5, 2: 4.0}), ("b", {1: 1.0}), ("c", {})], "id string, features map<int, double>")
+
+    assert_same_rows(from_wide(FeatureSet(rows, LAYOUT).wide(), ["id"], LAYOUT).rows, rows)
+
+
+def test_encoders_fit_a_layout_or_reuse_a_saved_one(spark):
+    seen = small_frame(spark, [(1, "x", 7), (1, "X", None), (2, "x", 7)], "k int, a string, b int")
+    new = small_frame(spark, [(3, "x", 8), (3, "x", 7), (None, "x", 7)], "k int, a string, b int")
+
+    flags, counts = one_hot(seen, ["a", "b"]), count_encode(seen, "k", ["a", "b"])
+
+    assert flags.wide().columns == counts.wide().columns == ["k", "a_x", "a_x-2", "b_7"]
+    assert rows_of(counts.wide()) == [(1, 1, 1, 1), (2, 0, 1, 1)]
+    assert rows_of(count_encode(new, "k", ["a", "b"], counts.layout).wide()) == [(3, 0, 2, 1)]
+    assert rows_of(one_hot(new, ["a", "b"], flags.layout).wide()) == [(3, 0, 1, 0), (3, 0, 1, 1), (None, 0, 1, 1)]
+
+
 def test_vectors_are_realigned_by_name(spark):
     rows = small_frame(spark, [({0: 30.0, 1: 1.0, 2: 4.0},)], "features map<int, double>")
     target = Layout([LAYOUT.features[2], Feature("absent", NUMBER, "absent"), LAYOUT.features[0]])

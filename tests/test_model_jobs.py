@@ -3,15 +3,18 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import Stop, action, assert_same_rows, deliver, event, rows_of, run_sql, stopping, user, versions
 from tripcast.models import linear, tuning
 from tripcast.models.boosting import Booster
 from tripcast.models.destination import DestinationModel, Parameters
+from tripcast.operators.splits import to_score
 from tripcast.plans import experiments, scoring, training
 from tripcast.plans.incremental import rescore_active_users
 from tripcast.sources.inputs import read_table
 from tripcast.sources.submission import read_submission
+from tripcast.sources.tables import Table
 from tripcast.sources.versions import load_document
 from tripcast.statements import statement
 from tripcast.streaming.users import stream_score_users
@@ -124,6 +127,15 @@ def test_a_saved_model_scores_as_the_fitted_one_and_ignores_unknown_values(spark
     assert rows_of(found.select("class_index", "country").distinct()) == list(enumerate(["NBK", "QR", "XU", "other"]))
 
 
+def test_a_wide_table_is_matched_to_the_model_by_column_name(spark, output, finished_run, model_path):
+    wide = to_score(Table(spark, f"{finished_run[0]}/wide").read())
+    rearranged = wide.select(*wide.columns[::-1], F.lit(7).alias("unknown")).drop("secondary_secs")
+
+    found = scoring.score_wide_table(rearranged, model_path, output)
+
+    assert_same_rows(found.drop("class_index"), finished_run[1].select("id", "country", "probability"))
+
+
 def test_the_strongest_reason_is_the_planted_one(spark, source, model_path):
     reasons = scoring.prediction_contributions(spark, source, model_path=model_path, reasons=2)
 
@@ -168,6 +180,13 @@ def test_out_of_fold_scores_cover_every_user_and_class(spark, source):
     np.testing.assert_allclose(scores.toPandas().groupby("id").probability.agg(["sum", "size"]), [[1, 4]] * (N_TRAIN + 1))
 
 
+def test_only_the_user_of_an_unlearnable_class_is_ranked_badly(spark, source):
+    found = experiments.model_ranking_quality(spark, source, parameters=QUICK)
+
+    last_of_four = [(False, k, float(k >= 4), pytest.approx((k >= 4) / np.log2(5))) for k in range(1, 6)]
+    assert rows_of(found) == [*last_of_four, *((True, k, 1.0, 1.0) for k in range(1, 6))]
+
+
 def test_later_users_are_ranked_by_a_model_of_the_earlier_ones(spark, inputs, output):
     deliver(inputs, **planted_tables())
     source = deliver(inputs, train_users=[user("late", timestamp_first_active=20230101000000, country_destination="new")])

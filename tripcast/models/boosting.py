@@ -30,7 +30,7 @@ CHECKPOINT_EVERY = 10
 MIN_GAIN = 1e-6
 
 # A task holds between these numbers of scores (rows x classes x models): worth starting, and easy to cache.
-MIN_SCORES_PER_TASK = 100_000
+MIN_SCORES_PER_TASK = 60_000
 MAX_SCORES_PER_TASK = 10_000_000
 
 # Partial sums are merged on the executors, this many at a time, until the rest is certain to be this small.
@@ -208,7 +208,9 @@ class _Trees:
         left_child = parent + parent % self._n_nodes + 1
         self.set_totals(left_child, left)
         self.set_totals(left_child + 1, right)
-        deeper, right_is_lighter = self._depth_of_tree[parent // self._n_nodes] > level, right.imag < left.imag
+        heavy_enough = np.maximum(left.imag, right.imag) >= 2 * self._regularisation.min_child_weight
+        deeper = heavy_enough & (self._depth_of_tree[parent // self._n_nodes] > level)
+        right_is_lighter = right.imag < left.imag
         return chosen[deeper], (left_child + right_is_lighter)[deeper], (left_child + ~right_is_lighter)[deeper]
 
     def extend_leaves(self) -> None:

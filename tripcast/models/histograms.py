@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 from tripcast.models.binning import Bins
+from tripcast.models.blocks import quicken_worker
 from tripcast.models.forest import NO_SPLIT, Forest, descend, finite_entries, margins, pick, softmax
 
 # A block's fields with its scores [model, class, row]; and the non-zero cells of histograms with their sums.
@@ -81,6 +82,7 @@ def apply_trees(scored: Scored, bins: Bins, splits: np.ndarray, values: np.ndarr
 
 def sum_nodes(partition: Iterable[Scored], request: Request) -> Iterator[Partial]:
     """One partial result for all the blocks of a partition."""
+    quicken_worker()
     sums = np.zeros(request.shape, complex)
     for block, scores in partition:
         _add_block(sums, Block(*block), scores, request)
@@ -103,17 +105,38 @@ def _add_block(sums: np.ndarray, block: Block, scores: np.ndarray, request: Requ
     sampled = _uniform(block.seed, request.row_salt) < request.row_share
     for view in request.views:
         chosen = sampled if view.held_out is None else sampled & (block.fold != view.held_out)
-        part = _subset(block, chosen)
-        sizes = np.diff(part.starts)
-        reached = _route(part, request.bins, request.splits[view.models], request.level)
-        offsets = [pick(request.slots[m] * np.intp(sums.shape[1]), node) for m, node in zip(view.models, reached)]
-        derivatives = [_derivatives(scores[m].compress(chosen, axis=1), part.label) for m in view.models]
-        for k, allowed in enumerate(view.bins):
-            rows, bins = part.rows[np.repeat(allowed, sizes)], np.repeat(np.flatnonzero(allowed), sizes[allowed])
-            for offset, derivative in zip(offsets, derivatives, strict=True):
-                wanted = np.flatnonzero((offset[k] >= 0).take(rows)) if request.level else slice(None)
-                hits = rows[wanted]
-                np.add.at(sums.reshape(-1), offset[k].take(hits) + bins[wanted], derivative[k].take(hits))
+        part, slots = _subset(block, chosen), request.slots[view.models]
+        derivatives = [_derivatives(scores[model].compress(chosen, axis=1), part.label) for model in view.models]
+        if request.level == 0:
+            _add_roots(sums, part, view, slots, derivatives)
+        else:
+            reached = _route(part, request.bins, request.splits[view.models], request.level)
+            _add_nodes(sums, part, view, list(map(pick, slots * np.intp(sums.shape[1]), reached)), derivatives)
+
+
+def _add_roots(sums: np.ndarray, block: Block, view: View, slots: np.ndarray, derivatives: list[np.ndarray]) -> None:
+    """Every row is in the root, so a bin's sum is that of one run of entries."""
+    for k, (rows, bins, sizes) in enumerate(_entries_per_class(block, view)):
+        runs = np.cumsum(sizes) - sizes
+        for slot, derivative in zip(slots[:, k, 0], derivatives, strict=True):
+            sums[slot, bins] += np.add.reduceat(derivative[k].take(rows), runs)
+
+
+def _add_nodes(sums: np.ndarray, block: Block, view: View, offsets: list[np.ndarray], derivatives: list) -> None:
+    """`offsets` holds, per model, class and row, where the row's histogram starts; it is negative for none."""
+    for k, (rows, bins, sizes) in enumerate(_entries_per_class(block, view)):
+        bin_of_entry = np.repeat(bins.astype(np.int32), sizes)
+        for offset, derivative in zip(offsets, derivatives, strict=True):
+            wanted = np.flatnonzero((offset[k] >= 0).take(rows))
+            hits = rows.take(wanted)
+            np.add.at(sums.reshape(-1), offset[k].take(hits) + bin_of_entry.take(wanted), derivative[k].take(hits))
+
+
+def _entries_per_class(block: Block, view: View) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The rows of the non-empty bins that each class's tree may use, then those bins and their sizes."""
+    sizes = np.diff(block.starts)
+    for allowed in view.bins & (sizes > 0):
+        yield block.rows[np.repeat(allowed, sizes)], np.flatnonzero(allowed), sizes[allowed]
 
 
 def _derivatives(scores: np.ndarray, label: np.ndarray) -> np.ndarray:

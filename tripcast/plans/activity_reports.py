@@ -19,6 +19,32 @@ def user_devices(spark: SparkSession, source: Source) -> DataFrame:
     return users.join(pairs, "id", "left").fillna(0.0, list(SECONDS_COLUMNS)).select("split", *pairs.columns)
 
 
+def device_ties(spark: SparkSession, source: Source) -> DataFrame:
+    """Count each split's users by how many devices tie for first and for second place.
+
+    `extra_rows` is what those ties add to a table that repeats a user per pair of devices, and `n_untimed`
+    counts the users whose primary device wins with no seconds at all, which says nothing about them.
+    """
+    leading = leading_devices(device_totals(read_table(spark, source, "sessions")))
+    places = leading.groupBy("id").agg(
+        F.count_if(F.col("place") == PRIMARY).cast("int").alias("n_primary"),
+        F.count_if(F.col("place") != PRIMARY).cast("int").alias("n_secondary"),
+        F.max("secs").alias("primary_secs"),
+    )
+    copies = F.greatest("n_primary", F.lit(1)).cast("bigint") * F.greatest("n_secondary", F.lit(1))
+    return (
+        read_users(spark, source)
+        .join(places, "id", "left")
+        .fillna(0, ["n_primary", "n_secondary"])
+        .groupBy("split", "n_primary", "n_secondary")
+        .agg(
+            F.count("*").alias("n_users"),
+            F.count_if(F.col("primary_secs") == 0).alias("n_untimed"),
+            F.sum(copies - 1).alias("extra_rows"),
+        )
+    )
+
+
 def device_switch_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """Compare the device that users first came with to the one they spend most time on.
 

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripcast.encoders import count_encode, one_hot
 from tripcast.functions.naming import full_name, short_name
 from tripcast.functions.values import constant_array
 from tripcast.models.labels import decode_label, encode_label, fit_labels
@@ -15,7 +16,7 @@ from tripcast.operators.layout import COUNT, FLAG, MAX_FEATURES, NUMBER, Feature
 from tripcast.operators.ordering import with_row_number
 from tripcast.operators.small import collect_at_most
 from tripcast.operators.splits import labelled, to_score
-from tripcast.operators.vectors import FEATURES, encode_columns, pack, realign, to_ml_vector, used_positions
+from tripcast.operators.vectors import FEATURES, pack, realign, to_ml_vector, used_positions
 from tripcast.operators.vocabulary import PAIR, distinct_values, melt, with_names
 from tripcast.plans.features import build_features
 from tripcast.schemas import CATEGORIES, TEST, TRAIN
@@ -58,8 +59,7 @@ def one_hot_short_names(spark: SparkSession, source: Source, output: str | None
     )
     found = collect_at_most(owners, MAX_FEATURES, "short names")
     layout = Layout(sorted(Feature(row.name, FLAG, *row.owner) for row in found))
-    users = fill_affiliate(read_users(spark, source))
-    flags = FeatureSet(users.select("split", "id", encode_columns(layout, CATEGORIES).alias(FEATURES)), layout)
+    flags = one_hot(fill_affiliate(read_users(spark, source)).select("split", "id", *CATEGORIES), CATEGORIES, layout)
     flags.save_wide(f"{output or new_folder(spark, 'short-names')}/wide")
     return flags.long("split", "id").select("split", "id", F.col("feature").alias("flag"))
 
@@ -78,21 +78,13 @@ def feature_name_collisions(spark: SparkSession, source: Source) -> DataFrame:
     return sharing.where(F.col("n_sharing") > 1)
 
 
-def count_encode(log: DataFrame, key: str, column: str) -> FeatureSet:
-    """Each key's frequency of every value of `column`, for any log. Rows that lack either are left out."""
-    known = log.dropna(subset=[key, column])
-    layout = Layout.fit(distinct_values(known, [column]), {column: COUNT})
-    counts = melt(known.groupBy(key, column).agg(F.count("*").alias("amount")), [column], [key, "amount"])
-    return FeatureSet(pack(counts, key, layout), layout)
-
-
 def count_encode_events(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Count-encode a log with integer keys: each user's frequency of every event type, zeros included.
 
     Writes `<output>/vectors` and `<output>/wide`.
     """
     output = output or new_folder(spark, "event-counts")
-    counts = count_encode(read_table(spark, source, "events"), "user_id", "event_type").save(f"{output}/vectors")
+    counts = count_encode(read_table(spark, source, "events"), "user_id", ["event_type"]).save(f"{output}/vectors")
     counts.save_wide(f"{output}/wide")
     every_type = F.posexplode(constant_array(counts.layout.names, "string")).alias("position", "feature")
     n = F.coalesce(F.try_element_at(FEATURES, "position"), F.lit(0)).cast("bigint")
@@ -131,8 +123,8 @@ def align_scoring_features(spark: SparkSession, source: Source, output: str | No
     fit_flags(labelled(users)).save(spark, f"{output}/layout")
     layout = Layout.load(spark, f"{output}/layout")
     n_null = sum(F.isnull(name).cast("int") for name in CATEGORIES)
-    rows = to_score(users).select("id", n_null.alias("n_null"), encode_columns(layout, CATEGORIES).alias(FEATURES))
-    rows = FeatureSet(rows, layout).save(f"{output}/vectors").rows
+    new_users = to_score(users).select("id", n_null.alias("n_null"), *CATEGORIES)
+    rows = one_hot(new_users, CATEGORIES, layout).save(f"{output}/vectors").rows
     FeatureSet(rows.drop("n_null"), layout).save_wide(f"{output}/wide")
     bits = F.transform(
         constant_array(range(len(layout)), "int"),

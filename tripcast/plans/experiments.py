@@ -1,16 +1,14 @@
 """Studies of the boosted trees: honest scores, what the log adds, how long to boost and what the trees rely on."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.functions.values import ratio
 from tripcast.models.destination import DestinationModel, Parameters
-from tripcast.models.inference import predict
 from tripcast.models.labels import all_classes
+from tripcast.models.metrics import ranking_measures
 from tripcast.models.tuning import FOLDS, N_FOLDS, Folded, grow_saving
-from tripcast.operators.activity import active_ids
+from tripcast.operators.activity import active_ids, with_has_activity
 from tripcast.operators.cleaning import FIRST_ACTIVE
 from tripcast.operators.features import ACTIVITY_COLUMNS
 from tripcast.operators.small import collect_at_most, small_frame
@@ -31,14 +29,25 @@ def out_of_fold_scores(
     """Give every labelled user class probabilities from a model that never saw them, in `<output>/scores`."""
     output = output or new_folder(spark, "out-of-fold")
     data = _folded_features(spark, source, output)
-    with data.booster([parameters.as_fit(fold) for fold in FOLDS]) as booster:
-        forests = booster.grow_to(parameters.n_estimators)
-    scored = reduce(DataFrame.union, (predict(data.rows.where(F.col("fold") == fold), forests[fold]) for fold in FOLDS))
+    scored = data.score_out_of_fold(parameters)
     is_actual = (F.col("class_index") == F.col("label")).alias("is_actual")
     scores = all_classes(scored, data.labels).select("id", "country", "fold", is_actual, "probability")
     return Table(spark, f"{output}/scores").replace(scores)
 
 
+def model_ranking_quality(
+    spark: SparkSession, source: Source, output: str | None = None, *, parameters: Parameters = Parameters()
+) -> DataFrame:
+    """Judge the trees' top-five lists out of fold, for users with activity and for those without.
+
+    The search tunes for accuracy, but the product is a ranked list, and many users have no log to go by. Returns
+    (has_activity, k, hit_rate, ndcg), to be set against the baselines of `ranking_quality`.
+    """
+    data = _folded_features(spark, source, output or new_folder(spark, "ranking-quality"))
+    scored = with_has_activity(data.score_out_of_fold(parameters), read_table(spark, source, "sessions"))
+    return ranking_measures(scored, by=["has_activity"])
+
+
 def time_holdout_top5(
     spark: SparkSession,
     source: Source,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripcast.encoders import one_hot
 from tripcast.operators.activity import (
     DEVICE_COLUMNS,
     SECONDS_COLUMNS,
@@ -13,14 +14,7 @@ from tripcast.operators.activity import (
     leading_devices,
 )
 from tripcast.operators.cleaning import active_calendar_features, calendar_features, clean
-from tripcast.operators.features import (
-    attach_activity,
-    encode_activity,
-    encode_users,
-    fit_activity_layout,
-    fit_flags,
-    fit_layout,
-)
+from tripcast.operators.features import attach_activity, encode_activity, encode_users, fit_activity_layout, fit_layout
 from tripcast.operators.vectors import FEATURES, combine, encode_columns, pack
 from tripcast.schemas import CATEGORIES, LABEL, SESSIONS, TRAIN_USERS
 from tripcast.session import materialize, new_folder
@@ -54,13 +48,12 @@ def user_features(spark: SparkSession, source: Source, output: str | None = None
     """
     output = output or new_folder(spark, "user-features")
     cleaned, calendar = clean(read_users(spark, source)), calendar_features()
-    layout = fit_flags(cleaned)
     plain = ["split", "id", "age", *calendar]
-    rows = cleaned.withColumns(calendar).select(*plain, LABEL, encode_columns(layout, CATEGORIES).alias(FEATURES))
-    FeatureSet(rows, layout).save_wide(f"{output}/wide")
-    layout.save(spark, f"{output}/layout")
-    flags = F.array_join(F.sort_array(F.transform(F.map_keys(FEATURES), layout.name_at)), " ")
-    return rows.select(*plain, flags.alias("flags"), LABEL)
+    encoded = one_hot(cleaned.withColumns(calendar).select(*plain, LABEL, *CATEGORIES), CATEGORIES)
+    encoded.save_wide(f"{output}/wide")
+    encoded.layout.save(spark, f"{output}/layout")
+    flags = F.array_join(F.sort_array(F.transform(F.map_keys(FEATURES), encoded.layout.name_at)), " ")
+    return encoded.rows.select(*plain, flags.alias("flags"), LABEL)
 
 
 def session_features(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

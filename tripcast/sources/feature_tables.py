@@ -37,7 +37,11 @@ class FeatureSet(NamedTuple):
             log.warning("%d features are too many for columns; %s holds them as vectors.", len(self.layout), path)
             self.save(path, batch)
         else:
-            Table(self.rows.sparkSession, path).replace(to_wide(self.rows, self.layout), batch)
+            Table(self.rows.sparkSession, path).replace(self.wide(), batch)
+
+    def wide(self) -> DataFrame:
+        """The rows with one column per feature, gaps 0."""
+        return to_wide(self.rows, self.layout)
 
     def long(self, *keys: str) -> DataFrame:
         """One (keys, feature, value) row per non-zero feature."""
