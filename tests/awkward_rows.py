@@ -26,13 +26,15 @@ def awkward_tables() -> dict[str, list[dict]]:
             {"country_destination": "xu", "age_bucket": "30-34", "gender": "female", "population_in_thousands": 0.0},
             {"country_destination": "xu", "age_bucket": "30-34", "gender": "male", "population_in_thousands": math.nan},
         ],
-        "events": [
-            {"user_id": user_id, "event_type": event_type}
-            for user_id, event_type in [(0, "Click"), (-1, "click"), (-1, "cli-ck"), (-1, ""), (None, "lost"), (-2, None)]
-        ],
+        "events": _events(),
     }
 
 
+def _events() -> list[dict]:
+    pairs = [(0, "Click"), (-1, "click"), (-1, "cli-ck"), (-1, ""), (None, "lost"), (-2, None)]
+    return [{"user_id": user_id, "event_type": event_type} for user_id, event_type in pairs]
+
+
 def _train_users() -> list[dict]:
     dates = ["2022-3-4", " 2022-03-04", "2022-03-04\n", "2022-02-29", "2020-02-29", "22-03-04", "2022-03", "", None]
     # 02:30 on 2 October 2022 does not exist on the clocks of the tests' session time zone.

@@ -1,10 +1,11 @@
 """Helpers that the tests share: building small inputs and comparing results."""
 
+import io
 import itertools
 import math
 import os
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 from unittest import mock
@@ -52,8 +53,8 @@ def action(user_id: str | None, device_type: str | None = "Phone", secs_elapsed:
 
 def event(event_id: int, happened: str, row: dict, received: str | None = None) -> dict:
     """A log row as the feed delivers it."""
-    times = {"event_time": datetime.fromisoformat(happened), "received_at": datetime.fromisoformat(received or happened)}
-    return {"event_id": event_id, **times, **row}
+    event_time, received_at = map(datetime.fromisoformat, (happened, received or happened))
+    return {"event_id": event_id, "event_time": event_time, "received_at": received_at, **row}
 
 
 def csv_lines(file_name: str, lines: Iterable[str], first_id: int = 0) -> list[dict]:
@@ -104,6 +105,13 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text; after the frame was collected, as it finally ran."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples in a fixed order, by their exact columns first."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

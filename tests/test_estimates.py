@@ -86,8 +86,8 @@ def test_heavy_users(spark, source, log):
     found = rows_of(estimates.heavy_users(spark, source))
 
     counts = log.user_id.value_counts()
-    expected = [(id, pytest.approx(counts[id], abs=0.0003 * N_ROWS), counts.sum()) for id in ("", "borderline", "robot")]
-    assert found == expected
+    heavy = ("", "borderline", "robot")
+    assert found == [(id, pytest.approx(counts[id], abs=0.0003 * N_ROWS), counts.sum()) for id in heavy]
 
 
 def test_a_log_without_users_has_no_heavy_ones(spark, inputs):

@@ -120,7 +120,8 @@ def test_too_many_features_for_columns_are_stored_as_vectors(spark, output, monk
 
 
 def test_vectors_survive_a_round_trip_through_oddly_named_columns(spark):
-    rows = small_frame(spark, [("a", {0: -1.5, 2: 4.0}), ("b", {1: 1.0}), ("c", {})], "id string, features map<int, double>")
+    sparse = [("a", {0: -1.5, 2: 4.0}), ("b", {1: 1.0}), ("c", {})]
+    rows = small_frame(spark, sparse, "id string, features map<int, double>")
 
     assert_same_rows(from_wide(FeatureSet(rows, LAYOUT).wide(), ["id"], LAYOUT).rows, rows)
 

@@ -31,15 +31,17 @@ def test_compact_times_need_fourteen_digits_and_a_real_time(spark):
     sound = {20140101043255: datetime(2014, 1, 1, 4, 32, 55), 99991231235959: datetime(9999, 12, 31, 23, 59, 59)}
     unsound = [20140101, 201401010432550, 20140101043260, 20140101240000, 20140230000000, -(2**63), None]
 
-    assert evaluate(spark, parse_compact_time, "bigint", [*sound, *unsound]) == [*sound.values(), *[None] * len(unsound)]
+    found = evaluate(spark, parse_compact_time, "bigint", [*sound, *unsound])
+
+    assert found == [*sound.values(), *[None] * len(unsound)]
 
 
 def test_time_arithmetic_ignores_the_clock_change_of_the_session_zone(spark):
-    skipped_by_the_clocks = datetime(2023, 10, 1, 2, 30, 0, 250_000)
+    skipped_time = datetime(2023, 10, 1, 2, 30, 0, 250_000)
     midnight = F.lit("2023-10-01").cast("timestamp_ntz")
 
-    assert evaluate(spark, hour_start, "timestamp_ntz", [skipped_by_the_clocks]) == [datetime(2023, 10, 1, 2)]
-    assert evaluate(spark, lambda x: seconds_between(midnight, x), "timestamp_ntz", [skipped_by_the_clocks]) == [9000.25]
+    assert evaluate(spark, hour_start, "timestamp_ntz", [skipped_time]) == [datetime(2023, 10, 1, 2)]
+    assert evaluate(spark, lambda x: seconds_between(midnight, x), "timestamp_ntz", [skipped_time]) == [9000.25]
 
 
 def test_feature_names(spark):
@@ -75,8 +77,9 @@ def test_ties_predict_the_first_class_but_rank_the_later_one_higher(spark):
 def test_any_line_from_a_csv_writer_splits_back_into_its_fields(spark, records, quoting):
     text = io.StringIO()
     csv.writer(text, quoting=quoting).writerows(records)
+    lines = text.getvalue().splitlines()
 
-    fields = evaluate(spark, lambda x: F.when(is_well_quoted(x), split_fields(x)), "string", text.getvalue().splitlines())
+    fields = evaluate(spark, lambda x: F.when(is_well_quoted(x), split_fields(x)), "string", lines)
 
     assert fields == records
 

@@ -50,6 +50,17 @@ def test_activity_features_survive_a_stop_and_never_read_the_log_again(spark, in
     assert_matches_sql(found, statement("upsert_session_features"), source)
 
 
+def test_the_rest_of_a_day_and_days_delivered_out_of_order_are_merged_once(spark, inputs, output):
+    first = [event(n, time, action("a")) for n, time in enumerate(["2023-10-02", "2023-10-04", "2023-10-05 12:00"])]
+    later = [event(n, time, action("a")) for n, time in enumerate(["2023-10-01", "2023-10-03", "2023-10-05 13:00"], 3)]
+    source = deliver(inputs, sessions=[], session_feed=first)
+    incremental.upsert_session_features(spark, source, output)
+
+    found = incremental.upsert_session_features(spark, deliver(inputs, session_feed=first + later), output)
+
+    assert ("a", "action_show", 6.0) in rows_of(found)
+
+
 def test_extending_the_vocabulary_moves_no_position(spark, inputs, output):
     source = deliver(inputs, sessions=[action("a")], session_feed=[event(1, "2023-10-01", action("a", action="zoom"))])
     before = rows_of(incremental.extend_vocabulary(spark, source, output))

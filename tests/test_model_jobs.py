@@ -84,9 +84,8 @@ def test_the_whole_job_ranks_every_unlabelled_user_and_publishes_the_file(spark,
         assert own.probability.is_monotonic_decreasing and own.probability.sum() == pytest.approx(1)
     assert_same_rows(read_submission(spark, f"{output}/submission"), rankings.select("id", "country"))
     best, score = DestinationModel.load(spark, f"{output}/model").parameters, found.cv_accuracy.max()
-    assert load_document(spark, f"{output}/report")["summary"] == (
-        f"Best score: {score:.3f} with learning_rate: 0.6, max_depth: {best.max_depth}, n_estimators: {best.n_estimators}"
-    )
+    chosen = f"learning_rate: 0.6, max_depth: {best.max_depth}, n_estimators: {best.n_estimators}"
+    assert load_document(spark, f"{output}/report")["summary"] == f"Best score: {score:.3f} with {chosen}"
     assert score > 0.95
 
 
@@ -158,7 +157,8 @@ def test_only_users_with_new_activity_are_scored_again(spark, inputs, output, fi
     assert_same_rows(found.where("NOT rescored").drop("rescored"), untouched)
     deliver(inputs / "together", **planted_tables())
     together = scoring.predict_proba(spark, deliver(inputs / "together", sessions=[look]), model_path=model_path)
-    assert_same_rows(found.where("rescored").drop("rank", "rescored"), together.where("id = 'blank'").drop("class_index"))
+    rescored = found.where("rescored").drop("rank", "rescored")
+    assert_same_rows(rescored, together.where("id = 'blank'").drop("class_index"))
 
 
 def test_streamed_users_get_the_batch_rankings_once(spark, inputs, output, finished_run, model_path):
@@ -177,7 +177,8 @@ def test_out_of_fold_scores_cover_every_user_and_class(spark, source):
     actual = scores.where("is_actual")
     assert_same_rows(actual.select("id", "country", "fold"), run_sql(statement("stratified_folds"), source))
     assert rows_of(actual.where("probability < 0.5").select("id")) == [("only one",)]
-    np.testing.assert_allclose(scores.toPandas().groupby("id").probability.agg(["sum", "size"]), [[1, 4]] * (N_TRAIN + 1))
+    per_user = scores.toPandas().groupby("id").probability.agg(["sum", "size"])
+    np.testing.assert_allclose(per_user, [[1, 4]] * (N_TRAIN + 1))
 
 
 def test_only_the_user_of_an_unlearnable_class_is_ranked_badly(spark, source):
@@ -189,7 +190,8 @@ def test_only_the_user_of_an_unlearnable_class_is_ranked_badly(spark, source):
 
 def test_later_users_are_ranked_by_a_model_of_the_earlier_ones(spark, inputs, output):
     deliver(inputs, **planted_tables())
-    source = deliver(inputs, train_users=[user("late", timestamp_first_active=20230101000000, country_destination="new")])
+    late = user("late", timestamp_first_active=20230101000000, country_destination="new")
+    source = deliver(inputs, train_users=[late])
 
     rankings = experiments.time_holdout_top5(spark, source, output, parameters=QUICK)
 

@@ -24,7 +24,7 @@ def test_a_failed_write_leaves_the_previous_version_current(spark, output):
     first = table.replace(pairs(spark, ("a", 1)))
 
     with pytest.raises(PySparkException):
-        table.replace(spark.range(100).select(F.when(F.col("id") == 99, F.raise_error("stop")).otherwise("x").alias("k")))
+        table.replace(spark.range(100).select(F.when(F.col("id") == 99, F.raise_error("stop")).otherwise("x")))
     assert rows_of(table.read()) == [("a", 1)]
 
     assert rows_of(table.replace(pairs(spark, ("b", 2)))) == rows_of(table.read()) == [("b", 2)]
@@ -54,7 +54,7 @@ def test_a_named_batch_is_added_once(spark, output):
 @pytest.mark.parametrize("partition_by", [[], ["k"]])
 def test_merging_layers_keeps_the_rows_and_the_batch_names(spark, output, monkeypatch, partition_by):
     monkeypatch.setattr(tables, "MAX_LAYERS", 2)
-    monkeypatch.setattr(tables, "SMALL_CHANGES", 0)
+    monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", 0)
     table = Table(spark, output, key=["k"], partition_by=partition_by)
 
     for number, key in enumerate(["07", "b", "07", "c"]):

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripcast.functions.values import constant_array, or_zero
+from tripcast.functions.values import constant_array, or_zero, present
 from tripcast.operators.layout import COUNT, FLAG, Layout
 from tripcast.operators.vectors import FEATURES, encode_columns, pack
 from tripcast.operators.vocabulary import PAIR, distinct_values, melt
@@ -21,7 +21,7 @@ def one_hot(rows: DataFrame, columns: Sequence[str], layout: Layout | None = Non
 
 def count_encode(log: DataFrame, key: str, columns: Sequence[str], layout: Layout | None = None) -> FeatureSet:
     """Each non-null key's frequency of every non-null value of `columns`. Given a `layout`, nothing is fitted."""
-    keyed = log.dropna(subset=key)
+    keyed = log.where(present(key))
     if layout is None:
         layout = Layout.fit(distinct_values(keyed, columns), dict.fromkeys(columns, COUNT))
     counts = melt(keyed, columns, [key]).groupBy(key, *PAIR).agg(F.count("*").alias("amount"))

@@ -26,6 +26,11 @@ def or_not_provided(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(NOT_PROVIDED))
 
 
+def present(*columns: str) -> Column:
+    """Whether none of the columns is null. Unlike `dropna`, this filter is pushed down into Parquet scans."""
+    return reduce(operator.and_, (F.col(name).isNotNull() for name in columns))
+
+
 def null_outliers(number: Column, low: float, high: float) -> Column:
     """The number if it lies strictly between the bounds. The bounds themselves and NaN become null."""
     return F.when((number > low) & (number < high), number)

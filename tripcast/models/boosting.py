@@ -24,6 +24,7 @@ from tripcast.models.binning import Bins, fit_bins
 from tripcast.models.blocks import cached_blocks
 from tripcast.models.forest import NO_SPLIT, Forest
 from tripcast.models.histograms import Request, View
+from tripcast.operators.small import TooManyValues
 from tripcast.operators.vectors import FEATURES
 
 CHECKPOINT_EVERY = 10
@@ -36,6 +37,7 @@ MAX_SCORES_PER_TASK = 10_000_000
 # Partial sums are merged on the executors, this many at a time, until the rest is certain to be this small.
 MERGE_FAN_IN = 32
 MAX_COLLECTED_BYTES = 128 * 2**20
+MAX_HISTOGRAM_BYTES = 2**30
 _BYTES_PER_SUM = 20
 _SUMS_IN_CACHE = 20_000
 
@@ -121,7 +123,8 @@ class Booster:
         nodes = trees.roots()
         sums = self._sum(ask(0, trees.split, trees.slots_for(nodes)))
         trees.set_totals(nodes, sums[:, -1])
-        for level in range(1, trees.depth + 1 if len(self._bins.feature) else 0):
+        levels = trees.depth if len(self._bins.feature) else 0
+        for level in range(1, levels + 1):
             parents, lighter, heavier = trees.split_nodes(nodes, sums, level)
             if not len(parents):
                 break
@@ -148,11 +151,14 @@ class Booster:
         return views
 
     def _sum(self, request: Request) -> np.ndarray:
-        partials = self._state.mapPartitions(partial(histograms.sum_nodes, request=request))
         count, most_bytes = self._partitions, math.prod(request.shape) * _BYTES_PER_SUM
+        if most_bytes > MAX_HISTOGRAM_BYTES:
+            raise TooManyValues(f"Histograms need {most_bytes:,} bytes; fit fewer or shallower models at once.")
+        partials = self._state.mapPartitions(partial(histograms.sum_nodes, request=request))
+        merge = partial(histograms.merge_partials, shape=request.shape)
         while count > 1 and count * most_bytes > MAX_COLLECTED_BYTES:
             count = math.ceil(count / MERGE_FAN_IN)
-            partials = partials.repartition(count).mapPartitions(partial(histograms.merge_partials, shape=request.shape))
+            partials = partials.repartition(count).mapPartitions(merge)
         return histograms.add_partials(partials.collect(), request.shape)
 
     def _advance(self, trees: "_Trees") -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.functions.ranking import top_classes
-from tripcast.functions.values import constant_array, look_up
+from tripcast.functions.values import constant_array, look_up, present
 from tripcast.operators.small import collect_at_most
 from tripcast.schemas import LABEL
 
@@ -17,7 +17,7 @@ TOP_K = 5
 
 def fit_labels(rows: DataFrame) -> list[str]:
     """The distinct labels in code-point order. A label's code is its index."""
-    found = collect_at_most(rows.select(LABEL).dropna().distinct(), MAX_CLASSES, "labels")
+    found = collect_at_most(rows.select(LABEL).where(present(LABEL)).distinct(), MAX_CLASSES, "labels")
     return sorted(row[LABEL] for row in found)
 
 

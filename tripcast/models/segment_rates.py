@@ -40,9 +40,10 @@ class SegmentRates:
         return cls(counted.select(*segment, "counts", probabilities.alias("probabilities")), labels, segment)
 
     def save(self, path: str) -> Self:
-        """Store the rates. A join then knows their size, and broadcasts them or splits hot segments accordingly."""
-        stored = Table(self.table.sparkSession, path).replace(self.table, notes={"labels": self.labels})
-        return type(self)(stored, self.labels, self.segment)
+        """Store the rates. `predict` then knows their size, and broadcasts them or splits hot segments."""
+        stored = Table(self.table.sparkSession, path)
+        stored.replace(self.table, notes={"labels": self.labels})
+        return type(self)(stored.read_lookup(), self.labels, self.segment)
 
     def predict(self, users: DataFrame) -> DataFrame:
         """(id, probabilities) per user. In a segment never seen, all classes are equally likely."""

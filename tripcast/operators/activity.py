@@ -8,7 +8,7 @@ see at most one row per value.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripcast.functions.values import NOT_PROVIDED, or_not_provided, or_zero
+from tripcast.functions.values import NOT_PROVIDED, or_not_provided, or_zero, present
 from tripcast.operators.vocabulary import PAIR, melt
 from tripcast.schemas import ACTION_COLUMNS
 
@@ -24,7 +24,7 @@ def distinct_events(feed: DataFrame, *columns: str) -> DataFrame:
 
 def active_ids(log: DataFrame) -> DataFrame:
     """The `id` of every user with at least one log row."""
-    return log.select(F.col("user_id").alias("id")).dropna().distinct()
+    return log.where(present("user_id")).select(F.col("user_id").alias("id")).distinct()
 
 
 def with_has_activity(users: DataFrame, log: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def action_counts(log: DataFrame, *by: str) -> DataFrame:
 
 def device_totals(log: DataFrame, *by: str) -> DataFrame:
     """(id, device_type, secs): each user's time per device. Missing seconds add 0; negative ones count."""
-    known = log.dropna(subset=["user_id", "device_type"]).withColumnRenamed("user_id", "id")
+    known = log.where(present("user_id", "device_type")).withColumnRenamed("user_id", "id")
     return known.groupBy(*by, "id", "device_type").agg(F.sum(or_zero("secs_elapsed")).alias("secs"))
 
 

@@ -43,9 +43,10 @@ def encode_columns(layout: Layout, columns: Collection[str]) -> Column:
 def pack(amounts: DataFrame, key: str, layout: Layout) -> DataFrame:
     """One vector per key from rows of (key, column_name, value, amount), each pair at most once per key.
 
-    Pairs that the layout lacks are ignored, so no key gathers more entries than the layout has.
+    Pairs that the layout lacks are ignored. Its size was checked when it was fitted, which bounds both the
+    broadcast and the entries that one key can gather.
     """
-    positions = layout.to_frame(amounts.sparkSession)
+    positions = F.broadcast(layout.to_frame(amounts.sparkSession))
     placed = amounts.alias("amounts").join(positions.alias("layout"), same_values("amounts", "layout", PAIR))
     entries = F.collect_list(_entry(F.col("position"), F.col("amount").cast("double")))
     return placed.groupBy(key).agg(F.map_from_entries(entries).alias(FEATURES))

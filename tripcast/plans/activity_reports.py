@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripcast.functions.values import NOT_PROVIDED, nan_to_null, or_not_provided
+from tripcast.functions.values import NOT_PROVIDED, nan_to_null, or_not_provided, present
 from tripcast.operators.activity import PRIMARY, SECONDS_COLUMNS, device_pairs, device_totals, leading_devices
 from tripcast.operators.ordering import medians
 from tripcast.schemas import LABEL
 from tripcast.session import materialize
 from tripcast.sources.inputs import Source, read_table, read_users
-from tripcast.sources.tables import with_known_size
+from tripcast.sources.tables import as_lookup
 
 
 def user_devices(spark: SparkSession, source: Source) -> DataFrame:
@@ -90,7 +90,8 @@ def user_activity_summary(spark: SparkSession, source: Source, *, large_from: in
 
     The median is exact. The durations of a user with `large_from` or more of them are ranked across many tasks.
     """
-    log = read_table(spark, source, "sessions").dropna(subset="user_id").withColumn("secs", nan_to_null("secs_elapsed"))
+    log = read_table(spark, source, "sessions").where(present("user_id"))
+    log = log.withColumn("secs", nan_to_null("secs_elapsed"))
     summary = materialize(
         log.groupBy("user_id").agg(
             F.count("*").alias("n_rows"),
@@ -101,6 +102,6 @@ def user_activity_summary(spark: SparkSession, source: Source, *, large_from: in
             F.max("secs").alias("max_secs"),
         )
     )
-    robots = with_known_size(summary.where(F.col("n_timed") >= large_from).select("user_id"))
-    middle = medians(log.select("user_id", "secs").dropna(), "user_id", "secs", robots).toDF("user_id", "median_secs")
+    robots = as_lookup(summary.where(F.col("n_timed") >= large_from).select("user_id"))
+    middle = medians(log.where(present("secs")), "user_id", "secs", robots).toDF("user_id", "median_secs")
     return summary.join(middle, "user_id", "left").select(*summary.columns[:-1], "median_secs", "max_secs")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripcast.functions.values import constant_array, ratio, sum_if
+from tripcast.functions.values import constant_array, present, ratio, sum_if
 from tripcast.operators.activity import action_counts, action_values
 from tripcast.operators.layout import COUNT, Layout
 from tripcast.operators.statistics import correlations, describe_vectors
@@ -51,7 +51,7 @@ def category_label_association(spark: SparkSession, source: Source) -> DataFrame
 
 def count_feature_correlation(spark: SparkSession, source: Source, *, at_least: float = 0.8) -> DataFrame:
     """Find pairs of activity counts that say nearly the same thing, by Pearson's r of ln(1 + count) over users."""
-    log = read_table(spark, source, "sessions").dropna(subset="user_id")
+    log = read_table(spark, source, "sessions").where(present("user_id"))
     layout = Layout.fit(action_values(log).distinct(), dict.fromkeys(ACTION_COLUMNS, COUNT))
     amounts = materialize(pack(action_counts(log).withColumn("amount", F.log1p("amount")), "id", layout))
     names = constant_array([f"{feature.column}={feature.value}" for feature in layout], "string")

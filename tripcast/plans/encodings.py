@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripcast.encoders import count_encode, one_hot
 from tripcast.functions.naming import full_name, short_name
-from tripcast.functions.values import constant_array
+from tripcast.functions.values import constant_array, present
 from tripcast.models.labels import decode_label, encode_label, fit_labels
 from tripcast.operators.activity import action_values, device_totals
 from tripcast.operators.cleaning import fill_affiliate
@@ -68,7 +68,7 @@ def feature_name_collisions(spark: SparkSession, source: Source) -> DataFrame:
     """Find the values whose short flag names or plain count names clash, and how many rows each touches."""
 
     def named(values: DataFrame, kind: str, naming: Callable[[Column, Column], Column]) -> DataFrame:
-        counted = values.dropna().groupBy(*PAIR).agg(F.count("*").alias("n_rows"))
+        counted = values.where(present("value")).groupBy(*PAIR).agg(F.count("*").alias("n_rows"))
         return counted.withColumns({"kind": F.lit(kind), "name": naming(F.col("column_name"), F.col("value"))})
 
     flags = named(melt(fill_affiliate(read_users(spark, source)), CATEGORIES), FLAG, short_name)
@@ -98,7 +98,7 @@ def device_seconds_pivot(spark: SparkSession, source: Source, output: str | None
     """
     output = output or new_folder(spark, "device-seconds")
     log = read_table(spark, source, "sessions")
-    layout = Layout.fit(distinct_values(log.dropna(subset="user_id"), ["device_type"]), {"device_type": NUMBER})
+    layout = Layout.fit(distinct_values(log.where(present("user_id")), ["device_type"]), {"device_type": NUMBER})
     totals = melt(device_totals(log).withColumnRenamed("secs", "amount"), ["device_type"], ["id", "amount"])
     rows = pack(totals, "id", layout).select(
         F.col("id").alias("user_id"), F.array_max(F.map_values(FEATURES)).alias("max_secs"), FEATURES

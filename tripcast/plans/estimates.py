@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcast.functions.values import constant_array, nan_to_null, or_not_provided
+from tripcast.functions.values import constant_array, nan_to_null, or_not_provided, present
 from tripcast.operators.activity import action_values
 from tripcast.operators.vocabulary import PAIR
 from tripcast.schemas import ACTION_COLUMNS, CATEGORIES
@@ -14,11 +14,13 @@ from tripcast.sources.tables import Table
 # 2**14 registers: at most 16 KB per sketch, and a standard error of 0.8%.
 HLL_BITS = 14
 PERCENTS = (1, 25, 50, 75, 95, 99)
-QUANTILE_ACCURACY = 10_000
+
+# A quantile's rank is off by at most one part in this many.
+QUANTILE_ACCURACY = 2_500
 
 # Counts from this many tracked ids are too high by at most 0.022% of the rows.
 TRACKED_USERS = 10_000
-MERGE_GROUPS = 256
+TASKS_PER_MERGE = 1_000
 
 # Beyond 128 groups Spark would sort every input row rather than keep the groups' sketches in memory.
 _KEEP_SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
@@ -28,15 +30,17 @@ def approx_vocabulary_sizes(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the distinct ids and category values: the rows and columns that the encoded tables will have."""
 
     def sizes(table: DataFrame, columns: list[str]) -> DataFrame:
+        parts = (F.struct(F.count(name).alias("n"), _distinct_sketch(name).alias("sketch")) for name in columns)
         per_column = (
             F.struct(
                 F.lit(name).alias("column_name"),
-                F.count(name).alias("n_present"),
-                _estimate(_distinct_sketch(name)).alias("approx_distinct"),
+                F.coalesce(F.sum(f"{name}.n"), F.lit(0)).alias("n_present"),
+                _estimate(F.hll_union_agg(f"{name}.sketch")).alias("approx_distinct"),
             )
             for name in columns
         )
-        return table.agg(F.array(*per_column).alias("sizes")).select(F.inline("sizes"))
+        groups = table.groupBy(_merge_group()).agg(*parts).toDF("group", *columns)
+        return groups.agg(F.array(*per_column).alias("sizes")).select(F.inline("sizes"))
 
     users = sizes(read_users(spark, source), ["id", *CATEGORIES])
     return users.union(sizes(read_table(spark, source, "sessions"), ["user_id", *ACTION_COLUMNS, "device_type"]))
@@ -44,7 +48,13 @@ def approx_vocabulary_sizes(spark: SparkSession, source: Source) -> DataFrame:
 
 def summarise_users_per_action(log: DataFrame, name: str, summaries: Table) -> None:
     """Store a sketch of the users of each action, type and detail under the log's `name`, replacing older ones."""
-    sketches = action_values(log, "user_id").groupBy(*PAIR).agg(_distinct_sketch("user_id").alias("users"))
+    sketches = (
+        action_values(log, "user_id")
+        .groupBy(*PAIR, _merge_group())
+        .agg(_distinct_sketch("user_id").alias("users"))
+        .groupBy(*PAIR)
+        .agg(F.hll_union_agg("users").alias("users"))
+    )
     with preferring(log.sparkSession, _KEEP_SKETCHES_IN_MEMORY):
         summaries.add(sketches.withColumn("table_name", F.lit(name)))
 
@@ -77,7 +87,8 @@ def approx_duration_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     log = read_table(spark, source, "sessions")
     timed = log.select(or_not_provided("device_type").alias("device_type"), nan_to_null("secs_elapsed").alias("secs"))
     quantiles = F.percentile_approx("secs", [percent / 100 for percent in PERCENTS], QUANTILE_ACCURACY)
-    per_device = timed.dropna().groupBy("device_type").agg(F.count("*").alias("n"), quantiles.alias("quantiles"))
+    devices = timed.where(present("secs")).groupBy("device_type")
+    per_device = devices.agg(F.count("*").alias("n"), quantiles.alias("quantiles"))
     by_percent = F.explode(F.map_from_arrays(constant_array(PERCENTS, "int"), "quantiles")).alias("percent", "secs")
     return per_device.select("*", by_percent).select("device_type", "percent", "n", "secs")
 
@@ -87,9 +98,8 @@ def heavy_users(spark: SparkSession, source: Source, *, share: float = 0.005) ->
 
     A frequent-items sketch never undercounts, so none of them is missed; one just below `share` may be listed.
     """
-    ids = read_table(spark, source, "sessions").select("user_id").dropna()
-    # The tasks' sketches are merged in two steps, so that no single task has to read them all.
-    groups = ids.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
+    ids = read_table(spark, source, "sessions").select("user_id").where(present("user_id"))
+    groups = ids.groupBy(_merge_group()).agg(
         F.expr(f"approx_top_k_accumulate(user_id, {TRACKED_USERS})").alias("sketch"), F.count("*").alias("n")
     )
     frequent = f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_USERS}), {TRACKED_USERS})"
@@ -98,6 +108,11 @@ def heavy_users(spark: SparkSession, source: Source, *, share: float = 0.005) ->
     return candidates.where(F.col("approx_rows") / F.col("total_rows") >= share)
 
 
+def _merge_group() -> Column:
+    """Sketches are merged in two steps, first within these groups of tasks, so that no task has to read them all."""
+    return F.floor(F.spark_partition_id() / TASKS_PER_MERGE)
+
+
 def _distinct_sketch(column: str) -> Column:
     """Aggregate: a HyperLogLog sketch of the non-null values. Hashing first lets it count empty text too."""
     return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), HLL_BITS)

@@ -147,8 +147,9 @@ def feature_table_from_csv(spark: SparkSession, source: Source, output: str | No
         layout = fit_layout(cleaned, log, leading, calendar_features())
         FeatureSet(encode_activity(log, layout, leading), layout).save(f"{output}/activity", run)
     if not finished("vectors"):
-        # User lines may repeat an id or lack one. Against a stored table, Spark can split such a hot join key.
-        activity, layout = FeatureSet.load(spark, f"{output}/activity")
+        # User lines may repeat an id or lack one, so here the join key can be hot.
+        activity = Table(spark, f"{output}/activity").read_lookup()
+        layout = FeatureSet.load(spark, f"{output}/activity").layout
         rows = attach_activity(encode_users(cleaned, layout, ["line_id", "id", LABEL]), activity)
         FeatureSet(rows, layout).save(f"{output}/vectors", run)
     features = FeatureSet.load(spark, f"{output}/vectors")

@@ -2,12 +2,14 @@
 
 import itertools
 import math
-from datetime import date
+import operator
+from datetime import date, datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripcast.functions.values import or_zero, sum_if
+from tripcast.functions.values import or_zero, present, sum_if
 from tripcast.models.destination import DestinationModel
 from tripcast.operators.activity import action_values, distinct_events
 from tripcast.operators.cleaning import clean
@@ -28,7 +30,7 @@ from tripcast.plans.scoring import prepare_scoring
 from tripcast.schemas import SESSIONS, TIME, TRAIN_USERS, WHOLE
 from tripcast.session import new_folder
 from tripcast.sources.inputs import Source, fingerprint, read_table
-from tripcast.sources.tables import Table, with_known_size
+from tripcast.sources.tables import Table, as_lookup
 
 MAX_DAYS_AT_ONCE = 10_000
 
@@ -58,21 +60,22 @@ def upsert_users(spark: SparkSession, source: Source, output: str | None = None,
 def upsert_session_features(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Keep the activity features in `<output>/features` current by merging the feed, one day of arrival at a time.
 
-    The log is read only to create the table. Each day is one batch, merged once, so the feed should hold
-    complete days; a later run merges just the days that are new. Returns (id, feature, value).
+    The log is read only to create the table. A batch is named after its latest `received_at`, so a later run
+    reads only what has arrived since, including the rest of a day that was not over. Returns (id, feature, value).
     """
     output = output or new_folder(spark, "activity-features")
     features = Table(spark, f"{output}/features", key=["id"])
     if not features.exists():
         features.replace(first_totals(read_table(spark, source, "sessions")))
 
-    # One scan of the feed totals all pending days. Copies share their arrival time, so they fall on one day.
-    feed = read_table(spark, source, "session_feed").withColumn("day", F.col("received_at").cast("date"))
-    pending = feed.where(~F.col("day").cast("string").isin(features.batches()))
-    totals = log_totals(distinct_events(pending, "day", *SESSIONS.names), "day").hint("rebalance", "day")
+    # One scan of the feed totals all pending days. Copies share their arrival time, so they fall in one batch.
+    pending = read_table(spark, source, "session_feed").where(_not_yet_merged(features.batches()))
+    events = pending.withColumn("day", F.col("received_at").cast("date"))
+    totals = log_totals(distinct_events(events, "day", *SESSIONS.names), "day").hint("rebalance", "day")
     by_day = Table(spark, new_folder(spark, "daily-totals"), partition_by=["day"]).replace(totals)
-    for (day,) in sorted(collect_at_most(by_day.select("day").distinct(), MAX_DAYS_AT_ONCE, "days")):
-        features.add(add_totals(features.read(), by_day.where(F.col("day") == day).drop("day")), day.isoformat())
+    days = events.groupBy("day").agg(F.max("received_at").cast("string"))
+    for day, latest in sorted(collect_at_most(days, MAX_DAYS_AT_ONCE, "days")):
+        features.add(add_totals(features.read(), by_day.where(F.col("day") == day).drop("day")), batch=latest)
     return _named(feature_amounts(features.read()))
 
 
@@ -97,7 +100,7 @@ def refresh_rankings(spark: SparkSession, source: Source, model: DestinationMode
     """Replace the stored rankings of the users who have a feed event, scoring them on log and feed together."""
     feed, run = read_table(spark, source, "session_feed"), fingerprint(spark, source, ["sessions", "session_feed"])
     ranked_ids = rankings.read().where(F.col("rank") == 1).select("id")
-    touched = with_known_size(feed.select(F.col("user_id").alias("id")).distinct().join(ranked_ids, "id", "left_semi"))
+    touched = as_lookup(feed.select(F.col("user_id").alias("id")).distinct().join(ranked_ids, "id", "left_semi"))
     log = read_table(spark, source, "sessions").unionByName(distinct_events(feed, *SESSIONS.names))
     activity = pack(activity_amounts(log).join(touched, "id", "left_semi"), "id", model.layout)
     users = clean(read_table(spark, source, "test_users").join(touched, "id", "left_semi"))
@@ -110,14 +113,17 @@ def rescore_active_users(
 ) -> DataFrame:
     """Refresh the top-five lists in `<output>/rankings` of only the users with new activity, without retraining.
 
-    The first run ranks everyone, with the model at `model_path` or else one that it trains in `output`.
+    The first run ranks everyone, with the model at `model_path` or else one that it trains. That model is kept
+    as `<output>/model` and serves every refresh, so old and new lists stay comparable.
     """
     output = output or new_folder(spark, "rankings")
     rankings = Table(spark, f"{output}/rankings", key=["id"])
     if not rankings.exists():
         model, users = prepare_scoring(spark, source, output, model_path)
+        if model_path:
+            model.save(spark, f"{output}/model")
         rankings.replace(model.rank(users).withColumn("rescored", F.lit(False)))
-    refresh_rankings(spark, source, DestinationModel.load(spark, model_path or f"{output}/model"), rankings)
+    refresh_rankings(spark, source, DestinationModel.load(spark, f"{output}/model"), rankings)
     return rankings.read()
 
 
@@ -168,7 +174,7 @@ def backfill_daily_snapshots(
     """
     feed = read_table(spark, source, "session_feed").withColumn("day", F.col("received_at").cast("date"))
     known = feed.where(F.col("day") <= last_day) if last_day else feed
-    events = distinct_events(known.dropna(subset="user_id"), "user_id", "day", "device_type", "secs_elapsed")
+    events = distinct_events(known.where(present("user_id")), "user_id", "day", "device_type", "secs_elapsed")
     rebuilt = daily_snapshots(events)
     wanted = rebuilt.where(F.col("snapshot_date") >= first_day) if first_day else rebuilt
     path = f"{output or new_folder(spark, 'snapshots')}/snapshots"
@@ -177,9 +183,19 @@ def backfill_daily_snapshots(
     return snapshots.read()
 
 
+def _not_yet_merged(batches: list[str]) -> Column:
+    """Arrivals outside the merged batches, as one range per run of consecutive days, which Parquet can skip by."""
+    runs = []
+    for latest in sorted(map(datetime.fromisoformat, batches)):
+        continues = runs and (latest.date() - runs[-1][1].date()).days <= 1
+        runs.append((runs.pop()[0] if continues else latest.date(), latest))
+    outside = (~F.col("received_at").between(*(F.lit(str(bound)).cast(TIME) for bound in run)) for run in runs)
+    return reduce(operator.and_, outside, F.lit(True))
+
+
 def _named(amounts: DataFrame) -> DataFrame:
     """(id, feature, value). Names are given on reading, since a new value can shift the suffix of an old one."""
-    names = with_known_size(with_names(amounts.select(*PAIR).dropna().distinct()))
+    names = as_lookup(with_names(amounts.select(*PAIR).where(present("value")).distinct()))
     named = amounts.join(names, list(PAIR), "left")
     return named.select("id", F.coalesce("name", "column_name").alias("feature"), F.col("amount").alias("value"))
 

@@ -1,5 +1,6 @@
 WITH used AS (
-  SELECT id, coalesce(action, 'not provided') AS action, country_destination FROM sessions JOIN train_users ON user_id = id
+  SELECT id, coalesce(action, 'not provided') AS action, country_destination
+  FROM sessions JOIN train_users ON user_id = id
 ), counted AS (
   SELECT *, count(DISTINCT id) OVER (PARTITION BY country_destination) AS of_label,
     count(DISTINCT id) OVER (PARTITION BY action) / count(DISTINCT id) OVER () AS overall

@@ -1,5 +1,6 @@
 WITH received AS (
-  SELECT user_id, received_at::DATE AS day, device_type, coalesce(if(isnan(secs_elapsed), NULL, secs_elapsed), 0) AS secs
+  SELECT user_id, received_at::DATE AS day, device_type,
+    coalesce(if(isnan(secs_elapsed), NULL, secs_elapsed), 0) AS secs
   FROM (SELECT DISTINCT * FROM session_feed)
 ), covered AS (
   SELECT user_id, snapshot_date, device_type, count(*) FILTER (day = snapshot_date) AS n_new, count(*) AS n,

@@ -7,7 +7,8 @@ WITH cells AS (
   FROM (SELECT column_name, value, sum(observed) AS of_value FROM cells GROUP BY ALL)
 ), terms AS (
   SELECT *, of_value * n_users / n AS expected
-  FROM grid JOIN $class_codes USING (country_destination) LEFT JOIN cells USING (column_name, value, country_destination)
+  FROM grid JOIN $class_codes USING (country_destination)
+  LEFT JOIN cells USING (column_name, value, country_destination)
 )
 SELECT column_name, count(DISTINCT value) AS n_values, (n_values - 1) * (n_classes - 1) AS dof,
   sum((coalesce(observed, 0) - expected) ** 2 / expected) AS chi_square,

@@ -1,5 +1,6 @@
 WITH matched AS (
-  SELECT b.country_destination, b.age_bucket, b.gender, if(isnan(population_in_thousands), NULL, population_in_thousands) AS population,
+  SELECT b.country_destination, b.age_bucket, b.gender,
+    if(isnan(population_in_thousands), NULL, population_in_thousands) AS population,
     count(id) AS n_users
   FROM age_gender_buckets AS b
   LEFT JOIN $aged_users AS u

@@ -10,7 +10,9 @@ WITH cells AS (
 ), counted AS (
   SELECT table_name, column_name, is_number, count(*) AS n,
     CASE WHEN NOT is_number THEN raw WHEN raw = '-0.0' THEN '0.0' WHEN raw NOT LIKE '%nan' THEN raw END AS value
-  FROM (SELECT *, column_name IN ('timestamp_first_active', 'age', 'signup_flow', 'secs_elapsed') AS is_number FROM cells)
+  FROM (
+    SELECT *, column_name IN ('timestamp_first_active', 'age', 'signup_flow', 'secs_elapsed') AS is_number FROM cells
+  )
   GROUP BY ALL
 )
 SELECT table_name, column_name, sum(n)::BIGINT AS n_rows,

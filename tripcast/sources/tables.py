@@ -22,7 +22,7 @@ from tripcast.sources.versions import (
 )
 
 MAX_LAYERS = 12
-SMALL_CHANGES = 8 * 2**20
+MAX_BROADCAST_BYTES = 8 * 2**20
 
 
 @dataclass(frozen=True)
@@ -56,6 +56,14 @@ class Table:
         manifest = current_version(self.spark, self.path).manifest
         return self._read_layers(manifest, manifest["layers"])
 
+    def read_lookup(self) -> DataFrame:
+        """The current rows for joining to something large, marked for broadcast if they are small enough.
+
+        Otherwise the join shuffles both sides straight from storage, which lets Spark split its hot keys.
+        """
+        size = sum(layer["bytes"] for layer in current_version(self.spark, self.path).manifest["layers"])
+        return F.broadcast(self.read()) if size <= MAX_BROADCAST_BYTES else self.read()
+
     def read_or_empty(self, schema: StructType) -> DataFrame:
         """The current rows, or none of the given schema if nothing has been written yet."""
         return self.read() if self.exists() else small_frame(self.spark, [], schema.toDDL())
@@ -108,20 +116,18 @@ class Table:
         if key and changed_bytes:
             # Only the keys of the later layers are grouped; the first, largest layer is just filtered by them.
             newest = scan(layers[1:]).groupBy(*key).agg(F.max(VERSION).alias("_newest"))
-            newest = with_known_size(newest) if changed_bytes > SMALL_CHANGES else newest
+            newest = F.broadcast(newest) if changed_bytes <= MAX_BROADCAST_BYTES else as_lookup(newest)
             outdated = same_values("stored", "newest", key) & (F.col(VERSION) < F.col("_newest"))
             rows = rows.alias("stored").join(newest.alias("newest"), outdated, "left_anti")
         rows = rows.drop(VERSION)
         return rows if rows.columns == schema.names else rows.select(*schema.names)
 
 
-def with_known_size(rows: DataFrame) -> DataFrame:
-    """`rows` written to the shared folder, for joining to something large.
-
-    Spark then plans on their real size: it broadcasts them if they are small, without first shuffling the
-    large side, and otherwise makes a shuffle join in which it can split hot keys.
-    """
-    return Table(rows.sparkSession, new_folder(rows.sparkSession, "lookup")).replace(rows.hint("rebalance"))
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Write `rows` to the shared folder, to learn their size, and return them as `Table.read_lookup` does."""
+    table = Table(rows.sparkSession, new_folder(rows.sparkSession, "lookup"))
+    table.replace(rows)
+    return table.read_lookup()
 
 
 def _first_layer_to_merge(sizes: list[int]) -> int:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.functions.dates import hour_start
-from tripcast.functions.values import NOT_PROVIDED, or_not_provided, or_zero
+from tripcast.functions.values import NOT_PROVIDED, or_not_provided, or_zero, present
 from tripcast.operators.activity import SECONDARY, action_values, device_place, device_totals
 from tripcast.operators.vocabulary import PAIR, melt
 from tripcast.schemas import ACTION_COLUMNS, SESSIONS
@@ -71,7 +71,7 @@ def stream_hourly_activity(spark: SparkSession, source: Source, output: str | No
         {"hour_start": hour_start(F.col("event_time")), "device_type": or_not_provided("device_type")}
     )
     events = feed.select(*key, "user_id", "event_id", "secs_elapsed")
-    visits = feed.select(*key, "user_id").dropna()
+    visits = feed.select(*key, "user_id").where(present("user_id"))
     is_event = F.col("event_id").isNotNull()
     hours = (
         first_of_each(events.unionByName(visits, allowMissingColumns=True), [*key, "user_id", "event_id"])
@@ -95,14 +95,15 @@ def stream_unseen_categories(spark: SparkSession, source: Source, output: str |
 
     def values_of(log: DataFrame, *keep: str) -> DataFrame:
         filled = log.fillna(NOT_PROVIDED, list(ACTION_COLUMNS))
-        return melt(filled, [*ACTION_COLUMNS, "device_type"], keep).where(F.col("value").isNotNull())
+        return melt(filled, [*ACTION_COLUMNS, "device_type"], keep).where(present("value"))
 
-    known = Table(spark, f"{output}/known").replace_once(
+    known = Table(spark, f"{output}/known")
+    known.replace_once(
         fingerprint(spark, source, ["sessions"]), lambda: values_of(read_table(spark, source, "sessions")).distinct()
     )
     live = values_of(open_stream(spark, source, "session_feed", output), "event_id", "event_time")
     findings = (
-        first_of_each(live.join(known, list(PAIR), "left_anti"), ["event_id", "column_name"])
+        first_of_each(live.join(known.read_lookup(), list(PAIR), "left_anti"), ["event_id", "column_name"])
         .groupBy(*PAIR)
         .agg(
             F.count("*").alias("n_events"),
