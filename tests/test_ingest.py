@@ -76,6 +76,16 @@ def test_loading_a_file_again_replaces_its_rows_and_its_quarantine(spark, inputs
     assert rows_of(result.select("status", "user_id", "action")) == [("ok", "a", "new"), ("ok", "b", "kept")]
 
 
+def test_a_loaded_table_serves_as_an_input_with_only_its_current_accepted_rows(spark, inputs, output):
+    source = deliver(inputs, session_csv_lines=csv_lines("1.csv", ["user_id,action", "a,show", 'b,"open']))
+    for _ in range(2):
+        csv_scan_sessions(spark, source, output)
+
+    log = read_table(spark, {"sessions": f"{output}/lines"}, "sessions")
+
+    assert rows_of(log) == [("a", "show", None, None, None, None)]
+
+
 def test_validation_keeps_the_offending_rows_and_the_unknown_ids(spark, inputs, output):
     users = [user("sound"), user("odd", age=2014.0, date_account_created="soon")]
     log = [action("sound"), action("stranger"), action("stranger"), action(None)]

@@ -99,3 +99,14 @@ def test_landing_csv_files_are_loaded_once_even_if_the_job_stops_between_its_two
     stored = Table(spark, f"{output}/lines").read()
     assert rows_of(accepted_rows(stored).select("user_id")) == [("a",), ("b",)]
     assert rows_of(quarantined_lines(stored).drop("line_id")) == [("1.csv", 'a,"open', "bad_quotes")]
+
+
+def test_with_a_time_limit_old_ids_are_forgotten_but_late_events_still_count(spark, inputs, output):
+    def count_after(delivery: list[dict]) -> int:
+        source = deliver(inputs, session_feed=delivery)
+        counts = activity.stream_action_counts(spark, source, output, forget_after="1 millisecond")
+        return counts.where("column_name = 'action_type'").first().n
+
+    assert count_after([FIRST[0]] * 2) == 1
+    assert count_after([FIRST[0], LATER[-1]]) == 2
+    assert count_after([FIRST[0]]) == 3

@@ -21,6 +21,8 @@ from tripcast.sources.tables import Table
 # How the text of an option becomes its value. Any other option is read as JSON.
 _OPTION_READERS: dict[str, Callable[[str], Any]] = {
     "model_path": str,
+    "scores_path": str,
+    "forget_after": str,
     "first_day": date.fromisoformat,
     "last_day": date.fromisoformat,
     "parameters": lambda text: Parameters(**json.loads(text)),

@@ -37,6 +37,6 @@ def from_wide(rows: DataFrame, keep: Sequence[str], layout: Layout) -> FeatureSe
     found = {position: name for position, name in enumerate(layout.names) if name in available}
     # As SQL text, hundreds of columns reach the JVM in one call.
     cells = ", ".join(f"double(`{name.replace('`', '``')}`)" for name in found.values())
-    vector = F.map_from_arrays(constant_array(list(found), "int"), F.expr(f"array({cells})").cast("array<double>"))
+    vector = F.map_from_arrays(constant_array(found, "int"), F.expr(f"array({cells})").cast("array<double>"))
     nonzero = F.map_filter(vector, lambda _, amount: or_zero(amount) != 0)
     return FeatureSet(rows.select(*keep, nonzero.alias(FEATURES)), layout)

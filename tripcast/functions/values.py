@@ -2,7 +2,7 @@
 
 import json
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -41,19 +41,19 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(part, whole)
 
 
-def sum_if(condition: Column, count: Column | str) -> Column:
-    """Aggregate: the sum of a count column over the rows that meet `condition`; 0 if none do."""
-    return F.coalesce(F.sum(F.when(condition, F.col(count) if isinstance(count, str) else count)), F.lit(0))
+def sum_if(condition: Column, amount: Column | str) -> Column:
+    """Aggregate: the sum of `amount` over the rows that meet `condition`; 0 if none do."""
+    return F.coalesce(F.sum(F.when(condition, F.col(amount) if isinstance(amount, str) else amount)), F.lit(0))
 
 
-def constant_array(values: Sequence, element_type: str) -> Column:
+def constant_array(values: Iterable, element_type: str) -> Column:
     """An array literal. It reaches the JVM as one string, where `F.lit` would make a call per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>", {"mode": "FAILFAST"})
 
 
 def look_up(codes: Mapping[str, int], text: Column) -> Column:
     """The code of `text`, or null if it has none."""
-    table = F.map_from_arrays(constant_array(list(codes), "string"), constant_array(list(codes.values()), "int"))
+    table = F.map_from_arrays(constant_array(codes, "string"), constant_array(codes.values(), "int"))
     return F.try_element_at(table, text)
 
 

@@ -84,12 +84,12 @@ class Booster:
         regularisation: Regularisation = Regularisation(),
         start: Sequence[Forest] | None = None,
     ):
-        if n_classes < 1:
-            raise ValueError("There are no labelled rows to learn from.")
+        n_rows, n_labelled = rows.agg(F.count("*"), F.count("label")).first()
+        if n_classes < 1 or n_labelled < n_rows:
+            raise ValueError(f"Training needs rows that all have a label; {n_labelled} of {n_rows} do.")
         self.forests = list(start or (Forest.empty(n_classes, fit.max_depth) for fit in fits))
         self._fits, self._regularisation = fits, regularisation
         self._n_classes, self._n_features = n_classes, n_features
-        n_rows = rows.count()
         self._bins = fit_bins(rows, n_rows, n_features, regularisation.max_bins)
         self._partitions = _partitions_for(n_rows * n_classes * len(fits), rows)
         fold = F.col("fold") if "fold" in rows.columns else F.lit(0)

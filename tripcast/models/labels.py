@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.functions.ranking import top_classes
-from tripcast.functions.values import constant_array, look_up, present
+from tripcast.functions.values import constant_array, look_up, present, sum_if
 from tripcast.operators.small import collect_at_most
 from tripcast.schemas import LABEL
 
@@ -15,15 +15,20 @@ MAX_CLASSES = 1_000
 TOP_K = 5
 
 
-def fit_labels(rows: DataFrame) -> list[str]:
+def count_labels(rows: DataFrame, column: str = LABEL) -> dict[str, int]:
+    """The rows of each label, in code-point order of the labels."""
+    counts = rows.where(present(column)).groupBy(column).count()
+    return dict(sorted(collect_at_most(counts, MAX_CLASSES, "labels")))
+
+
+def fit_labels(rows: DataFrame, column: str = LABEL) -> list[str]:
     """The distinct labels in code-point order. A label's code is its index."""
-    found = collect_at_most(rows.select(LABEL).where(present(LABEL)).distinct(), MAX_CLASSES, "labels")
-    return sorted(row[LABEL] for row in found)
+    return list(count_labels(rows, column))
 
 
-def encode_label(labels: Sequence[str]) -> Column:
+def encode_label(labels: Sequence[str], column: str = LABEL) -> Column:
     """The code of the row's label; null if it has none or an unknown one."""
-    return look_up({label: code for code, label in enumerate(labels)}, F.col(LABEL))
+    return look_up({label: code for code, label in enumerate(labels)}, F.col(column))
 
 
 def decode_label(labels: Sequence[str], code: Column) -> Column:
@@ -38,6 +43,13 @@ def all_classes(scored: DataFrame, labels: Sequence[str]) -> DataFrame:
     return each.select(*keep, decode_label(labels, F.col("class_index")).alias("country"), "class_index", "probability")
 
 
+def gather_classes(each: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """The inverse of `all_classes`: (id, probabilities) from (id, country, probability). A missing row is 0."""
+    per_class = (sum_if(F.col("code") == code, "probability") for code in range(len(labels)))
+    coded = each.withColumn("code", encode_label(labels, "country"))
+    return coded.groupBy("id").agg(F.array(*per_class).alias("probabilities"))
+
+
 def top_destinations(scored: DataFrame, labels: Sequence[str], k: int = TOP_K) -> DataFrame:
     """Replace a row's `probabilities` by (rank, country, probability) rows for its `k` likeliest classes."""
     keep = [name for name in scored.columns if name != "probabilities"]

@@ -1,6 +1,5 @@
 """The simplest probability model: each destination's smoothed share among users of the same segment."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -23,32 +22,31 @@ class SegmentRates:
 
     table: DataFrame
     labels: list[str]
-    segment: Sequence[str]
 
     @classmethod
-    def fit(cls, users: DataFrame, segment: Sequence[str] = SEGMENT) -> Self:
+    def fit(cls, users: DataFrame) -> Self:
         """Count the labelled users of each segment. Null is a value like any other."""
         labels = fit_labels(users)
-        per_class = users.groupBy(*segment, encode_label(labels).alias("label")).count()
-        counted = per_class.groupBy(*segment).agg(
+        per_class = users.groupBy(*SEGMENT, encode_label(labels).alias("label")).count()
+        counted = per_class.groupBy(*SEGMENT).agg(
             F.map_from_entries(F.collect_list(F.struct("label", "count"))).alias("counts"), F.sum("count").alias("n")
         )
         probabilities = F.transform(
             constant_array(range(len(labels)), "int"),
             lambda code: (F.coalesce(F.try_element_at("counts", code), F.lit(0)) + 1) / (F.col("n") + len(labels)),
         )
-        return cls(counted.select(*segment, "counts", probabilities.alias("probabilities")), labels, segment)
+        return cls(counted.select(*SEGMENT, "counts", probabilities.alias("probabilities")), labels)
 
     def save(self, path: str) -> Self:
         """Store the rates. `predict` then knows their size, and broadcasts them or splits hot segments."""
         stored = Table(self.table.sparkSession, path)
         stored.replace(self.table, notes={"labels": self.labels})
-        return type(self)(stored.read_lookup(), self.labels, self.segment)
+        return type(self)(stored.read_lookup(), self.labels)
 
     def predict(self, users: DataFrame) -> DataFrame:
         """(id, probabilities) per user. In a segment never seen, all classes are equally likely."""
         even = constant_array([1 / len(self.labels) for _ in self.labels], "double")
-        joined = users.alias("user").join(self.table.alias("rate"), same_values("user", "rate", self.segment), "left")
+        joined = users.alias("user").join(self.table.alias("rate"), same_values("user", "rate", SEGMENT), "left")
         return joined.select("id", F.coalesce("probabilities", even).alias("probabilities"))
 
     def training_scores(self) -> DataFrame:

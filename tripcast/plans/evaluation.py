@@ -1,43 +1,52 @@
-"""How good the segment-rate baseline is. `tripcast.models.metrics` measures any other scores the same way."""
+"""Measuring class probabilities against the users' true destinations.
+
+Each job measures the table at `scores_path`: one (id, country, probability) row per labelled user and class,
+as `out_of_fold_scores` writes it. Without one it measures the segment-rate baseline, which a model should beat.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripcast.functions.values import constant_array
 from tripcast.models import metrics
+from tripcast.models.labels import count_labels, encode_label, fit_labels, gather_classes
 from tripcast.models.segment_rates import SegmentRates
 from tripcast.sources.inputs import Source, read_table
+from tripcast.sources.tables import Table
 
 
-def log_loss(spark: SparkSession, source: Source) -> DataFrame:
+def log_loss(spark: SparkSession, source: Source, *, scores_path: str | None = None) -> DataFrame:
     """Measure the multiclass log loss, overall and by true destination."""
-    rates = _baseline(spark, source)
-    return metrics.loss_by_class(rates.training_scores(), rates.labels)
+    return metrics.loss_by_class(*_scores(read_table(spark, source, "train_users"), scores_path))
 
 
-def ranking_quality(spark: SparkSession, source: Source) -> DataFrame:
+def ranking_quality(spark: SparkSession, source: Source, *, scores_path: str | None = None) -> DataFrame:
     """Judge the top one to five by hit rate and discounted gain, against ranking by popularity for everyone."""
     users = read_table(spark, source, "train_users")
-    by_segment = metrics.ranking_measures(SegmentRates.fit(users).training_scores())
-    popular = metrics.ranking_measures(SegmentRates.fit(users, segment=()).training_scores())
-    return by_segment.join(popular.toDF("k", "popular_hit_rate", "popular_ndcg"), "k")
+    scored, _ = _scores(users, scores_path)
+    by_popularity = scored.withColumn("probabilities", constant_array(count_labels(users).values(), "double"))
+    popular = metrics.ranking_measures(by_popularity).toDF("k", "popular_hit_rate", "popular_ndcg")
+    return metrics.ranking_measures(scored).join(popular, "k")
 
 
-def confusion_matrix(spark: SparkSession, source: Source) -> DataFrame:
+def confusion_matrix(spark: SparkSession, source: Source, *, scores_path: str | None = None) -> DataFrame:
     """Show which destinations are mistaken for which. On the diagonal, the two shares are recall and precision."""
-    rates = _baseline(spark, source)
-    return metrics.confusion(rates.training_scores(), rates.labels)
+    return metrics.confusion(*_scores(read_table(spark, source, "train_users"), scores_path))
 
 
-def calibration_table(spark: SparkSession, source: Source) -> DataFrame:
+def calibration_table(spark: SparkSession, source: Source, *, scores_path: str | None = None) -> DataFrame:
     """Compare, per destination and tenth of probability, what was predicted with how often users went there."""
-    rates = _baseline(spark, source)
-    return metrics.calibration(rates.training_scores(), rates.labels)
+    return metrics.calibration(*_scores(read_table(spark, source, "train_users"), scores_path))
 
 
-def class_auc(spark: SparkSession, source: Source) -> DataFrame:
+def class_auc(spark: SparkSession, source: Source, *, scores_path: str | None = None) -> DataFrame:
     """Measure how well each destination's probability separates its users from the rest, which accuracy hides."""
-    rates = _baseline(spark, source)
-    return metrics.area_under_curve(rates.training_scores(), rates.labels)
+    return metrics.area_under_curve(*_scores(read_table(spark, source, "train_users"), scores_path))
 
 
-def _baseline(spark: SparkSession, source: Source) -> SegmentRates:
-    return SegmentRates.fit(read_table(spark, source, "train_users"))
+def _scores(users: DataFrame, scores_path: str | None) -> tuple[DataFrame, list[str]]:
+    if scores_path is None:
+        rates = SegmentRates.fit(users)
+        return rates.training_scores(), rates.labels
+    labels = fit_labels(users)
+    probabilities = gather_classes(Table(users.sparkSession, scores_path).read(), labels)
+    return probabilities.join(users.select("id", encode_label(labels).alias("label")), "id"), labels

@@ -6,9 +6,9 @@ from pyspark.sql.types import StructType
 
 from tripcast.functions.csv_fields import INTEGER_FORM, NUMBER_FORM, null_if_missing
 from tripcast.functions.values import constant_array
-from tripcast.schemas import SESSIONS, TRAIN_USERS
+from tripcast.schemas import ACCEPTED, REJECTED, SESSIONS, SKIPPED, TRAIN_USERS
 from tripcast.session import new_folder
-from tripcast.sources.csv_lines import ACCEPTED, REJECTED, SKIPPED, lines_table, parse_lines, read_lines, with_fields
+from tripcast.sources.csv_lines import lines_table, parse_lines, read_lines, with_fields
 from tripcast.sources.inputs import Source
 from tripcast.sources.versions import report
 

@@ -7,6 +7,9 @@ TEXT, WHOLE, REAL, TIME = StringType(), LongType(), DoubleType(), TimestampNTZTy
 LABEL = "country_destination"
 TRAIN, TEST = "train", "test"
 
+# What can become of a raw CSV line.
+ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
+
 
 def _schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])

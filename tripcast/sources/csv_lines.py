@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripcast.functions.csv_fields import INTEGER_FORM, NUMBER_FORM, is_well_quoted, null_if_missing, split_fields
-from tripcast.schemas import REAL, TEXT, WHOLE
+from tripcast.schemas import ACCEPTED, REAL, REJECTED, SKIPPED, TEXT, WHOLE
 from tripcast.sources.inputs import Source, is_csv, locate, read_table
 from tripcast.sources.tables import Table
 
 OK, BAD_QUOTES, TOO_MANY_FIELDS, BAD_NUMBER = "ok", "bad_quotes", "too_many_fields", "bad_number"
-ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
 
 _NUMBER_FORMS = {WHOLE: INTEGER_FORM, REAL: NUMBER_FORM}
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tripcast.functions.csv_fields import null_if_missing
-from tripcast.schemas import TABLES, TEST, TEXT, TRAIN, WHOLE
+from tripcast.schemas import ACCEPTED, TABLES, TEST, TEXT, TRAIN, WHOLE
 from tripcast.sources import files
+from tripcast.sources.tables import Table
 
 # A folder that holds the tables under their own names, or the location of each table by name.
 Source = str | Mapping[str, str]
@@ -48,13 +49,15 @@ def is_csv(location: str) -> bool:
 
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """The declared columns of an input, from Parquet or headed CSV. Other columns are ignored."""
+    """The declared columns of an input: headed CSV files, Parquet, or a table that another job published."""
     location, schema = locate(spark, source, name), TABLES[name]
     if is_csv(location):
         return read_csv(spark, location, schema)
-    stored = spark.read.parquet(location).schema
-    _require_columns(location, stored.names, schema)
-    _require_types(location, stored, schema)
+    if Table(spark, location).exists():
+        published = _usable_rows(Table(spark, location).read())
+        _require_types(location, published.schema, schema)
+        return published.to(schema)
+    _require_types(location, spark.read.parquet(location).schema, schema)
     return spark.read.schema(schema).parquet(location).select(*schema.names)
 
 
@@ -89,6 +92,11 @@ def digest(*settings: Any) -> str:
     return hashlib.sha256(json.dumps(settings, sort_keys=True, default=repr).encode()).hexdigest()[:16]
 
 
+def _usable_rows(table: DataFrame) -> DataFrame:
+    """A table of loaded CSV lines also holds the rejected and skipped ones, which are no data."""
+    return table.where(F.col("outcome") == ACCEPTED) if "outcome" in table.columns else table
+
+
 def _typed(field: StructField) -> Column:
     text = null_if_missing(F.col(field.name))
     if field.dataType == TEXT:
@@ -106,6 +114,7 @@ def _require_columns(location: str, found: Sequence[str], schema: StructType) ->
 
 
 def _require_types(location: str, stored: StructType, schema: StructType) -> None:
+    _require_columns(location, stored.names, schema)
     for field in schema:
         found, declared = stored[field.name].dataType.simpleString(), field.dataType.simpleString()
         if found != declared and found not in _NARROWER_TYPES.get(declared, ()):

@@ -1,4 +1,7 @@
-"""Following the live activity feed. Each event counts once, however late or often it is delivered."""
+"""Following the live activity feed. Each event counts once, however late or often it is delivered.
+
+That takes remembering every event id. A job's `forget_after` limits how long; see `first_of_each`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,18 +17,22 @@ from tripcast.sources.tables import Table
 from tripcast.streaming.runtime import first_of_each, open_stream, run_for_each_batch, run_into_files, run_upserting
 
 
-def stream_land_feed(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def stream_land_feed(
+    spark: SparkSession, source: Source, output: str | None = None, *, forget_after: str | None = None
+) -> DataFrame:
     """Append live activity to the log in `<output>/log` exactly once, one folder per day on which it happened."""
     output = output or new_folder(spark, "landed-feed")
-    events = _events(spark, source, output, "event_time", "received_at", *SESSIONS.names)
+    events = _events(spark, source, output, ["event_time", "received_at", *SESSIONS.names], forget_after)
     dated = events.select("event_id", F.col("event_time").cast("date").alias("event_date"), *events.columns[1:])
     return run_into_files(dated, output, "log", partition_by=["event_date"])
 
 
-def stream_action_counts(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def stream_action_counts(
+    spark: SparkSession, source: Source, output: str | None = None, *, forget_after: str | None = None
+) -> DataFrame:
     """Keep every user's counts of actions, types and details current in `<output>/counts`."""
     output = output or new_folder(spark, "action-counts")
-    events = _events(spark, source, output, "event_time", "user_id", *ACTION_COLUMNS)
+    events = _events(spark, source, output, ["event_time", "user_id", *ACTION_COLUMNS], forget_after)
     counts = (
         action_values(events.fillna({"user_id": NOT_PROVIDED}), "user_id", "event_time")
         .groupBy("user_id", *PAIR)
@@ -34,14 +41,16 @@ def stream_action_counts(spark: SparkSession, source: Source, output: str | None
     return run_upserting(counts, output, "counts", ["user_id", *PAIR])
 
 
-def stream_device_ranks(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def stream_device_ranks(
+    spark: SparkSession, source: Source, output: str | None = None, *, forget_after: str | None = None
+) -> DataFrame:
     """Keep every user's primary and secondary device current.
 
     `<output>/devices` holds the total and place of all devices, since one that was overtaken can return. Each
     batch replaces the rows of the users it touched. Returns the rows in first and second place.
     """
     output = output or new_folder(spark, "device-ranks")
-    totals = device_totals(_events(spark, source, output, "user_id", "device_type", "secs_elapsed"))
+    totals = device_totals(_events(spark, source, output, ["user_id", "device_type", "secs_elapsed"], forget_after))
     devices = Table(spark, f"{output}/devices", key=["id"])
     schema = totals.withColumn("place", F.lit(0)).schema
 
@@ -59,7 +68,9 @@ def stream_device_ranks(spark: SparkSession, source: Source, output: str | None
     return leading.select(F.col("id").alias("user_id"), "device_type", "place", "secs")
 
 
-def stream_hourly_activity(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def stream_hourly_activity(
+    spark: SparkSession, source: Source, output: str | None = None, *, forget_after: str | None = None
+) -> DataFrame:
     """Watch traffic per hour and device in `<output>/hours`, to notice logging gaps. Late events correct their hour.
 
     Users are counted exactly without holding a set per hour: each first visit to an hour and device is passed
@@ -74,7 +85,7 @@ def stream_hourly_activity(spark: SparkSession, source: Source, output: str | No
     visits = feed.select(*key, "user_id").where(present("user_id"))
     is_event = F.col("event_id").isNotNull()
     hours = (
-        first_of_each(events.unionByName(visits, allowMissingColumns=True), [*key, "user_id", "event_id"])
+        first_of_each(events.unionByName(visits, allowMissingColumns=True), [*key, "user_id", "event_id"], forget_after)
         .groupBy(*key)
         .agg(
             F.count_if(is_event).alias("n_events"),
@@ -114,5 +125,8 @@ def stream_unseen_categories(spark: SparkSession, source: Source, output: str |
     return run_upserting(findings, output, "unseen", PAIR)
 
 
-def _events(spark: SparkSession, source: Source, output: str, *columns: str) -> DataFrame:
-    return first_of_each(open_stream(spark, source, "session_feed", output).select("event_id", *columns), ["event_id"])
+def _events(
+    spark: SparkSession, source: Source, output: str, columns: list[str], forget_after: str | None
+) -> DataFrame:
+    feed = open_stream(spark, source, "session_feed", output)
+    return first_of_each(feed.select("event_id", *columns), ["event_id"], forget_after)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.functions.values import or_zero
-from tripcast.schemas import SESSIONS
+from tripcast.schemas import ACCEPTED, REJECTED, SESSIONS, SKIPPED
 from tripcast.session import new_folder
-from tripcast.sources.csv_lines import ACCEPTED, REJECTED, SKIPPED, lines_table, parse_lines, watch_lines
+from tripcast.sources.csv_lines import lines_table, parse_lines, watch_lines
 from tripcast.sources.inputs import Source, is_csv, locate
 from tripcast.sources.tables import Table
 from tripcast.streaming.runtime import open_stream, run_for_each_batch

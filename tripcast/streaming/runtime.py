@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tripcast.schemas import TABLES
@@ -21,7 +22,7 @@ from tripcast.sources.versions import current_version
 BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
-# Repeats may come at any time, so state is never dropped. RocksDB keeps it on disk and saves only the changes.
+# The state grows with the feed. RocksDB keeps it on disk and saves only each batch's changes.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -34,11 +35,11 @@ _STATE_ON_DISK = {
 def open_stream(spark: SparkSession, source: Source, name: str, output: str) -> DataFrame:
     """The named input as a stream of several batches, with its declared schema.
 
-    A folder of Parquet files is followed where it lies. A single file or a CSV input cannot be, so it is
-    first cut into Parquet files under `<output>/inbox`, once.
+    A plain folder of Parquet files is followed where it lies. Any other input, such as a single file, cannot
+    be, so it is first cut into Parquet files under `<output>/inbox`, once.
     """
     table, folder = read_table(spark, source, name), locate(spark, source, name)
-    if is_csv(folder) or not files.is_folder(spark, folder):
+    if is_csv(folder) or not files.is_folder(spark, folder) or Table(spark, folder).exists():
         inbox, run = Table(spark, f"{output}/inbox"), fingerprint(spark, source, [name])
         if inbox.exists() and run not in inbox.batches():
             raise ValueError(f"{folder} has changed. Deliver a growing input as a folder of Parquet files.")
@@ -49,11 +50,14 @@ def open_stream(spark: SparkSession, source: Source, name: str, output: str) ->
     return stream.select(*TABLES[name].names)
 
 
-def first_of_each(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+def first_of_each(stream: DataFrame, key: Sequence[str], forget_after: str | None = None) -> DataFrame:
     """Pass on one row per key, however late or often it comes again.
 
     Spark's streaming de-duplication has no partial step, and would send all copies of a row to one task. So
     copies that lie in the same Arrow batch are dropped first, before the shuffle.
+
+    By default every key is remembered for good. Where repeats are known to come within some time, giving it as
+    `forget_after`, such as '30 days', bounds the state. It counts processing time, so no row is dropped as late.
     """
     key = list(key)
 
@@ -63,7 +67,11 @@ def first_of_each(stream: DataFrame, key: Sequence[str]) -> DataFrame:
             firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])["row_min"]
             yield batch.take(firsts.combine_chunks())
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(key)
+    thinned = stream.mapInArrow(thin, stream.schema)
+    if forget_after is None:
+        return thinned.dropDuplicates(key)
+    stamped = thinned.withColumn("_seen", F.current_timestamp()).withWatermark("_seen", forget_after)
+    return stamped.dropDuplicatesWithinWatermark(key).drop("_seen")
 
 
 def run_into_files(stream: DataFrame, output: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
