@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tripcast.models import boosting
 from tripcast.models.binning import fit_bins
-from tripcast.models.boosting import Booster, Fit, Regularisation
+from tripcast.models.boosting import Booster
 from tripcast.models.destination import read_forests, write_forests
 from tripcast.models.inference import explain, learning_curves, predict
+from tripcast.models.splitting import Fit, Regularisation
 from tripcast.operators.small import small_frame
 from tripcast.session import preferring
 from tripcast.sources.versions import current_version

@@ -105,7 +105,7 @@ def test_with_a_time_limit_old_ids_are_forgotten_but_late_events_still_count(spa
     def count_after(delivery: list[dict]) -> int:
         source = deliver(inputs, session_feed=delivery)
         counts = activity.stream_action_counts(spark, source, output, forget_after="1 millisecond")
-        return counts.where("column_name = 'action_type'").first().n
+        return sum(row.n for row in counts.where("column_name = 'action_type'").collect())
 
     assert count_after([FIRST[0]] * 2) == 1
     assert count_after([FIRST[0], LATER[-1]]) == 2

@@ -10,7 +10,6 @@ merged and used to choose the splits.
 import math
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
@@ -20,15 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.models import histograms
-from tripcast.models.binning import Bins, fit_bins
+from tripcast.models.binning import fit_bins
 from tripcast.models.blocks import cached_blocks
-from tripcast.models.forest import NO_SPLIT, Forest
+from tripcast.models.forest import Forest
 from tripcast.models.histograms import Request, View
+from tripcast.models.splitting import Fit, GrowingTrees, Regularisation
 from tripcast.operators.small import TooManyValues
 from tripcast.operators.vectors import FEATURES
 
 CHECKPOINT_EVERY = 10
-MIN_GAIN = 1e-6
 
 # A task holds between these numbers of scores (rows x classes x models): worth starting, and easy to cache.
 MIN_SCORES_PER_TASK = 60_000
@@ -37,35 +36,10 @@ MAX_SCORES_PER_TASK = 10_000_000
 # Partial sums are merged on the executors, this many at a time, until the rest is certain to be this small.
 MERGE_FAN_IN = 32
 MAX_COLLECTED_BYTES = 128 * 2**20
+
+# Every task holds one level's histograms.
 MAX_HISTOGRAM_BYTES = 2**30
 _BYTES_PER_SUM = 20
-_SUMS_IN_CACHE = 20_000
-
-
-@dataclass(frozen=True)
-class Regularisation:
-    """What keeps the trees from fitting noise. Rows are drawn per boosting round, features per tree."""
-
-    row_share: float = 0.5
-    feature_share: float = 0.5
-    seed: int = 0
-    l2: float = 1.0
-    min_child_weight: float = 1.0
-    max_bins: int = 64
-
-    def __post_init__(self):
-        if not (0 < self.row_share <= 1 and 0 < self.feature_share <= 1 and self.l2 > 0 and self.max_bins > 0):
-            raise ValueError(f"Shares must lie in (0, 1], and l2 and max_bins above 0: {self}")
-
-
-@dataclass(frozen=True)
-class Fit:
-    """One model to grow: its shape, the fold that it must not see, and the positions it may use (default all)."""
-
-    max_depth: int
-    learning_rate: float
-    held_out: int | None = None
-    positions: tuple[int, ...] | None = None
 
 
 class Booster:
@@ -114,8 +88,8 @@ class Booster:
             self._advance(trees)
         return self.forests
 
-    def _grow_round(self, round_index: int) -> "_Trees":
-        trees = _Trees(self._fits, self._n_classes, self._bins, self._regularisation)
+    def _grow_round(self, round_index: int) -> GrowingTrees:
+        trees = GrowingTrees(self._fits, self._n_classes, self._bins, self._regularisation)
         random = np.random.default_rng([self._regularisation.seed, round_index])
         row_salt = random.integers(2**64, dtype=np.uint64)
         ask = partial(Request, self._bins, self._draw_views(random), row_salt, self._regularisation.row_share)
@@ -151,6 +125,7 @@ class Booster:
         return views
 
     def _sum(self, request: Request) -> np.ndarray:
+        """One Spark job: the requested histograms over all rows."""
         count, most_bytes = self._partitions, math.prod(request.shape) * _BYTES_PER_SUM
         if most_bytes > MAX_HISTOGRAM_BYTES:
             raise TooManyValues(f"Histograms need {most_bytes:,} bytes; fit fewer or shallower models at once.")
@@ -161,7 +136,7 @@ class Booster:
             partials = partials.repartition(count).mapPartitions(merge)
         return histograms.add_partials(partials.collect(), request.shape)
 
-    def _advance(self, trees: "_Trees") -> None:
+    def _advance(self, trees: GrowingTrees) -> None:
         """Add the trees to the scores. The next pass computes that, so the old scores are kept until after it."""
         self._release_previous()
         apply = partial(histograms.apply_trees, bins=self._bins, splits=trees.split, values=trees.value)
@@ -174,84 +149,6 @@ class Booster:
             self._previous.unpersist()
 
 
-class _Trees:
-    """The trees of one boosting round, indexed by [model, class, node]. Methods name nodes by flat index."""
-
-    def __init__(self, fits: Sequence[Fit], n_classes: int, bins: Bins, regularisation: Regularisation):
-        self._fits, self._bins, self._regularisation = fits, bins, regularisation
-        self.depth = max(fit.max_depth for fit in fits)
-        self._n_nodes = 2 ** (self.depth + 1) - 1
-        shape = (len(fits), n_classes, self._n_nodes)
-        self.split = np.full(shape, NO_SPLIT, np.int32)
-        self.value = np.zeros(shape, np.float32)
-        self._gain, self._cover = np.zeros(shape), np.zeros(shape)
-        self._rate_of_tree = np.repeat([fit.learning_rate for fit in fits], n_classes)
-        self._depth_of_tree = np.repeat([fit.max_depth for fit in fits], n_classes)
-
-    def roots(self) -> np.ndarray:
-        return np.arange(0, self.split.size, self._n_nodes)
-
-    def slots_for(self, nodes: np.ndarray) -> np.ndarray:
-        slots = np.full(self.split.shape, -1, np.int32)
-        slots.flat[nodes] = np.arange(len(nodes))
-        return slots
-
-    def set_totals(self, nodes: np.ndarray, totals: np.ndarray) -> None:
-        """Give the nodes their Newton step, shrunk by the learning rate."""
-        rate = self._rate_of_tree[nodes // self._n_nodes]
-        self.value.flat[nodes] = -rate * totals.real / (totals.imag + self._regularisation.l2)
-        self._cover.flat[nodes] = totals.imag
-
-    def split_nodes(self, nodes: np.ndarray, sums: np.ndarray, level: int) -> tuple[np.ndarray, ...]:
-        """Split the nodes that gain from it. For those whose children may split again, return the row of
-        `sums`, the lighter child and the heavier child."""
-        step = max(1, _SUMS_IN_CACHE // sums.shape[1])
-        found = [self._best_splits(sums[start : start + step]) for start in range(0, len(sums), step)]
-        split, gain, right = map(np.concatenate, zip(*found, strict=True))
-        chosen = np.flatnonzero(gain > MIN_GAIN)
-        parent, right, left = nodes[chosen], right[chosen], (sums[:, -1] - right)[chosen]
-        self.split.flat[parent], self._gain.flat[parent] = split[chosen], gain[chosen]
-        left_child = parent + parent % self._n_nodes + 1
-        self.set_totals(left_child, left)
-        self.set_totals(left_child + 1, right)
-        heavy_enough = np.maximum(left.imag, right.imag) >= 2 * self._regularisation.min_child_weight
-        deeper = heavy_enough & (self._depth_of_tree[parent // self._n_nodes] > level)
-        right_is_lighter = right.imag < left.imag
-        return chosen[deeper], (left_child + right_is_lighter)[deeper], (left_child + ~right_is_lighter)[deeper]
-
-    def extend_leaves(self) -> None:
-        """Carry the leaves of short branches down to the last level."""
-        for level in range(self.depth):
-            nodes = np.arange(2**level - 1, 2 ** (level + 1) - 1)
-            is_leaf = self.split[..., nodes] == NO_SPLIT
-            for field in (self.value, self._cover):
-                field[..., 2 * nodes + 1] = np.where(is_leaf, field[..., nodes], field[..., 2 * nodes + 1])
-
-    def as_forests(self) -> list[Forest]:
-        feature = np.append(self._bins.feature, np.int32(NO_SPLIT))[self.split]
-        threshold = np.append(self._bins.threshold, 0.0)[self.split]
-        fields = (feature, threshold, self.value, self._gain, self._cover)
-        return [
-            Forest(*(field[None, model, :, : 2 ** (fit.max_depth + 1) - 1] for field in fields))
-            for model, fit in enumerate(self._fits)
-        ]
-
-    def _best_splits(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per row of `sums`: the bin of the best split, its gain, and the totals of its right child."""
-        bins, l2, least = self._bins, self._regularisation.l2, self._regularisation.min_child_weight
-
-        def worth(totals: np.ndarray) -> np.ndarray:
-            return totals.real**2 / (totals.imag + l2)
-
-        before = np.cumsum(sums, axis=1) - sums
-        outer = before.take(bins.end, axis=1) - before.take(bins.first, axis=1)
-        inner = sums[:, -1:] - outer
-        apart = (worth(outer) + worth(inner)) * (np.minimum(outer.imag, inner.imag) >= least)
-        best = np.arange(len(sums)), apart.argmax(axis=1)
-        right = np.where(bins.threshold[best[1]] < 0, inner[best], outer[best])
-        return best[1], apart[best] - worth(sums[:, -1]), right
-
-
 def _partitions_for(n_scores: int, rows: DataFrame) -> int:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return max(2, min(cores, n_scores // MIN_SCORES_PER_TASK), math.ceil(n_scores / MAX_SCORES_PER_TASK))

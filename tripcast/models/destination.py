@@ -9,10 +9,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tripcast.models.boosting import Booster, Fit, Regularisation
+from tripcast.models.boosting import Booster
 from tripcast.models.forest import NO_SPLIT, Forest
 from tripcast.models.inference import predict
 from tripcast.models.labels import TOP_K, encode_label, fit_labels, top_destinations
+from tripcast.models.splitting import Fit, Regularisation
 from tripcast.operators.layout import Layout
 from tripcast.sources import files
 from tripcast.sources.versions import Version, current_version, publishing

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tripcast.schemas import TABLES
-from tripcast.session import preferring
+from tripcast.session import is_local, preferring
 from tripcast.sources import files
 from tripcast.sources.inputs import Source, fingerprint, is_csv, locate, read_table
 from tripcast.sources.tables import Table
@@ -97,7 +97,9 @@ def run_upserting(changes: DataFrame, output: str, name: str, key: Sequence[str]
 
 
 def _run(spark: SparkSession, writer: DataStreamWriter, output: str) -> None:
-    with preferring(spark, _STATE_ON_DISK):
+    # Each shuffle partition opens its own state stores, so Spark's default of 200 swamps a single machine.
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with preferring(spark, _STATE_ON_DISK | (one_per_core if is_local(spark) else {})):
         query = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(availableNow=True).start()
     try:
         query.awaitTermination()
