@@ -18,11 +18,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripcast.models import histograms
 from tripcast.models.binning import fit_bins
 from tripcast.models.blocks import cached_blocks
 from tripcast.models.forest import Forest
-from tripcast.models.histograms import Request, View
+from tripcast.models.histograms import Request, View, add_partials, apply_trees, merge_partials, pack_block, sum_nodes
 from tripcast.models.splitting import Fit, GrowingTrees, Regularisation
 from tripcast.operators.small import TooManyValues
 from tripcast.operators.vectors import FEATURES
@@ -69,7 +68,7 @@ class Booster:
         fold = F.col("fold") if "fold" in rows.columns else F.lit(0)
         seed = F.xxhash64("id").alias("seed")
         narrow = rows.select(seed, F.col("label").cast("short"), fold.cast("short").alias("fold"), FEATURES)
-        pack = partial(histograms.pack_block, bins=self._bins, forests=self.forests)
+        pack = partial(pack_block, bins=self._bins, forests=self.forests)
         self._state = cached_blocks(narrow.repartition(self._partitions, "seed"), pack)
         self._previous = None
 
@@ -129,18 +128,20 @@ class Booster:
         count, most_bytes = self._partitions, math.prod(request.shape) * _BYTES_PER_SUM
         if most_bytes > MAX_HISTOGRAM_BYTES:
             raise TooManyValues(f"Histograms need {most_bytes:,} bytes; fit fewer or shallower models at once.")
-        partials = self._state.mapPartitions(partial(histograms.sum_nodes, request=request))
-        merge = partial(histograms.merge_partials, shape=request.shape)
+        partials = self._state.mapPartitions(partial(sum_nodes, request=request))
+        merge = partial(merge_partials, shape=request.shape)
         while count > 1 and count * most_bytes > MAX_COLLECTED_BYTES:
             count = math.ceil(count / MERGE_FAN_IN)
             partials = partials.repartition(count).mapPartitions(merge)
-        return histograms.add_partials(partials.collect(), request.shape)
+        return add_partials(partials.collect(), request.shape)
 
     def _advance(self, trees: GrowingTrees) -> None:
         """Add the trees to the scores. The next pass computes that, so the old scores are kept until after it."""
         self._release_previous()
-        apply = partial(histograms.apply_trees, bins=self._bins, splits=trees.split, values=trees.value)
-        self._previous, self._state = self._state, self._state.map(apply).persist(StorageLevel.MEMORY_AND_DISK)
+        # In the closure, these trees would be sent again with every pass until the next checkpoint.
+        shared = self._state.context.broadcast((tuple(self._bins), trees.split, trees.value))
+        advanced = self._state.map(lambda scored: apply_trees(scored, *shared.value))
+        self._previous, self._state = self._state, advanced.persist(StorageLevel.MEMORY_AND_DISK)
         if self.forests[0].rounds % CHECKPOINT_EVERY == 0:
             self._state.checkpoint()
 

@@ -15,8 +15,11 @@ from tripcast.models.binning import Bins
 from tripcast.models.blocks import quicken_worker
 from tripcast.models.forest import NO_SPLIT, Forest, descend, finite_entries, margins, pick, softmax
 
-# A block's fields with its scores [model, class, row]; and the non-zero cells of histograms with their sums.
+# A block's fields and its scores [model, class, row]. What is cached or broadcast is held in plain tuples,
+# which an executor can read without this package.
 Scored = tuple[tuple, np.ndarray]
+
+# The non-zero cells of some histograms, and their sums in steps of the grid.
 Partial = tuple[np.ndarray, np.ndarray]
 
 _STEPS_PER_UNIT = 2.0**16
@@ -73,10 +76,10 @@ def pack_block(batch: pa.RecordBatch, bins: Bins, forests: Sequence[Forest]) ->
     return block, np.stack([margins(forest, batch["features"]) for forest in forests])
 
 
-def apply_trees(scored: Scored, bins: Bins, splits: np.ndarray, values: np.ndarray) -> Scored:
+def apply_trees(scored: Scored, bins: tuple, splits: np.ndarray, values: np.ndarray) -> Scored:
     """The block with one more boosting round's trees added to its scores."""
     block, scores = scored
-    reached = _route(Block(*block), bins, splits, splits.shape[-1].bit_length() - 1)
+    reached = _route(Block(*block), Bins(*bins), splits, splits.shape[-1].bit_length() - 1)
     return block, scores + np.stack([pick(*model) for model in zip(values, reached, strict=True)])
 
 
