@@ -39,13 +39,14 @@ def test_activity_features_survive_a_stop_and_never_read_the_log_again(spark, in
         event(3, "2023-10-03", action("new")),
     ]
     source = deliver(inputs, sessions=log, session_feed=feed)
-    with stopping(Table, "add", after=1), pytest.raises(Stop):
-        incremental.upsert_session_features(spark, source, output)
+    for merges_before_the_stop in (1, 3):
+        with stopping(Table, "add", after=merges_before_the_stop), pytest.raises(Stop):
+            incremental.upsert_session_features(spark, source, output)
 
     for _ in range(2):
         found = incremental.upsert_session_features(spark, {"session_feed": f"{source}/session_feed"}, output)
 
-    assert versions(f"{output}/features") == 4
+    assert versions(f"{output}/counts") == versions(f"{output}/devices") == 4
     assert ("a", "primary_device_watch", 1.0) in rows_of(found)
     assert_matches_sql(found, statement("upsert_session_features"), source)
 

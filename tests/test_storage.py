@@ -42,6 +42,24 @@ def test_an_upsert_replaces_all_rows_of_its_keys_and_no_others(spark, output):
     assert rows_of(Table(spark, output).read()) == [("a", 5), ("b", 3), ("c", 7), ("c", 8), (None, 9)]
 
 
+def test_an_additive_table_sums_its_layers_before_and_after_merging_them(spark, output, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LAYERS", 2)
+    table = Table(spark, output, key=["k"], additive=True)
+    table.replace(pairs(spark, ("a", 1), ("b", 5)))
+
+    for total in (2, 3, 4):
+        table.add(pairs(spark, ("a", 1)))
+        assert rows_of(table.read()) == [("a", total), ("b", 5)]
+
+
+def test_a_batch_with_other_column_types_is_refused(spark, output):
+    table = Table(spark, output)
+    table.replace(pairs(spark, ("a", 1)))
+
+    with pytest.raises(ValueError, match="columns and types"):
+        table.add(pairs(spark, ("b", 2)).withColumn("v", F.lit(2.5)))
+
+
 def test_a_named_batch_is_added_once(spark, output):
     table = Table(spark, output)
 

@@ -2,42 +2,40 @@
 
 import itertools
 import math
-import operator
-from datetime import date, datetime
-from functools import reduce
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcast.functions.values import or_zero, present, sum_if
+from tripcast.functions.values import present
 from tripcast.models.destination import DestinationModel
-from tripcast.operators.activity import action_values, distinct_events
+from tripcast.operators.activity import (
+    SECONDARY,
+    action_counts,
+    action_values,
+    device_amounts,
+    device_place,
+    device_totals,
+    distinct_events,
+)
 from tripcast.operators.cleaning import clean
 from tripcast.operators.features import activity_amounts, attach_activity, encode_users
 from tripcast.operators.ordering import with_row_number
-from tripcast.operators.small import collect_at_most
-from tripcast.operators.updates import (
-    add_totals,
-    feature_amounts,
-    first_totals,
-    latest_versions,
-    log_totals,
-    newer_versions,
-)
+from tripcast.operators.snapshots import daily_snapshots
+from tripcast.operators.updates import add_device_totals, latest_versions, newer_versions
 from tripcast.operators.vectors import pack
 from tripcast.operators.vocabulary import PAIR, with_names
 from tripcast.plans.scoring import prepare_scoring
 from tripcast.schemas import SESSIONS, TIME, TRAIN_USERS, WHOLE
 from tripcast.session import new_folder
+from tripcast.sources.feed import pending_days
 from tripcast.sources.inputs import Source, fingerprint, read_table
 from tripcast.sources.tables import Table, as_lookup
 
-MAX_DAYS_AT_ONCE = 10_000
-
 
 def merge_user_updates(users: Table, updates: DataFrame) -> None:
     """Upsert one batch of whole user versions. Only versions newer than the stored ones are written."""
-    users.add(newer_versions(latest_versions(updates), users.read()))
+    users.add(newer_versions(latest_versions(updates), users.read_matching(updates)))
 
 
 def upsert_users(spark: SparkSession, source: Source, output: str | None = None, *, batches: int = 3) -> DataFrame:
@@ -58,25 +56,29 @@ def upsert_users(spark: SparkSession, source: Source, output: str | None = None,
 
 
 def upsert_session_features(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Keep the activity features in `<output>/features` current by merging the feed, one day of arrival at a time.
+    """Keep the stored activity features current by merging the feed into them, one day of arrival at a time.
 
-    The log is read only to create the table. A batch is named after its latest `received_at`, so a later run
-    reads only what has arrived since, including the rest of a day that was not over. Returns (id, feature, value).
+    `<output>/counts` takes each day's counts as increments, without being read. `<output>/devices` holds the
+    total and place of every device, since any can move up, and has the rows of the day's users replaced.
+    The log is read only to create the two, and a later run reads only what has arrived since, including the
+    rest of a day that was not over. Returns (id, feature, value), as `session_features` does.
     """
     output = output or new_folder(spark, "activity-features")
-    features = Table(spark, f"{output}/features", key=["id"])
-    if not features.exists():
-        features.replace(first_totals(read_table(spark, source, "sessions")))
+    feed = read_table(spark, source, "session_feed")
+
+    counts = Table(spark, f"{output}/counts", key=["id", *PAIR], additive=True)
+    if not counts.exists():
+        counts.replace(action_counts(read_table(spark, source, "sessions")))
+    for batch, new in pending_days(feed, counts, action_counts):
+        counts.add(new, batch)
+
+    devices = Table(spark, f"{output}/devices", key=["id"])
+    if not devices.exists():
+        devices.replace(device_totals(read_table(spark, source, "sessions")).withColumn("place", device_place()))
+    for batch, new in pending_days(feed, devices, device_totals):
+        devices.add(add_device_totals(devices.read().join(new, "id", "left_semi"), new), batch)
 
-    # One scan of the feed totals all pending days. Copies share their arrival time, so they fall in one batch.
-    pending = read_table(spark, source, "session_feed").where(_not_yet_merged(features.batches()))
-    events = pending.withColumn("day", F.col("received_at").cast("date"))
-    totals = log_totals(distinct_events(events, "day", *SESSIONS.names), "day").hint("rebalance", "day")
-    by_day = Table(spark, new_folder(spark, "daily-totals"), partition_by=["day"]).replace(totals)
-    days = events.groupBy("day").agg(F.max("received_at").cast("string"))
-    for day, latest in sorted(collect_at_most(days, MAX_DAYS_AT_ONCE, "days")):
-        features.add(add_totals(features.read(), by_day.where(F.col("day") == day).drop("day")), batch=latest)
-    return _named(feature_amounts(features.read()))
+    return _named(counts.read().union(device_amounts(devices.read().where(F.col("place") <= SECONDARY))))
 
 
 def append_new_values(vocabulary: Table, feed: DataFrame) -> None:
@@ -127,38 +129,6 @@ def rescore_active_users(
     return rankings.read()
 
 
-def daily_snapshots(events: DataFrame) -> DataFrame:
-    """Each user's running totals and primary device at the end of every `day` on which they have an event."""
-    per_device = events.groupBy("user_id", "day", "device_type").agg(
-        F.count("*").alias("n"), F.sum(or_zero("secs_elapsed")).alias("secs")
-    )
-    user = Window.partitionBy("user_id")
-    device = Window.partitionBy("user_id", "device_type").orderBy("day")
-    numbered = per_device.withColumn("day_no", F.dense_rank().over(user.orderBy("day")))
-    running = numbered.withColumns(
-        {
-            "n_so_far": F.sum("n").over(device),
-            "secs_so_far": F.sum("secs").over(device),
-            "holds_until": F.coalesce(F.lead("day_no").over(device) - 1, F.max("day_no").over(user)),
-        }
-    )
-    # A device's totals hold through the user's following days, until the device is used again.
-    carried = running.withColumn("snapshot_no", F.explode(F.sequence("day_no", "holds_until")))
-    has_device, secs = F.col("device_type").isNotNull(), F.col("secs_so_far")
-    return (
-        carried.groupBy("user_id", "snapshot_no")
-        .agg(
-            F.max("day").alias("snapshot_date"),
-            sum_if(F.col("day_no") == F.col("snapshot_no"), "n").alias("n_new"),
-            F.sum("n_so_far").alias("n_events"),
-            F.sum(secs).alias("total_secs"),
-            F.min_by("device_type", F.when(has_device, F.struct(-secs, "device_type"))).alias("primary_device"),
-            F.coalesce(F.max(F.when(has_device, secs)), F.lit(0.0)).alias("primary_secs"),
-        )
-        .drop("snapshot_no")
-    )
-
-
 def backfill_daily_snapshots(
     spark: SparkSession,
     source: Source,
@@ -183,16 +153,6 @@ def backfill_daily_snapshots(
     return snapshots.read()
 
 
-def _not_yet_merged(batches: list[str]) -> Column:
-    """Arrivals outside the merged batches, as one range per run of consecutive days, which Parquet can skip by."""
-    runs = []
-    for latest in sorted(map(datetime.fromisoformat, batches)):
-        continues = runs and (latest.date() - runs[-1][1].date()).days <= 1
-        runs.append((runs.pop()[0] if continues else latest.date(), latest))
-    outside = (~F.col("received_at").between(*(F.lit(str(bound)).cast(TIME) for bound in run)) for run in runs)
-    return reduce(operator.and_, outside, F.lit(True))
-
-
 def _named(amounts: DataFrame) -> DataFrame:
     """(id, feature, value). Names are given on reading, since a new value can shift the suffix of an old one."""
     names = as_lookup(with_names(amounts.select(*PAIR).where(present("value")).distinct()))

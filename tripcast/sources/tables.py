@@ -30,13 +30,15 @@ class Table:
     """A stored table: the rows of its last full write, followed by the batches added since.
 
     An append or upsert writes only its own rows, as one more layer, so its cost follows the batch and not
-    the table. With a `key`, the newest layer that holds a key supplies all of that key's rows.
+    the table. With a `key`, the newest layer that holds a key supplies all of that key's rows, unless the
+    table is `additive`: then the other columns are amounts, and the layers' amounts add up.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    additive: bool = False
 
     def exists(self) -> bool:
         """Whether a complete version has been published."""
@@ -64,6 +66,10 @@ class Table:
         size = sum(layer["bytes"] for layer in current_version(self.spark, self.path).manifest["layers"])
         return F.broadcast(self.read()) if size <= MAX_BROADCAST_BYTES else self.read()
 
+    def read_matching(self, rows: DataFrame) -> DataFrame:
+        """The current rows whose key occurs in `rows`. If those keys are few, the table is not shuffled."""
+        return self.read().join(as_lookup(rows.select(*self.key).distinct()), list(self.key), "left_semi")
+
     def read_or_empty(self, schema: StructType) -> DataFrame:
         """The current rows, or none of the given schema if nothing has been written yet."""
         return self.read() if self.exists() else small_frame(self.spark, [], schema.toDDL())
@@ -77,11 +83,13 @@ class Table:
         return self.read() if batch in self.batches() else self.replace(build(), batch)
 
     def add(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Append `rows`, or upsert them if the table has a key. A named batch is added only once."""
+        """Append `rows`, or merge them in if the table has a key. A named batch is added only once."""
         version = find_version(self.spark, self.path)
         held = version.manifest if version else {"layers": [], "batches": [], "notes": {}}
         if batch in held["batches"]:
             return
+        if version and StructType.fromJson(held["schema"]).simpleString() != rows.schema.simpleString():
+            raise ValueError(f"The rows added to {self.path} must have its columns and types.")
         batches = [*held["batches"], batch] if batch else held["batches"]
         manifest, layers = self._write(rows, held["layers"], batches, held["notes"])
         if len(layers) > MAX_LAYERS:
@@ -100,9 +108,8 @@ class Table:
         with publishing(self.spark, self.path) as version:
             rows.write.parquet(version.folder, partitionBy=list(self.partition_by) or None)
             layers = [*below, {VERSION: version.number, "bytes": files.size_in_bytes(self.spark, version.folder)}]
-            version.manifest.update(
-                key=list(self.key), layers=layers, batches=batches, notes=notes, schema=rows.schema.jsonValue()
-            )
+            version.manifest.update(schema=rows.schema.jsonValue(), key=list(self.key), additive=self.additive)
+            version.manifest.update(layers=layers, batches=batches, notes=notes)
         return version.manifest, layers
 
     def _read_layers(self, manifest: dict, layers: list[dict]) -> DataFrame:
@@ -113,7 +120,10 @@ class Table:
             return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
         rows, changed_bytes = scan(layers), sum(layer["bytes"] for layer in layers[1:])
-        if key and changed_bytes:
+        if changed_bytes and manifest["additive"]:
+            sums = (F.sum(name).cast(schema[name].dataType).alias(name) for name in schema.names if name not in key)
+            rows = rows.groupBy(*key).agg(*sums)
+        elif changed_bytes and key:
             # Only the keys of the later layers are grouped; the first, largest layer is just filtered by them.
             newest = scan(layers[1:]).groupBy(*key).agg(F.max(VERSION).alias("_newest"))
             newest = F.broadcast(newest) if changed_bytes <= MAX_BROADCAST_BYTES else as_lookup(newest)

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from tripcast.functions.dates import hour_start
 from tripcast.functions.values import NOT_PROVIDED, or_not_provided, or_zero, present
-from tripcast.operators.activity import SECONDARY, action_values, device_place, device_totals
+from tripcast.operators.activity import SECONDARY, action_values, device_totals
+from tripcast.operators.small import small_frame
+from tripcast.operators.updates import add_device_totals
 from tripcast.operators.vocabulary import PAIR, melt
 from tripcast.schemas import ACTION_COLUMNS, SESSIONS
-from tripcast.session import new_folder
+from tripcast.session import materialize, new_folder
 from tripcast.sources.inputs import Source, fingerprint, read_table
 from tripcast.sources.tables import Table
 from tripcast.streaming.runtime import first_of_each, open_stream, run_for_each_batch, run_into_files, run_upserting
@@ -50,21 +52,17 @@ def stream_device_ranks(
     batch replaces the rows of the users it touched. Returns the rows in first and second place.
     """
     output = output or new_folder(spark, "device-ranks")
-    totals = device_totals(_events(spark, source, output, ["user_id", "device_type", "secs_elapsed"], forget_after))
+    events = _events(spark, source, output, ["user_id", "device_type", "secs_elapsed"], forget_after)
     devices = Table(spark, f"{output}/devices", key=["id"])
-    schema = totals.withColumn("place", F.lit(0)).schema
-
-    def rank_again(changed: DataFrame, _: int) -> None:
-        changed.persist()
-        stored = devices.read_or_empty(schema).join(changed.select("id"), "id", "left_semi")
-        both = changed.withColumn("is_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
-        secs = F.coalesce(F.max(F.when(F.col("is_new"), F.col("secs"))), F.max("secs"))
-        current = both.repartition("id").groupBy("id", "device_type").agg(secs.alias("secs"))
-        devices.add(current.withColumn("place", device_place()))
-        changed.unpersist()
-
-    run_for_each_batch(totals, output, rank_again)
-    leading = devices.read_or_empty(schema).where(F.col("place") <= SECONDARY)
+    if not devices.exists():
+        devices.replace(small_frame(spark, [], "id string, device_type string, secs double, place int"))
+
+    def merge(new_events: DataFrame, number: int) -> None:
+        new = materialize(device_totals(new_events))
+        devices.add(add_device_totals(devices.read_matching(new), new), batch=str(number))
+
+    run_for_each_batch(events, output, merge)
+    leading = devices.read().where(F.col("place") <= SECONDARY)
     return leading.select(F.col("id").alias("user_id"), "device_type", "place", "secs")
 
 
