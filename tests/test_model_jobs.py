@@ -166,7 +166,7 @@ def test_streamed_users_get_the_batch_rankings_once(spark, inputs, output, finis
     signups = tables.pop("test_users")
     stream_score_users(spark, deliver(inputs, **tables, test_users=signups[:10]), output, model_path=model_path)
 
-    found = stream_score_users(spark, deliver(inputs, test_users=signups[10:]), output, model_path=model_path)
+    found = stream_score_users(spark, deliver(inputs, test_users=signups[8:]), output, model_path=model_path)
 
     assert_same_rows(found, finished_run[1].drop("cv_accuracy"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import plan_of
 from tripcast.models.segment_rates import SegmentRates
-from tripcast.operators.activity import device_totals, leading_devices
+from tripcast.operators.activity import action_counts, device_totals, leading_devices
 from tripcast.operators.cleaning import clean
 from tripcast.operators.features import encode_activity, encode_users, fit_activity_layout, fit_flags
 from tripcast.session import preferring
@@ -39,8 +39,9 @@ def test_cleaning_and_encoding_users_needs_no_shuffle(spark, sample):
 
 def test_the_log_is_pruned_and_summed_before_anything_is_grouped_by_user(spark, sample):
     log = read_table(spark, sample, "sessions")
+    leading = leading_devices(device_totals(log))
 
-    plan = plan_of(encode_activity(log, fit_activity_layout(log, leading_devices(device_totals(log)))))
+    plan = plan_of(encode_activity(action_counts(log), leading, fit_activity_layout(log, leading)))
 
     assert "SortMergeJoin" not in plan and "PushedFilters: [IsNotNull(user_id), IsNotNull(device_type)]" in plan
     scanned = {re.sub(r"#\d+", "", columns) for columns in re.findall(r"FileScan parquet \[(.*?)\]", plan)}

@@ -1,5 +1,6 @@
 """Streams lose and repeat nothing across stops, repeat deliveries and late arrivals."""
 
+import os
 from datetime import datetime
 from pathlib import Path
 
@@ -92,6 +93,8 @@ def test_landing_csv_files_are_loaded_once_even_if_the_job_stops_between_its_two
     with stopping(Table, "add", after=1), pytest.raises(StreamingQueryException):
         stream_session_files(spark, source, output)
     (tmp_path / "2.csv").write_text("b,show,,,Phone,-1\n")
+    long_ago = datetime(2001, 1, 1).timestamp()
+    os.utime(tmp_path / "2.csv", (long_ago, long_ago))
 
     ledger = stream_session_files(spark, source, output)
 

@@ -71,7 +71,9 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     pairs = {"action": "append", "default": [], "type": _pair}
     for name, job in jobs.items():
         about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        defaults = ", ".join(f"{option}={value}" for option, value in (job.__kwdefaults__ or {}).items())
+        epilog = f"Options for --set, with their defaults: {defaults}" if defaults else None
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about, epilog=epilog)
         command.add_argument("input", nargs="?", help="the folder that holds the input tables")
         command.add_argument("--table", metavar="NAME=LOCATION", help="one input, instead of a folder", **pairs)
         command.add_argument("--output", metavar="FOLDER", help="where the job keeps its tables, models and reports")

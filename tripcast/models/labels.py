@@ -12,7 +12,9 @@ from tripcast.schemas import LABEL
 
 # Every scored row carries one probability per class.
 MAX_CLASSES = 1_000
+
 TOP_K = 5
+RANKING_COLUMNS = "id string, rank int, country string, probability double"
 
 
 def count_labels(rows: DataFrame, column: str = LABEL) -> dict[str, int]:

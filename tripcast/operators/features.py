@@ -9,15 +9,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripcast.operators.activity import (
-    DEVICE_COLUMNS,
-    SECONDS_COLUMNS,
-    action_counts,
-    action_values,
-    device_amounts,
-    device_totals,
-    leading_devices,
-)
+from tripcast.operators.activity import DEVICE_COLUMNS, SECONDS_COLUMNS, action_values, device_amounts
 from tripcast.operators.cleaning import calendar_features
 from tripcast.operators.layout import COUNT, FLAG, Layout
 from tripcast.operators.vectors import FEATURES, combine, encode_columns, pack
@@ -54,16 +46,9 @@ def encode_users(
     return cleaned.withColumns(calendar).select(*keep, vector.alias(FEATURES))
 
 
-def activity_amounts(log: DataFrame, leading: DataFrame | None = None) -> DataFrame:
-    """(id, column_name, value, amount) of every non-zero activity feature."""
-    if leading is None:
-        leading = leading_devices(device_totals(log))
-    return action_counts(log).unionByName(device_amounts(leading))
-
-
-def encode_activity(log: DataFrame, layout: Layout, leading: DataFrame | None = None) -> DataFrame:
-    """One activity vector per id in the log. Tied devices set several flags rather than repeat the user."""
-    return pack(activity_amounts(log, leading), "id", layout)
+def encode_activity(counts: DataFrame, leading: DataFrame, layout: Layout) -> DataFrame:
+    """One vector per id from its action counts and leading devices. Tied devices set several flags."""
+    return pack(counts.unionByName(device_amounts(leading)), "id", layout)
 
 
 def attach_activity(users: DataFrame, activity: DataFrame, how: str = "left") -> DataFrame:

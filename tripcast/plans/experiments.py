@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripcast.functions.values import ratio
 from tripcast.models.destination import DestinationModel, Parameters
-from tripcast.models.labels import all_classes
+from tripcast.models.labels import RANKING_COLUMNS, all_classes
 from tripcast.models.metrics import ranking_measures
 from tripcast.models.tuning import FOLDS, N_FOLDS, Folded, grow_saving
 from tripcast.operators.activity import active_ids, with_has_activity
@@ -66,7 +66,7 @@ def time_holdout_top5(
     earlier = materialize(labelled(rows).join(later_ids, "id", "left_anti"))
     later = labelled(rows).join(later_ids, "id", "left_semi").select("id", F.col(LABEL).alias("actual"), FEATURES)
     if earlier.isEmpty():
-        ranked = small_frame(spark, [], "id string, rank int, country string, probability double, actual string")
+        ranked = small_frame(spark, [], f"{RANKING_COLUMNS}, actual string")
     else:
         model = DestinationModel.fit(earlier, layout, parameters)
         ranked = model.rank(later).select("id", "rank", "country", "probability", "actual")

@@ -65,7 +65,7 @@ def session_features(spark: SparkSession, source: Source, output: str | None = N
     log = read_table(spark, source, "sessions")
     leading = materialize(leading_devices(device_totals(log)))
     layout = fit_activity_layout(log, leading)
-    features = FeatureSet(encode_activity(log, layout, leading), layout).save(f"{output}/vectors")
+    features = FeatureSet(encode_activity(action_counts(log), leading, layout), layout).save(f"{output}/vectors")
     features.save_wide(f"{output}/wide")
     return features.long("id")
 
@@ -82,7 +82,8 @@ def build_features(spark: SparkSession, source: Source, output: str, run: str |
     leading = materialize(leading_devices(device_totals(log)))
     layout = fit_layout(cleaned, log, leading, calendar_features())
     users = encode_users(cleaned, layout, ["split", "id", LABEL])
-    return FeatureSet(attach_activity(users, encode_activity(log, layout, leading)), layout).save(path, run)
+    activity = encode_activity(action_counts(log), leading, layout)
+    return FeatureSet(attach_activity(users, activity), layout).save(path, run)
 
 
 def feature_table(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -145,7 +146,7 @@ def feature_table_from_csv(spark: SparkSession, source: Source, output: str | No
     if not finished("activity"):
         leading = materialize(leading_devices(device_totals(log)))
         layout = fit_layout(cleaned, log, leading, calendar_features())
-        FeatureSet(encode_activity(log, layout, leading), layout).save(f"{output}/activity", run)
+        FeatureSet(encode_activity(action_counts(log), leading, layout), layout).save(f"{output}/activity", run)
     if not finished("vectors"):
         # User lines may repeat an id or lack one, so here the join key can be hot.
         activity = Table(spark, f"{output}/activity").read_lookup()

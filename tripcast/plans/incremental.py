@@ -13,21 +13,19 @@ from tripcast.operators.activity import (
     SECONDARY,
     action_counts,
     action_values,
+    active_ids,
     device_amounts,
     device_place,
     device_totals,
     distinct_events,
 )
-from tripcast.operators.cleaning import clean
-from tripcast.operators.features import activity_amounts, attach_activity, encode_users
 from tripcast.operators.ordering import with_row_number
 from tripcast.operators.snapshots import daily_snapshots
 from tripcast.operators.updates import add_device_totals, latest_versions, newer_versions
-from tripcast.operators.vectors import pack
 from tripcast.operators.vocabulary import PAIR, with_names
-from tripcast.plans.scoring import prepare_scoring
+from tripcast.plans.scoring import encode_for_scoring, prepare_scoring
 from tripcast.schemas import SESSIONS, TIME, TRAIN_USERS, WHOLE
-from tripcast.session import new_folder
+from tripcast.session import materialize, new_folder
 from tripcast.sources.feed import pending_days
 from tripcast.sources.inputs import Source, fingerprint, read_table
 from tripcast.sources.tables import Table, as_lookup
@@ -100,13 +98,14 @@ def extend_vocabulary(spark: SparkSession, source: Source, output: str | None =
 
 def refresh_rankings(spark: SparkSession, source: Source, model: DestinationModel, rankings: Table) -> None:
     """Replace the stored rankings of the users who have a feed event, scoring them on log and feed together."""
-    feed, run = read_table(spark, source, "session_feed"), fingerprint(spark, source, ["sessions", "session_feed"])
-    ranked_ids = rankings.read().where(F.col("rank") == 1).select("id")
-    touched = as_lookup(feed.select(F.col("user_id").alias("id")).distinct().join(ranked_ids, "id", "left_semi"))
+    run = fingerprint(spark, source, ["sessions", "session_feed"])
+    if run in rankings.batches():
+        return
+    feed = read_table(spark, source, "session_feed")
+    touched = active_ids(feed).join(rankings.read().where(F.col("rank") == 1), "id", "left_semi")
+    users = materialize(read_table(spark, source, "test_users").join(touched, "id", "left_semi"))
     log = read_table(spark, source, "sessions").unionByName(distinct_events(feed, *SESSIONS.names))
-    activity = pack(activity_amounts(log).join(touched, "id", "left_semi"), "id", model.layout)
-    users = clean(read_table(spark, source, "test_users").join(touched, "id", "left_semi"))
-    refreshed = model.rank(attach_activity(encode_users(users, model.layout, ["id"]), activity))
+    refreshed = model.rank(encode_for_scoring(users, log, model.layout))
     rankings.add(refreshed.withColumn("rescored", F.lit(True)), batch=run)
 
 

@@ -7,7 +7,7 @@ from tripcast.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR, parse_co
 from tripcast.functions.values import nan_to_null, null_outliers, ratio, sum_if
 from tripcast.operators.cleaning import CREATED, FIRST_ACTIVE, MAX_AGE, MIN_AGE
 from tripcast.operators.profiling import profile
-from tripcast.schemas import ACTION_COLUMNS, SESSIONS
+from tripcast.schemas import ACTION_COLUMNS, SESSIONS, TEST, TRAIN
 from tripcast.session import materialize, new_folder
 from tripcast.sources.inputs import Source, read_table, read_users
 from tripcast.sources.tables import Table
@@ -28,9 +28,10 @@ def validate_users(spark: SparkSession, source: Source, output: str | None = Non
         "missing_first_active": first_active.isNull(),
         "bad_first_active": first_active.isNotNull() & parse_compact_time(first_active).isNull(),
         "age_outlier": age.isNotNull() & null_outliers(age, MIN_AGE, MAX_AGE).isNull(),
-        "id_in_both": F.col("count").isNotNull(),
+        "id_in_both": F.col("in_both"),
     }
-    repeated_ids = users.groupBy("id").count().where(F.col("count") > 1)
+    in_both = F.bool_or(F.col("split") == TRAIN) & F.bool_or(F.col("split") == TEST)
+    repeated_ids = users.groupBy("id").agg(in_both.alias("in_both")).where("in_both")
     broken = F.array_compact(F.array(*(F.when(condition, name) for name, condition in rules.items())))
     checked = users.join(repeated_ids, "id", "left").select(*users.columns, broken.alias("rules"))
     offenders = Table(spark, f"{output}/offenders").replace(checked.where(F.size("rules") > 0))

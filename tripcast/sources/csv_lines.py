@@ -4,7 +4,7 @@ The input is one row per line, (line_id, file_name, raw_line), from a table or f
 projection, so it needs no shuffle and works the same on a stream.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,15 +21,13 @@ _NUMBER_FORMS = {WHOLE: INTEGER_FORM, REAL: NUMBER_FORM}
 def read_lines(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """The lines of the named input, which is either a table of lines or the CSV files themselves."""
     location = locate(spark, source, name)
-    if not is_csv(location):
-        return read_table(spark, source, name)
-    return _as_lines(spark.read.text(location), F.monotonically_increasing_id())
+    return as_lines(spark.read.text(location)) if is_csv(location) else read_table(spark, source, name)
 
 
-def watch_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The lines of the CSV files that land in `folder`, as a stream. Streamed lines are not numbered."""
-    text = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder)
-    return _as_lines(text, F.lit(None).cast(WHOLE))
+def as_lines(text: DataFrame) -> DataFrame:
+    """Text files, read or streamed, as a table of lines. Streamed lines cannot be numbered."""
+    line_id = F.lit(None).cast(WHOLE) if text.isStreaming else F.monotonically_increasing_id()
+    return text.select(line_id.alias("line_id"), "_metadata.file_name", F.col("value").alias("raw_line"))
 
 
 def with_fields(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -81,7 +79,3 @@ def quarantined_lines(parsed: DataFrame) -> DataFrame:
     """The rejected lines with their file, text and reason."""
     rejected = parsed.where(F.col("outcome") == REJECTED)
     return rejected.select("line_id", "file_name", "raw_line", F.col("status").alias("reason"))
-
-
-def _as_lines(text: DataFrame, line_id: Column) -> DataFrame:
-    return text.select(line_id.alias("line_id"), "_metadata.file_name", F.col("value").alias("raw_line"))

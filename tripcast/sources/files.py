@@ -20,12 +20,16 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(located)
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside `folder`; none if it does not exist."""
+def names_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The base names of whatever matches the glob pattern."""
+    system, located = _resolve(spark, pattern)
+    return [status.getPath().getName() for status in system.globStatus(located) or []]
+
+
+def count_files(spark: SparkSession, folder: str) -> int:
+    """The number of files below a folder."""
     system, located = _resolve(spark, folder)
-    if not system.exists(located):
-        return []
-    return [status.getPath().getName() for status in system.listStatus(located)]
+    return system.getContentSummary(located).getFileCount()
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

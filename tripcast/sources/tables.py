@@ -55,8 +55,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned frame."""
-        manifest = current_version(self.spark, self.path).manifest
-        return self._read_layers(manifest, manifest["layers"])
+        return self._read_layers(current_version(self.spark, self.path).manifest)
 
     def read_lookup(self) -> DataFrame:
         """The current rows for joining to something large, marked for broadcast if they are small enough.
@@ -70,13 +69,13 @@ class Table:
         """The current rows whose key occurs in `rows`. If those keys are few, the table is not shuffled."""
         return self.read().join(as_lookup(rows.select(*self.key).distinct()), list(self.key), "left_semi")
 
-    def read_or_empty(self, schema: StructType) -> DataFrame:
+    def read_or_empty(self, schema: str) -> DataFrame:
         """The current rows, or none of the given schema if nothing has been written yet."""
-        return self.read() if self.exists() else small_frame(self.spark, [], schema.toDDL())
+        return self.read() if self.exists() else small_frame(self.spark, [], schema)
 
     def replace(self, rows: DataFrame, batch: str | None = None, notes: dict | None = None) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
-        return self._read_layers(*self._write(rows, [], [batch] if batch else [], notes or {}))
+        return self._read_layers(self._write(rows, [], [batch] if batch else [], notes or {}))
 
     def replace_once(self, batch: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A restartable stage: the stored rows if `batch` already produced them, otherwise `build()`'s."""
@@ -91,10 +90,10 @@ class Table:
         if version and StructType.fromJson(held["schema"]).simpleString() != rows.schema.simpleString():
             raise ValueError(f"The rows added to {self.path} must have its columns and types.")
         batches = [*held["batches"], batch] if batch else held["batches"]
-        manifest, layers = self._write(rows, held["layers"], batches, held["notes"])
-        if len(layers) > MAX_LAYERS:
+        manifest = self._write(rows, held["layers"], batches, held["notes"])
+        if len(layers := manifest["layers"]) > MAX_LAYERS:
             start = _first_layer_to_merge([layer["bytes"] for layer in layers])
-            merged = self._read_layers(manifest, layers[start:]).hint("rebalance", *self.partition_by)
+            merged = self._read_layers(manifest, start).hint("rebalance", *self.partition_by)
             self._write(merged, layers[:start], batches, held["notes"])
 
     def unused_folders(self) -> list[str]:
@@ -104,16 +103,16 @@ class Table:
         older = (number for number in version_numbers(self.spark, self.path) if number < current.number)
         return [version_folder(self.path, number) for number in older if number not in used]
 
-    def _write(self, rows: DataFrame, below: list[dict], batches: list[str], notes: dict) -> tuple[dict, list]:
+    def _write(self, rows: DataFrame, below: list[dict], batches: list[str], notes: dict) -> dict:
         with publishing(self.spark, self.path) as version:
             rows.write.parquet(version.folder, partitionBy=list(self.partition_by) or None)
             layers = [*below, {VERSION: version.number, "bytes": files.size_in_bytes(self.spark, version.folder)}]
             version.manifest.update(schema=rows.schema.jsonValue(), key=list(self.key), additive=self.additive)
             version.manifest.update(layers=layers, batches=batches, notes=notes)
-        return version.manifest, layers
+        return version.manifest
 
-    def _read_layers(self, manifest: dict, layers: list[dict]) -> DataFrame:
-        schema, key = StructType.fromJson(manifest["schema"]), manifest["key"]
+    def _read_layers(self, manifest: dict, start: int = 0) -> DataFrame:
+        schema, key, layers = StructType.fromJson(manifest["schema"]), manifest["key"], manifest["layers"][start:]
 
         def scan(chosen: list[dict]) -> DataFrame:
             folders = (version_folder(self.path, layer[VERSION]) for layer in chosen)

@@ -37,8 +37,8 @@ def version_folder(path: str, number: int) -> str:
 
 def version_numbers(spark: SparkSession, path: str) -> list[int]:
     """Every version that was begun, finished or not, newest first."""
-    parts = (name.partition("=") for name in files.children(spark, path))
-    return sorted((int(number) for prefix, _, number in parts if prefix == VERSION), reverse=True)
+    names = files.names_matching(spark, f"{path}/{VERSION}=[0-9]*")
+    return sorted((int(name.partition("=")[2]) for name in names), reverse=True)
 
 
 def find_version(spark: SparkSession, path: str) -> Version | None:

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tripcast.functions.values import or_zero
 from tripcast.schemas import ACCEPTED, REJECTED, SESSIONS, SKIPPED
 from tripcast.session import new_folder
-from tripcast.sources.csv_lines import lines_table, parse_lines, watch_lines
+from tripcast.sources.csv_lines import as_lines, lines_table, parse_lines
 from tripcast.sources.inputs import Source, is_csv, locate
 from tripcast.sources.tables import Table
-from tripcast.streaming.runtime import open_stream, run_for_each_batch
+from tripcast.streaming.runtime import file_stream, open_stream, run_for_each_batch
 
 
 def stream_session_files(
@@ -23,7 +23,7 @@ def stream_session_files(
     output = output or new_folder(spark, "session-files")
     location = locate(spark, source, "session_csv_lines")
     if is_csv(location):
-        arriving = watch_lines(spark, location, files_per_batch)
+        arriving = as_lines(file_stream(spark, files_per_batch).text(location))
     else:
         arriving = open_stream(spark, source, "session_csv_lines", output)
     parsed = parse_lines(arriving, SESSIONS)
@@ -36,7 +36,7 @@ def stream_session_files(
         batch.unpersist()
 
     run_for_each_batch(parsed, output, load)
-    entries = ledger.read_or_empty(_tally(parsed).schema)
+    entries = ledger.read_or_empty(_tally(parsed).schema.toDDL())
     return entries.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in entries.columns[1:]))
 
 

@@ -10,9 +10,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from tripcast.schemas import TABLES
 from tripcast.session import is_local, preferring
 from tripcast.sources import files
 from tripcast.sources.inputs import Source, fingerprint, is_csv, locate, read_table
@@ -43,11 +42,15 @@ def open_stream(spark: SparkSession, source: Source, name: str, output: str) ->
         inbox, run = Table(spark, f"{output}/inbox"), fingerprint(spark, source, [name])
         if inbox.exists() and run not in inbox.batches():
             raise ValueError(f"{folder} has changed. Deliver a growing input as a folder of Parquet files.")
-        table = inbox.replace_once(run, lambda: table.repartition(max(BATCHES, table.rdd.getNumPartitions())))
+        inbox.replace_once(run, lambda: table.repartition(max(BATCHES, table.rdd.getNumPartitions())))
         folder = current_version(spark, inbox.path).folder
-    per_batch = min(max(1, len(table.inputFiles()) // BATCHES), MAX_FILES_PER_BATCH)
-    stream = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", per_batch).parquet(folder)
-    return stream.select(*TABLES[name].names)
+    per_batch = min(max(1, files.count_files(spark, folder) // BATCHES), MAX_FILES_PER_BATCH)
+    return file_stream(spark, per_batch).schema(table.schema).parquet(folder).select(*table.columns)
+
+
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader of arriving files. By default Spark would skip one that is a week older than the newest."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
 def first_of_each(stream: DataFrame, key: Sequence[str], forget_after: str | None = None) -> DataFrame:
@@ -93,7 +96,7 @@ def run_upserting(changes: DataFrame, output: str, name: str, key: Sequence[str]
     """
     table = Table(changes.sparkSession, f"{output}/{name}", key)
     run_for_each_batch(changes, output, lambda rows, _: table.add(rows))
-    return table.read_or_empty(changes.schema)
+    return table.read_or_empty(changes.schema.toDDL())
 
 
 def _run(spark: SparkSession, writer: DataStreamWriter, output: str) -> None:

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripcast.models.destination import DestinationModel
+from tripcast.models.labels import RANKING_COLUMNS
+from tripcast.operators.activity import action_counts, device_totals, leading_devices
 from tripcast.operators.cleaning import CREATED, FIRST_ACTIVE, calendar_features, clean
 from tripcast.operators.features import attach_activity, encode_activity, encode_users
 from tripcast.operators.updates import latest_versions
@@ -10,9 +12,9 @@ from tripcast.plans.training import train_model
 from tripcast.schemas import LABEL
 from tripcast.session import new_folder
 from tripcast.sources.inputs import Source, digest, fingerprint, read_table
-from tripcast.sources.tables import Table
+from tripcast.sources.tables import Table, as_lookup
 from tripcast.sources.versions import find_version
-from tripcast.streaming.runtime import open_stream, run_into_files, run_upserting
+from tripcast.streaming.runtime import open_stream, run_for_each_batch, run_upserting
 
 
 def stream_user_features(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -29,17 +31,25 @@ def stream_score_users(
     """Append five ranked destinations to `<output>/rankings` for each new user as they sign up.
 
     The stream fits nothing. It uses the model saved at `model_path`, or else one trained in `output` beforehand,
-    and the activity features of unlabelled ids, which are stored in that model's layout before it starts.
+    and the activity features in `<output>/activity`, which are stored in that model's layout before it starts.
     """
     output = output or new_folder(spark, "live-rankings")
     if not model_path and not find_version(spark, f"{output}/model"):
         train_model(spark, source, output)
     model = DestinationModel.load(spark, model_path or f"{output}/model")
-    labelled_ids, log = read_table(spark, source, "train_users").select("id"), read_table(spark, source, "sessions")
+    labelled_users, log = read_table(spark, source, "train_users"), read_table(spark, source, "sessions")
     activity = Table(spark, f"{output}/activity").replace_once(
-        digest(fingerprint(spark, source, ["train_users", "sessions"]), model.layout.features),
-        lambda: encode_activity(log, model.layout).join(labelled_ids, "id", "left_anti"),
+        digest(fingerprint(spark, source, ["sessions"]), model.layout.features),
+        lambda: encode_activity(action_counts(log), leading_devices(device_totals(log)), model.layout),
     )
-    new_users = open_stream(spark, source, "test_users", output).join(labelled_ids, "id", "left_anti")
-    encoded = attach_activity(encode_users(clean(new_users), model.layout, ["id"]), activity)
-    return run_into_files(model.rank(encoded), output, "rankings")
+    rankings = Table(spark, f"{output}/rankings", key=["id"])
+
+    def score(signups: DataFrame, number: int) -> None:
+        # The stored tables are filtered by the batch's few ids; a stream-static join would shuffle them whole.
+        ids = as_lookup(signups.select("id"))
+        new_users = signups.join(labelled_users.join(ids, "id", "left_semi"), "id", "left_anti")
+        own = encode_users(clean(new_users), model.layout, ["id"])
+        rankings.add(model.rank(attach_activity(own, activity.join(ids, "id", "left_semi"))), batch=str(number))
+
+    run_for_each_batch(open_stream(spark, source, "test_users", output), output, score)
+    return rankings.read_or_empty(RANKING_COLUMNS)
