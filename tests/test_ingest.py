@@ -17,7 +17,7 @@ def test_csv_files_read_like_the_table_they_were_exported_from(spark, inputs, tm
     rows = [user("a", signup_flow=None, first_browser='Plume "Lite", beta'), user("b", gender=" MALE ", age=None)]
     table = read_table(spark, deliver(inputs, train_users=rows), "train_users")
     exported = table.toPandas().assign(extra=1)
-    exported[exported.columns[::-1]].to_csv(tmp_path / "train_users_2.csv", index=False, na_rep="NA")
+    exported[exported.columns[::-1]].to_csv(tmp_path / "train_users_1.csv", index=False, na_rep="NA")
 
     assert_same_rows(read_table(spark, str(tmp_path), "train_users"), table)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What stands for null in a name, and how much of the column and of the slug a short name keeps.
 NULL_SLUG = "nan"
 SHORT_PREFIX_LENGTH = 5
 SHORT_SLUG_LENGTH = 10
