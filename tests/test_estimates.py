@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import action, assert_same_rows, deliver, event, rows_of, user
+from tests.support import action, assert_same_rows, deliver, event, rows_of, user, versions
 from tripcast.plans import estimates
 from tripcast.schemas import ACTION_COLUMNS
 
@@ -45,6 +45,11 @@ def source(tables, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(autouse=True)
+def several_merge_groups(monkeypatch):
+    monkeypatch.setattr(estimates, "TASKS_PER_MERGE", 2)
+
+
 def test_vocabulary_sizes(spark, source, log):
     found = {name: sizes for name, *sizes in estimates.approx_vocabulary_sizes(spark, source).collect()}
 
@@ -64,6 +69,17 @@ def test_users_per_action(spark, source, tables, log):
         np.testing.assert_allclose(found[column], exact.reindex(found.index, fill_value=0), rtol=0.03)
 
 
+def test_new_activity_is_merged_into_the_stored_sketches(spark, inputs, output):
+    locations = {"sessions": f"{deliver(inputs, sessions=[action('a')])}/sessions"}
+
+    for day, ids in enumerate(["ab", "bc"]):
+        feed = deliver(inputs / str(day), session_feed=[event(ord(id), "2023-10-01", action(id)) for id in ids])
+        found = estimates.approx_users_per_action(spark, locations | {"session_feed": f"{feed}/session_feed"}, output)
+
+    assert ("action", "show", 1, 3, 3) in rows_of(found)
+    assert versions(f"{output}/summaries/sessions") == 1
+
+
 def test_repeating_and_reordering_rows_changes_no_distinct_count(spark, source, tables, inputs):
     repeated = deliver(inputs, **{name: rows[::-1] + rows[::2] for name, rows in tables.items()})
 

@@ -1,6 +1,7 @@
 """Stored tables, documents and the submission file: replacing, upserting, and surviving a stop."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -109,6 +110,14 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     assert first.startswith(spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark))
 
 
+def test_a_cluster_without_a_shared_folder_is_refused_a_local_one():
+    cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+
+
 def rankings(spark, ids):
     rows = ((id, rank, country) for rank, country in [(2, "NA"), (3, "XU "), (1, "other")] for id in ids)
     return small_frame(spark, rows, "id string, rank int, country string")

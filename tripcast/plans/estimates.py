@@ -8,11 +8,12 @@ from tripcast.operators.activity import action_values
 from tripcast.operators.vocabulary import PAIR
 from tripcast.schemas import ACTION_COLUMNS, CATEGORIES
 from tripcast.session import new_folder, preferring
-from tripcast.sources.inputs import Source, read_table, read_users
+from tripcast.sources.inputs import Source, fingerprint, read_table, read_users
 from tripcast.sources.tables import Table
 
 # 2**14 registers: at most 16 KB per sketch, and a standard error of 0.8%.
 HLL_BITS = 14
+
 PERCENTS = (1, 25, 50, 75, 95, 99)
 
 # A quantile's rank is off by at most one part in this many.
@@ -20,6 +21,7 @@ QUANTILE_ACCURACY = 2_500
 
 # Counts from this many tracked ids are too high by at most 0.022% of the rows.
 TRACKED_USERS = 10_000
+
 TASKS_PER_MERGE = 1_000
 
 # Beyond 128 groups Spark would sort every input row rather than keep the groups' sketches in memory.
@@ -46,40 +48,36 @@ def approx_vocabulary_sizes(spark: SparkSession, source: Source) -> DataFrame:
     return users.union(sizes(read_table(spark, source, "sessions"), ["user_id", *ACTION_COLUMNS, "device_type"]))
 
 
-def summarise_users_per_action(log: DataFrame, name: str, summaries: Table) -> None:
-    """Store a sketch of the users of each action, type and detail under the log's `name`, replacing older ones."""
-    sketches = (
+def sketch_users_per_action(log: DataFrame) -> DataFrame:
+    """(column_name, value, users): a sketch of the users of each action, type and detail."""
+    return (
         action_values(log, "user_id")
         .groupBy(*PAIR, _merge_group())
         .agg(_distinct_sketch("user_id").alias("users"))
         .groupBy(*PAIR)
         .agg(F.hll_union_agg("users").alias("users"))
     )
-    with preferring(log.sparkSession, _KEEP_SKETCHES_IN_MEMORY):
-        summaries.add(sketches.withColumn("table_name", F.lit(name)))
 
 
 def approx_users_per_action(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Estimate how many users each count feature covers in the log, in the feed and in both together.
 
-    The estimates come from the sketches in `<output>/summaries`, which merge without reading the logs again.
+    The estimates come from the sketches in `<output>/summaries`. A later run leaves an unchanged input unread
+    and merges a changed one into its sketches, so the feed need only hold the new activity.
     """
-    summaries = Table(spark, f"{output or new_folder(spark, 'action-users')}/summaries", key=["table_name"])
+    output, summaries = output or new_folder(spark, "action-users"), []
     for name in ("sessions", "session_feed"):
-        summarise_users_per_action(read_table(spark, source, name), name, summaries)
-
-    def users_in(*names: str) -> Column:
-        return _estimate(F.hll_union_agg(F.when(F.col("table_name").isin(*names), F.col("users")), True))
-
-    return (
-        summaries.read()
-        .groupBy(*PAIR)
-        .agg(
-            users_in("sessions").alias("users_log"),
-            users_in("session_feed").alias("users_feed"),
-            users_in("sessions", "session_feed").alias("users_all"),
-        )
-    )
+        table, run = Table(spark, f"{output}/summaries/{name}"), fingerprint(spark, source, [name])
+        if run not in table.batches():
+            sketches = sketch_users_per_action(read_table(spark, source, name))
+            if table.exists():
+                sketches = sketches.union(table.read()).groupBy(*PAIR).agg(F.hll_union_agg("users").alias("users"))
+            with preferring(spark, _KEEP_SKETCHES_IN_MEMORY):
+                table.replace(sketches, run)
+        summaries.append(table.read().withColumn(name, F.col("users")))
+    sources = {"users_log": "sessions", "users_feed": "session_feed", "users_all": "users"}
+    estimates = (_estimate(F.hll_union_agg(column, True)).alias(name) for name, column in sources.items())
+    return DataFrame.unionByName(*summaries, allowMissingColumns=True).groupBy(*PAIR).agg(*estimates)
 
 
 def approx_duration_quantiles(spark: SparkSession, source: Source) -> DataFrame:
@@ -103,6 +101,7 @@ def heavy_users(spark: SparkSession, source: Source, *, share: float = 0.005) ->
         F.expr(f"approx_top_k_accumulate(user_id, {TRACKED_USERS})").alias("sketch"), F.count("*").alias("n")
     )
     frequent = f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_USERS}), {TRACKED_USERS})"
+    # Grouping by a constant gives an empty log no row, where a global aggregate would have nothing to combine.
     merged = groups.groupBy(F.lit("all")).agg(F.expr(frequent).alias("frequent"), F.sum("n").alias("total_rows"))
     candidates = merged.select(F.inline("frequent"), "total_rows").toDF("user_id", "approx_rows", "total_rows")
     return candidates.where(F.col("approx_rows") / F.col("total_rows") >= share)

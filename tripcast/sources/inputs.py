@@ -69,7 +69,7 @@ def read_users(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """Sound CSV files with a header, matched to `schema` by column name.
+    """Sound CSV files with a header and one record per line, matched to `schema` by column name.
 
     Missing-value tokens become null, and text in a typed column stops the job. Files that may be damaged
     belong in `tripcast.sources.csv_lines`, which sets bad lines aside instead.
