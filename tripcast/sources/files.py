@@ -58,3 +58,15 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
     if not system.rename(draft, _resolve(spark, path)[1]):
         raise OSError(f"Could not create {path}.")
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from the root, so that it means the same on every machine."""
+    system, located = _resolve(spark, path)
+    return system.makeQualified(located).toString()
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a working folder that the caller made itself in this run."""
+    system, located = _resolve(spark, folder)
+    system.delete(located, True)
