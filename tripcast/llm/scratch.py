@@ -1,0 +1,40 @@
+"""Intermediate tables in the cluster's shared folder, which cut lineage and outlive any executor."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripcast.session import new_folder, preferring
+from tripcast.sources import files
+
+# Once a table is written nothing reads the shuffles behind it, so they need not wait for a garbage collection.
+_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """`rows` as a table that stays in the shared folder, because a lazy result reads it."""
+    return _write(rows, new_folder(rows.sparkSession, purpose))
+
+
+class Scratch:
+    """Tables that are needed only inside a `with` block. It removes the folders it made, and no others."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark, self._purpose = spark, purpose
+        self._made: list[str] = []
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        for folder in self._made:
+            files.remove(self._spark, folder)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once, and return them as stored."""
+        self._made.append(new_folder(self._spark, self._purpose))
+        return _write(rows, self._made[-1])
+
+
+def _write(rows: DataFrame, folder: str) -> DataFrame:
+    with preferring(rows.sparkSession, _DROP_SHUFFLES):
+        rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
