@@ -14,10 +14,10 @@ from tripcast.llm.line_dedup import LineIndex
 from tripcast.llm.pieces.model import load_piece_model
 from tripcast.llm.quality_classifier import fit_rule_ensemble
 from tripcast.llm.queries import token_digests
-from tripcast.llm.scratch import Scratch, stored
 from tripcast.llm.simhash import drop_near_duplicates
 from tripcast.llm.tokenization import round_trip
 from tripcast.session import new_folder
+from tripcast.sources.scratch import Scratch, stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
