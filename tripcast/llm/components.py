@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.llm.batches import map_partitions, scramble
-from tripcast.llm.scratch import Scratch
+from tripcast.sources.scratch import Scratch
 
 
 def join_sets(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:

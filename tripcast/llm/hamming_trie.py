@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tripcast.llm.batches import map_batches
 from tripcast.llm.components import join_sets
-from tripcast.llm.scratch import Scratch
+from tripcast.sources.scratch import Scratch
 
 BITS = 64
 # The levels that Spark descends at a time, and the node pairs that a task advances at a time.

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tripcast.llm.batches import map_partitions, scramble, with_computed
 from tripcast.llm.columns import whole_text
-from tripcast.llm.scratch import Scratch
 from tripcast.operators.small import collect_at_most, small_frame
+from tripcast.sources.scratch import Scratch
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripcast.llm.batches import cut_bytes, flat_bytes, map_batches, map_partitions, starts_run
-from tripcast.llm.scratch import Scratch
+from tripcast.sources.scratch import Scratch
 
 _LONGEST_SEED = 15
 

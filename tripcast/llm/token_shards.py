@@ -25,9 +25,9 @@ from tripcast.llm.batches import cut_bytes, flat_bytes, map_batches, map_partiti
 from tripcast.llm.columns import whole_text
 from tripcast.llm.feistel import FeistelPermutation
 from tripcast.llm.pieces.model import PieceModel
-from tripcast.llm.scratch import Scratch
 from tripcast.operators.small import small_frame
 from tripcast.sources import files
+from tripcast.sources.scratch import Scratch
 
 _MANIFEST = "manifest.json"
 _TOKENS = "part int, first long, n_tokens int, doc_id long, tokens binary"

@@ -12,9 +12,9 @@ from tripcast.llm.batches import map_batches, starts_run, with_computed
 from tripcast.llm.calibration import IsotonicCurve, fit_isotonic
 from tripcast.llm.columns import whole_text
 from tripcast.llm.examples import collect_examples, labelled_sample
-from tripcast.llm.scratch import Scratch
 from tripcast.llm.toxicity_features import FEATURES, WEAK, Lexicon, Tokens, toxicity_features
 from tripcast.llm.trees import BoostedTrees, fit_trees
+from tripcast.sources.scratch import Scratch
 
 _N_FOLDS = 4
 _LONGEST_TERM = 40
