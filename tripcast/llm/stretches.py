@@ -96,6 +96,9 @@ def _hash_spans(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray, long
 
 def _sift(batch: pa.RecordBatch) -> Iterator[list]:
     anchor, content, doc_id, place, n_bytes = (column.to_numpy() for column in batch.columns)
+    # A document that is given twice is no copy of itself.
+    once = starts_run(doc_id, place)
+    anchor, content, doc_id, place, n_bytes = anchor[once], content[once], doc_id[once], place[once], n_bytes[once]
     is_copy = ~starts_run(anchor, content)
     group = np.cumsum(starts_run(anchor)) - 1
     contested = np.bincount(group[~is_copy]) > 1

@@ -55,7 +55,7 @@ def _with_content(stretches: DataFrame, texts: DataFrame) -> DataFrame:
     rows = joined.select("doc_id", whole_text().cast("binary").alias("content"), "wanted.stretches")
     rows = rows.select("doc_id", "content", F.inline("stretches"))
     content = F.col("content").substr(byte_offset(F.col("place")) + 1, F.col("n_bytes"))
-    return rows.select("anchor", "doc_id", "place", content.alias("content"))
+    return rows.select("anchor", "doc_id", "place", content.alias("content")).distinct()
 
 
 def _spans_by_text(spans: DataFrame) -> DataFrame:
