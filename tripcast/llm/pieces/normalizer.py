@@ -78,6 +78,7 @@ class Normalizer:
             origin = np.maximum.accumulate(origin * starts_character(data))
         if self.character_map and text:
             data, origin = self.character_map.rewrite(data, origin)
+        skipped = _leading_spaces(text, data, origin) if self.squeezes_spaces else 0
         if self.squeezes_spaces:
             data, origin = _without_repeated_spaces(data, origin)
         if SPACE_MARK in data.tobytes():
@@ -87,10 +88,18 @@ class Normalizer:
             length = len(data.tobytes().rstrip(b" "))
             data, origin = data[:length], origin[: length + 1]
         if self.adds_leading_space and (len(data) if self.squeezes_spaces else text):
-            data, origin = np.append(np.uint8(SPACE), data), np.append(origin[0], origin)
+            data, origin = np.append(np.uint8(SPACE), data), np.append(np.int32(skipped), origin)
         return data, origin
 
 
+def _leading_spaces(text: bytes, data: np.ndarray, origin: np.ndarray) -> int:
+    """The length of the text's first characters that each became a single space. No piece spans them."""
+    characters = np.flatnonzero(starts_character(np.frombuffer(text + b" ", np.uint8)))
+    count = min(len(data), len(characters) - 1)
+    single = (data == SPACE) & (np.diff(origin, append=len(text)) > 0)
+    return characters[np.argmin(np.append(single[:count] & (origin[:count] == characters[:count]), False))]
+
+
 def _without_repeated_spaces(data: np.ndarray, origin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Drop leading spaces, and of any other run keep only those that its first source character became."""
     run_start = np.maximum.accumulate(np.arange(1, len(data) + 1) * (data != SPACE))
