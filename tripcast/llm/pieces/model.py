@@ -72,8 +72,9 @@ class PieceModel:
         self.n_ids, self.end_id = len(surfaces), end_id
         self._normalizer, self._merges, self._byte_ids, self._unknown_id = normalizer, merges, byte_ids, unknown_id
         self._surfaces = pa.array(surfaces, pa.large_binary())
-        self._widths = np.array([len(surface) for surface in surfaces], np.int32)
-        self._widths[unknown_id] = 1
+        self._sizes = np.array([len(surface) for surface in surfaces], np.int32)
+        # The normalised bytes that each piece stands for. Until neighbours are joined, an unknown piece is one byte.
+        self._widths = np.where(np.arange(self.n_ids) == unknown_id, 1, self._sizes)
         self._opens_word = np.zeros(self.n_ids, bool)
         self._opens_word[[id for text, id in ordinary.items() if text[0] == " "]] = True
         characters = {ord(text): id for text, id in ordinary.items() if len(text) == 1}
@@ -105,10 +106,7 @@ class PieceModel:
             raise ValueError(f"Token ids must lie between 0 and {self.n_ids - 1}.")
         surfaces = pa.LargeListArray.from_arrays(bounds, self._surfaces.take(flat))
         contents = pc.binary_join(surfaces, pa.scalar(b"", pa.large_binary())).to_pylist()
-        return [
-            _as_text(content[self._added_spaces(flat[start:end]) :])
-            for content, start, end in zip(contents, bounds, bounds[1:])
-        ]
+        return [self._as_text(content, flat[start:end]) for content, start, end in zip(contents, bounds, bounds[1:])]
 
     def _segment(self, texts: Sequence[np.ndarray]) -> tuple[pa.ListArray, np.ndarray]:
         """The ids of normalised texts, and the pieces' edges in the texts laid end to end."""
@@ -133,6 +131,12 @@ class PieceModel:
         merged = self._merges.apply(symbols, np.diff(bounds))
         return pa.LargeListArray.from_arrays(offsets_of(merged >= 0)[bounds], merged[merged >= 0])
 
+    def _as_text(self, content: bytes, ids: np.ndarray) -> str:
+        """Byte pieces on either side of a control id do not form a character together."""
+        sizes, skipped = self._sizes[ids], self._added_spaces(ids)
+        cuts = [skipped, *np.maximum(np.cumsum(sizes)[sizes == 0], skipped), len(content)]
+        return "".join(_decoded(content[start:end]) for start, end in zip(cuts, cuts[1:]))
+
     def _added_spaces(self, ids: np.ndarray) -> int:
         """How many spaces at the head of the decoded text only marked the start of a word."""
         squeezes, count = self._normalizer.squeezes_spaces, 0
@@ -147,8 +151,8 @@ def _byte_pairs(data: np.ndarray) -> np.ndarray:
     return data[:-1].astype(np.uint16) << 8 | data[1:]
 
 
-def _as_text(content: bytes) -> str:
+def _decoded(content: bytes) -> str:
     try:
         return content.decode()
     except UnicodeDecodeError:
-        return _ESCAPED_BYTE.sub("�", content.decode(errors="surrogateescape"))
+        return _ESCAPED_BYTE.sub("\N{REPLACEMENT CHARACTER}", content.decode(errors="surrogateescape"))
