@@ -13,14 +13,19 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tripcast.schemas import TABLES
+from tripcast.sources.tables import Table
+
+_GROUP_NUMBERS = itertools.count()
 
 
 def sample_folder(scale: str) -> str:
     """The folder of sample tables at a scale such as 'sf0.001'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"Set TEST_DATA_DIR to the folder that holds the sample tables in {scale}.")
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 
@@ -92,7 +97,26 @@ def stopping(owner: type, method: str, after: int) -> Iterator[None]:
 
 def versions(path: str) -> int:
     """How many times the output at `path` was written."""
-    return len(list(Path(path).glob("version=*")))
+    return len(list(Path(path).glob("_versions/version=*")))
+
+
+def stored_table(spark: SparkSession, path: str) -> pa.Table:
+    """A table that a job wrote whole, read from its files without Spark."""
+    [folder] = Table(spark, path).folders()
+    return pq.read_table(folder, partitioning=None)
+
+
+@contextmanager
+def counting_scans(spark: SparkSession, n_rows: int) -> Iterator[list[int]]:
+    """Give the block a list, which afterwards holds its stages that read at least `n_rows` rows from files."""
+    context, stages, group = spark.sparkContext, [], f"scans-{next(_GROUP_NUMBERS)}"
+    context.setLocalProperty("spark.jobGroup.id", group)
+    yield stages
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    ran = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages += [stage for stage in filter(tracker.getStageInfo, ran) if store.lastStageAttempt(stage).inputRecords() >= n_rows]
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
@@ -122,7 +146,12 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both hold the same rows, in any order, with floats equal but for rounding."""
-    found, wanted = rows_of(actual), rows_of(expected)
+    assert_rows(actual, rows_of(expected))
+
+
+def assert_rows(actual: DataFrame | pa.Table, wanted: list[tuple]) -> None:
+    """In the order of `rows_of`, the rows are the wanted ones, with floats equal but for rounding."""
+    found = rows_of(actual)
     for left, right in zip(found, wanted):
         assert left == right or all(map(_close, left, right)), f"{left} != {right}"
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"

@@ -5,12 +5,14 @@ from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import rows_of
+from tests.support import rows_of, stopping
+from tripcast.operators import small
 from tripcast.operators.small import TooManyValues, collect_at_most, small_frame
-from tripcast.session import new_folder, shared_folder
-from tripcast.sources import tables
+from tripcast.session import new_folder, preferring, shared_folder
+from tripcast.sources import files, tables
 from tripcast.sources.submission import SubmissionError, read_submission, verify_submission, write_submission
 from tripcast.sources.tables import Table
 from tripcast.sources.versions import load_document, publishing, save_document
@@ -70,6 +72,73 @@ def test_a_named_batch_is_added_once(spark, output):
     assert rows_of(table.read()) == [("monday", 1), ("tuesday", 1)]
 
 
+def test_of_numbered_batches_only_the_last_is_remembered(spark, output):
+    table = Table(spark, output)
+
+    for number in (0, 1, 1, 0):
+        table.add(pairs(spark, ("a", number)), number)
+
+    assert rows_of(table.read()) == [("a", 0), ("a", 1)]
+    assert (table.last_number(), table.batches()) == (1, [])
+
+
+def test_a_plain_read_of_the_root_gives_no_stale_rows(spark, output):
+    table = Table(spark, output)
+    for value in (1, 2):
+        table.replace(pairs(spark, ("a", value)))
+
+    with pytest.raises(PySparkException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(output)
+    assert rows_of(spark.read.parquet(*table.folders())) == [("a", 2)]
+
+
+def test_reading_neither_writes_nor_lists_the_old_versions(spark, output, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", 0)
+    table = Table(spark, output, key=["k"])
+    for value in (1, 2):
+        table.add(pairs(spark, ("a", value)))
+
+    with stopping(DataFrameWriter, "parquet", after=0), stopping(files, "names_matching", after=0):
+        assert rows_of(table.read()) == rows_of(table.read_matching(pairs(spark, ("a", 0)))) == [("a", 2)]
+
+
+@pytest.mark.parametrize("hint", [b"", b"1\n", b"1"])
+def test_a_stale_or_half_written_hint_does_not_hide_the_newest_version(spark, output, hint):
+    for number in (1, 2, 3):
+        save_document(spark, output, {"number": number})
+
+    files.overwrite_bytes(spark, f"{output}/_versions/_recent", hint)
+
+    assert load_document(spark, output) == {"number": 3}
+
+
+def test_a_small_batch_reads_only_the_files_of_its_keys_and_a_large_one_the_same_rows(spark, output, monkeypatch):
+    table = Table(spark, output, key=["k"], clustered=True)
+    with preferring(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.replace(pairs(spark, *((f"é{n}", n) for n in range(400)), (None, 0)))
+    assert table.read_matching(pairs(spark, ("absent", 0))).isEmpty()
+    table.add(pairs(spark, ("é70", -1)))
+    batch = pairs(spark, ("é7", 0), ("é70", 0), (None, 0))
+
+    found = table.read_matching(batch)
+
+    assert rows_of(found) == [("é7", 7), ("é70", -1)]
+    assert [sum("version=1/" in path for path in rows.inputFiles()) for rows in (found, table.read())] == [1, 8]
+    monkeypatch.setattr(small, "MAX_LOOKUP_ROWS", 1)
+    assert rows_of(table.read_matching(batch)) == rows_of(found)
+
+
+def test_a_cleared_key_stays_cleared_when_layers_are_merged(spark, output, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LAYERS", 2)
+    table = Table(spark, output, key=["k"])
+    table.replace(pairs(spark, ("a", 0), *(("large", n) for n in range(1_000))))
+
+    table.add(pairs(spark), clearing=pairs(spark, ("a", 0)))
+    table.add(pairs(spark, ("b", 1)))
+
+    assert len(table.folders()) == 2 and rows_of(table.read().where("k <> 'large'")) == [("b", 1)]
+
+
 @pytest.mark.parametrize("partition_by", [[], ["k"]])
 def test_merging_layers_keeps_the_rows_and_the_batch_names(spark, output, monkeypatch, partition_by):
     monkeypatch.setattr(tables, "MAX_LAYERS", 2)

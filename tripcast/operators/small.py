@@ -4,9 +4,13 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+MAX_LOOKUP_ROWS = 200_000
+MAX_LOOKUP_BYTES = 16 * 2**20
+
 
 class TooManyValues(ValueError):
     """Something that has to fit in a schema or a model has more distinct values than allowed."""
@@ -20,6 +24,18 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return found
 
 
+def if_small(rows: DataFrame) -> pa.Table | None:
+    """All of `rows` if they are few and short enough to broadcast, and otherwise None."""
+    found = rows.limit(MAX_LOOKUP_ROWS + 1).toArrow()
+    return found if found.num_rows <= MAX_LOOKUP_ROWS and found.nbytes <= MAX_LOOKUP_BYTES else None
+
+
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """`rows` for joining to something large: computed now and broadcast if they are small, and else as they are."""
+    found = if_small(rows)
+    return rows if found is None else F.broadcast(rows.sparkSession.createDataFrame(found, rows.schema))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of local rows. Passed as Arrow, they keep a size that the join planner can see."""
     declared = StructType.fromDDL(schema)

@@ -1,5 +1,7 @@
 """Creating a session, and the shared folder in which jobs keep their intermediate results."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -30,14 +32,19 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as the cluster names it in `spark.checkpoint.dir`."""
+    """The folder that every executor can reach, as the cluster names it in `spark.checkpoint.dir`.
+
+    A local session that names none gets a temporary folder, which is removed when the program ends.
+    """
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
         return named
     if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tripcast-"))
+    own = tempfile.mkdtemp(prefix="tripcast-")
+    atexit.register(shutil.rmtree, own, ignore_errors=True)
+    context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 

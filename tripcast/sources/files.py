@@ -48,14 +48,20 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create one small file, which appears whole or not at all."""
-    system, draft = _resolve(spark, f"{path}.draft")
-    stream = system.create(draft, False)
+def overwrite_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Give one small file a new content. A reader may catch it half written."""
+    system, located = _resolve(spark, path)
+    stream = system.create(located, True)
     try:
         stream.write(content)
     finally:
         stream.close()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create one small file, which appears whole or not at all."""
+    overwrite_bytes(spark, f"{path}.draft", content)
+    system, draft = _resolve(spark, f"{path}.draft")
     if not system.rename(draft, _resolve(spark, path)[1]):
         raise OSError(f"Could not create {path}.")
 

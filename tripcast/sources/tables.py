@@ -1,5 +1,6 @@
 """Parquet tables that jobs replace, append to and upsert into, one complete version at a time."""
 
+import bisect
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -8,22 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripcast.functions.values import same_values
-from tripcast.operators.small import small_frame
-from tripcast.session import new_folder
+from tripcast.functions.values import present, same_values
+from tripcast.operators.small import if_small, small_frame
 from tripcast.sources import files
 from tripcast.sources.versions import (
     VERSION,
     current_version,
     find_version,
     publishing,
+    read_manifest,
     version_folder,
     version_numbers,
+    versions_root,
 )
 
 MAX_LAYERS = 12
 MAX_BROADCAST_BYTES = 8 * 2**20
 
+_NO_PROGRESS = {"batches": [], "last_number": -1, "notes": {}}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -31,7 +35,8 @@ class Table:
 
     An append or upsert writes only its own rows, as one more layer, so its cost follows the batch and not
     the table. With a `key`, the newest layer that holds a key supplies all of that key's rows, unless the
-    table is `additive`: then the other columns are amounts, and the layers' amounts add up.
+    table is `additive`: then the other columns are amounts, and the layers' amounts add up. A `clustered`
+    table sorts its large layers by the first key column, which lets `read_matching` skip files.
     """
 
     spark: SparkSession
@@ -39,20 +44,29 @@ class Table:
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     additive: bool = False
+    clustered: bool = False
 
     def exists(self) -> bool:
         """Whether a complete version has been published."""
         return find_version(self.spark, self.path) is not None
 
     def batches(self) -> list[str]:
-        """The names of the batches that the table holds."""
-        version = find_version(self.spark, self.path)
-        return version.manifest["batches"] if version else []
+        """The named batches that the table holds."""
+        return self._manifest()["batches"]
+
+    def last_number(self) -> int:
+        """The last of the numbered batches that the table holds, or -1."""
+        return self._manifest()["last_number"]
 
     def notes(self) -> dict[str, Any]:
         """What the last full write recorded about its rows."""
         return current_version(self.spark, self.path).manifest["notes"]
 
+    def folders(self) -> list[str]:
+        """The Parquet folders of the layers. A table that was written whole has one, which any reader can open."""
+        layers = current_version(self.spark, self.path).manifest["layers"]
+        return [version_folder(self.path, layer[VERSION]) for layer in layers]
+
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned frame."""
         return self._read_layers(current_version(self.spark, self.path).manifest)
@@ -66,8 +80,18 @@ class Table:
         return F.broadcast(self.read()) if size <= MAX_BROADCAST_BYTES else self.read()
 
     def read_matching(self, rows: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in `rows`. If those keys are few, the table is not shuffled."""
-        return self.read().join(as_lookup(rows.select(*self.key).distinct()), list(self.key), "left_semi")
+        """The current rows whose key occurs in `rows`.
+
+        If those keys are few, the table is not shuffled, and only the files that may hold one are read.
+        """
+        key = list(self.key)
+        wanted = rows.select(*key).where(present(*key)).distinct()
+        if (few := if_small(wanted)) is None:
+            return self.read().join(wanted, key, "left_semi")
+        manifest, values = current_version(self.spark, self.path).manifest, sorted(few[0].to_pylist())
+        paths = [path for layer in manifest["layers"] for path in self._paths_holding(layer, values)]
+        local = F.broadcast(self.spark.createDataFrame(few, wanted.schema))
+        return self._read_layers(manifest, paths=paths).join(local, key, "left_semi")
 
     def read_or_empty(self, schema: str) -> DataFrame:
         """The current rows, or none of the given schema if nothing has been written yet."""
@@ -75,26 +99,33 @@ class Table:
 
     def replace(self, rows: DataFrame, batch: str | None = None, notes: dict | None = None) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
-        return self._read_layers(self._write(rows, [], [batch] if batch else [], notes or {}))
+        progress = _NO_PROGRESS | {"batches": [batch] if batch else [], "notes": notes or {}}
+        return self._read_layers(self._write(rows, [], progress, sort=self.clustered))
 
     def replace_once(self, batch: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A restartable stage: the stored rows if `batch` already produced them, otherwise `build()`'s."""
         return self.read() if batch in self.batches() else self.replace(build(), batch)
 
-    def add(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Append `rows`, or merge them in if the table has a key. A named batch is added only once."""
-        version = find_version(self.spark, self.path)
-        held = version.manifest if version else {"layers": [], "batches": [], "notes": {}}
-        if batch in held["batches"]:
+    def add(self, rows: DataFrame, batch: str | int | None = None, clearing: DataFrame | None = None) -> None:
+        """Append `rows`, or merge them in if the table has a key. The keys in `clearing` lose their old rows too.
+
+        A batch with a name or a number is added only once. Numbers must rise, so only the last one is remembered.
+        """
+        held = self._manifest()
+        progress = {name: held[name] for name in _NO_PROGRESS}
+        if batch in held["batches"] or (isinstance(batch, int) and batch <= held["last_number"]):
             return
-        if version and StructType.fromJson(held["schema"]).simpleString() != rows.schema.simpleString():
+        if held["layers"] and StructType.fromJson(held["schema"]).simpleString() != rows.schema.simpleString():
             raise ValueError(f"The rows added to {self.path} must have its columns and types.")
-        batches = [*held["batches"], batch] if batch else held["batches"]
-        manifest = self._write(rows, held["layers"], batches, held["notes"])
+        if batch is not None:
+            progress |= {"last_number": batch} if isinstance(batch, int) else {"batches": [*held["batches"], batch]}
+        manifest = self._write(rows, held["layers"], progress, clearing, sort=self.clustered and not held["layers"])
         if len(layers := manifest["layers"]) > MAX_LAYERS:
             start = _first_layer_to_merge([layer["bytes"] for layer in layers])
-            merged = self._read_layers(manifest, start).hint("rebalance", *self.partition_by)
-            self._write(merged, layers[:start], batches, held["notes"])
+            merged = self._read_layers(manifest, start)
+            changed = self._changed_keys(manifest, layers[start:]) if start and self._replaces_keys else None
+            balanced = merged if self.clustered else merged.hint("rebalance", *self.partition_by)
+            self._write(balanced, layers[:start], progress, changed, sort=self.clustered)
 
     def unused_folders(self) -> list[str]:
         """Older versions that the current one no longer reads, for a retention policy to remove."""
@@ -103,40 +134,73 @@ class Table:
         older = (number for number in version_numbers(self.spark, self.path) if number < current.number)
         return [version_folder(self.path, number) for number in older if number not in used]
 
-    def _write(self, rows: DataFrame, below: list[dict], batches: list[str], notes: dict) -> dict:
+    @property
+    def _replaces_keys(self) -> bool:
+        return bool(self.key) and not self.additive
+
+    def _manifest(self) -> dict:
+        version = find_version(self.spark, self.path)
+        return version.manifest if version else _NO_PROGRESS | {"layers": []}
+
+    def _write(
+        self, rows: DataFrame, below: list[dict], progress: dict, clearing: DataFrame | None = None, sort: bool = False
+    ) -> dict:
         with publishing(self.spark, self.path) as version:
-            rows.write.parquet(version.folder, partitionBy=list(self.partition_by) or None)
-            layers = [*below, {VERSION: version.number, "bytes": files.size_in_bytes(self.spark, version.folder)}]
+            arranged = rows.repartitionByRange(*self.key).sortWithinPartitions(*self.key) if sort else rows
+            arranged.write.parquet(version.folder, partitionBy=list(self.partition_by) or None)
+            layer = {VERSION: version.number, "bytes": files.size_in_bytes(self.spark, version.folder)}
+            if sort:
+                version.manifest.update(ranges=self._key_ranges(self._scan(rows.schema, [version.folder])))
+            if below and self._replaces_keys:
+                keys = self._scan(rows.schema, [version.folder]).select(*self.key)
+                keys = keys if clearing is None else keys.union(clearing.select(*self.key))
+                keys.distinct().withColumn("_newest", F.lit(version.number)).write.parquet(self._keys_folder(layer))
+                layer["key_bytes"] = files.size_in_bytes(self.spark, self._keys_folder(layer))
             version.manifest.update(schema=rows.schema.jsonValue(), key=list(self.key), additive=self.additive)
-            version.manifest.update(layers=layers, batches=batches, notes=notes)
+            version.manifest.update(progress, layers=[*below, layer])
         return version.manifest
 
-    def _read_layers(self, manifest: dict, start: int = 0) -> DataFrame:
+    def _read_layers(self, manifest: dict, start: int = 0, paths: list[str] | None = None) -> DataFrame:
         schema, key, layers = StructType.fromJson(manifest["schema"]), manifest["key"], manifest["layers"][start:]
-
-        def scan(chosen: list[dict]) -> DataFrame:
-            folders = (version_folder(self.path, layer[VERSION]) for layer in chosen)
-            return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-
-        rows, changed_bytes = scan(layers), sum(layer["bytes"] for layer in layers[1:])
-        if changed_bytes and manifest["additive"]:
+        folders = [version_folder(self.path, layer[VERSION]) for layer in layers]
+        rows = self._scan(schema, folders if paths is None else paths)
+        if layers[1:] and manifest["additive"]:
             sums = (F.sum(name).cast(schema[name].dataType).alias(name) for name in schema.names if name not in key)
             rows = rows.groupBy(*key).agg(*sums)
-        elif changed_bytes and key:
-            # Only the keys of the later layers are grouped; the first, largest layer is just filtered by them.
-            newest = scan(layers[1:]).groupBy(*key).agg(F.max(VERSION).alias("_newest"))
-            newest = F.broadcast(newest) if changed_bytes <= MAX_BROADCAST_BYTES else as_lookup(newest)
-            outdated = same_values("stored", "newest", key) & (F.col(VERSION) < F.col("_newest"))
-            rows = rows.alias("stored").join(newest.alias("newest"), outdated, "left_anti")
+        elif layers[1:] and key:
+            outdated = same_values("stored", "changed", key) & (F.col(VERSION) < F.col("_newest"))
+            changed = self._changed_keys(manifest, layers[1:])
+            rows = rows.alias("stored").join(changed.alias("changed"), outdated, "left_anti")
         rows = rows.drop(VERSION)
         return rows if rows.columns == schema.names else rows.select(*schema.names)
 
-
-def as_lookup(rows: DataFrame) -> DataFrame:
-    """Write `rows` to the shared folder, to learn their size, and return them as `Table.read_lookup` does."""
-    table = Table(rows.sparkSession, new_folder(rows.sparkSession, "lookup"))
-    table.replace(rows)
-    return table.read_lookup()
+    def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType([*schema]).add(VERSION, "integer"))
+        return reader.option("basePath", versions_root(self.path)).parquet(*paths)
+
+    def _keys_folder(self, layer: dict) -> str:
+        return f"{version_folder(self.path, layer[VERSION])}/_changed/keys"
+
+    def _changed_keys(self, manifest: dict, layers: list[dict]) -> DataFrame:
+        """The keys whose rows these layers replace, with each layer's version, as they were stored beside it."""
+        schema = StructType.fromJson(manifest["schema"])
+        reader = self.spark.read.schema(StructType([schema[name] for name in manifest["key"]]).add("_newest", "integer"))
+        keys = reader.parquet(*map(self._keys_folder, layers))
+        return F.broadcast(keys) if sum(layer["key_bytes"] for layer in layers) <= MAX_BROADCAST_BYTES else keys
+
+    def _key_ranges(self, rows: DataFrame) -> list[list]:
+        """Each file's name, with the lowest and highest value of its first key column."""
+        first = self.key[0]
+        per_file = rows.where(present(first)).groupBy("_metadata.file_name").agg(F.min(first), F.max(first))
+        return [list(row) for row in per_file.collect()]
+
+    def _paths_holding(self, layer: dict, values: list) -> list[str]:
+        folder = version_folder(self.path, layer[VERSION])
+        ranges = read_manifest(self.spark, folder).get("ranges")
+        if ranges is None:
+            return [folder]
+        touched = (name for name, low, high in ranges if bisect.bisect_left(values, low) < bisect.bisect(values, high))
+        return [f"{folder}/{name}" for name in touched]
 
 
 def _first_layer_to_merge(sizes: list[int]) -> int:

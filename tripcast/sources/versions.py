@@ -1,8 +1,9 @@
 """Publishing outputs so that a stopped job never leaves half of one.
 
-Each write goes to a new folder, `<path>/version=<n>`, and ends by adding `_manifest.json` to it. Readers
-take the highest version that has a manifest. Nothing is overwritten or removed, so the previous version
-stays readable throughout, and no data is renamed, which would be a copy on an object store.
+Each write goes to a new folder, `<path>/_versions/version=<n>`, and ends by adding `_manifest.json` to it. Readers
+take the highest version that has a manifest. No data is overwritten or removed, so the previous version stays
+readable throughout, and none is renamed, which would be a copy on an object store. Parquet readers skip folders
+that start with an underscore, so one that is pointed at `<path>` itself cannot mix old versions into its rows.
 One writer at a time is assumed.
 """
 
@@ -12,12 +13,15 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from tripcast.sources import files
 
 VERSION = "version"
 _MANIFEST = "_manifest.json"
+# Holds the number of a recent complete version, so that the older ones need not be listed.
+_HINT = "_recent"
 
 log = logging.getLogger(__name__)
 
@@ -30,23 +34,33 @@ class Version(NamedTuple):
     manifest: dict[str, Any]
 
 
+def versions_root(path: str) -> str:
+    """The folder that holds all versions of the output at `path`."""
+    return f"{path}/_versions"
+
+
 def version_folder(path: str, number: int) -> str:
     """Where the given version of the output at `path` lies."""
-    return f"{path}/{VERSION}={number}"
+    return f"{versions_root(path)}/{VERSION}={number}"
 
 
 def version_numbers(spark: SparkSession, path: str) -> list[int]:
     """Every version that was begun, finished or not, newest first."""
-    names = files.names_matching(spark, f"{path}/{VERSION}=[0-9]*")
+    names = files.names_matching(spark, f"{versions_root(path)}/{VERSION}=[0-9]*")
     return sorted((int(name.partition("=")[2]) for name in names), reverse=True)
 
 
+def read_manifest(spark: SparkSession, folder: str) -> dict[str, Any]:
+    """The manifest of the complete version in `folder`."""
+    return json.loads(files.read_bytes(spark, f"{folder}/{_MANIFEST}"))
+
+
 def find_version(spark: SparkSession, path: str) -> Version | None:
     """The newest complete version, if there is one."""
-    for number in version_numbers(spark, path):
+    for number in _recent_numbers(spark, path):
         folder = version_folder(path, number)
         if files.exists(spark, f"{folder}/{_MANIFEST}"):
-            return Version(number, folder, json.loads(files.read_bytes(spark, f"{folder}/{_MANIFEST}")))
+            return Version(number, folder, read_manifest(spark, folder))
     return None
 
 
@@ -61,10 +75,11 @@ def current_version(spark: SparkSession, path: str) -> Version:
 @contextmanager
 def publishing(spark: SparkSession, path: str) -> Iterator[Version]:
     """Give the block a new version to fill, and make it current only if the block succeeds."""
-    number = max(version_numbers(spark, path), default=0) + 1
+    number = max(_recent_numbers(spark, path), default=0) + 1
     version = Version(number, version_folder(path, number), {})
     yield version
     files.write_bytes(spark, f"{version.folder}/{_MANIFEST}", json.dumps(version.manifest, indent=1).encode())
+    files.overwrite_bytes(spark, f"{versions_root(path)}/{_HINT}", f"{number}\n".encode())
 
 
 def save_document(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
@@ -82,3 +97,18 @@ def report(spark: SparkSession, path: str, summary: str, **figures: Any) -> None
     """Log a job's findings and keep them, with their figures, as a document."""
     log.info(summary)
     save_document(spark, path, {"summary": summary, **figures})
+
+
+def _recent_numbers(spark: SparkSession, path: str) -> list[int]:
+    """The versions from the hinted one on, newest first; all of them if the hint is missing or being written."""
+    hint = f"{versions_root(path)}/{_HINT}"
+    try:
+        content = files.read_bytes(spark, hint) if files.exists(spark, hint) else b""
+    except Py4JJavaError:
+        content = b""
+    if not content.endswith(b"\n"):
+        return version_numbers(spark, path)
+    numbers = [int(content)]
+    while files.exists(spark, version_folder(path, numbers[0] + 1)):
+        numbers.insert(0, numbers[0] + 1)
+    return numbers
