@@ -2,11 +2,13 @@
 
 import pandas as pd
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tests.support import action, assert_same_rows, csv_lines, deliver, rows_of, user
 from tripcast.plans.ingest import csv_scan_sessions, csv_scan_users
 from tripcast.plans.quality import validate_sessions, validate_users
+from tripcast.session import preferring
 from tripcast.sources.csv_lines import accepted_rows, quarantined_lines
 from tripcast.sources.inputs import SchemaError, fingerprint, read_table
 from tripcast.sources.tables import Table
@@ -29,6 +31,28 @@ def test_text_in_a_number_column_stops_the_csv_reader(spark, tmp_path):
         read_table(spark, {"events": str(tmp_path / "log.csv")}, "events").collect()
 
 
+@pytest.mark.parametrize(
+    ("lines", "flaw"),
+    [("1,click,extra", "too many fields"), ('1,"open', "bad quotes"), ('1,"two\nlines"', "bad quotes")],
+)
+def test_a_damaged_line_stops_the_csv_reader_even_if_no_column_is_used(spark, tmp_path, lines, flaw):
+    (tmp_path / "log.csv").write_text(f"user_id,event_type\n2,view\n{lines}\n")
+    events = read_table(spark, {"events": str(tmp_path / "log.csv")}, "events")
+
+    for rows in (events, events.where("user_id = 2")):
+        with pytest.raises(PySparkException, match=f"log.csv has a line with {flaw}"):
+            rows.count()
+
+
+def test_sound_csv_oddities_are_read_but_files_with_other_headers_are_refused(spark, tmp_path):
+    (tmp_path / "events_1.csv").write_bytes(b'\xef\xbb\xbf"user_id",event_type\r\n1,"a,""b"" \\"\r\n\r\n2\r\n"3",#\r\n')
+    assert rows_of(read_table(spark, str(tmp_path), "events")) == [(1, 'a,"b" \\'), (2, None), (3, "#")]
+
+    (tmp_path / "events_2.csv").write_text("event_type,user_id\n4,5\n")
+    with pytest.raises((PySparkException, Py4JJavaError), match="header does not conform"):
+        read_table(spark, str(tmp_path), "events").collect()
+
+
 def test_a_missing_table_or_column_or_a_wrong_type_is_named(spark, tmp_path):
     pd.DataFrame([action("a")]).drop(columns="action").to_csv(tmp_path / "sessions.csv")
     pd.DataFrame({"user_id": ["7"], "event_type": ["click"]}).to_parquet(tmp_path / "events.parquet")
@@ -60,8 +84,8 @@ def test_damaged_lines_of_real_files_are_quarantined_and_counted(spark, tmp_path
     stored = Table(spark, f"{output}/lines").read()
     assert rows_of(accepted_rows(stored).select("id", "date_account_created")) == [("a", "2022-1-1")]
     assert rows_of(quarantined_lines(stored).drop("line_id")) == [
-        ("train_users_1.csv", 'b,"open', "bad_quotes"),
-        ("train_users_1.csv", "c,,soon", "bad_number"),
+        (f"file:{tmp_path}/train_users_1.csv", 'b,"open', "bad_quotes"),
+        (f"file:{tmp_path}/train_users_1.csv", "c,,soon", "bad_number"),
     ]
     assert load_document(spark, f"{output}/report")["summary"] == "5 lines: 1 accepted, 2 rejected, 2 skipped"
 
@@ -76,6 +100,21 @@ def test_loading_a_file_again_replaces_its_rows_and_its_quarantine(spark, inputs
     assert rows_of(result.select("status", "user_id", "action")) == [("ok", "a", "new"), ("ok", "b", "kept")]
 
 
+def test_real_files_keep_their_own_rows_and_line_ids_from_load_to_load(spark, tmp_path, output):
+    def load(day: str, ids: str):
+        (tmp_path / day).mkdir(exist_ok=True)
+        (tmp_path / day / "sessions_1.csv").write_text("".join(f"{id},show\n" for id in ["user_id", *ids]))
+        loaded = csv_scan_sessions(spark, {"session_csv_lines": f"{tmp_path}/{day}/*.csv"}, output)
+        return loaded.select("line_id", "user_id")
+
+    load("tuesday", "abcde")
+    both = rows_of(load("monday", "f"))
+    assert both == [*enumerate("abcde", 2), (100_000_000_002, "f")]
+
+    with preferring(spark, {"spark.sql.files.maxPartitionBytes": "16"}):
+        assert rows_of(load("tuesday", "abcde")) == both
+
+
 def test_a_loaded_table_serves_as_an_input_with_only_its_current_accepted_rows(spark, inputs, output):
     source = deliver(inputs, session_csv_lines=csv_lines("1.csv", ["user_id,action", "a,show", 'b,"open']))
     for _ in range(2):

@@ -4,6 +4,8 @@ Spark's own reader guesses its way through stray quotes. Loading damaged files n
 instead, so these expressions state the accepted form exactly.
 """
 
+import csv
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,6 +35,11 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
 
 
+def split_header(line: str) -> list[str]:
+    """The column names in a header line, without the white space around them."""
+    return [name.strip() for name in next(csv.reader([line]))]
+
+
 def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)

@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 NOT_PROVIDED = "not provided"
 
 
+def column_named(name: str) -> Column:
+    """The column with exactly this name, whatever dots or backticks it holds."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def nan_to_null(number: Column | str) -> Column:
     """Treat NaN as missing. Spark otherwise sorts it above every number and lets it poison sums."""
     return F.nanvl(number, F.lit(None).cast("double"))
@@ -52,7 +57,7 @@ def constant_array(values: Iterable, element_type: str) -> Column:
 
 
 def look_up(codes: Mapping[str, int], text: Column) -> Column:
-    """The code of `text`, or null if it has none."""
+    """The code of `text`, or null if it has none. The codes are searched one by one, so they should be few."""
     table = F.map_from_arrays(constant_array(codes, "string"), constant_array(codes.values(), "int"))
     return F.try_element_at(table, text)
 

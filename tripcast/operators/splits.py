@@ -1,9 +1,27 @@
-"""Dividing stacked users into the rows to learn from and the rows to score."""
+"""Stacking the user tables, and dividing them again into the rows to learn from and the rows to score."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripcast.schemas import TEST, TRAIN
+from tripcast.functions.values import column_named, constant_array
+from tripcast.schemas import FURTHER, TEST, TRAIN, USER_UPDATES
+
+
+def gather_further(users: DataFrame) -> DataFrame:
+    """Move any undeclared columns, which must be numeric, into one map, where their names clash with nothing."""
+    names = [name for name, kind in users.dtypes if name not in USER_UPDATES.names and not kind.startswith("map")]
+    if not names:
+        return users
+    values = F.array(*(column_named(name).cast("double") for name in names))
+    declared = (name for name in users.columns if name not in names)
+    return users.select(*declared, F.map_from_arrays(constant_array(names, "string"), values).alias(FURTHER))
+
+
+def stack_users(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Labelled and unlabelled users stacked by column name, after a `split` column, with `gather_further` applied."""
+    train = gather_further(train).select(F.lit(TRAIN).alias("split"), "*")
+    test = gather_further(test).select(F.lit(TEST).alias("split"), "*")
+    return train.unionByName(test, allowMissingColumns=True)
 
 
 def labelled(users: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from tripcast.schemas import ACCEPTED, REJECTED, SESSIONS, SKIPPED, TRAIN_USERS
 from tripcast.session import new_folder
 from tripcast.sources.csv_lines import lines_table, parse_lines, read_lines, with_fields
 from tripcast.sources.inputs import Source
+from tripcast.sources.tables import Table
 from tripcast.sources.versions import report
 
 
@@ -40,8 +41,7 @@ def csv_scan_users(spark: SparkSession, source: Source, output: str | None = Non
 
     Returns every line but headers and empty ones, with its status and, if that is 'ok', its values.
     """
-    lines = read_lines(spark, source, "user_csv_lines")
-    return _data_lines(load_lines(lines, TRAIN_USERS, output or new_folder(spark, "users")), TRAIN_USERS)
+    return _scan(spark, source, "user_csv_lines", TRAIN_USERS, output or new_folder(spark, "users"))
 
 
 def csv_scan_sessions(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -49,8 +49,7 @@ def csv_scan_sessions(spark: SparkSession, source: Source, output: str | None =
 
     Returns every line but headers and empty ones, with its status and, if that is 'ok', its values.
     """
-    lines = read_lines(spark, source, "session_csv_lines")
-    return _data_lines(load_lines(lines, SESSIONS, output or new_folder(spark, "sessions")), SESSIONS)
+    return _scan(spark, source, "session_csv_lines", SESSIONS, output or new_folder(spark, "sessions"))
 
 
 def csv_infer_types(spark: SparkSession, source: Source) -> DataFrame:
@@ -83,5 +82,6 @@ def csv_infer_types(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _data_lines(stored: DataFrame, schema: StructType) -> DataFrame:
+def _scan(spark: SparkSession, source: Source, name: str, schema: StructType, output: str) -> DataFrame:
+    stored = load_lines(read_lines(spark, source, name, Table(spark, f"{output}/files")), schema, output)
     return stored.where(F.col("outcome") != SKIPPED).select("line_id", "status", *schema.names)

@@ -7,6 +7,9 @@ TEXT, WHOLE, REAL, TIME = StringType(), LongType(), DoubleType(), TimestampNTZTy
 LABEL = "country_destination"
 TRAIN, TEST = "train", "test"
 
+# The column in which users carry their undeclared numeric columns, as a map by name.
+FURTHER = "further_columns"
+
 # What can become of a raw CSV line.
 ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
 

@@ -4,30 +4,37 @@ The input is one row per line, (line_id, file_name, raw_line), from a table or f
 projection, so it needs no shuffle and works the same on a stream.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripcast.functions.csv_fields import INTEGER_FORM, NUMBER_FORM, is_well_quoted, null_if_missing, split_fields
-from tripcast.schemas import ACCEPTED, REAL, REJECTED, SKIPPED, TEXT, WHOLE
+from tripcast.operators.small import small_frame
+from tripcast.schemas import ACCEPTED, CSV_LINES, REAL, REJECTED, SKIPPED, TEXT, WHOLE
 from tripcast.sources.inputs import Source, is_csv, locate, read_table
 from tripcast.sources.tables import Table
 
 OK, BAD_QUOTES, TOO_MANY_FIELDS, BAD_NUMBER = "ok", "bad_quotes", "too_many_fields", "bad_number"
 
 _NUMBER_FORMS = {WHOLE: INTEGER_FORM, REAL: NUMBER_FORM}
+_LINES_PER_FILE = 10**11
+_FILE_NUMBERS = "file_name string, file_no bigint"
 
 
-def read_lines(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """The lines of the named input, which is either a table of lines or the CSV files themselves."""
+def read_lines(spark: SparkSession, source: Source, name: str, register: Table | None = None) -> DataFrame:
+    """The lines of the named input, which is either a table of lines or the CSV files themselves.
+
+    A real file is named by its full path, and a `line_id` is made of the file's number and the line's number in it.
+    Files are numbered in the order of their paths. With a `register`, they keep their numbers from load to load.
+    """
     location = locate(spark, source, name)
-    return as_lines(spark.read.text(location)) if is_csv(location) else read_table(spark, source, name)
+    return _numbered(spark.read.text(location), register) if is_csv(location) else read_table(spark, source, name)
 
 
-def as_lines(text: DataFrame) -> DataFrame:
+def as_lines(text: DataFrame, line_id: Column | None = None) -> DataFrame:
     """Text files, read or streamed, as a table of lines. Streamed lines cannot be numbered."""
-    line_id = F.lit(None).cast(WHOLE) if text.isStreaming else F.monotonically_increasing_id()
-    return text.select(line_id.alias("line_id"), "_metadata.file_name", F.col("value").alias("raw_line"))
+    line_id = F.lit(None).cast(WHOLE) if line_id is None else line_id
+    return text.select(line_id, "_metadata.file_path", "value").toDF(*CSV_LINES.names)
 
 
 def with_fields(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -79,3 +86,27 @@ def quarantined_lines(parsed: DataFrame) -> DataFrame:
     """The rejected lines with their file, text and reason."""
     rejected = parsed.where(F.col("outcome") == REJECTED)
     return rejected.select("line_id", "file_name", "raw_line", F.col("status").alias("reason"))
+
+
+def _numbered(text: DataFrame, register: Table | None) -> DataFrame:
+    """Count the lines of each split, so that a second scan can number them without a shuffle.
+
+    What is collected and broadcast has one row per split, like the plan of the scan itself.
+    """
+    split = F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split")
+    scanned = text.select("value", "_metadata", split, F.monotonically_increasing_id().alias("scanned"))
+    per_split = scanned.groupBy("_metadata.file_path", "_metadata.file_block_start", "split")
+    splits = sorted(per_split.agg(F.min("scanned"), F.count("*")).collect())
+
+    numbers = dict(register.read_or_empty(_FILE_NUMBERS).collect()) if register else {}
+    unknown = sorted({row.file_path for row in splits} - numbers.keys())
+    added = {path: number for number, path in enumerate(unknown, len(numbers))}
+    if register and added:
+        register.add(small_frame(text.sparkSession, added.items(), _FILE_NUMBERS))
+
+    next_id, shifts = {path: number * _LINES_PER_FILE + 1 for path, number in (numbers | added).items()}, []
+    for path, _, split, first_scanned, n_lines in splits:
+        shifts.append((split, next_id[path] - first_scanned))
+        next_id[path] += n_lines
+    shifted = scanned.join(F.broadcast(small_frame(text.sparkSession, shifts, "split bigint, shift bigint")), "split")
+    return as_lines(shifted, F.col("scanned") + F.col("shift"))

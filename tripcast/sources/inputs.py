@@ -2,15 +2,17 @@
 
 import hashlib
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import NumericType, StructField, StructType
 
-from tripcast.functions.csv_fields import null_if_missing
-from tripcast.schemas import ACCEPTED, TABLES, TEST, TEXT, TRAIN, WHOLE
+from tripcast.functions.csv_fields import is_well_quoted, null_if_missing, split_fields, split_header
+from tripcast.functions.values import column_named
+from tripcast.operators.splits import stack_users
+from tripcast.schemas import ACCEPTED, CSV_LINES, REAL, TABLES, TEXT, USER_UPDATES, WHOLE
 from tripcast.sources import files
 from tripcast.sources.tables import Table
 
@@ -20,6 +22,10 @@ Source = str | Mapping[str, str]
 _FILE_PATTERNS = ("{}.parquet", "{}", "{}.csv", "{}.csv.gz", "{}_[0-9]*.csv")
 _CSV_ENDINGS = (".csv", ".csv.gz")
 
+# With a separator that no text holds and no quote character, Spark's CSV reader gives whole lines. It still
+# takes each file's header off, and checks that they all agree.
+_WHOLE_LINES = {"header": True, "enforceSchema": False, "sep": "\x1f\x1e\x1d", "quote": "", "mode": "FAILFAST"}
+
 # Stored types that are accepted for a declared type because they convert without loss.
 _NARROWER_TYPES = {
     "bigint": ("int", "smallint", "tinyint"),
@@ -27,6 +33,9 @@ _NARROWER_TYPES = {
     "timestamp_ntz": ("timestamp",),
 }
 
+# Besides the declared columns: what this library's own loaders add, and the unnamed index that pandas writes.
+_NEVER_FURTHER = {*USER_UPDATES.names, *CSV_LINES.names, ""}
+
 
 class SchemaError(ValueError):
     """An input lacks a declared column or holds it with another type."""
@@ -48,43 +57,71 @@ def is_csv(location: str) -> bool:
     return location.rstrip("/").endswith(_CSV_ENDINGS)
 
 
-def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """The declared columns of an input: headed CSV files, Parquet, or a table that another job published."""
+def read_table(
+    spark: SparkSession, source: Source, name: str, *, further: bool = False, only_files: Collection[str] | None = None
+) -> DataFrame:
+    """The declared columns of an input: headed CSV files, Parquet, or a table that another job published.
+
+    With `further`, the input's other numeric columns follow them. `only_files`, paths as `list_files` gives them,
+    leaves the other files unread; a published table is always read whole.
+    """
     location, schema = locate(spark, source, name), TABLES[name]
+    chosen = F.lit(True) if only_files is None else F.col("_metadata.file_path").isin(*only_files)
     if is_csv(location):
-        return read_csv(spark, location, schema)
-    if Table(spark, location).exists():
-        published = _usable_rows(Table(spark, location).read())
-        _require_types(location, published.schema, schema)
-        return published.to(schema)
-    _require_types(location, spark.read.parquet(location).schema, schema)
-    return spark.read.schema(schema).parquet(location).select(*schema.names)
-
-
-def read_users(spark: SparkSession, source: Source) -> DataFrame:
-    """Labelled and unlabelled users stacked by column name, with a leading `split` column."""
-    train = read_table(spark, source, "train_users").select(F.lit(TRAIN).alias("split"), "*")
-    test = read_table(spark, source, "test_users").select(F.lit(TEST).alias("split"), "*")
-    return train.unionByName(test, allowMissingColumns=True)
-
-
-def read_csv(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """Sound CSV files with a header and one record per line, matched to `schema` by column name.
-
-    Missing-value tokens become null, and text in a typed column stops the job. Files that may be damaged
-    belong in `tripcast.sources.csv_lines`, which sets bad lines aside instead.
+        return read_csv(spark, location, schema, further=further, where=chosen)
+    published = Table(spark, location).exists()
+    stored = _usable_rows(Table(spark, location).read()) if published else spark.read.parquet(location)
+    _require_types(location, stored.schema, schema)
+    if further:
+        numeric = (field for field in stored.schema.toNullable() if isinstance(field.dataType, NumericType))
+        schema = StructType([*schema, *(field for field in numeric if field.name not in _NEVER_FURTHER)])
+    if published:
+        return stored.to(schema)
+    return spark.read.schema(schema).parquet(location).where(chosen).select(*map(column_named, schema.names))
+
+
+def read_users(spark: SparkSession, source: Source, *, further: bool = False) -> DataFrame:
+    """Labelled and unlabelled users as `stack_users` joins them; with `further`, their other numeric columns too."""
+    return stack_users(*(read_table(spark, source, name, further=further) for name in ("train_users", "test_users")))
+
+
+def read_csv(
+    spark: SparkSession, location: str, schema: StructType, *, further: bool = False, where: Column | None = None
+) -> DataFrame:
+    """CSV files with a header and one record per line, matched to `schema` by column name.
+
+    Missing-value tokens and absent trailing fields become null. A line with too many fields or a stray quote, as
+    from a line break inside a field, stops the job whichever columns it uses, and so does text in a typed column
+    that it uses. Files that may be damaged belong in `tripcast.sources.csv_lines`, which sets bad lines aside.
+    With `further`, the other columns that hold nothing but numbers follow, as doubles.
     """
-    text = spark.read.csv(location, header=True, escape='"', enforceSchema=False)
-    text = text.toDF(*(name.strip() for name in text.columns))
-    _require_columns(location, text.columns, schema)
-    return text.select(*(_typed(field).alias(field.name) for field in schema))
+    lines = spark.read.options(**_WHOLE_LINES).csv(location)
+    header = split_header("".join(lines.columns))
+    _require_columns(location, header, schema)
+    line = column_named(lines.columns[0])
+    chosen = lines if where is None else lines.where(where)
+    # A generator is evaluated once per line, and is never pruned away with the columns.
+    records = chosen.select(F.explode(F.array(_sound_fields(line, len(header)))).alias("fields"))
+    texts = {name: null_if_missing(F.get("fields", header.index(name))) for name in header}
+    others = [name for name in texts if further and name not in _NEVER_FURTHER]
+    if others:
+        n_words = records.agg(*(F.count(texts[name]) - F.count(texts[name].try_cast(REAL)) for name in others)).first()
+        schema = StructType([*schema, *(StructField(name, REAL) for name, n in zip(others, n_words) if not n)])
+    return records.select(*(_typed(texts[field.name], field).alias(field.name) for field in schema))
+
+
+def list_files(spark: SparkSession, source: Source, names: Sequence[str]) -> DataFrame:
+    """(file_path, file_size, file_modification_time) of the inputs' data files."""
+    tables = [Table(spark, locate(spark, source, name)) for name in names]
+    locations = [location for table in tables for location in (table.folders() if table.exists() else [table.path])]
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(locations)
+    return listing.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
 
 
 def fingerprint(spark: SparkSession, source: Source, names: Sequence[str]) -> str:
     """A digest of the inputs' file names, sizes and times, to tell a restart from a run on new data."""
     locations = [locate(spark, source, name) for name in names]
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(locations)
-    return digest(locations, listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+    return digest(locations, list_files(spark, source, names).agg(F.bit_xor(F.xxhash64("*"))).first()[0])
 
 
 def digest(*settings: Any) -> str:
@@ -97,8 +134,18 @@ def _usable_rows(table: DataFrame) -> DataFrame:
     return table.where(F.col("outcome") == ACCEPTED) if "outcome" in table.columns else table
 
 
-def _typed(field: StructField) -> Column:
-    text = null_if_missing(F.col(field.name))
+def _sound_fields(line: Column, n_columns: int) -> Column:
+    def refuse(flaw: str) -> Column:
+        return F.raise_error(F.concat_ws(" ", "_metadata.file_path", F.lit(f"has a line with {flaw}:"), line))
+
+    def counted(fields: Column) -> Column:
+        return F.when(F.size(fields) > n_columns, refuse("too many fields")).otherwise(fields)
+
+    fields = F.transform(F.array(split_fields(line)), counted)[0]
+    return F.when(~is_well_quoted(line), refuse("bad quotes")).otherwise(fields)
+
+
+def _typed(text: Column, field: StructField) -> Column:
     if field.dataType == TEXT:
         return text
     # Tools that hold a gapped integer column as floats write its values with a trailing ".0".
