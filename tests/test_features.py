@@ -3,16 +3,28 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Stop, action, assert_same_rows, csv_lines, deliver, rows_of, stopping, user, versions
+from tests.support import (
+    Stop,
+    action,
+    assert_same_rows,
+    csv_lines,
+    deliver,
+    rows_of,
+    stopping,
+    stored_table,
+    user,
+    versions,
+)
 from tripcast.encoders import count_encode, from_wide, one_hot
 from tripcast.operators import statistics, vectors
 from tripcast.operators.cleaning import active_calendar_features, calendar_features, clean
 from tripcast.operators.layout import COUNT, FLAG, NUMBER, Feature, Layout
 from tripcast.operators.small import small_frame
-from tripcast.plans.encodings import assemble_features, one_hot_short_names
+from tripcast.plans.encodings import assemble_features, count_encode_events, one_hot_short_names
 from tripcast.plans.features import (
     MalformedDates,
     clean_users,
@@ -20,7 +32,6 @@ from tripcast.plans.features import (
     feature_table_from_csv,
     session_features,
 )
-from tripcast.sources import feature_tables
 from tripcast.sources.feature_tables import FeatureSet
 from tripcast.sources.inputs import read_table
 from tripcast.sources.tables import Table
@@ -110,13 +121,40 @@ def test_the_wide_table_holds_exactly_the_returned_features(spark, sample, outpu
     assert sorted(cells[cells.value != 0].itertuples(index=False, name=None)) == sorted(rows_of(long))
 
 
-def test_too_many_features_for_columns_are_stored_as_vectors(spark, output, monkeypatch):
-    monkeypatch.setattr(feature_tables, "MAX_WIDE_COLUMNS", 2)
+def test_ten_thousand_and_one_values_give_as_many_columns(spark, inputs, output):
+    events = [{"user_id": n % 2, "event_type": f"{n:05}"} for n in range(10_001)]
+
+    count_encode_events(spark, deliver(inputs, events=events), output)
+
+    wide = stored_table(spark, f"{output}/wide")
+    assert wide.column_names == ["user_id", *(f"event_type_{n:05}" for n in range(10_001))]
+    assert rows_of(wide.select([0, 1, 2, 10_001])) == [(0, 1, 0, 1), (1, 0, 1, 0)]
+
+
+def test_a_table_without_any_of_the_layouts_columns_is_refused(spark):
     rows = small_frame(spark, [("a", {2: 4.0})], "id string, features map<int, double>")
 
-    FeatureSet(rows, LAYOUT).save_wide(output)
+    with pytest.raises(ValueError, match="none of the layout's 3 columns"):
+        from_wide(rows, ["id"], LAYOUT)
 
-    assert rows_of(FeatureSet.load(spark, output).long("id")) == [("a", "n, m", 4.0)]
+
+@pytest.mark.parametrize("form", ["parquet", "csv"])
+def test_further_numeric_columns_and_chosen_age_bounds_shape_the_features(spark, tmp_path, output, form):
+    further = {"a.b c": [-1.5, math.nan], "split": [2, 0], "primary_secs": [3, 4], "remark": ["x", "1"]}
+    train = pd.DataFrame([user("a", age=18.0), user("b", age=19.0)]).assign(date_first_booking="", **further)
+    test = pd.DataFrame([user("c", age=80.0)]).assign(date_first_booking="", visits=7)
+    for name, users in {"train_users": train, "test_users": test}.items():
+        getattr(users, f"to_{form}")(tmp_path / f"{name}.{form}")
+
+    feature_table(spark, deliver(tmp_path, sessions=[action("a")]), output, age_bounds=(18, 80))
+
+    layout, names = Layout.load(spark, f"{output}/layout"), ["a.b c", "primary_secs-2", "split-2", "visits"]
+    assert layout.features[0].bounds == [18, 80] and layout.names[-5:] == ["signup_method_password", *names]
+    assert rows_of(stored_table(spark, f"{output}/wide").select(["id", "age", "primary_secs", *names])) == [
+        ("a", -1, 1, -1.5, 3, 2, 0),
+        ("b", 19, 0, 0, 4, 0, 0),
+        ("c", -1, 0, 0, 0, 0, 7),
+    ]
 
 
 def test_vectors_survive_a_round_trip_through_oddly_named_columns(spark):

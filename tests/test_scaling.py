@@ -1,15 +1,15 @@
 """The properties of the plans that only matter on large data: pruning, shuffles, broadcasts and hot keys."""
 
-import re
-
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import plan_of
+from tests.support import action, counting_scans, deliver, plan_of, user
 from tripcast.models.segment_rates import SegmentRates
-from tripcast.operators.activity import action_counts, device_totals, leading_devices
-from tripcast.operators.cleaning import clean
-from tripcast.operators.features import encode_activity, encode_users, fit_activity_layout, fit_flags
+from tripcast.operators.activity import activity_sums, device_totals
+from tripcast.operators.features import encode_users, fit_flags
+from tripcast.plans.activity_reports import user_activity_summary
+from tripcast.plans.features import feature_table, feature_table_active, session_features
+from tripcast.schemas import CATEGORIES
 from tripcast.session import preferring
 from tripcast.sources import tables
 from tripcast.sources.inputs import read_table, read_users
@@ -29,25 +29,34 @@ def nothing_is_small(spark):
         yield
 
 
-def test_cleaning_and_encoding_users_needs_no_shuffle(spark, sample):
-    users = clean(read_users(spark, sample))
+def test_users_are_cleaned_and_encoded_by_hash_lookups_without_a_shuffle(spark, sample):
+    users = read_users(spark, sample)
 
     plan = plan_of(encode_users(users, fit_flags(users), ["id"]))
 
-    assert "Exchange" not in plan and "date_first_booking" not in plan
+    assert plan.count("BroadcastHashJoin") == plan.count("Exchange") == len(CATEGORIES)
+    assert "element_at" not in plan and "date_first_booking" not in plan
 
 
-def test_the_log_is_pruned_and_summed_before_anything_is_grouped_by_user(spark, sample):
+def test_the_log_is_summed_before_its_only_shuffle(spark, sample):
     log = read_table(spark, sample, "sessions")
-    leading = leading_devices(device_totals(log))
 
-    plan = plan_of(encode_activity(action_counts(log), leading, fit_activity_layout(log, leading)))
+    plan = plan_of(activity_sums(log))
+
+    assert plan.count("FileScan") == plan.count("Exchange") == 1 and "partial_sum" in plan.partition("Exchange")[2]
+    assert "PushedFilters: [IsNotNull(user_id), IsNotNull(device_type)]" in plan_of(device_totals(log))
+
+
+@pytest.mark.parametrize(
+    ("job", "n_scans"), [(feature_table, 1), (session_features, 1), (feature_table_active, 1), (user_activity_summary, 2)]
+)
+def test_how_often_a_whole_job_scans_the_log(spark, inputs, job, n_scans):
+    source = deliver(inputs, train_users=[user("a")], test_users=[], sessions=[action("a")] * 1_000)
+
+    with counting_scans(spark, 1_000) as scans:
+        job(spark, source).collect()
 
-    assert "SortMergeJoin" not in plan and "PushedFilters: [IsNotNull(user_id), IsNotNull(device_type)]" in plan
-    scanned = {re.sub(r"#\d+", "", columns) for columns in re.findall(r"FileScan parquet \[(.*?)\]", plan)}
-    assert scanned == {"user_id,action,action_type,action_detail", "user_id,device_type,secs_elapsed"}
-    for above_scan in plan.split("FileScan")[:-1]:
-        assert "partial_" in above_scan.rpartition("Exchange hashpartitioning")[2]
+    assert len(scans) == n_scans
 
 
 def test_reading_an_upserted_table_does_not_shuffle_its_rows(spark, output):

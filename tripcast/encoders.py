@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripcast.functions.values import constant_array, or_zero, present
 from tripcast.operators.layout import COUNT, FLAG, Layout
-from tripcast.operators.vectors import FEATURES, encode_columns, pack
+from tripcast.operators.vectors import FEATURES, pack, with_vector
 from tripcast.operators.vocabulary import PAIR, distinct_values, melt
 from tripcast.sources.feature_tables import FeatureSet
 
@@ -16,7 +16,7 @@ def one_hot(rows: DataFrame, columns: Sequence[str], layout: Layout | None = Non
     """Replace `columns` by one flag per non-null value. Given a saved `layout`, nothing is fitted."""
     if layout is None:
         layout = Layout.fit(distinct_values(rows, columns), dict.fromkeys(columns, FLAG))
-    return FeatureSet(rows.withColumn(FEATURES, encode_columns(layout, columns)).drop(*columns), layout)
+    return FeatureSet(with_vector(rows, layout, columns).drop(*columns), layout)
 
 
 def count_encode(log: DataFrame, key: str, columns: Sequence[str], layout: Layout | None = None) -> FeatureSet:
@@ -31,10 +31,13 @@ def count_encode(log: DataFrame, key: str, columns: Sequence[str], layout: Layou
 def from_wide(rows: DataFrame, keep: Sequence[str], layout: Layout) -> FeatureSet:
     """Gather a table's numeric columns into vectors, matching them to `layout` by name.
 
-    Columns that the layout lacks are ignored. Features without a column, and null or NaN cells, are 0.
+    Columns that the layout lacks are ignored. Features without a column, and null or NaN cells, are 0. A table
+    without any of the layout's columns is refused, because all of its rows would look alike.
     """
     available = set(rows.columns)
     found = {position: name for position, name in enumerate(layout.names) if name in available}
+    if len(layout) and not found:
+        raise ValueError(f"The table has none of the layout's {len(layout):,} columns, such as {layout.names[0]}.")
     # As SQL text, hundreds of columns reach the JVM in one call.
     cells = ", ".join(f"double(`{name.replace('`', '``')}`)" for name in found.values())
     vector = F.map_from_arrays(constant_array(found, "int"), F.expr(f"array({cells})").cast("array<double>"))

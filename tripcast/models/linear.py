@@ -21,7 +21,7 @@ from tripcast.models.inference import with_probabilities
 from tripcast.models.labels import encode_label, fit_labels
 from tripcast.operators.features import fit_flags
 from tripcast.operators.layout import Layout
-from tripcast.operators.vectors import FEATURES, encode_columns, unpack
+from tripcast.operators.vectors import FEATURES, unpack, with_vector
 from tripcast.schemas import CATEGORIES, LABEL
 from tripcast.session import materialize
 from tripcast.sources.versions import load_document, save_document
@@ -55,7 +55,7 @@ class SoftmaxModel:
         layout, labels, (n_users,) = fit_flags(profiles), fit_labels(profiles), profiles.agg(F.sum("count")).first()
         if not labels:
             raise ValueError("There are no labelled rows to learn from.")
-        rows = profiles.select(encode_columns(layout, CATEGORIES), encode_label(labels), F.col("count") / n_users)
+        rows = with_vector(profiles, layout, CATEGORIES).select(FEATURES, encode_label(labels), F.col("count") / n_users)
         blocks = cached_blocks(rows.toDF(FEATURES, "label", "share"), _pack)
 
         def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
@@ -82,7 +82,7 @@ class SoftmaxModel:
 
     def predict(self, users: DataFrame) -> DataFrame:
         """(id, probabilities) per user. Null and unseen values set no flag."""
-        flags, weights = users.select("id", encode_columns(self.layout, CATEGORIES).alias(FEATURES)), self.weights
+        flags, weights = with_vector(users, self.layout, CATEGORIES).select("id", FEATURES), self.weights
         return with_probabilities(flags, lambda vectors: _scores(weights, *unpack(vectors)[:2], len(vectors)))
 
 

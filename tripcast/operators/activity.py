@@ -5,6 +5,8 @@ the log therefore sends one row per value and split into the shuffle, and later
 see at most one row per value.
 """
 
+from typing import NamedTuple, Self
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,16 +40,39 @@ def action_values(log: DataFrame, *keep: str) -> DataFrame:
     return melt(log.fillna(NOT_PROVIDED, list(ACTION_COLUMNS)), ACTION_COLUMNS, keep)
 
 
-def action_counts(log: DataFrame, *by: str) -> DataFrame:
+def action_counts(log: DataFrame) -> DataFrame:
     """(id, column_name, value, amount): how often each user logged each value. No user is 'not provided'."""
-    values = action_values(log.withColumn("id", or_not_provided("user_id")), *by, "id")
-    return values.groupBy(*by, "id", *PAIR).agg(F.count("*").cast("double").alias("amount"))
+    values = action_values(log.withColumn("id", or_not_provided("user_id")), "id")
+    return values.groupBy("id", *PAIR).agg(F.count("*").cast("double").alias("amount"))
 
 
-def device_totals(log: DataFrame, *by: str) -> DataFrame:
+def device_totals(log: DataFrame) -> DataFrame:
     """(id, device_type, secs): each user's time per device. Missing seconds add 0; negative ones count."""
     known = log.where(present("user_id", "device_type")).withColumnRenamed("user_id", "id")
-    return known.groupBy(*by, "id", "device_type").agg(F.sum(or_zero("secs_elapsed")).alias("secs"))
+    return known.groupBy("id", "device_type").agg(F.sum(or_zero("secs_elapsed")).alias("secs"))
+
+
+def activity_sums(log: DataFrame, *by: str) -> DataFrame:
+    """`action_counts` and `device_totals` from one aggregation; the totals stand under the column 'device_type'."""
+    owned = {"id": or_not_provided("user_id"), "device_type": F.when(present("user_id"), F.col("device_type"))}
+    filled = log.withColumns(owned).fillna(NOT_PROVIDED, list(ACTION_COLUMNS))
+    values = melt(filled, [*ACTION_COLUMNS, "device_type"], [*by, "id", "secs_elapsed"])
+    amount = F.sum(F.when(F.col("column_name") == "device_type", or_zero("secs_elapsed")).otherwise(1.0))
+    return values.where(present("value")).groupBy(*by, "id", *PAIR).agg(amount.alias("amount"))
+
+
+class Activity(NamedTuple):
+    """All that the features need of a log: its `action_counts` and its `leading_devices`."""
+
+    counts: DataFrame
+    leading: DataFrame
+
+    @classmethod
+    def of(cls, sums: DataFrame) -> Self:
+        """The two parts of `activity_sums`, which should be stored, as each part reads them."""
+        timed = F.col("column_name") == "device_type"
+        totals = sums.where(timed).select("id", "value", "amount").toDF("id", "device_type", "secs")
+        return cls(sums.where(~timed), leading_devices(totals))
 
 
 def device_place() -> Column:

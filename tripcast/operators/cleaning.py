@@ -1,5 +1,7 @@
 """Cleaning user rows and deriving their calendar features. Both are projections, for batches and streams."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,8 +10,8 @@ from tripcast.functions.values import null_outliers
 
 CREATED, FIRST_ACTIVE = "date_account_created", "timestamp_first_active"
 
-# Ages are believed only strictly between these bounds.
-MIN_AGE, MAX_AGE = 15, 90
+# Unless a job is given others, ages are believed only strictly between these bounds.
+AGE_BOUNDS = MIN_AGE, MAX_AGE = 15, 90
 UNKNOWN = -1
 
 
@@ -18,8 +20,8 @@ def fill_affiliate(users: DataFrame) -> DataFrame:
     return users.fillna({"first_affiliate_tracked": str(UNKNOWN)})
 
 
-def clean(users: DataFrame) -> DataFrame:
-    """Parse the dates, blank implausible ages and fill the gaps, keeping every row.
+def clean(users: DataFrame, age_bounds: Sequence[float] = AGE_BOUNDS) -> DataFrame:
+    """Parse the dates, blank the ages on or outside the bounds and fill the gaps, keeping every row.
 
     A date that is present but unreadable becomes null and sets `malformed`. A missing creation date takes
     the time of first activity. The booking date is dropped, because it gives the label away.
@@ -31,7 +33,7 @@ def clean(users: DataFrame) -> DataFrame:
         {
             CREATED: F.coalesce(created.cast("timestamp_ntz"), first_active),
             FIRST_ACTIVE: first_active,
-            "age": F.coalesce(null_outliers(F.col("age"), MIN_AGE, MAX_AGE), F.lit(float(UNKNOWN))),
+            "age": F.coalesce(null_outliers(F.col("age"), *age_bounds), F.lit(float(UNKNOWN))),
             "malformed": bad_created | bad_first_active,
         }
     )

@@ -1,24 +1,30 @@
 """The destination model's features: what they are, how their layout is fitted and how users are encoded.
 
-The layout is fitted first, from narrow scans that shuffle only distinct values. Encoding then needs no
-further knowledge of the data, so the same functions serve training, batch scoring and streams.
+The layout is fitted first, from the users and the summed log, shuffling only distinct values. Encoding then needs
+no further knowledge of the data, so the same functions serve training, batch scoring and streams.
 """
 
+import itertools
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripcast.operators.activity import DEVICE_COLUMNS, SECONDS_COLUMNS, action_values, device_amounts
-from tripcast.operators.cleaning import calendar_features
-from tripcast.operators.layout import COUNT, FLAG, Layout
-from tripcast.operators.vectors import FEATURES, combine, encode_columns, pack
-from tripcast.operators.vocabulary import PAIR, distinct_values
-from tripcast.schemas import ACTION_COLUMNS, CATEGORIES
+from tripcast.functions.naming import short_name
+from tripcast.functions.values import constant_array, present
+from tripcast.operators.activity import DEVICE_COLUMNS, SECONDS_COLUMNS, Activity, device_amounts
+from tripcast.operators.cleaning import AGE_BOUNDS, calendar_features, clean, fill_affiliate
+from tripcast.operators.layout import COUNT, FLAG, MAX_FEATURES, NUMBER, Feature, Layout
+from tripcast.operators.small import collect_at_most
+from tripcast.operators.vectors import FEATURES, combine, pack, with_vector
+from tripcast.operators.vocabulary import PAIR, distinct_values, melt
+from tripcast.schemas import ACTION_COLUMNS, CATEGORIES, FURTHER, LABEL, TEST, TRAIN
+from tripcast.sources.versions import VERSION
 
 ACTIVITY_COLUMNS = (*SECONDS_COLUMNS, *DEVICE_COLUMNS, *ACTION_COLUMNS)
 
-_KINDS = dict.fromkeys((*CATEGORIES, *DEVICE_COLUMNS), FLAG) | dict.fromkeys(ACTION_COLUMNS, COUNT)
+_FLAG_COLUMNS = (*CATEGORIES, *DEVICE_COLUMNS)
+_KINDS = dict.fromkeys(_FLAG_COLUMNS, FLAG) | dict.fromkeys(ACTION_COLUMNS, COUNT)
 
 
 def fit_flags(users: DataFrame) -> Layout:
@@ -26,37 +32,94 @@ def fit_flags(users: DataFrame) -> Layout:
     return Layout.fit(distinct_values(users, CATEGORIES), _KINDS)
 
 
-def fit_activity_layout(log: DataFrame, leading: DataFrame) -> Layout:
+def fit_activity_layout(activity: Activity) -> Layout:
     """The leading devices' seconds, a flag per device that leads for someone, and a count per logged value."""
-    return Layout.fit(_activity_pairs(log, leading), _KINDS).with_numbers(SECONDS_COLUMNS)
-
-
-def fit_layout(cleaned: DataFrame, log: DataFrame, leading: DataFrame, calendar: Iterable[str]) -> Layout:
-    """User and activity features together, fitted in one job."""
-    pairs = distinct_values(cleaned, CATEGORIES).union(_activity_pairs(log, leading))
-    return Layout.fit(pairs, _KINDS).with_numbers(["age", *calendar, *SECONDS_COLUMNS])
+    return Layout.fit(_activity_pairs(activity), _KINDS).with_numbers(SECONDS_COLUMNS)
+
+
+def fit_layout(
+    users: DataFrame, activity: Activity, age_bounds: Sequence[float] = AGE_BOUNDS, calendar: Iterable[str] = ()
+) -> Layout:
+    """The features of raw users and of their activity, followed by the users' further numeric columns.
+
+    A further column keeps its name, unless a feature or a key has it already: then it gets -2, -3...
+    """
+    low, high = age_bounds
+    if not low < high:
+        raise ValueError(f"The lower age bound must lie below the upper one: {age_bounds}")
+    pairs = distinct_values(fill_affiliate(users), CATEGORIES).union(_activity_pairs(activity))
+    fitted = Layout.fit(pairs, _KINDS).with_numbers([*(calendar or calendar_features()), *SECONDS_COLUMNS])
+    features = [Feature("age", NUMBER, "age", bounds=[low, high]), *fitted]
+    taken = {"split", "id", "copy_no", LABEL, VERSION, *(feature.name for feature in features)}
+    for column in _further_names(users):
+        choices = itertools.chain([column], (f"{column}-{turn}" for turn in itertools.count(2)))
+        features.append(Feature(next(name for name in choices if name.lower() not in taken), NUMBER, FURTHER, column))
+        taken.add(features[-1].name.lower())
+    return Layout(features)
+
+
+def category_values(users: DataFrame) -> DataFrame:
+    """Each category value's rows per split, and its `first_row` when training users precede the rest, by id."""
+    is_test = F.col("split") == TEST
+    return (
+        melt(fill_affiliate(users), CATEGORIES, ["split", "id"])
+        .groupBy(*PAIR)
+        .agg(
+            F.min(F.struct(is_test, "id")).alias("first_row"),
+            F.count_if(F.col("split") == TRAIN).alias("train_rows"),
+            F.count_if(is_test).alias("test_rows"),
+        )
+    )
+
+
+def fit_short_flags(values: DataFrame) -> Layout:
+    """One flag per short name of distinct (column_name, value, first_row), in the order of the names.
+
+    Short names clash, and the last value to claim one owns it: that of the latest column, then the one first seen
+    latest. The other values have no flag.
+    """
+    column_order = F.array_position(constant_array(_FLAG_COLUMNS, "string"), F.col("column_name"))
+    owner = F.max_by(F.struct(*PAIR), F.struct(column_order, "first_row", "value")).alias("owner")
+    owners = values.groupBy(short_name(F.col("column_name"), F.col("value")).alias("name")).agg(owner)
+    return Layout(sorted(Feature(row.name, FLAG, *row.owner) for row in collect_at_most(owners, MAX_FEATURES, "flags")))
+
+
+def with_short_flags(layout: Layout, users: DataFrame, activity: Activity) -> Layout:
+    """The layout with its user and device flags replaced by those of `fit_short_flags`."""
+    devices = device_amounts(activity.leading).where(present("value")).groupBy(*PAIR).agg(F.min("id").alias("first_row"))
+    others = (feature for feature in layout if feature.kind != FLAG)
+    return Layout([*others, *fit_short_flags(category_values(users)), *fit_short_flags(devices)])
 
 
 def encode_users(
-    cleaned: DataFrame, layout: Layout, keep: Sequence[str], calendar: Mapping[str, Column] | None = None
+    users: DataFrame, layout: Layout, keep: Sequence[str], calendar: Mapping[str, Column] | None = None
 ) -> DataFrame:
-    """The `keep` columns and the vector of each user's age, calendar features and flags."""
+    """The `keep` columns and the vector of each raw user, who is cleaned with the layout's age bounds."""
     calendar = dict(calendar or calendar_features())
-    vector = encode_columns(layout, {"age", *calendar, *CATEGORIES})
-    return cleaned.withColumns(calendar).select(*keep, vector.alias(FEATURES))
+    cleaned = clean(users, next((feature.bounds for feature in layout if feature.bounds), AGE_BOUNDS))
+    columns = {"age", *calendar, *CATEGORIES} | ({FURTHER} & set(users.columns))
+    return with_vector(cleaned.withColumns(calendar), layout, columns).select(*keep, FEATURES)
 
 
-def encode_activity(counts: DataFrame, leading: DataFrame, layout: Layout) -> DataFrame:
+def encode_activity(activity: Activity, layout: Layout) -> DataFrame:
     """One vector per id from its action counts and leading devices. Tied devices set several flags."""
-    return pack(counts.unionByName(device_amounts(leading)), "id", layout)
+    return pack(activity.counts.unionByName(device_amounts(activity.leading)), "id", layout)
 
 
 def attach_activity(users: DataFrame, activity: DataFrame, how: str = "left") -> DataFrame:
     """Extend each user's vector with their activity. An inner join keeps only the users who have some."""
     joined = users.join(activity.withColumnRenamed(FEATURES, "_activity"), "id", how)
-    return joined.withColumn(FEATURES, combine(F.col(FEATURES), F.col("_activity"))).select(*users.columns)
+    added = (name for name in activity.columns if name not in users.columns)
+    return joined.withColumn(FEATURES, combine(F.col(FEATURES), F.col("_activity"))).select(*users.columns, *added)
+
+
+def _activity_pairs(activity: Activity) -> DataFrame:
+    devices = device_amounts(activity.leading).select(*PAIR).where(present("value"))
+    return activity.counts.select(*PAIR).union(devices).distinct()
 
 
-def _activity_pairs(log: DataFrame, leading: DataFrame) -> DataFrame:
-    devices = device_amounts(leading).select(*PAIR).where(F.col("value").isNotNull())
-    return action_values(log).union(devices).distinct()
+def _further_names(users: DataFrame) -> list[str]:
+    if FURTHER not in users.columns:
+        return []
+    names = users.select(F.explode(F.map_keys(FURTHER))).distinct()
+    return sorted(name for (name,) in collect_at_most(names, MAX_FEATURES, "further columns"))

@@ -17,12 +17,16 @@ MAX_FEATURES = 200_000
 
 
 class Feature(NamedTuple):
-    """One feature: a numeric column as it is, or a flag, count or amount for one value of a column."""
+    """One feature: a numeric column as it is, or a flag, count or amount for one value of a column.
+
+    `bounds` records between which limits a number was believed, so that scoring cleans it as training did.
+    """
 
     name: str
     kind: str
     column: str
     value: str | None = None
+    bounds: list[float] | None = None
 
 
 class Layout:

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
-from tripcast.functions.values import constant_array, look_up, or_zero, same_values
+from tripcast.functions.values import column_named, constant_array, or_zero, same_values
 from tripcast.operators.layout import COUNT, FLAG, NUMBER, Layout
-from tripcast.operators.small import collect_at_most
+from tripcast.operators.small import collect_at_most, small_frame
 from tripcast.operators.vocabulary import PAIR
 
 FEATURES = "features"
@@ -26,18 +26,28 @@ MAX_DENSE_CELLS = 1_000_000
 _COLUMN_TYPES = {NUMBER: DoubleType(), FLAG: IntegerType(), COUNT: LongType()}
 
 
-def encode_columns(layout: Layout, columns: Collection[str]) -> Column:
-    """The vector of a row's own numeric and categorical `columns`. Null and unseen values set nothing."""
+def with_vector(rows: DataFrame, layout: Layout, columns: Collection[str]) -> DataFrame:
+    """Add `features`, the vector of each row's own `columns`: numbers, maps of numbers by name, and categories.
+
+    Null and unseen values set nothing. Each category is looked up by a broadcast hash join to its part of the
+    layout, whose size was checked when it was fitted, so the time per row does not grow with the vocabulary.
+    """
     entries, flags = [], defaultdict(dict)
     for position in layout.positions_of(columns):
         feature = layout.features[position]
         if feature.kind == NUMBER:
-            entries.append(_entry(F.lit(position), or_zero(F.col(feature.column).cast("double"))))
+            number = F.col(feature.column) if feature.value is None else F.col(feature.column)[feature.value]
+            entries.append(_entry(F.lit(position), or_zero(number.cast("double"))))
         elif feature.value is not None:
             flags[feature.column][feature.value] = position
-    entries += [_entry(look_up(codes, F.col(name).cast("string")), F.lit(1.0)) for name, codes in flags.items()]
+    kept = [column_named(name) for name in rows.columns if name != FEATURES]
+    for number, (name, positions) in enumerate(flags.items()):
+        known = small_frame(rows.sparkSession, positions.items(), f"_value_{number} string, _position_{number} int")
+        rows = rows.join(F.broadcast(known), F.col(name).cast("string") == F.col(f"_value_{number}"), "left")
+        entries.append(_entry(F.col(f"_position_{number}"), F.lit(1.0)))
     typed = F.array(*entries).cast("array<struct<position: int, amount: double>>")
-    return F.map_from_entries(F.filter(typed, lambda entry: entry.position.isNotNull() & (entry.amount != 0)))
+    vector = F.map_from_entries(F.filter(typed, lambda entry: entry.position.isNotNull() & (entry.amount != 0)))
+    return rows.select(*kept, vector.alias(FEATURES))
 
 
 def pack(amounts: DataFrame, key: str, layout: Layout) -> DataFrame:

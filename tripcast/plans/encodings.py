@@ -11,15 +11,14 @@ from tripcast.functions.values import constant_array, present
 from tripcast.models.labels import decode_label, encode_label, fit_labels
 from tripcast.operators.activity import action_values, device_totals
 from tripcast.operators.cleaning import fill_affiliate
-from tripcast.operators.features import fit_flags
-from tripcast.operators.layout import COUNT, FLAG, MAX_FEATURES, NUMBER, Feature, Layout
+from tripcast.operators.features import category_values, fit_flags, fit_short_flags
+from tripcast.operators.layout import COUNT, FLAG, NUMBER, Layout
 from tripcast.operators.ordering import with_row_number
-from tripcast.operators.small import collect_at_most
 from tripcast.operators.splits import labelled, to_score
 from tripcast.operators.vectors import FEATURES, pack, realign, to_ml_vector, used_positions
 from tripcast.operators.vocabulary import PAIR, distinct_values, melt, with_names
 from tripcast.plans.features import build_features
-from tripcast.schemas import CATEGORIES, TEST, TRAIN
+from tripcast.schemas import CATEGORIES
 from tripcast.session import new_folder
 from tripcast.sources.feature_tables import FeatureSet
 from tripcast.sources.inputs import Source, read_table, read_users
@@ -32,7 +31,7 @@ def category_vocabulary(spark: SparkSession, source: Source, output: str | None
 
     Null is listed too. The list is saved as `<output>/vocabulary`.
     """
-    values = with_row_number(_category_values(spark, source), ["column_name"], ["first_row"], "first_seen")
+    values = with_row_number(category_values(read_users(spark, source)), ["column_name"], ["first_row"], "first_seen")
     vocabulary = with_names(values).select(
         "column_name",
         F.col("first_seen").cast("int"),
@@ -51,15 +50,9 @@ def one_hot_short_names(spark: SparkSession, source: Source, output: str | None
     Short names clash, and the last value to claim one owns it: that of the latest column, then the one seen
     latest. The other values lose their flag. Writes `<output>/wide` and returns the (split, id, flag) that are 1.
     """
-    column_order = F.array_position(constant_array(CATEGORIES, "string"), F.col("column_name"))
-    owners = (
-        _category_values(spark, source)
-        .groupBy(short_name(F.col("column_name"), F.col("value")).alias("name"))
-        .agg(F.max_by(F.struct(*PAIR), F.struct(column_order, "first_row")).alias("owner"))
-    )
-    found = collect_at_most(owners, MAX_FEATURES, "short names")
-    layout = Layout(sorted(Feature(row.name, FLAG, *row.owner) for row in found))
-    flags = one_hot(fill_affiliate(read_users(spark, source)).select("split", "id", *CATEGORIES), CATEGORIES, layout)
+    users = read_users(spark, source)
+    layout = fit_short_flags(category_values(users))
+    flags = one_hot(fill_affiliate(users).select("split", "id", *CATEGORIES), CATEGORIES, layout)
     flags.save_wide(f"{output or new_folder(spark, 'short-names')}/wide")
     return flags.long("split", "id").select("split", "id", F.col("feature").alias("flag"))
 
@@ -170,17 +163,3 @@ def assemble_features(spark: SparkSession, source: Source, output: str | None =
         F.col("entries.key").alias("positions"),
         F.col("entries.value").alias("amounts"),
     )
-
-
-def _category_values(spark: SparkSession, source: Source) -> DataFrame:
-    """Each category value's rows per split, and its `first_row` when training users precede the rest, by id."""
-    is_test = F.col("split") == TEST
-    return (
-        melt(fill_affiliate(read_users(spark, source)), CATEGORIES, ["split", "id"])
-        .groupBy(*PAIR)
-        .agg(
-            F.min(F.struct(is_test, "id")).alias("first_row"),
-            F.count_if(F.col("split") == TRAIN).alias("train_rows"),
-            F.count_if(is_test).alias("test_rows"),
-        )
-    )

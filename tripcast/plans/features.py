@@ -1,26 +1,33 @@
-"""From raw users and activity to the tables of features that the models learn from."""
+"""From raw users and activity to the tables of features that the models learn from.
+
+Each job scans the log once. Its sums are stored while the job runs, and serve both the layout and the vectors.
+"""
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripcast.encoders import one_hot
-from tripcast.operators.activity import (
-    DEVICE_COLUMNS,
-    SECONDS_COLUMNS,
-    action_counts,
-    device_pairs,
-    device_totals,
-    leading_devices,
+from tripcast.operators.activity import DEVICE_COLUMNS, SECONDS_COLUMNS, Activity, activity_sums, device_pairs
+from tripcast.operators.cleaning import AGE_BOUNDS, active_calendar_features, calendar_features, clean
+from tripcast.operators.features import (
+    attach_activity,
+    encode_activity,
+    encode_users,
+    fit_activity_layout,
+    fit_layout,
+    with_short_flags,
 )
-from tripcast.operators.cleaning import active_calendar_features, calendar_features, clean
-from tripcast.operators.features import attach_activity, encode_activity, encode_users, fit_activity_layout, fit_layout
-from tripcast.operators.vectors import FEATURES, combine, encode_columns, pack
+from tripcast.operators.vectors import FEATURES, pack, with_vector
 from tripcast.schemas import CATEGORIES, LABEL, SESSIONS, TRAIN_USERS
-from tripcast.session import materialize, new_folder
+from tripcast.session import new_folder
 from tripcast.sources.csv_lines import accepted_rows, lines_table, parse_lines, read_lines
 from tripcast.sources.feature_tables import FeatureSet
-from tripcast.sources.inputs import Source, fingerprint, read_table, read_users
+from tripcast.sources.inputs import Source, digest, fingerprint, read_table, read_users
+from tripcast.sources.scratch import Scratch
 from tripcast.sources.tables import Table
 
 MODEL_INPUTS = ("train_users", "test_users", "sessions")
@@ -30,24 +37,40 @@ class MalformedDates(ValueError):
     """A strict run met a date that is present but names no real day or time."""
 
 
-def clean_users(spark: SparkSession, source: Source, output: str | None = None, *, strict: bool = False) -> DataFrame:
+@contextmanager
+def summed(log: DataFrame) -> Iterator[Activity]:
+    """The log's activity from a single scan, for the length of the block."""
+    with Scratch(log.sparkSession, "activity") as scratch:
+        yield Activity.of(scratch.store(activity_sums(log)))
+
+
+def clean_users(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    strict: bool = False,
+    age_bounds: Sequence[float] = AGE_BOUNDS,
+) -> DataFrame:
     """Stack labelled and unlabelled users, parse and backfill their dates, blank impossible ages and fill gaps.
 
     Writes `<output>/users`. Malformed dates are flagged, or with `strict` stop the job before anything is written.
     """
-    cleaned = clean(read_users(spark, source))
+    cleaned = clean(read_users(spark, source), age_bounds)
     if strict and (offender := cleaned.where("malformed").select("split", "id").first()):
         raise MalformedDates(f"User {offender.id} of the {offender.split} split has a malformed date.")
     return Table(spark, f"{output or new_folder(spark, 'clean-users')}/users").replace(cleaned)
 
 
-def user_features(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def user_features(
+    spark: SparkSession, source: Source, output: str | None = None, *, age_bounds: Sequence[float] = AGE_BOUNDS
+) -> DataFrame:
     """Turn users into calendar features and one-hot flags, with one vocabulary for both splits.
 
     Writes `<output>/wide` and `<output>/layout`. The returned rows name their set flags in one text column.
     """
     output = output or new_folder(spark, "user-features")
-    cleaned, calendar = clean(read_users(spark, source)), calendar_features()
+    cleaned, calendar = clean(read_users(spark, source), age_bounds), calendar_features()
     plain = ["split", "id", "age", *calendar]
     encoded = one_hot(cleaned.withColumns(calendar).select(*plain, LABEL, *CATEGORIES), CATEGORIES)
     encoded.save_wide(f"{output}/wide")
@@ -62,77 +85,110 @@ def session_features(spark: SparkSession, source: Source, output: str | None = N
     Writes `<output>/vectors` and `<output>/wide`, and returns one (id, feature, value) row per non-zero feature.
     """
     output = output or new_folder(spark, "session-features")
-    log = read_table(spark, source, "sessions")
-    leading = materialize(leading_devices(device_totals(log)))
-    layout = fit_activity_layout(log, leading)
-    features = FeatureSet(encode_activity(action_counts(log), leading, layout), layout).save(f"{output}/vectors")
+    with summed(read_table(spark, source, "sessions")) as activity:
+        layout = fit_activity_layout(activity)
+        features = FeatureSet(encode_activity(activity, layout), layout).save(f"{output}/vectors")
     features.save_wide(f"{output}/wide")
     return features.long("id")
 
 
-def build_features(spark: SparkSession, source: Source, output: str, run: str | None = None) -> FeatureSet:
-    """Store and return (split, id, country_destination, features) of every user; the first stage of all models.
+def store_vectors(
+    users: DataFrame,
+    log: DataFrame,
+    output: str,
+    age_bounds: Sequence[float] = AGE_BOUNDS,
+    *,
+    short_names: bool = False,
+    run: str | None = None,
+) -> FeatureSet:
+    """Fit a layout, and store (split, id, country_destination, features) of stacked raw users as `<output>/vectors`."""
+    with summed(log) as activity:
+        layout = fit_layout(users, activity, age_bounds)
+        layout = with_short_flags(layout, users, activity) if short_names else layout
+        rows = attach_activity(encode_users(users, layout, ["split", "id", LABEL]), encode_activity(activity, layout))
+        return FeatureSet(rows, layout).save(f"{output}/vectors", run)
+
+
+def build_features(
+    spark: SparkSession, source: Source, output: str, run: str | None = None, age_bounds: Sequence[float] = AGE_BOUNDS
+) -> FeatureSet:
+    """`store_vectors` for the source's users and log; the first stage of all models.
 
     If `run` is given and `<output>/vectors` was written by the same run, that table is used as it is.
     """
-    path = f"{output}/vectors"
-    if run in Table(spark, path).batches():
-        return FeatureSet.load(spark, path)
-    cleaned, log = clean(read_users(spark, source)), read_table(spark, source, "sessions")
-    leading = materialize(leading_devices(device_totals(log)))
-    layout = fit_layout(cleaned, log, leading, calendar_features())
-    users = encode_users(cleaned, layout, ["split", "id", LABEL])
-    activity = encode_activity(action_counts(log), leading, layout)
-    return FeatureSet(attach_activity(users, activity), layout).save(path, run)
-
-
-def feature_table(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    run = run and digest(run, age_bounds)
+    if run in Table(spark, f"{output}/vectors").batches():
+        return FeatureSet.load(spark, f"{output}/vectors")
+    users, log = read_users(spark, source, further=True), read_table(spark, source, "sessions")
+    return store_vectors(users, log, output, age_bounds, run=run)
+
+
+def publish_features(features: FeatureSet, output: str) -> DataFrame:
+    """Write `<output>/wide` and `<output>/layout`, and return one (split, id, feature, value) per non-zero feature."""
+    features.save_wide(f"{output}/wide")
+    features.layout.save(features.rows.sparkSession, f"{output}/layout")
+    return features.long("split", "id")
+
+
+def feature_table(
+    spark: SparkSession, source: Source, output: str | None = None, *, age_bounds: Sequence[float] = AGE_BOUNDS
+) -> DataFrame:
     """Build the model's input: every user with their own and their activity features, zeros without activity.
 
-    Writes `<output>/vectors`, `<output>/wide` and `<output>/layout`, and returns one
-    (split, id, feature, value) row per non-zero feature.
+    Any further numeric column of the user tables is a feature too. Writes `<output>/vectors`, `<output>/wide` and
+    `<output>/layout`, and returns one (split, id, feature, value) row per non-zero feature.
     """
     output = output or new_folder(spark, "feature-table")
-    features = build_features(spark, source, output)
-    features.save_wide(f"{output}/wide")
-    features.layout.save(spark, f"{output}/layout")
-    return features.long("split", "id")
+    return publish_features(build_features(spark, source, output, age_bounds=age_bounds), output)
+
+
+def feature_table_short_names(
+    spark: SparkSession, source: Source, output: str | None = None, *, age_bounds: Sequence[float] = AGE_BOUNDS
+) -> DataFrame:
+    """Build the feature table with shortened user and device flags, for the older models that expect them.
+
+    Where names clash, the value that appears last owns the flag; `<output>/layout` lists each flag's owner.
+    Otherwise it writes and returns what `feature_table` does.
+    """
+    output = output or new_folder(spark, "short-feature-table")
+    users, log = read_users(spark, source, further=True), read_table(spark, source, "sessions")
+    return publish_features(store_vectors(users, log, output, age_bounds, short_names=True), output)
 
 
-def feature_table_active(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def feature_table_active(
+    spark: SparkSession, source: Source, output: str | None = None, *, age_bounds: Sequence[float] = AGE_BOUNDS
+) -> DataFrame:
     """Build an unlabelled feature table of only the users who have activity, with its own calendar features.
 
     A user with tied devices appears once per pair of a primary and a secondary device, numbered by `copy_no`.
     Writes `<output>/vectors` and `<output>/wide`, and returns one row per copy and non-zero feature.
     """
     output = output or new_folder(spark, "active-feature-table")
-    cleaned, log = clean(read_users(spark, source)), read_table(spark, source, "sessions")
-    leading, calendar = materialize(leading_devices(device_totals(log))), active_calendar_features()
-    layout = fit_layout(cleaned, log, leading, calendar)
-    users = encode_users(cleaned, layout, ["split", "id"], calendar)
-    active = attach_activity(users, pack(action_counts(log), "id", layout), "inner")
-
-    copy_no = F.row_number().over(Window.partitionBy("id").orderBy(*DEVICE_COLUMNS))
-    devices = encode_columns(layout, {*DEVICE_COLUMNS, *SECONDS_COLUMNS})
-    copies = active.join(device_pairs(leading).withColumn("copy_no", copy_no), "id", "left").select(
-        "split",
-        "id",
-        F.coalesce("copy_no", F.lit(1)).alias("copy_no"),
-        combine(F.col(FEATURES), devices).alias(FEATURES),
-    )
-    features = FeatureSet(copies, layout).save(f"{output}/vectors")
+    users, calendar = read_users(spark, source, further=True), active_calendar_features()
+    with summed(read_table(spark, source, "sessions")) as activity:
+        layout = fit_layout(users, activity, age_bounds, calendar)
+        own = encode_users(users, layout, ["split", "id"], calendar)
+        active = attach_activity(own, pack(activity.counts, "id", layout), "inner")
+
+        copy_no = F.row_number().over(Window.partitionBy("id").orderBy(*DEVICE_COLUMNS))
+        pairs = device_pairs(activity.leading).withColumn("copy_no", copy_no)
+        devices = with_vector(pairs, layout, {*DEVICE_COLUMNS, *SECONDS_COLUMNS}).select("id", "copy_no", FEATURES)
+        copies = attach_activity(active, devices).fillna({"copy_no": 1}).select("split", "id", "copy_no", FEATURES)
+        features = FeatureSet(copies, layout).save(f"{output}/vectors")
     features.save_wide(f"{output}/wide")
     return features.long("split", "id", "copy_no")
 
 
-def feature_table_from_csv(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def feature_table_from_csv(
+    spark: SparkSession, source: Source, output: str | None = None, *, age_bounds: Sequence[float] = AGE_BOUNDS
+) -> DataFrame:
     """Go from partly damaged CSV files of users and activity to the feature table, one row per user line.
 
     The stages are `users` and `sessions` (typed rows and quarantine), `activity`, `vectors` and `wide`. Run
     again on the same files and `output`, the job skips the stages that had finished.
     """
     output = output or new_folder(spark, "csv-feature-table")
-    run = fingerprint(spark, source, ["user_csv_lines", "session_csv_lines"])
+    run = digest(fingerprint(spark, source, ["user_csv_lines", "session_csv_lines"]), age_bounds)
 
     def load(stage: str, name: str, schema: StructType) -> DataFrame:
         table = lines_table(spark, f"{output}/{stage}", replace_files=False)
@@ -141,17 +197,16 @@ def feature_table_from_csv(spark: SparkSession, source: Source, output: str | No
     def finished(stage: str) -> bool:
         return run in Table(spark, f"{output}/{stage}").batches()
 
-    cleaned = clean(load("users", "user_csv_lines", TRAIN_USERS))
-    log = load("sessions", "session_csv_lines", SESSIONS)
+    users, log = load("users", "user_csv_lines", TRAIN_USERS), load("sessions", "session_csv_lines", SESSIONS)
     if not finished("activity"):
-        leading = materialize(leading_devices(device_totals(log)))
-        layout = fit_layout(cleaned, log, leading, calendar_features())
-        FeatureSet(encode_activity(action_counts(log), leading, layout), layout).save(f"{output}/activity", run)
+        with summed(log) as activity:
+            layout = fit_layout(users, activity, age_bounds)
+            FeatureSet(encode_activity(activity, layout), layout).save(f"{output}/activity", run)
     if not finished("vectors"):
         # User lines may repeat an id or lack one, so here the join key can be hot.
-        activity = Table(spark, f"{output}/activity").read_lookup()
+        vectors = Table(spark, f"{output}/activity").read_lookup()
         layout = FeatureSet.load(spark, f"{output}/activity").layout
-        rows = attach_activity(encode_users(cleaned, layout, ["line_id", "id", LABEL]), activity)
+        rows = attach_activity(encode_users(users, layout, ["line_id", "id", LABEL]), vectors)
         FeatureSet(rows, layout).save(f"{output}/vectors", run)
     features = FeatureSet.load(spark, f"{output}/vectors")
     if not finished("wide"):

@@ -1,6 +1,5 @@
 """Storing encoded rows: sparse for the models, and one column per feature for everyone else."""
 
-import logging
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +8,6 @@ from tripcast.operators.layout import Layout
 from tripcast.operators.vectors import to_long, to_wide
 from tripcast.sources.tables import Table
 
-MAX_WIDE_COLUMNS = 10_000
-
-log = logging.getLogger(__name__)
-
 
 class FeatureSet(NamedTuple):
     """Rows with a `features` vector, and the layout that names its positions."""
@@ -32,12 +27,8 @@ class FeatureSet(NamedTuple):
         return type(self)(stored, self.layout)
 
     def save_wide(self, path: str, batch: str | None = None) -> None:
-        """Publish a table with one column per feature, or the sparse form if no schema could hold them all."""
-        if len(self.layout) > MAX_WIDE_COLUMNS:
-            log.warning("%d features are too many for columns; %s holds them as vectors.", len(self.layout), path)
-            self.save(path, batch)
-        else:
-            Table(self.rows.sparkSession, path).replace(self.wide(), batch)
+        """Publish a table with one column per feature."""
+        Table(self.rows.sparkSession, path).replace(self.wide(), batch)
 
     def wide(self) -> DataFrame:
         """The rows with one column per feature, gaps 0."""
