@@ -5,8 +5,20 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import Stop, action, assert_matches_sql, deliver, event, rows_of, stopping, user, versions
+from tests.support import (
+    Stop,
+    action,
+    assert_matches_sql,
+    counting_scans,
+    deliver,
+    event,
+    rows_of,
+    stopping,
+    user,
+    versions,
+)
 from tripcast.plans import incremental
+from tripcast.sources.feed import FeedIntake
 from tripcast.sources.tables import Table
 from tripcast.statements import statement
 
@@ -39,7 +51,7 @@ def test_activity_features_survive_a_stop_and_never_read_the_log_again(spark, in
         event(3, "2023-10-03", action("new")),
     ]
     source = deliver(inputs, sessions=log, session_feed=feed)
-    for merges_before_the_stop in (1, 3):
+    for merges_before_the_stop in (1, 3, 3):
         with stopping(Table, "add", after=merges_before_the_stop), pytest.raises(Stop):
             incremental.upsert_session_features(spark, source, output)
 
@@ -62,6 +74,27 @@ def test_the_rest_of_a_day_and_days_delivered_out_of_order_are_merged_once(spark
     assert ("a", "action_show", 6.0) in rows_of(found)
 
 
+def test_stragglers_and_tied_arrivals_inside_merged_days_count_and_repeats_do_not(spark, inputs, output):
+    first = [event(1, "2023-10-01 10:00", action("a")), event(2, "2023-10-02 10:00", action("a"))]
+    later = [event(3, "2023-10-01 09:00", action("a")), event(4, "2023-10-02 10:00", action("a")), first[0]]
+    incremental.upsert_session_features(spark, deliver(inputs, sessions=[], session_feed=first), output)
+
+    found = incremental.upsert_session_features(spark, deliver(inputs, session_feed=later), output)
+
+    assert {("a", "action_show", 4.0), ("a", "primary_secs", 4.0)} <= set(rows_of(found))
+    assert_matches_sql(found, statement("upsert_session_features"), str(inputs))
+
+
+def test_only_new_files_and_the_ids_of_their_days_are_read(spark, inputs, output):
+    feed = FeedIntake(spark, output)
+    feed.take_in(deliver(inputs, session_feed=[event(n, "2023-10-01", action("a")) for n in range(100)]))
+
+    with counting_scans(spark, 100) as scans:
+        assert feed.take_in(deliver(inputs, session_feed=[event(100, "2023-10-02", action("b"))])) == 1
+
+    assert not scans and rows_of(feed.events(after=0).select("event_id")) == [(100,)]
+
+
 def test_extending_the_vocabulary_moves_no_position(spark, inputs, output):
     source = deliver(inputs, sessions=[action("a")], session_feed=[event(1, "2023-10-01", action("a", action="zoom"))])
     before = rows_of(incremental.extend_vocabulary(spark, source, output))
@@ -82,4 +115,15 @@ def test_backfilling_a_day_replaces_only_that_day(spark, inputs, output):
     found = incremental.backfill_daily_snapshots(spark, source, output, first_day=second, last_day=second)
 
     assert [n_events for _, n_events in rows_of(found.select("snapshot_date", "n_events"))] == [1, 3, 3]
-    assert [path.name for path in Path(output).glob("snapshots/version=2/snapshot*")] == ["snapshot_date=2023-10-02"]
+    rewritten = Path(Table(spark, f"{output}/snapshots").folders()[-1])
+    assert [path.name for path in rewritten.glob("snapshot*")] == ["snapshot_date=2023-10-02"]
+
+
+def test_backfilling_a_day_whose_events_were_withdrawn_clears_it(spark, inputs, output):
+    feed = [event(day, f"2023-10-0{day}", action("a")) for day in (1, 2, 3)]
+    incremental.backfill_daily_snapshots(spark, deliver(inputs / "all", session_feed=feed), output)
+
+    fewer, second = deliver(inputs / "fewer", session_feed=feed[:1]), date(2023, 10, 2)
+    found = incremental.backfill_daily_snapshots(spark, fewer, output, first_day=second, last_day=second)
+
+    assert rows_of(found.select("snapshot_date", "n_events")) == [(date(2023, 10, 1), 1), (date(2023, 10, 3), 3)]

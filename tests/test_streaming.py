@@ -78,11 +78,11 @@ def test_a_single_file_is_streamed_in_several_batches_and_leaves_the_session_as_
     source, settings = sample_folder("sf0.001"), spark.conf.getAll
 
     for _ in range(2):
-        found = activity.stream_land_feed(spark, source, output)
+        found = activity.stream_land_feed(spark, source, output, files_per_day=1)
 
     assert_matches_sql(found, statement("landed_feed"), source)
     assert len(list(Path(output).glob("checkpoint/commits/[0-9]"))) == 3
-    assert Path(output, "log", "event_date=2023-10-03").is_dir()
+    assert len(list(Path(output).glob("log/event_date=2023-10-03/*.parquet"))) == 3
     assert spark.conf.getAll == settings
 
 
@@ -98,10 +98,11 @@ def test_landing_csv_files_are_loaded_once_even_if_the_job_stops_between_its_two
 
     ledger = stream_session_files(spark, source, output)
 
-    assert rows_of(ledger) == [("1.csv", 3, 1, 1, 1, 2.5), ("2.csv", 1, 0, 0, 1, -1.0)]
+    first, second = (f"file:{tmp_path}/{number}.csv" for number in (1, 2))
+    assert rows_of(ledger) == [(first, 3, 1, 1, 1, 2.5), (second, 1, 0, 0, 1, -1.0)]
     stored = Table(spark, f"{output}/lines").read()
     assert rows_of(accepted_rows(stored).select("user_id")) == [("a",), ("b",)]
-    assert rows_of(quarantined_lines(stored).drop("line_id")) == [("1.csv", 'a,"open', "bad_quotes")]
+    assert rows_of(quarantined_lines(stored).drop("line_id")) == [(first, 'a,"open', "bad_quotes")]
 
 
 def test_with_a_time_limit_old_ids_are_forgotten_but_late_events_still_count(spark, inputs, output):

@@ -20,15 +20,17 @@ from tripcast.operators.activity import (
     distinct_events,
 )
 from tripcast.operators.ordering import with_row_number
+from tripcast.operators.small import as_lookup
 from tripcast.operators.snapshots import daily_snapshots
+from tripcast.operators.splits import gather_further
 from tripcast.operators.updates import add_device_totals, latest_versions, newer_versions
 from tripcast.operators.vocabulary import PAIR, with_names
 from tripcast.plans.scoring import encode_for_scoring, prepare_scoring
 from tripcast.schemas import SESSIONS, TIME, TRAIN_USERS, WHOLE
 from tripcast.session import materialize, new_folder
-from tripcast.sources.feed import pending_days
-from tripcast.sources.inputs import Source, fingerprint, read_table
-from tripcast.sources.tables import Table, as_lookup
+from tripcast.sources.feed import FeedIntake
+from tripcast.sources.inputs import Source, read_table
+from tripcast.sources.tables import Table
 
 
 def merge_user_updates(users: Table, updates: DataFrame) -> None:
@@ -42,7 +44,7 @@ def upsert_users(spark: SparkSession, source: Source, output: str | None = None,
     The updates are applied in `batches` steps, in order of arrival; any other division gives the same table.
     `origin` tells whether a user was kept, updated or inserted.
     """
-    users = Table(spark, f"{output or new_folder(spark, 'users')}/users", key=["id"])
+    users = Table(spark, f"{output or new_folder(spark, 'users')}/users", key=["id"], clustered=True)
     if not users.exists():
         no_update = {"update_id": F.lit(None).cast(WHOLE), "updated_at": F.lit(None).cast(TIME)}
         users.replace(read_table(spark, source, "train_users").withColumns({**no_update, "origin": F.lit("kept")}))
@@ -58,23 +60,26 @@ def upsert_session_features(spark: SparkSession, source: Source, output: str | N
 
     `<output>/counts` takes each day's counts as increments, without being read. `<output>/devices` holds the
     total and place of every device, since any can move up, and has the rows of the day's users replaced.
-    The log is read only to create the two, and a later run reads only what has arrived since, including the
-    rest of a day that was not over. Returns (id, feature, value), as `session_features` does.
+    The log is read only to create the two. A later run reads only the feed's new files, whichever days they
+    hold, and `<output>/feed` tells which of their events are repeats. Returns (id, feature, value), as
+    `session_features` does.
     """
     output = output or new_folder(spark, "activity-features")
-    feed = read_table(spark, source, "session_feed")
+    feed = FeedIntake(spark, f"{output}/feed")
+    feed.take_in(source)
 
     counts = Table(spark, f"{output}/counts", key=["id", *PAIR], additive=True)
     if not counts.exists():
         counts.replace(action_counts(read_table(spark, source, "sessions")))
-    for batch, new in pending_days(feed, counts, action_counts):
-        counts.add(new, batch)
+    for batch, events in feed.pending_days(counts):
+        counts.add(action_counts(events), batch)
 
-    devices = Table(spark, f"{output}/devices", key=["id"])
+    devices = Table(spark, f"{output}/devices", key=["id"], clustered=True)
     if not devices.exists():
         devices.replace(device_totals(read_table(spark, source, "sessions")).withColumn("place", device_place()))
-    for batch, new in pending_days(feed, devices, device_totals):
-        devices.add(add_device_totals(devices.read().join(new, "id", "left_semi"), new), batch)
+    for batch, events in feed.pending_days(devices):
+        new = device_totals(events)
+        devices.add(add_device_totals(devices.read_matching(new), new), batch)
 
     return _named(counts.read().union(device_amounts(devices.read().where(F.col("place") <= SECONDARY))))
 
@@ -96,17 +101,17 @@ def extend_vocabulary(spark: SparkSession, source: Source, output: str | None =
     return vocabulary.read()
 
 
-def refresh_rankings(spark: SparkSession, source: Source, model: DestinationModel, rankings: Table) -> None:
-    """Replace the stored rankings of the users who have a feed event, scoring them on log and feed together."""
-    run = fingerprint(spark, source, ["sessions", "session_feed"])
-    if run in rankings.batches():
+def refresh_rankings(source: Source, feed: FeedIntake, model: DestinationModel, rankings: Table) -> None:
+    """Replace the stored rankings of the users with events since the last refresh, scoring log and feed together."""
+    spark, delivery = feed.spark, feed.take_in(source)
+    if delivery <= rankings.last_number():
         return
-    feed = read_table(spark, source, "session_feed")
-    touched = active_ids(feed).join(rankings.read().where(F.col("rank") == 1), "id", "left_semi")
-    users = materialize(read_table(spark, source, "test_users").join(touched, "id", "left_semi"))
-    log = read_table(spark, source, "sessions").unionByName(distinct_events(feed, *SESSIONS.names))
+    touched = rankings.read_matching(active_ids(feed.events(after=rankings.last_number()))).where(F.col("rank") == 1)
+    unlabelled = gather_further(read_table(spark, source, "test_users", further=True))
+    users = materialize(unlabelled.join(as_lookup(touched.select("id")), "id", "left_semi"))
+    log = read_table(spark, source, "sessions").unionByName(feed.events().select(*SESSIONS.names))
     refreshed = model.rank(encode_for_scoring(users, log, model.layout))
-    rankings.add(refreshed.withColumn("rescored", F.lit(True)), batch=run)
+    rankings.add(refreshed.withColumn("rescored", F.lit(True)), delivery)
 
 
 def rescore_active_users(
@@ -118,13 +123,14 @@ def rescore_active_users(
     as `<output>/model` and serves every refresh, so old and new lists stay comparable.
     """
     output = output or new_folder(spark, "rankings")
-    rankings = Table(spark, f"{output}/rankings", key=["id"])
+    rankings = Table(spark, f"{output}/rankings", key=["id"], clustered=True)
     if not rankings.exists():
         model, users = prepare_scoring(spark, source, output, model_path)
         if model_path:
             model.save(spark, f"{output}/model")
-        rankings.replace(model.rank(users).withColumn("rescored", F.lit(False)))
-    refresh_rankings(spark, source, DestinationModel.load(spark, f"{output}/model"), rankings)
+        rankings.replace(materialize(model.rank(users).withColumn("rescored", F.lit(False))))
+    model = DestinationModel.load(spark, f"{output}/model")
+    refresh_rankings(source, FeedIntake(spark, f"{output}/feed"), model, rankings)
     return rankings.read()
 
 
@@ -139,16 +145,18 @@ def backfill_daily_snapshots(
     """Rebuild each user's activity totals and primary device as they were known at the end of each past day.
 
     Writes one folder per day of the range, by default all days, under `<output>/snapshots`, replacing those
-    days and no others, and returns the whole table. Days count by arrival, so a finished one never changes.
+    days and no others, and returns the whole table. A day of the range that no longer has events is cleared.
+    Days count by arrival, so a finished one never changes.
     """
     feed = read_table(spark, source, "session_feed").withColumn("day", F.col("received_at").cast("date"))
     known = feed.where(F.col("day") <= last_day) if last_day else feed
     events = distinct_events(known.where(present("user_id")), "user_id", "day", "device_type", "secs_elapsed")
     rebuilt = daily_snapshots(events)
-    wanted = rebuilt.where(F.col("snapshot_date") >= first_day) if first_day else rebuilt
+    in_range = F.col("snapshot_date").between(F.lit(str(first_day or date.min)), F.lit(str(last_day or date.max)))
     path = f"{output or new_folder(spark, 'snapshots')}/snapshots"
     snapshots = Table(spark, path, key=["snapshot_date"], partition_by=["snapshot_date"])
-    snapshots.add(wanted.hint("rebalance", "snapshot_date"))
+    outdated = snapshots.read().where(in_range) if snapshots.exists() else None
+    snapshots.add(rebuilt.where(in_range).hint("rebalance", "snapshot_date"), clearing=outdated)
     return snapshots.read()
 
 

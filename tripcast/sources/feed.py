@@ -1,46 +1,59 @@
-"""Reading the activity feed in daily batches, from where a table left off."""
+"""Taking in the activity feed file by file, so that each event is passed on once, however late or often it comes."""
 
-import operator
-from collections.abc import Callable, Iterator
-from datetime import datetime
-from functools import reduce
+from collections.abc import Iterator
+from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcast.operators.activity import distinct_events
-from tripcast.operators.small import collect_at_most
-from tripcast.schemas import SESSIONS, TIME
-from tripcast.session import new_folder
+from tripcast.schemas import SESSIONS
+from tripcast.session import materialize
+from tripcast.sources.inputs import Source, list_files, read_table
 from tripcast.sources.tables import Table
 
-MAX_DAYS_AT_ONCE = 10_000
-
-
-def pending_days(
-    feed: DataFrame, table: Table, summarise: Callable[[DataFrame, str], DataFrame]
-) -> Iterator[tuple[str, DataFrame]]:
-    """For each day of arrival that `table` has yet to merge, in order: a batch name and its events' summary.
-
-    `summarise(events, "day")` runs once for all the days. Copies of an event share their `received_at`, so they
-    fall in one batch. A batch is named after its latest arrival, which tells a later run where to go on.
-    """
-    spark = feed.sparkSession
-    pending = feed.where(_not_yet_merged(table.batches())).withColumn("day", F.col("received_at").cast("date"))
-    days = collect_at_most(pending.groupBy("day").agg(F.max("received_at").cast("string")), MAX_DAYS_AT_ONCE, "days")
-    if not days:
-        return
-    summaries = summarise(distinct_events(pending, "day", *SESSIONS.names), "day").hint("rebalance", "day")
-    stored = Table(spark, new_folder(spark, "pending-days"), partition_by=["day"]).replace(summaries)
-    for day, latest in sorted(days):
-        yield latest, stored.where(F.col("day") == day).drop("day")
-
-
-def _not_yet_merged(batches: list[str]) -> Column:
-    """Arrivals outside the merged batches, as one range per run of consecutive days, which Parquet can skip by."""
-    runs = []
-    for latest in sorted(map(datetime.fromisoformat, batches)):
-        continues = runs and (latest.date() - runs[-1][1].date()).days <= 1
-        runs.append((runs.pop()[0] if continues else latest.date(), latest))
-    outside = (~F.col("received_at").between(*(F.lit(str(bound)).cast(TIME) for bound in run)) for run in runs)
-    return reduce(operator.and_, outside, F.lit(True))
+_BATCHES_PER_DELIVERY = date.max.toordinal() + 1
+
+
+@dataclass(frozen=True)
+class FeedIntake:
+    """The distinct events taken in so far, under `path`, by numbered delivery and day of arrival."""
+
+    spark: SparkSession
+    path: str
+
+    def take_in(self, source: Source) -> int:
+        """Store the unseen events of new or changed files as the next delivery, and return the last one's number.
+
+        Copies of an event share their `received_at`, so only the ids of the days in those files are looked at.
+        The files are recorded last: after a stop they are read again, and give nothing new.
+        """
+        seen, listed = Table(self.spark, f"{self.path}/files"), list_files(self.spark, source, ["session_feed"])
+        new_files = materialize(listed.subtract(seen.read()) if seen.exists() else listed)
+        if paths := [row.file_path for row in new_files.toLocalIterator()]:
+            feed = read_table(self.spark, source, "session_feed", only_files=paths)
+            arrived = feed.select(F.col("received_at").cast("date").alias("day"), "event_id", *SESSIONS.names)
+            events, delivery = arrived.distinct(), self._events.last_number() + 1
+            if self._events.exists():
+                days = [row.day for row in arrived.select("day").distinct().toLocalIterator()]
+                events = events.join(self.events().where(F.col("day").isin(days)), ["day", "event_id"], "left_anti")
+            self._events.add(events.select(F.lit(delivery).alias("delivery"), "*").hint("rebalance", "day"), delivery)
+            seen.add(new_files)
+        return self._events.last_number()
+
+    def events(self, after: int = -1) -> DataFrame:
+        """The events of the deliveries after the given one; by default all."""
+        schema = f"delivery int, day date, event_id bigint, {SESSIONS.toDDL()}"
+        return self._events.read_or_empty(schema).where(F.col("delivery") > after)
+
+    def pending_days(self, table: Table) -> Iterator[tuple[int, DataFrame]]:
+        """A rising batch number and the events, for each day of each delivery that `table` has yet to merge."""
+        done = table.last_number()
+        events = self.events(after=done // _BATCHES_PER_DELIVERY - 1)
+        for delivery, day in events.select("delivery", "day").distinct().orderBy("delivery", "day").toLocalIterator():
+            if (number := delivery * _BATCHES_PER_DELIVERY + day.toordinal()) > done:
+                yield number, events.where((F.col("delivery") == delivery) & (F.col("day") == day))
+
+    @property
+    def _events(self) -> Table:
+        return Table(self.spark, f"{self.path}/events", partition_by=["delivery", "day"])

@@ -20,13 +20,22 @@ from tripcast.streaming.runtime import first_of_each, open_stream, run_for_each_
 
 
 def stream_land_feed(
-    spark: SparkSession, source: Source, output: str | None = None, *, forget_after: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    forget_after: str | None = None,
+    files_per_day: int | None = None,
 ) -> DataFrame:
-    """Append live activity to the log in `<output>/log` exactly once, one folder per day on which it happened."""
+    """Append live activity to the log in `<output>/log` exactly once, one folder per day on which it happened.
+
+    A batch adds at most `files_per_day` files to a day, by default one for every four cores of the cluster.
+    """
     output = output or new_folder(spark, "landed-feed")
     events = _events(spark, source, output, ["event_time", "received_at", *SESSIONS.names], forget_after)
     dated = events.select("event_id", F.col("event_time").cast("date").alias("event_date"), *events.columns[1:])
-    return run_into_files(dated, output, "log", partition_by=["event_date"])
+    salt = F.pmod(F.xxhash64("event_id"), files_per_day or max(1, spark.sparkContext.defaultParallelism // 4))
+    return run_into_files(dated.repartition("event_date", salt), output, "log", partition_by=["event_date"])
 
 
 def stream_action_counts(
@@ -53,13 +62,13 @@ def stream_device_ranks(
     """
     output = output or new_folder(spark, "device-ranks")
     events = _events(spark, source, output, ["user_id", "device_type", "secs_elapsed"], forget_after)
-    devices = Table(spark, f"{output}/devices", key=["id"])
+    devices = Table(spark, f"{output}/devices", key=["id"], clustered=True)
     if not devices.exists():
         devices.replace(small_frame(spark, [], "id string, device_type string, secs double, place int"))
 
     def merge(new_events: DataFrame, number: int) -> None:
         new = materialize(device_totals(new_events))
-        devices.add(add_device_totals(devices.read_matching(new), new), batch=str(number))
+        devices.add(add_device_totals(devices.read_matching(new), new), number)
 
     run_for_each_batch(events, output, merge)
     leading = devices.read().where(F.col("place") <= SECONDARY)
@@ -72,7 +81,8 @@ def stream_hourly_activity(
     """Watch traffic per hour and device in `<output>/hours`, to notice logging gaps. Late events correct their hour.
 
     Users are counted exactly without holding a set per hour: each first visit to an hour and device is passed
-    on once, and counted beside the events.
+    on once, and counted beside the events. `forget_after` also forgets these visits, so a user whose events of one
+    hour arrive further apart than that is counted twice in `n_users`, even if no event is repeated.
     """
     output = output or new_folder(spark, "hourly-activity")
     key = ["hour_start", "device_type"]

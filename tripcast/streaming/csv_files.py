@@ -31,8 +31,8 @@ def stream_session_files(
 
     def load(batch: DataFrame, number: int) -> None:
         batch.persist()
-        lines.add(batch, batch=str(number))
-        ledger.add(_tally(batch), batch=str(number))
+        lines.add(batch, number)
+        ledger.add(_tally(batch), number)
         batch.unpersist()
 
     run_for_each_batch(parsed, output, load)

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from tripcast.functions.values import column_named
 from tripcast.session import is_local, preferring
 from tripcast.sources import files
 from tripcast.sources.inputs import Source, fingerprint, is_csv, locate, read_table
 from tripcast.sources.tables import Table
-from tripcast.sources.versions import current_version
 
 BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
@@ -31,21 +31,21 @@ _STATE_ON_DISK = {
 }
 
 
-def open_stream(spark: SparkSession, source: Source, name: str, output: str) -> DataFrame:
-    """The named input as a stream of several batches, with its declared schema.
+def open_stream(spark: SparkSession, source: Source, name: str, output: str, *, further: bool = False) -> DataFrame:
+    """The named input as a stream of several batches, with the columns that `read_table` gives it.
 
     A plain folder of Parquet files is followed where it lies. Any other input, such as a single file, cannot
     be, so it is first cut into Parquet files under `<output>/inbox`, once.
     """
-    table, folder = read_table(spark, source, name), locate(spark, source, name)
+    table, folder = read_table(spark, source, name, further=further), locate(spark, source, name)
     if is_csv(folder) or not files.is_folder(spark, folder) or Table(spark, folder).exists():
         inbox, run = Table(spark, f"{output}/inbox"), fingerprint(spark, source, [name])
         if inbox.exists() and run not in inbox.batches():
             raise ValueError(f"{folder} has changed. Deliver a growing input as a folder of Parquet files.")
         inbox.replace_once(run, lambda: table.repartition(max(BATCHES, table.rdd.getNumPartitions())))
-        folder = current_version(spark, inbox.path).folder
+        [folder] = inbox.folders()
     per_batch = min(max(1, files.count_files(spark, folder) // BATCHES), MAX_FILES_PER_BATCH)
-    return file_stream(spark, per_batch).schema(table.schema).parquet(folder).select(*table.columns)
+    return file_stream(spark, per_batch).schema(table.schema).parquet(folder).select(*map(column_named, table.columns))
 
 
 def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:

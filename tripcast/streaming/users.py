@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripcast.models.destination import DestinationModel
 from tripcast.models.labels import RANKING_COLUMNS
-from tripcast.operators.activity import action_counts, device_totals, leading_devices
 from tripcast.operators.cleaning import CREATED, FIRST_ACTIVE, calendar_features, clean
 from tripcast.operators.features import attach_activity, encode_activity, encode_users
+from tripcast.operators.splits import gather_further
 from tripcast.operators.updates import latest_versions
+from tripcast.plans.features import summed
 from tripcast.plans.training import train_model
 from tripcast.schemas import LABEL
 from tripcast.session import new_folder
 from tripcast.sources.inputs import Source, digest, fingerprint, read_table
-from tripcast.sources.tables import Table, as_lookup
+from tripcast.sources.tables import Table
 from tripcast.sources.versions import find_version
 from tripcast.streaming.runtime import open_stream, run_for_each_batch, run_upserting
 
@@ -37,19 +38,21 @@ def stream_score_users(
     if not model_path and not find_version(spark, f"{output}/model"):
         train_model(spark, source, output)
     model = DestinationModel.load(spark, model_path or f"{output}/model")
-    labelled_users, log = read_table(spark, source, "train_users"), read_table(spark, source, "sessions")
-    activity = Table(spark, f"{output}/activity").replace_once(
-        digest(fingerprint(spark, source, ["sessions"]), model.layout.features),
-        lambda: encode_activity(action_counts(log), leading_devices(device_totals(log)), model.layout),
+    activity = Table(spark, f"{output}/activity", key=["id"], clustered=True)
+    if (run := digest(fingerprint(spark, source, ["sessions"]), model.layout.features)) not in activity.batches():
+        with summed(read_table(spark, source, "sessions")) as sums:
+            activity.replace(encode_activity(sums, model.layout), run)
+    labelled_ids = Table(spark, f"{output}/labelled_ids", key=["id"], clustered=True)
+    labelled_ids.replace_once(
+        fingerprint(spark, source, ["train_users"]), lambda: read_table(spark, source, "train_users").select("id")
     )
     rankings = Table(spark, f"{output}/rankings", key=["id"])
 
     def score(signups: DataFrame, number: int) -> None:
-        # The stored tables are filtered by the batch's few ids; a stream-static join would shuffle them whole.
-        ids = as_lookup(signups.select("id"))
-        new_users = signups.join(labelled_users.join(ids, "id", "left_semi"), "id", "left_anti")
-        own = encode_users(clean(new_users), model.layout, ["id"])
-        rankings.add(model.rank(attach_activity(own, activity.join(ids, "id", "left_semi"))), batch=str(number))
+        # Only the files that may hold the batch's ids are read; a stream-static join would shuffle the tables whole.
+        new_users = gather_further(signups).join(labelled_ids.read_matching(signups), "id", "left_anti")
+        own = encode_users(new_users, model.layout, ["id"])
+        rankings.add(model.rank(attach_activity(own, activity.read_matching(signups))), number)
 
-    run_for_each_batch(open_stream(spark, source, "test_users", output), output, score)
+    run_for_each_batch(open_stream(spark, source, "test_users", output, further=True), output, score)
     return rankings.read_or_empty(RANKING_COLUMNS)
