@@ -51,9 +51,9 @@ def test_folds_are_consecutive_blocks_with_the_larger_first(skewed, n_folds):
 
 @pytest.mark.parametrize("large", [[], ["hot", "a", "single"]])
 def test_medians_are_exact_for_small_and_large_groups(spark, skewed, large):
-    rows = skewed.dropna()
+    rows, large_keys = skewed.dropna(), small_frame(spark, ([name] for name in large), "g string")
 
-    found = medians(rows, "g", "w", small_frame(spark, ([name] for name in large), "g string")).toPandas()
+    found = medians(rows.groupBy("g", "w").count(), "g", "w", large_keys).toPandas()
 
     expected = rows.toPandas().groupby("g").w.median()
     pd.testing.assert_series_equal(found.set_index("g")["median"].sort_index(), expected, check_names=False)

@@ -57,6 +57,8 @@ def with_row_number(rows: DataFrame, groups: Sequence[str], order: Sequence[str]
 
 def with_folds(rows: DataFrame, label: str, key: str, n_folds: int) -> DataFrame:
     """Add `fold`: each label's rows, in key order, cut into consecutive blocks of equal size, larger first."""
+    if n_folds < 2:
+        raise ValueError(f"There must be at least two folds, not {n_folds}.")
     ranked = with_running_total(rows, [label], [key], F.lit(1))
     size, spare = F.floor(F.col("total") / n_folds), F.col("total") % n_folds
     ends = (size * fold + F.least(spare, F.lit(fold)) for fold in range(1, n_folds))
@@ -69,20 +71,15 @@ def value_at(value: str, position: Column) -> Column:
     return F.min(F.when(F.col("running") >= position, F.col(value)))
 
 
-def medians(rows: DataFrame, key: str, value: str, large_keys: DataFrame) -> DataFrame:
-    """(key, median) of non-null values, exactly; the mean of the middle two for an even count.
+def medians(counts: DataFrame, key: str, value: str, large_keys: DataFrame) -> DataFrame:
+    """(key, median) from the `count` of each key's non-null values, exactly; the mean of the middle two if even.
 
-    An ordinary group is sorted as one array. The groups named in `large_keys` would not fit in one, so their
-    values are counted and ranked across tasks.
+    An ordinary group is ranked in one task, and the groups named in `large_keys` across many.
     """
-    ordered, size = F.col("ordered"), F.size("ordered")
-    small = (
-        rows.join(large_keys, key, "left_anti")
-        .groupBy(key)
-        .agg(F.sort_array(F.collect_list(value)).alias("ordered"))
-        .select(key, ((ordered[F.shiftright(size - 1, 1)] + ordered[F.shiftright(size, 1)]) / 2).alias("median"))
-    )
-    counted = rows.join(large_keys, key, "left_semi").groupBy(key, value).count()
+    own = Window.partitionBy(key)
+    totals = {"running": F.sum("count").over(own.orderBy(value)), "total": F.sum("count").over(own)}
+    small = counts.join(large_keys, key, "left_anti").withColumns(totals)
+    large = with_running_total(counts.join(large_keys, key, "left_semi"), [key], [value], F.col("count"))
     middle = (F.col("total") + 1) / 2
-    median = (value_at(value, F.floor(middle)) + value_at(value, F.ceil(middle))) / 2
-    return small.union(with_running_total(counted, [key], [value], F.col("count")).groupBy(key).agg(median))
+    median = ((value_at(value, F.floor(middle)) + value_at(value, F.ceil(middle))) / 2).alias("median")
+    return small.groupBy(key).agg(median).union(large.groupBy(key).agg(median))

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripcast.functions.values import NOT_PROVIDED, nan_to_null, or_not_provided, present
+from tripcast.functions.values import NOT_PROVIDED, nan_to_null, or_not_provided, present, sum_if
 from tripcast.operators.activity import PRIMARY, SECONDS_COLUMNS, device_pairs, device_totals, leading_devices
 from tripcast.operators.ordering import medians
+from tripcast.operators.small import as_lookup
 from tripcast.schemas import LABEL
 from tripcast.session import materialize
 from tripcast.sources.inputs import Source, read_table, read_users
-from tripcast.sources.tables import as_lookup
 
 
 def user_devices(spark: SparkSession, source: Source) -> DataFrame:
@@ -88,20 +88,20 @@ def action_usage_by_destination(spark: SparkSession, source: Source) -> DataFram
 def user_activity_summary(spark: SparkSession, source: Source, *, large_from: int = 100_000) -> DataFrame:
     """Summarise each user's log by volume, variety and durations, to tell typical users from robots.
 
-    The median is exact. The durations of a user with `large_from` or more of them are ranked across many tasks.
+    The median is exact. If a user has `large_from` or more distinct durations, they are ranked across many tasks.
+    The log is scanned twice, once for the durations and once for the actions and devices.
     """
     log = read_table(spark, source, "sessions").where(present("user_id"))
-    log = log.withColumn("secs", nan_to_null("secs_elapsed"))
-    summary = materialize(
-        log.groupBy("user_id").agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct("action").alias("n_actions"),
-            F.count_distinct("device_type").alias("n_devices"),
-            F.count("secs").alias("n_timed"),
-            F.coalesce(F.sum("secs"), F.lit(0.0)).alias("total_secs"),
-            F.max("secs").alias("max_secs"),
-        )
+    durations = materialize(log.groupBy("user_id", nan_to_null("secs_elapsed").alias("secs")).count())
+    volume = durations.groupBy("user_id").agg(
+        F.sum("count").alias("n_rows"),
+        sum_if(present("secs"), "count").alias("n_timed"),
+        F.coalesce(F.sum(F.col("secs") * F.col("count")), F.lit(0.0)).alias("total_secs"),
+        F.max("secs").alias("max_secs"),
     )
-    robots = as_lookup(summary.where(F.col("n_timed") >= large_from).select("user_id"))
-    middle = medians(log.where(present("secs")), "user_id", "secs", robots).toDF("user_id", "median_secs")
-    return summary.join(middle, "user_id", "left").select(*summary.columns[:-1], "median_secs", "max_secs")
+    uses = log.select("user_id", "action", "device_type").distinct().groupBy("user_id")
+    variety = uses.agg(F.count_distinct("action").alias("n_actions"), F.count_distinct("device_type").alias("n_devices"))
+    robots = as_lookup(durations.groupBy("user_id").count().where(F.col("count") >= large_from).select("user_id"))
+    middle = medians(durations.where(present("secs")), "user_id", "secs", robots).toDF("user_id", "median_secs")
+    columns = ("user_id", "n_rows", "n_actions", "n_devices", "n_timed", "total_secs", "median_secs", "max_secs")
+    return volume.join(variety, "user_id").join(middle, "user_id", "left").select(*columns)
