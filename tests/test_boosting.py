@@ -99,6 +99,12 @@ def test_the_model_does_not_depend_on_how_rows_are_divided_or_sums_merged(spark,
     assert_identical(divided, forest)
 
 
+def test_histograms_beyond_their_budget_are_summed_in_several_passes(rows, forest, monkeypatch):
+    monkeypatch.setattr(boosting, "MAX_HISTOGRAM_BYTES", 1)
+
+    assert_identical(grow(rows, [Fit(3, 0.3, held_out=0)], 2)[0], forest.cut(2))
+
+
 def test_a_model_is_the_same_among_others_and_never_sees_its_held_out_labels(rows, forest):
     scrambled = rows.withColumn("label", F.when(F.col("fold") == 0, 1).otherwise(F.col("label")))
 

@@ -1,6 +1,5 @@
 """Keeping training rows on the executors between the passes of an iterative fit."""
 
-import gc
 import pickle
 from collections.abc import Callable, Iterator
 
@@ -10,8 +9,6 @@ from pyspark.sql import DataFrame
 
 from tripcast.session import use_shared_checkpoints
 
-_MANY_OBJECTS = 20_000
-
 
 def cached_blocks(rows: DataFrame, pack: Callable[[pa.RecordBatch], tuple]) -> RDD:
     """Each Arrow batch of `rows` packed into NumPy arrays, cached, and checkpointed against the loss of executors.
@@ -28,12 +25,3 @@ def cached_blocks(rows: DataFrame, pack: Callable[[pa.RecordBatch], tuple]) -> R
     blocks = rows.mapInArrow(serialise, "block binary").rdd.map(lambda row: pickle.loads(row.block))
     blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
     return blocks
-
-
-def quicken_worker() -> None:
-    """Inside a task: exempt the modules that this Python worker has loaded from garbage collection.
-
-    A worker runs a full collection after every task, and walking its modules takes longer than a short pass.
-    """
-    if len(gc.get_objects()) > _MANY_OBJECTS:
-        gc.freeze()

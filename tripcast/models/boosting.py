@@ -23,7 +23,6 @@ from tripcast.models.blocks import cached_blocks
 from tripcast.models.forest import Forest
 from tripcast.models.histograms import Request, View, add_partials, apply_trees, merge_partials, pack_block, sum_nodes
 from tripcast.models.splitting import Fit, GrowingTrees, Regularisation
-from tripcast.operators.small import TooManyValues
 from tripcast.operators.vectors import FEATURES
 
 CHECKPOINT_EVERY = 10
@@ -36,8 +35,8 @@ MAX_SCORES_PER_TASK = 10_000_000
 MERGE_FAN_IN = 32
 MAX_COLLECTED_BYTES = 128 * 2**20
 
-# Every task holds one level's histograms.
-MAX_HISTOGRAM_BYTES = 2**30
+# Every task holds one pass's histograms. A level that needs more than this takes several passes.
+MAX_HISTOGRAM_BYTES = 2**27
 _BYTES_PER_SUM = 20
 
 
@@ -93,20 +92,27 @@ class Booster:
         row_salt = random.integers(2**64, dtype=np.uint64)
         ask = partial(Request, self._bins, self._draw_views(random), row_salt, self._regularisation.row_share)
 
-        nodes = trees.roots()
-        sums = self._sum(ask(0, trees.split, trees.slots_for(nodes)))
-        trees.set_totals(nodes, sums[:, -1])
-        levels = trees.depth if len(self._bins.feature) else 0
-        for level in range(1, levels + 1):
+        def grow(nodes: np.ndarray, sums: np.ndarray, level: int) -> None:
             parents, lighter, heavier = trees.split_nodes(nodes, sums, level)
-            if not len(parents):
-                break
-            # Only the lighter child of each split is summed; its sibling is what remains of the parent.
-            summed = self._sum(ask(level, trees.split, trees.slots_for(lighter)))
-            nodes, sums = np.append(lighter, heavier), np.vstack([summed, sums[parents] - summed])
+            for part in self._parts(len(parents)):
+                # Only the lighter child of each split is summed; its sibling is what remains of the parent.
+                summed = self._sum(ask(level, trees.split, trees.slots_for(lighter[part])))
+                children = np.append(lighter[part], heavier[part])
+                grow(children, np.vstack([summed, sums[parents[part]] - summed]), level + 1)
+
+        for roots in (trees.roots()[part] for part in self._parts(len(trees.roots()))):
+            of_roots = self._sum(ask(0, trees.split, trees.slots_for(roots)))
+            trees.set_totals(roots, of_roots[:, -1])
+            if trees.depth and len(self._bins.feature):
+                grow(roots, of_roots, 1)
         trees.extend_leaves()
         return trees
 
+    def _parts(self, n_nodes: int) -> list[slice]:
+        """Nodes in groups whose histograms fit the budget. Each group is grown to its leaves before the next."""
+        size = max(1, MAX_HISTOGRAM_BYTES // ((len(self._bins.feature) + 1) * _BYTES_PER_SUM))
+        return [slice(start, start + size) for start in range(0, n_nodes, size)]
+
     def _draw_views(self, random: np.random.Generator) -> list[View]:
         """Draw each tree's features. The draw ignores the other fits, so a model is the same alone or among them."""
         priority = random.random((self._n_classes, self._n_features))
@@ -126,8 +132,6 @@ class Booster:
     def _sum(self, request: Request) -> np.ndarray:
         """One Spark job: the requested histograms over all rows."""
         count, most_bytes = self._partitions, math.prod(request.shape) * _BYTES_PER_SUM
-        if most_bytes > MAX_HISTOGRAM_BYTES:
-            raise TooManyValues(f"Histograms need {most_bytes:,} bytes; fit fewer or shallower models at once.")
         partials = self._state.mapPartitions(partial(sum_nodes, request=request))
         merge = partial(merge_partials, shape=request.shape)
         while count > 1 and count * most_bytes > MAX_COLLECTED_BYTES:

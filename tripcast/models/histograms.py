@@ -12,7 +12,6 @@ import numpy as np
 import pyarrow as pa
 
 from tripcast.models.binning import Bins
-from tripcast.models.blocks import quicken_worker
 from tripcast.models.forest import NO_SPLIT, Forest, descend, finite_entries, margins, pick, softmax
 
 # A block's fields and its scores [model, class, row]. What is cached or broadcast is held in plain tuples,
@@ -85,7 +84,6 @@ def apply_trees(scored: Scored, bins: tuple, splits: np.ndarray, values: np.ndar
 
 def sum_nodes(partition: Iterable[Scored], request: Request) -> Iterator[Partial]:
     """One partial result for all the blocks of a partition."""
-    quicken_worker()
     sums = np.zeros(request.shape, complex)
     for block, scores in partition:
         _add_block(sums, Block(*block), scores, request)
@@ -122,7 +120,8 @@ def _add_roots(sums: np.ndarray, block: Block, view: View, slots: np.ndarray, de
     for k, (rows, bins, sizes) in enumerate(_entries_per_class(block, view)):
         runs = np.cumsum(sizes) - sizes
         for slot, derivative in zip(slots[:, k, 0], derivatives, strict=True):
-            sums[slot, bins] += np.add.reduceat(derivative[k].take(rows), runs)
+            if slot >= 0:
+                sums[slot, bins] += np.add.reduceat(derivative[k].take(rows), runs)
 
 
 def _add_nodes(sums: np.ndarray, block: Block, view: View, offsets: list[np.ndarray], derivatives: list) -> None:
