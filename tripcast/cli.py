@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from tripcast import plans, streaming
 from tripcast.models.destination import Parameters
+from tripcast.models.splitting import Regularisation
 from tripcast.models.tuning import parameter_grid
 from tripcast.session import build_session
 from tripcast.sources.tables import Table
@@ -26,6 +27,8 @@ _OPTION_READERS: dict[str, Callable[[str], Any]] = {
     "first_day": date.fromisoformat,
     "last_day": date.fromisoformat,
     "parameters": lambda text: Parameters(**json.loads(text)),
+    "regularisation": lambda text: Regularisation(**json.loads(text)),
+    "runs": lambda text: [Regularisation(**settings) for settings in json.loads(text)],
     "candidates": lambda text: parameter_grid(**json.loads(text)),
 }
 

@@ -7,30 +7,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.functions.values import sum_if
-from tripcast.models.tuning import FOLDS, Scores
+from tripcast.models.tuning import Scores
 from tripcast.operators.small import collect_at_most
 from tripcast.operators.vocabulary import PAIR, melt
 from tripcast.schemas import LABEL
 from tripcast.session import materialize
 
 
-def cross_validate_columns(folded: DataFrame, columns: Sequence[str]) -> Scores:
+def cross_validate_columns(folded: DataFrame, columns: Sequence[str], n_folds: int) -> Scores:
     """The rule's accuracy for each column and fold of labelled users.
 
     Everything follows from the counts per value, label and fold, so no user is scored on their own. A value
     that the other folds lack falls back on their commonest label.
     """
-    sizes = [f"n_{fold}" for fold in FOLDS]
+    folds = range(n_folds)
+    sizes = [f"n_{fold}" for fold in folds]
     counts = materialize(
         melt(folded, columns, [LABEL, "fold"])
         .groupBy(*PAIR, LABEL)
-        .agg(*(F.count_if(F.col("fold") == fold).alias(sizes[fold]) for fold in FOLDS))
+        .agg(*(F.count_if(F.col("fold") == fold).alias(sizes[fold]) for fold in folds))
     )
     per_label = counts.groupBy(LABEL).agg(*(F.sum(size).alias(size) for size in sizes))
-    fallbacks = per_label.agg(*(_of_majority(LABEL, fold) for fold in FOLDS)).first()
+    fallbacks = per_label.agg(*(_of_majority(LABEL, fold, folds) for fold in folds)).first()
     right = (
-        F.coalesce(_of_majority(size, fold), sum_if(F.col(LABEL) == fallbacks[fold], size)).alias(f"right_{fold}")
-        for fold, size in enumerate(sizes)
+        F.coalesce(_of_majority(size, fold, folds), sum_if(F.col(LABEL) == fallback, size)).alias(f"right_{fold}")
+        for fold, size, fallback in zip(folds, sizes, fallbacks, strict=True)
     )
     per_value = counts.groupBy(*PAIR).agg(*right, *(F.sum(size).alias(size) for size in sizes))
     totals = per_value.groupBy("column_name").agg(*(F.sum(name).alias(name) for name in per_value.columns[2:]))
@@ -40,10 +41,10 @@ def cross_validate_columns(folded: DataFrame, columns: Sequence[str]) -> Scores:
         n_users = found.get(column, {}).get(sizes[fold])
         return Fraction(found[column][f"right_{fold}"], n_users) if n_users else None
 
-    return Scores([[accuracy(column, fold) for fold in FOLDS] for column in columns])
+    return Scores([[accuracy(column, fold) for fold in folds] for column in columns])
 
 
-def _of_majority(column: str, fold: int) -> Column:
+def _of_majority(column: str, fold: int, folds: range) -> Column:
     """Aggregate over labels: `column` of the one that is commonest outside `fold`; null if nobody is outside."""
-    outside = sum(F.col(f"n_{other}") for other in FOLDS if other != fold)
+    outside = sum(F.col(f"n_{other}") for other in folds if other != fold)
     return F.min_by(column, F.when(outside > 0, F.struct(-outside, LABEL)))

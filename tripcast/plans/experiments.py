@@ -1,13 +1,18 @@
 """Studies of the boosted trees: honest scores, what the log adds, how long to boost and what the trees rely on."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripcast.functions.ranking import likeliest_class
 from tripcast.functions.values import ratio
 from tripcast.models.destination import DestinationModel, Parameters
 from tripcast.models.labels import RANKING_COLUMNS, all_classes
 from tripcast.models.metrics import ranking_measures
-from tripcast.models.tuning import FOLDS, N_FOLDS, Folded, grow_saving
+from tripcast.models.splitting import Regularisation
+from tripcast.models.tuning import N_FOLDS, Folded, grow_saving
 from tripcast.operators.activity import active_ids, with_has_activity
 from tripcast.operators.cleaning import FIRST_ACTIVE
 from tripcast.operators.features import ACTIVITY_COLUMNS
@@ -18,17 +23,26 @@ from tripcast.plans.features import MODEL_INPUTS, build_features
 from tripcast.plans.training import train_model
 from tripcast.schemas import LABEL
 from tripcast.session import materialize, new_folder
-from tripcast.sources.inputs import Source, fingerprint, read_table
+from tripcast.sources.inputs import Source, digest, fingerprint, read_table
 from tripcast.sources.tables import Table
 from tripcast.sources.versions import report
 
+# The usual sampling, then another seed, all rows, and all features.
+STABILITY_RUNS = (Regularisation(), Regularisation(seed=1), Regularisation(row_share=1), Regularisation(feature_share=1))
+
 
 def out_of_fold_scores(
-    spark: SparkSession, source: Source, output: str | None = None, *, parameters: Parameters = Parameters()
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    parameters: Parameters = Parameters(),
+    regularisation: Regularisation = Regularisation(),
+    n_folds: int = N_FOLDS,
 ) -> DataFrame:
     """Give every labelled user class probabilities from a model that never saw them, in `<output>/scores`."""
     output = output or new_folder(spark, "out-of-fold")
-    data = _folded_features(spark, source, output)
+    data = _folded_features(spark, source, output, n_folds, regularisation)
     scored = data.score_out_of_fold(parameters)
     is_actual = (F.col("class_index") == F.col("label")).alias("is_actual")
     scores = all_classes(scored, data.labels).select("id", "country", "fold", is_actual, "probability")
@@ -36,14 +50,20 @@ def out_of_fold_scores(
 
 
 def model_ranking_quality(
-    spark: SparkSession, source: Source, output: str | None = None, *, parameters: Parameters = Parameters()
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    parameters: Parameters = Parameters(),
+    regularisation: Regularisation = Regularisation(),
+    n_folds: int = N_FOLDS,
 ) -> DataFrame:
     """Judge the trees' top-five lists out of fold, for users with activity and for those without.
 
     The search tunes for accuracy, but the product is a ranked list, and many users have no log to go by. Returns
     (has_activity, k, hit_rate, ndcg), to be set against the baselines of `ranking_quality`.
     """
-    data = _folded_features(spark, source, output or new_folder(spark, "ranking-quality"))
+    data = _folded_features(spark, source, output or new_folder(spark, "ranking-quality"), n_folds, regularisation)
     scored = with_has_activity(data.score_out_of_fold(parameters), read_table(spark, source, "sessions"))
     return ranking_measures(scored, by=["has_activity"])
 
@@ -55,6 +75,7 @@ def time_holdout_top5(
     *,
     held_out_from: int = 20230101000000,
     parameters: Parameters = Parameters(),
+    regularisation: Regularisation = Regularisation(),
 ) -> DataFrame:
     """Rehearse real use: train on the users first active before `held_out_from`, and rank for the later ones.
 
@@ -68,7 +89,7 @@ def time_holdout_top5(
     if earlier.isEmpty():
         ranked = small_frame(spark, [], f"{RANKING_COLUMNS}, actual string")
     else:
-        model = DestinationModel.fit(earlier, layout, parameters)
+        model = DestinationModel.fit(earlier, layout, parameters, regularisation)
         ranked = model.rank(later).select("id", "rank", "country", "probability", "actual")
     rankings = Table(spark, f"{output}/rankings").replace(ranked)
 
@@ -81,21 +102,27 @@ def time_holdout_top5(
 
 
 def session_feature_ablation(
-    spark: SparkSession, source: Source, output: str | None = None, *, parameters: Parameters = Parameters()
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    parameters: Parameters = Parameters(),
+    regularisation: Regularisation = Regularisation(),
+    n_folds: int = N_FOLDS,
 ) -> DataFrame:
     """Measure what the log adds: cross-validate active users on their own features, their activity, and both."""
-    data = _folded_features(spark, source, output or new_folder(spark, "ablation"))
+    data = _folded_features(spark, source, output or new_folder(spark, "ablation"), n_folds, regularisation)
     active = active_ids(read_table(spark, source, "sessions"))
     data = data._replace(rows=materialize(data.rows.join(active, "id", "left_semi")))
     activity = data.layout.positions_of(ACTIVITY_COLUMNS)
     feature_sets = {"user": sorted(set(range(len(data.layout))) - set(activity)), "activity": activity, "both": None}
-    trials = [(name, fold) for name in feature_sets for fold in FOLDS]
+    trials = [(name, fold) for name in feature_sets for fold in data.folds]
     with data.booster([parameters.as_fit(fold, feature_sets[name]) for name, fold in trials]) as booster:
         forests = booster.grow_to(parameters.n_estimators)
     curves = data.measure([(forest, [fold]) for forest, (_, fold) in zip(forests, trials, strict=True)])
 
     per_fold = data.rows.groupBy("fold", "label").count().groupBy("fold").agg(F.sum("count"), F.max("count"))
-    sizes = {fold: (n, commonest / n) for fold, n, commonest in collect_at_most(per_fold, N_FOLDS, "folds")}
+    sizes = {fold: (n, commonest / n) for fold, n, commonest in collect_at_most(per_fold, n_folds, "folds")}
     results = []
     for trial, (name, fold) in enumerate(trials):
         point = curves.get((trial, parameters.n_estimators)) if len(sizes) > 1 else None
@@ -111,6 +138,8 @@ def boosting_loss_curve(
     output: str | None = None,
     *,
     parameters: Parameters = Parameters(learning_rate=0.1, max_depth=4, n_estimators=50),
+    regularisation: Regularisation = Regularisation(),
+    n_folds: int = N_FOLDS,
 ) -> DataFrame:
     """Follow training and validation log loss as trees are added, to see how many pay off.
 
@@ -118,8 +147,9 @@ def boosting_loss_curve(
     on from there, and finally in `<output>/model`, cut off where the validation loss was lowest.
     """
     output, run = output or new_folder(spark, "loss-curve"), fingerprint(spark, source, MODEL_INPUTS)
-    data = _folded_features(spark, source, output, run)
-    *fitted, validating = FOLDS
+    data = _folded_features(spark, source, output, n_folds, regularisation, run)
+    *fitted, validating = data.folds
+    run = digest(run, regularisation, n_folds)
     [[forest]] = grow_saving(data, [parameters.as_fit(validating)], [parameters.n_estimators], f"{output}/growing", run)
     curves = data.measure([(forest, fitted), (forest, [validating])])
 
@@ -129,17 +159,23 @@ def boosting_loss_curve(
         measures = (valid.log_loss, valid.n_right / valid.n_users) if valid else (None, None)
         points.append((round_no, curves[0, round_no].log_loss, *measures))
     best, *_ = min(points, key=lambda point: point[2] or 0)
-    best_model = DestinationModel(forest.cut(best), data.layout, data.labels, parameters._replace(n_estimators=best))
+    shortened = parameters._replace(n_estimators=best)
+    best_model = DestinationModel(forest.cut(best), data.layout, data.labels, shortened, regularisation)
     best_model.save(spark, f"{output}/model")
     schema = "round_no int, train_loss double, valid_loss double, valid_accuracy double, is_best boolean"
     return small_frame(spark, ((*point, point[0] == best) for point in points), schema)
 
 
 def feature_importance(
-    spark: SparkSession, source: Source, output: str | None = None, *, parameters: Parameters = Parameters()
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    parameters: Parameters = Parameters(),
+    regularisation: Regularisation = Regularisation(),
 ) -> DataFrame:
     """Rank every feature that a training user has by its share of the improvement made by the trees' splits."""
-    features, model = train_model(spark, source, output or new_folder(spark, "importance"), parameters)
+    features, model = train_model(spark, source, output or new_folder(spark, "importance"), parameters, regularisation)
     (n_splits, importance), names = model.split_statistics(), model.layout.names
     positions = used_positions(labelled(features.rows), features.layout)
     ranked = sorted(positions, key=lambda position: (-importance[position], names[position]))
@@ -147,6 +183,55 @@ def feature_importance(
     return small_frame(spark, rows, "feature string, n_splits bigint, importance double, rank int")
 
 
-def _folded_features(spark: SparkSession, source: Source, output: str, run: str | None = None) -> Folded:
+def training_stability(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    parameters: Parameters = Parameters(),
+    runs: Sequence[Regularisation] = STABILITY_RUNS,
+    n_folds: int = 5,
+) -> DataFrame:
+    """Measure how far out-of-fold predictions move with only the seed or the sampling, to tell gains from chance.
+
+    Returns one row per run and fold. `agreement` is the share of users whose likeliest class is the first run's,
+    and `shift` the mean total variation between a user's probabilities and the first run's.
+    """
+    data = _folded_features(spark, source, output or new_folder(spark, "stability"), n_folds, runs[0])
+    scored = [data._replace(regularisation=sampling).score_out_of_fold(parameters) for sampling in runs]
+    stacked = reduce(DataFrame.union, (rows.withColumn("run", F.lit(run)) for run, rows in enumerate(scored)))
+    own, first = F.col("probabilities"), F.col("first")
+    moved = F.aggregate(F.zip_with(own, first, lambda p, q: F.abs(p - q)), F.lit(0.0), lambda total, gap: total + gap)
+    measures = (
+        stacked.join(scored[0].select("id", own.alias("first")), "id")
+        .groupBy("run", "fold")
+        .agg(
+            F.count("*"),
+            F.avg((likeliest_class(own) == F.col("label")).cast("double")),
+            F.avg((likeliest_class(own) == likeliest_class(first)).cast("double")),
+            F.avg(moved / 2),
+        )
+    )
+    found = {(run, fold): rest for run, fold, *rest in collect_at_most(measures, len(runs) * n_folds, "folds")}
+
+    def row(run: int, fold: int) -> tuple:
+        n_users, *figures = found.get((run, fold), [0])
+        had_both_sides = n_users and len(found) > len(runs)
+        sampling = runs[run].row_share, runs[run].feature_share, runs[run].seed
+        return run, fold, *sampling, n_users, *(figures if had_both_sides else [None] * 3)
+
+    schema = """run int, fold int, row_sampling double, feature_sampling double, seed int, n_users bigint,
+        accuracy double, agreement double, shift double"""
+    return small_frame(spark, (row(run, fold) for run in range(len(runs)) for fold in data.folds), schema)
+
+
+def _folded_features(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    n_folds: int,
+    regularisation: Regularisation,
+    run: str | None = None,
+) -> Folded:
     rows, layout = build_features(spark, source, output, run)
-    return Folded.of(labelled(rows), layout)
+    return Folded.of(labelled(rows), layout, n_folds, regularisation)
