@@ -1,5 +1,7 @@
 """Tuning, training, scoring and the studies, on users whose destination follows a planted rule."""
 
+from datetime import datetime
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,8 +11,9 @@ from tests.support import Stop, action, assert_same_rows, deliver, event, rows_o
 from tripcast.models import linear, tuning
 from tripcast.models.boosting import Booster
 from tripcast.models.destination import DestinationModel, Parameters
+from tripcast.models.splitting import Regularisation
 from tripcast.operators.splits import to_score
-from tripcast.plans import experiments, scoring, training
+from tripcast.plans import experiments, lifecycle, scoring, training
 from tripcast.plans.incremental import rescore_active_users
 from tripcast.sources.inputs import read_table
 from tripcast.sources.submission import read_submission
@@ -161,6 +164,86 @@ def test_only_users_with_new_activity_are_scored_again(spark, inputs, output, fi
     assert_same_rows(rescored, together.where("id = 'blank'").drop("class_index"))
 
 
+def test_one_new_event_rescores_one_user(spark, inputs, output, model_path):
+    feed = [event(n, "2023-10-01", action(str(N_TRAIN + n))) for n in range(11)]
+    rescore_active_users(spark, deliver(inputs, **planted_tables(), session_feed=feed[:10]), output, model_path=model_path)
+
+    found = rescore_active_users(spark, deliver(inputs, session_feed=feed[9:]), output)
+
+    written = spark.read.parquet(Table(spark, f"{output}/rankings").folders()[-1])
+    assert first_choices(written).keys() == {str(N_TRAIN + 10)}
+    assert len(first_choices(found.where("rescored"))) == 11
+
+
+def test_other_options_are_used_and_saved_instead_of_resuming_the_earlier_search(spark, source, output):
+    sampling = Regularisation(row_share=1, feature_share=1, seed=7)
+    training.grid_search_cv(spark, source, output, candidates=CANDIDATES[:1])
+
+    options = {"regularisation": sampling, "n_folds": 2, "age_bounds": (30, 40)}
+    found = training.grid_search_cv(spark, source, output, candidates=CANDIDATES[:1], **options)
+
+    model = DestinationModel.load(spark, f"{output}/model")
+    assert found.columns[4:] == ["accuracy_0", "accuracy_1", "mean_accuracy", "is_best"]
+    assert (model.regularisation, model.layout.features[0].bounds) == (sampling, [30, 40])
+    assert model.forest.cover[0, 0, 0] == (N_TRAIN + 1) * 2 * 0.25 * 0.75 and not model.split_statistics()[0][0]
+
+
+def test_a_further_column_is_learned_and_used_by_batch_and_stream_scoring(spark, tmp_path, output):
+    for name, numbers in {"train_users": range(60), "test_users": range(60, 63)}.items():
+        users = [user(str(n), country_destination=destination(n), **{"hint.1": n % 3}) for n in numbers]
+        pd.DataFrame(users).assign(date_first_booking="").to_parquet(tmp_path / f"{name}.parquet")
+    source = deliver(tmp_path, sessions=[])
+    training.train_boosted_multiclass(spark, source, output, parameters=QUICK)
+
+    streamed = stream_score_users(spark, source, output)
+
+    assert first_choices(streamed) == {str(n): destination(n) for n in range(60, 63)}
+    batch = scoring.predict_proba(spark, source, model_path=f"{output}/model")
+    assert_same_rows(streamed.drop("rank"), batch.drop("class_index"))
+
+
+def test_walking_the_exported_nodes_gives_the_models_counts_and_probabilities(spark, source, finished_run, model_path):
+    nodes = {row[:3]: row for row in lifecycle.export_trees(spark, source, model_path=model_path).collect()}
+
+    visits, scores = dict.fromkeys(nodes, 0), {}
+    for person in Table(spark, f"{finished_run[0]}/wide").read().collect():
+        for country, round_no, node in [key for key in nodes if key[2] == 1]:
+            while node:
+                reached = nodes[country, round_no, node]
+                visits[reached[:3]] += person.split == "train"
+                node = reached.feature and 2 * node + (person[reached.feature] > reached.threshold)
+            if person.id == "301":
+                scores[country] = scores.get(country, 0) + reached.leaf_value
+    assert visits == {key: row.n_users for key, row in nodes.items()}
+    odds = np.exp(pd.Series(scores))
+    expected = dict(rows_of(finished_run[1].where("id = '301'").select("country", "probability")))
+    assert (odds / odds.sum()).to_dict() == pytest.approx(expected, abs=1e-6)
+
+
+@pytest.mark.parametrize("relabelled", [range(0), range(2, N_TRAIN, 3)], ids=["nothing new", "a new destination"])
+def test_a_retrained_model_is_put_to_use_only_if_it_is_better(spark, inputs, output, relabelled):
+    tables, made = planted_tables(), {"updated_at": datetime(2023, 10, 1), "country_destination": "ZZ"}
+    updates = [{"update_id": n, **tables["train_users"][n], **made} for n in relabelled]
+    source = deliver(inputs, **tables, user_updates=updates, session_feed=[])
+
+    found = lifecycle.retrain_and_promote(spark, source, output, parameters=QUICK._replace(n_estimators=2)).toPandas()
+
+    assert set(found.id) == {str(n) for n in range(201, N_TRAIN)} and set(found.promoted) == {bool(relabelled)}
+    assert list(found.p_old == 0) == list(found.actual == "ZZ")
+    in_use, old = (DestinationModel.load(spark, f"{output}/{name}") for name in ("model", "old_model"))
+    assert ("ZZ" in in_use.labels) == bool(relabelled) and "ZZ" not in old.labels
+    assert load_document(spark, f"{output}/report")["new_loss"] == pytest.approx(-np.log(found.p_new).mean())
+
+
+def test_only_another_seed_moves_the_predictions(spark, source):
+    runs = [Regularisation(), Regularisation(), Regularisation(seed=1)]
+
+    found = experiments.training_stability(spark, source, parameters=QUICK, runs=runs, n_folds=2).toPandas()
+
+    assert list(found.n_users) == [151, 150] * 3 and (found.accuracy > 0.6).all()
+    assert list(found["shift"] > 0) == list(found.seed == 1) and (found.agreement[:4] == 1).all()
+
+
 def test_streamed_users_get_the_batch_rankings_once(spark, inputs, output, finished_run, model_path):
     tables = planted_tables()
     signups = tables.pop("test_users")

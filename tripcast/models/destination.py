@@ -1,6 +1,6 @@
 """The destination model: boosted trees with everything that scoring needs, saved and loaded as one."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any, NamedTuple, Self
 
@@ -18,6 +18,8 @@ from tripcast.operators.layout import Layout
 from tripcast.sources import files
 from tripcast.sources.versions import Version, current_version, publishing
 
+NODE_COLUMNS = "cell bigint, country string, round_no int, node int, feature string, threshold double, leaf_value double"
+
 
 class Parameters(NamedTuple):
     """The parameters that are worth tuning, in name order. The defaults are those of routine retraining."""
@@ -92,6 +94,18 @@ class DestinationModel:
         gains = np.bincount(features, self.forest.gain[is_split], size)
         return np.bincount(features, minlength=size), gains / (gains.sum() or 1.0)
 
+    def nodes(self) -> Iterator[tuple]:
+        """The `NODE_COLUMNS` of every node. The root is 1, and node n has the children 2n and, above, 2n + 1."""
+        forest, names = self.forest, self.layout.names
+        for cell, at in enumerate(np.ndindex(forest.feature.shape)):
+            round_index, class_index, node = at
+            if node == 0 or forest.feature[round_index, class_index, (node - 1) // 2] != NO_SPLIT:
+                place = cell, self.labels[class_index], round_index + 1, node + 1
+                if forest.feature[at] == NO_SPLIT:
+                    yield *place, None, None, float(forest.value[at])
+                else:
+                    yield *place, names[forest.feature[at]], float(forest.threshold[at]), None
+
 
 def write_forests(spark: SparkSession, path: str, forests: Sequence[Forest], **notes: Any) -> None:
     """Publish forests as one Parquet file with a row per node; the manifest holds their shapes and the notes."""

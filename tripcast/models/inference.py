@@ -88,6 +88,22 @@ def learning_curves(rows: DataFrame, trials: Sequence[tuple[Forest, Collection[i
     )
 
 
+def node_visits(rows: DataFrame, forest: Forest) -> DataFrame:
+    """(cell, n_users): how many of the rows reach each node, named by its flat index in the forest's fields."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        visits = np.zeros(forest.feature.shape, np.int64)
+        for batch in batches:
+            for of_round, leaf in zip(visits, leaves(forest, batch[FEATURES]), strict=True):
+                of_round += [np.bincount(reached, minlength=of_round.shape[1]) for reached in leaf]
+        for node in reversed(range(2**forest.depth - 1)):
+            visits[..., node] = visits[..., 2 * node + 1] + visits[..., 2 * node + 2]
+        yield pa.record_batch({"cell": np.flatnonzero(visits), "n_users": visits[visits > 0]})
+
+    partial_counts = rows.select(FEATURES).mapInArrow(count, "cell bigint, n_users bigint")
+    return partial_counts.groupBy("cell").agg(F.sum("n_users").alias("n_users"))
+
+
 def _round_sums(forest: Forest, batch: pa.RecordBatch) -> Iterator[dict]:
     label = batch["label"].to_numpy()
     for round_no, scores in enumerate(staged_margins(forest, batch[FEATURES])):

@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from tripcast.functions.values import constant_array, present, ratio, sum_if
 from tripcast.operators.activity import action_counts, action_values
 from tripcast.operators.layout import COUNT, Layout
+from tripcast.operators.pruning import KEPT, judge_features
+from tripcast.operators.small import small_frame
 from tripcast.operators.statistics import correlations, describe_vectors
-from tripcast.operators.vectors import pack
+from tripcast.operators.vectors import FEATURES, pack, realign
 from tripcast.operators.vocabulary import PAIR, melt
 from tripcast.plans.features import build_features
 from tripcast.schemas import ACTION_COLUMNS, CATEGORIES, LABEL, TEST, TRAIN
 from tripcast.session import materialize, new_folder
+from tripcast.sources.feature_tables import FeatureSet
 from tripcast.sources.inputs import Source, read_table, read_users
 
 
@@ -22,6 +25,25 @@ def feature_summary(spark: SparkSession, source: Source, output: str | None = No
     return described.withColumn("position", layout.name_at(F.col("position"))).withColumnRenamed("position", "feature")
 
 
+def prune_features(
+    spark: SparkSession, source: Source, output: str | None = None, *, min_percent: float = 1
+) -> DataFrame:
+    """Narrow the feature table by dropping constant, duplicate and rare columns, and give the reason for each.
+
+    A feature is rare if fewer than `min_percent` of the labelled users have it. The others go to `<output>/wide`
+    and `<output>/layout`, in the order of their names, which `position` numbers.
+    """
+    output = output or new_folder(spark, "pruned-features")
+    rows, layout = build_features(spark, source, output)
+    verdicts = judge_features(rows, layout, min_percent)
+    kept = Layout(found.feature for found in verdicts if found.verdict == KEPT)
+    FeatureSet(rows.withColumn(FEATURES, realign(F.col(FEATURES), layout, kept)), kept).save_wide(f"{output}/wide")
+    kept.save(spark, f"{output}/layout")
+    positions = {name: position for position, name in enumerate(kept.names)}
+    listed = ((feature.name, *findings, positions.get(feature.name)) for feature, *findings in verdicts)
+    return small_frame(spark, listed, "feature string, n_nonzero bigint, verdict string, same_as string, position int")
+
+
 def category_label_association(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how strongly each user category is tied to the destination, by chi-square and Cramér's V."""
     users = read_table(spark, source, "train_users")
@@ -51,6 +73,8 @@ def category_label_association(spark: SparkSession, source: Source) -> DataFrame
 
 def count_feature_correlation(spark: SparkSession, source: Source, *, at_least: float = 0.8) -> DataFrame:
     """Find pairs of activity counts that say nearly the same thing, by Pearson's r of ln(1 + count) over users."""
+    if at_least <= 0:
+        raise ValueError("at_least must be above 0, because counts that no user has together are not compared.")
     log = read_table(spark, source, "sessions").where(present("user_id"))
     layout = Layout.fit(action_values(log).distinct(), dict.fromkeys(ACTION_COLUMNS, COUNT))
     amounts = materialize(pack(action_counts(log).withColumn("amount", F.log1p("amount")), "id", layout))
