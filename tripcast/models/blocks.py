@@ -4,7 +4,7 @@ import pickle
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 
 from tripcast.session import use_shared_checkpoints
@@ -25,3 +25,9 @@ def cached_blocks(rows: DataFrame, pack: Callable[[pa.RecordBatch], tuple]) -> R
     blocks = rows.mapInArrow(serialise, "block binary").rdd.map(lambda row: pickle.loads(row.block))
     blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
     return blocks
+
+
+def serialised_once(function: Callable) -> Callable:
+    """The function for use in many passes. Serialising it with all that it calls takes longer than a short pass."""
+    serialised = cloudpickle.dumps(function)
+    return lambda *arguments, **options: pickle.loads(serialised)(*arguments, **options)

@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.models.binning import fit_bins
-from tripcast.models.blocks import cached_blocks
+from tripcast.models.blocks import cached_blocks, serialised_once
 from tripcast.models.forest import Forest
-from tripcast.models.histograms import Request, View, add_partials, apply_trees, merge_partials, pack_block, sum_nodes
+from tripcast.models.histograms import Draw, add_partials, apply_trees, merge_partials, pack_block, sum_nodes
 from tripcast.models.splitting import Fit, GrowingTrees, Regularisation
 from tripcast.operators.vectors import FEATURES
 
@@ -67,9 +67,10 @@ class Booster:
         fold = F.col("fold") if "fold" in rows.columns else F.lit(0)
         seed = F.xxhash64("id").alias("seed")
         narrow = rows.select(seed, F.col("label").cast("short"), fold.cast("short").alias("fold"), FEATURES)
-        pack = partial(pack_block, bins=self._bins, forests=self.forests)
+        pack = partial(pack_block, bins=self._bins, forests=self.forests, draw=tuple(self._draw()))
         self._state = cached_blocks(narrow.repartition(self._partitions, "seed"), pack)
-        self._previous = None
+        self._previous, self._broadcasts = None, []
+        self._sum_nodes, self._apply_trees = serialised_once(sum_nodes), serialised_once(apply_trees)
 
     def __enter__(self) -> Self:
         return self
@@ -77,31 +78,29 @@ class Booster:
     def __exit__(self, *_) -> None:
         self._release_previous()
         self._state.unpersist()
+        self._release_broadcasts(keep=0)
 
     def grow_to(self, rounds: int) -> list[Forest]:
         """Add boosting rounds until every model has `rounds` of them."""
         while self.forests[0].rounds < rounds:
-            trees = self._grow_round(self.forests[0].rounds)
+            trees = self._grow_round()
             self.forests = [old.followed_by(new) for old, new in zip(self.forests, trees.as_forests(), strict=True)]
             self._advance(trees)
         return self.forests
 
-    def _grow_round(self, round_index: int) -> GrowingTrees:
+    def _grow_round(self) -> GrowingTrees:
         trees = GrowingTrees(self._fits, self._n_classes, self._bins, self._regularisation)
-        random = np.random.default_rng([self._regularisation.seed, round_index])
-        row_salt = random.integers(2**64, dtype=np.uint64)
-        ask = partial(Request, self._bins, self._draw_views(random), row_salt, self._regularisation.row_share)
 
         def grow(nodes: np.ndarray, sums: np.ndarray, level: int) -> None:
             parents, lighter, heavier = trees.split_nodes(nodes, sums, level)
             for part in self._parts(len(parents)):
                 # Only the lighter child of each split is summed; its sibling is what remains of the parent.
-                summed = self._sum(ask(level, trees.split, trees.slots_for(lighter[part])))
+                summed = self._sum(trees, lighter[part], level)
                 children = np.append(lighter[part], heavier[part])
                 grow(children, np.vstack([summed, sums[parents[part]] - summed]), level + 1)
 
         for roots in (trees.roots()[part] for part in self._parts(len(trees.roots()))):
-            of_roots = self._sum(ask(0, trees.split, trees.slots_for(roots)))
+            of_roots = self._sum(trees, roots, 0)
             trees.set_totals(roots, of_roots[:, -1])
             if trees.depth and len(self._bins.feature):
                 grow(roots, of_roots, 1)
@@ -113,8 +112,10 @@ class Booster:
         size = max(1, MAX_HISTOGRAM_BYTES // ((len(self._bins.feature) + 1) * _BYTES_PER_SUM))
         return [slice(start, start + size) for start in range(0, n_nodes, size)]
 
-    def _draw_views(self, random: np.random.Generator) -> list[View]:
-        """Draw each tree's features. The draw ignores the other fits, so a model is the same alone or among them."""
+    def _draw(self) -> Draw:
+        """Draw the next trees' rows and features, ignoring the other fits: a model is the same alone or among them."""
+        random = np.random.default_rng([self._regularisation.seed, self.forests[0].rounds])
+        row_salt = random.integers(2**64, dtype=np.uint64)
         priority = random.random((self._n_classes, self._n_features))
         groups = defaultdict(list)
         for model, fit in enumerate(self._fits):
@@ -126,25 +127,30 @@ class Booster:
             drawn = np.zeros(priority.shape, bool)
             np.put_along_axis(drawn, usable[priority[:, usable].argsort(axis=1)[:, :n_drawn]], True, axis=1)
             with_totals = np.column_stack([drawn[:, self._bins.feature], np.ones(self._n_classes, bool)])
-            views.append(View(models, held_out, with_totals))
-        return views
-
-    def _sum(self, request: Request) -> np.ndarray:
-        """One Spark job: the requested histograms over all rows."""
-        count, most_bytes = self._partitions, math.prod(request.shape) * _BYTES_PER_SUM
-        partials = self._state.mapPartitions(partial(sum_nodes, request=request))
-        merge = partial(merge_partials, shape=request.shape)
+            views.append((models, held_out, with_totals))
+        return Draw(views, row_salt, self._regularisation.row_share)
+
+    def _sum(self, trees: GrowingTrees, nodes: np.ndarray, level: int) -> np.ndarray:
+        """One Spark job: the histograms of some nodes of a level over all rows, with the totals as a last bin."""
+        shape = len(nodes), len(self._bins.feature) + 1
+        count, most_bytes = self._partitions, math.prod(shape) * _BYTES_PER_SUM
+        request = {"bins": tuple(self._bins), "level": level, "splits": trees.split, "slots": trees.slots_for(nodes)}
+        partials = self._state.mapPartitions(partial(self._sum_nodes, **request))
         while count > 1 and count * most_bytes > MAX_COLLECTED_BYTES:
             count = math.ceil(count / MERGE_FAN_IN)
-            partials = partials.repartition(count).mapPartitions(merge)
-        return add_partials(partials.collect(), request.shape)
+            partials = partials.repartition(count).mapPartitions(partial(merge_partials, shape=shape))
+        return add_partials(partials.collect(), shape)
 
     def _advance(self, trees: GrowingTrees) -> None:
         """Add the trees to the scores. The next pass computes that, so the old scores are kept until after it."""
         self._release_previous()
+        # Lost blocks are computed again from the last checkpoint, which needs only the trees since then.
+        self._release_broadcasts(keep=CHECKPOINT_EVERY)
         # In the closure, these trees would be sent again with every pass until the next checkpoint.
-        shared = self._state.context.broadcast((tuple(self._bins), trees.split, trees.value))
-        advanced = self._state.map(lambda scored: apply_trees(scored, *shared.value))
+        shared = self._state.context.broadcast((tuple(self._bins), trees.split, trees.value, tuple(self._draw())))
+        self._broadcasts.append(shared)
+        apply = self._apply_trees
+        advanced = self._state.map(lambda scored: apply(scored, *shared.value))
         self._previous, self._state = self._state, advanced.persist(StorageLevel.MEMORY_AND_DISK)
         if self.forests[0].rounds % CHECKPOINT_EVERY == 0:
             self._state.checkpoint()
@@ -153,6 +159,10 @@ class Booster:
         if self._previous is not None:
             self._previous.unpersist()
 
+    def _release_broadcasts(self, keep: int) -> None:
+        while len(self._broadcasts) > keep:
+            self._broadcasts.pop(0).unpersist()
+
 
 def _partitions_for(n_scores: int, rows: DataFrame) -> int:
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -14,9 +14,9 @@ import pyarrow as pa
 from tripcast.models.binning import Bins
 from tripcast.models.forest import NO_SPLIT, Forest, descend, finite_entries, margins, pick, softmax
 
-# A block's fields and its scores [model, class, row]. What is cached or broadcast is held in plain tuples,
-# which an executor can read without this package.
-Scored = tuple[tuple, np.ndarray]
+# A block's fields, its scores [model, class, row] and its samples for the coming boosting round. What is cached
+# or broadcast is held in plain tuples, which an executor can read without this package.
+Scored = tuple[tuple, np.ndarray, list[tuple]]
 
 # The non-zero cells of some histograms, and their sums in steps of the grid.
 Partial = tuple[np.ndarray, np.ndarray]
@@ -37,32 +37,28 @@ class Block(NamedTuple):
     starts: np.ndarray
 
 
-class View(NamedTuple):
-    """Models that see the same rows and, class by class, the same `bins` [class, bin] in this boosting round."""
+class Draw(NamedTuple):
+    """The random choices of one boosting round.
 
-    models: list[int]
-    held_out: int | None
-    bins: np.ndarray
-
-
-class Request(NamedTuple):
-    """One pass over the rows: the trees so far, and the histogram (`slots`, -1 for none) that each node fills."""
+    Each of the `views` is (models, held-out fold, bins): models that see the same rows and, class by class, the
+    same bins [class, bin].
+    """
 
-    bins: Bins
-    views: list[View]
+    views: list[tuple[list[int], int | None, np.ndarray]]
     row_salt: np.uint64
     row_share: float
-    level: int
-    splits: np.ndarray
-    slots: np.ndarray
 
-    @property
-    def shape(self) -> tuple[int, int]:
-        """Histograms by bins, the totals included."""
-        return int(self.slots.max()) + 1, len(self.bins.feature) + 1
 
+class Sample(NamedTuple):
+    """A view's rows of a block with their derivatives [model, class, row], computed once for all levels."""
 
-def pack_block(batch: pa.RecordBatch, bins: Bins, forests: Sequence[Forest]) -> Scored:
+    models: list[int]
+    bins: np.ndarray
+    block: tuple
+    derivatives: np.ndarray
+
+
+def pack_block(batch: pa.RecordBatch, bins: Bins, forests: Sequence[Forest], draw: tuple) -> Scored:
     """Turn (seed, label, fold, features) rows into a block, with its scores under the given forests."""
     # NumPy orders complex numbers by their real part first, so one search finds the bins of all features.
     edges = bins.feature + 1j * bins.upper
@@ -72,21 +68,36 @@ def pack_block(batch: pa.RecordBatch, bins: Bins, forests: Sequence[Forest]) ->
     order = np.argsort(binned.astype(np.min_scalar_type(len(edges))), kind="stable")
     starts = np.searchsorted(binned[order], np.arange(len(edges) + 2))
     block = (*(batch[name].to_numpy() for name in ("seed", "label", "fold")), row[order], starts)
-    return block, np.stack([margins(forest, batch["features"]) for forest in forests])
+    return _with_samples(block, np.stack([margins(forest, batch["features"]) for forest in forests]), Draw(*draw))
 
 
-def apply_trees(scored: Scored, bins: tuple, splits: np.ndarray, values: np.ndarray) -> Scored:
-    """The block with one more boosting round's trees added to its scores."""
-    block, scores = scored
+def apply_trees(scored: Scored, bins: tuple, splits: np.ndarray, values: np.ndarray, draw: tuple) -> Scored:
+    """The block with one more boosting round's trees added to its scores, and sampled for the next."""
+    block, scores, _ = scored
     reached = _route(Block(*block), Bins(*bins), splits, splits.shape[-1].bit_length() - 1)
-    return block, scores + np.stack([pick(*model) for model in zip(values, reached, strict=True)])
-
-
-def sum_nodes(partition: Iterable[Scored], request: Request) -> Iterator[Partial]:
-    """One partial result for all the blocks of a partition."""
-    sums = np.zeros(request.shape, complex)
-    for block, scores in partition:
-        _add_block(sums, Block(*block), scores, request)
+    steps = np.stack([pick(*model) for model in zip(values, reached, strict=True)])
+    return _with_samples(block, scores + steps, Draw(*draw))
+
+
+def sum_nodes(
+    partition: Iterable[Scored], bins: tuple, level: int, splits: np.ndarray, slots: np.ndarray
+) -> Iterator[Partial]:
+    """One partial result for all the blocks of a partition. `slots` names each node's histogram, or -1 for none."""
+    bins = Bins(*bins)
+    sums, wanted = np.zeros((slots.max() + 1, len(bins.feature) + 1), complex), (slots >= 0).any(axis=2)
+    for sample in (Sample(*fields) for _, _, samples in partition for fields in samples):
+        if not (growing := np.flatnonzero(wanted[sample.models].any(axis=1))).size:
+            continue
+        block, models = Block(*sample.block), np.take(sample.models, growing)
+        reached, all_sizes = _route(block, bins, splits[models], level), np.diff(block.starts)
+        for k, allowed in enumerate(sample.bins & (all_sizes > 0)):
+            entries = block.rows[np.repeat(allowed, all_sizes)].astype(np.intp), np.flatnonzero(allowed)
+            trees = [
+                (slots[model, k], nodes[k], sample.derivatives[number, k].astype(complex))
+                for number, model, nodes in zip(growing, models, reached, strict=True)
+                if wanted[model, k]
+            ]
+            (_add_nodes if level else _add_roots)(sums, *entries, all_sizes[allowed], trees)
     yield _sparse(sums)
 
 
@@ -102,43 +113,32 @@ def add_partials(partials: Iterable[Partial], shape: tuple[int, int]) -> np.ndar
     return sums
 
 
-def _add_block(sums: np.ndarray, block: Block, scores: np.ndarray, request: Request) -> None:
-    sampled = _uniform(block.seed, request.row_salt) < request.row_share
-    for view in request.views:
-        chosen = sampled if view.held_out is None else sampled & (block.fold != view.held_out)
-        part, slots = _subset(block, chosen), request.slots[view.models]
-        derivatives = [_derivatives(scores[model].compress(chosen, axis=1), part.label) for model in view.models]
-        if request.level == 0:
-            _add_roots(sums, part, view, slots, derivatives)
-        else:
-            reached = _route(part, request.bins, request.splits[view.models], request.level)
-            _add_nodes(sums, part, view, list(map(pick, slots * np.intp(sums.shape[1]), reached)), derivatives)
+def _with_samples(fields: tuple, scores: np.ndarray, draw: Draw) -> Scored:
+    block, samples = Block(*fields), []
+    drawn = _uniform(block.seed, draw.row_salt) < draw.row_share
+    for models, held_out, bins in draw.views:
+        chosen = drawn if held_out is None else drawn & (block.fold != held_out)
+        part = _subset(block, chosen)
+        derivatives = [_derivatives(scores[model].compress(chosen, axis=1), part.label) for model in models]
+        samples.append((models, bins, tuple(part), np.array(derivatives, np.complex64)))
+    return fields, scores, samples
 
 
-def _add_roots(sums: np.ndarray, block: Block, view: View, slots: np.ndarray, derivatives: list[np.ndarray]) -> None:
+def _add_roots(sums: np.ndarray, rows: np.ndarray, bins: np.ndarray, sizes: np.ndarray, trees: list[tuple]) -> None:
     """Every row is in the root, so a bin's sum is that of one run of entries."""
-    for k, (rows, bins, sizes) in enumerate(_entries_per_class(block, view)):
-        runs = np.cumsum(sizes) - sizes
-        for slot, derivative in zip(slots[:, k, 0], derivatives, strict=True):
-            if slot >= 0:
-                sums[slot, bins] += np.add.reduceat(derivative[k].take(rows), runs)
-
-
-def _add_nodes(sums: np.ndarray, block: Block, view: View, offsets: list[np.ndarray], derivatives: list) -> None:
-    """`offsets` holds, per model, class and row, where the row's histogram starts; it is negative for none."""
-    for k, (rows, bins, sizes) in enumerate(_entries_per_class(block, view)):
-        bin_of_entry = np.repeat(bins.astype(np.int32), sizes)
-        for offset, derivative in zip(offsets, derivatives, strict=True):
-            wanted = np.flatnonzero((offset[k] >= 0).take(rows))
-            hits = rows.take(wanted)
-            np.add.at(sums.reshape(-1), offset[k].take(hits) + bin_of_entry.take(wanted), derivative[k].take(hits))
+    runs = np.cumsum(sizes) - sizes
+    for slots, _, derivatives in trees:
+        sums[slots[0], bins] += np.add.reduceat(derivatives.take(rows), runs)
 
 
-def _entries_per_class(block: Block, view: View) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The rows of the non-empty bins that each class's tree may use, then those bins and their sizes."""
-    sizes = np.diff(block.starts)
-    for allowed in view.bins & (sizes > 0):
-        yield block.rows[np.repeat(allowed, sizes)], np.flatnonzero(allowed), sizes[allowed]
+def _add_nodes(sums: np.ndarray, rows: np.ndarray, bins: np.ndarray, sizes: np.ndarray, trees: list[tuple]) -> None:
+    """Add the `rows` of some `bins`, which have these `sizes`, to the histograms of the nodes that they reached."""
+    bin_of_entry = np.repeat(bins, sizes)
+    for slots, reached, derivatives in trees:
+        offsets = (slots * np.intp(sums.shape[1])).take(reached)
+        wanted = np.flatnonzero((offsets >= 0).take(rows))
+        hits = rows.take(wanted)
+        np.add.at(sums.reshape(-1), offsets.take(hits) + bin_of_entry.take(wanted), derivatives.take(hits))
 
 
 def _derivatives(scores: np.ndarray, label: np.ndarray) -> np.ndarray:
@@ -152,7 +152,7 @@ def _derivatives(scores: np.ndarray, label: np.ndarray) -> np.ndarray:
 
 def _subset(block: Block, chosen: np.ndarray) -> Block:
     kept = np.flatnonzero(chosen.take(block.rows))
-    rows = (np.cumsum(chosen) - 1).take(block.rows.take(kept))
+    rows = (np.cumsum(chosen) - 1).astype(block.rows.dtype).take(block.rows.take(kept))
     return Block(block.seed[chosen], block.label[chosen], block.fold[chosen], rows, np.searchsorted(kept, block.starts))
 
 
