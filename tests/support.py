@@ -116,7 +116,8 @@ def counting_scans(spark: SparkSession, n_rows: int) -> Iterator[list[int]]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     ran = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    stages += [stage for stage in filter(tracker.getStageInfo, ran) if store.lastStageAttempt(stage).inputRecords() >= n_rows]
+    recorded = filter(tracker.getStageInfo, ran)
+    stages += [stage for stage in recorded if store.lastStageAttempt(stage).inputRecords() >= n_rows]
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:

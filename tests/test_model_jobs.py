@@ -166,7 +166,8 @@ def test_only_users_with_new_activity_are_scored_again(spark, inputs, output, fi
 
 def test_one_new_event_rescores_one_user(spark, inputs, output, model_path):
     feed = [event(n, "2023-10-01", action(str(N_TRAIN + n))) for n in range(11)]
-    rescore_active_users(spark, deliver(inputs, **planted_tables(), session_feed=feed[:10]), output, model_path=model_path)
+    source = deliver(inputs, **planted_tables(), session_feed=feed[:10])
+    rescore_active_users(spark, source, output, model_path=model_path)
 
     found = rescore_active_users(spark, deliver(inputs, session_feed=feed[9:]), output)
 

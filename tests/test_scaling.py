@@ -48,7 +48,8 @@ def test_the_log_is_summed_before_its_only_shuffle(spark, sample):
 
 
 @pytest.mark.parametrize(
-    ("job", "n_scans"), [(feature_table, 1), (session_features, 1), (feature_table_active, 1), (user_activity_summary, 2)]
+    ("job", "n_scans"),
+    [(feature_table, 1), (session_features, 1), (feature_table_active, 1), (user_activity_summary, 2)],
 )
 def test_how_often_a_whole_job_scans_the_log(spark, inputs, job, n_scans):
     source = deliver(inputs, train_users=[user("a")], test_users=[], sessions=[action("a")] * 1_000)

@@ -148,7 +148,11 @@ REPORTS = {
     ),
     "destination_shares": (
         "true",
-        [("NBK", 2, 0.5, 1, False, None, None), ("QR", 0, 0.0, 3, True, 900.0, "vor"), ("XU", 2, 0.5, 1, True, 0.0, "qan")],
+        [
+            ("NBK", 2, 0.5, 1, False, None, None),
+            ("QR", 0, 0.0, 3, True, 900.0, "vor"),
+            ("XU", 2, 0.5, 1, True, 0.0, "qan"),
+        ],
     ),
     "destination_by_category": (
         "column_name = 'gender'",
@@ -322,7 +326,8 @@ def test_point_in_time_features(spark, source, output):
             (4, "none", "", 0.0),
         ],
     )
-    wide = stored_table(spark, f"{output}/wide").select(["update_id", "country_destination", "action_show", "primary_secs"])
+    columns = ["update_id", "country_destination", "action_show", "primary_secs"]
+    wide = stored_table(spark, f"{output}/wide").select(columns)
     assert_rows(wide, [(1, "XU", 1, 0.0), (2, "XU", 2, 2.0), (3, "QR", 2, 9.0), (4, "XU", 0, 0.0)])
 
 

@@ -18,7 +18,9 @@ from tripcast.operators.layout import Layout
 from tripcast.sources import files
 from tripcast.sources.versions import Version, current_version, publishing
 
-NODE_COLUMNS = "cell bigint, country string, round_no int, node int, feature string, threshold double, leaf_value double"
+NODE_COLUMNS = (
+    "cell bigint, country string, round_no int, node int, feature string, threshold double, leaf_value double"
+)
 
 
 class Parameters(NamedTuple):

@@ -55,7 +55,8 @@ class SoftmaxModel:
         layout, labels, (n_users,) = fit_flags(profiles), fit_labels(profiles), profiles.agg(F.sum("count")).first()
         if not labels:
             raise ValueError("There are no labelled rows to learn from.")
-        rows = with_vector(profiles, layout, CATEGORIES).select(FEATURES, encode_label(labels), F.col("count") / n_users)
+        encoded = with_vector(profiles, layout, CATEGORIES)
+        rows = encoded.select(FEATURES, encode_label(labels), F.col("count") / n_users)
         blocks = cached_blocks(rows.toDF(FEATURES, "label", "share"), _pack)
 
         def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:

@@ -23,7 +23,7 @@ def known_sums(moments: DataFrame, log: DataFrame, feed: DataFrame) -> DataFrame
     arrivals = events.withColumnRenamed("received_at", "moment").withColumn("is_moment", F.lit(0))
     both = marks.unionByName(arrivals, allowMissingColumns=True)
     timeline = materialize(with_running_total(both, ["user_id"], ["moment", "is_moment"], F.col("is_moment")))
-    steps = timeline.where("is_moment = 1").select(F.col("user_id").alias("id"), "moment", F.col("running").alias("step"))
+    steps = timeline.where("is_moment = 1").select("user_id", "moment", "running").toDF("id", "moment", "step")
 
     arrived = timeline.where("is_moment = 0 AND running < total").withColumn("step", F.col("running") + 1)
     logged = log.join(wanted, "user_id", "left_semi").withColumn("step", F.lit(1))

@@ -86,7 +86,8 @@ def fit_short_flags(values: DataFrame) -> Layout:
 
 def with_short_flags(layout: Layout, users: DataFrame, activity: Activity) -> Layout:
     """The layout with its user and device flags replaced by those of `fit_short_flags`."""
-    devices = device_amounts(activity.leading).where(present("value")).groupBy(*PAIR).agg(F.min("id").alias("first_row"))
+    claims = device_amounts(activity.leading).where(present("value"))
+    devices = claims.groupBy(*PAIR).agg(F.min("id").alias("first_row"))
     others = (feature for feature in layout if feature.kind != FLAG)
     return Layout([*others, *fit_short_flags(category_values(users)), *fit_short_flags(devices)])
 

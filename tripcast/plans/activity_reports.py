@@ -99,8 +99,10 @@ def user_activity_summary(spark: SparkSession, source: Source, *, large_from: in
         F.coalesce(F.sum(F.col("secs") * F.col("count")), F.lit(0.0)).alias("total_secs"),
         F.max("secs").alias("max_secs"),
     )
-    uses = log.select("user_id", "action", "device_type").distinct().groupBy("user_id")
-    variety = uses.agg(F.count_distinct("action").alias("n_actions"), F.count_distinct("device_type").alias("n_devices"))
+    uses = log.select("user_id", "action", "device_type").distinct()
+    variety = uses.groupBy("user_id").agg(
+        F.count_distinct("action").alias("n_actions"), F.count_distinct("device_type").alias("n_devices")
+    )
     robots = as_lookup(durations.groupBy("user_id").count().where(F.col("count") >= large_from).select("user_id"))
     middle = medians(durations.where(present("secs")), "user_id", "secs", robots).toDF("user_id", "median_secs")
     columns = ("user_id", "n_rows", "n_actions", "n_devices", "n_timed", "total_secs", "median_secs", "max_secs")

@@ -28,7 +28,12 @@ from tripcast.sources.tables import Table
 from tripcast.sources.versions import report
 
 # The usual sampling, then another seed, all rows, and all features.
-STABILITY_RUNS = (Regularisation(), Regularisation(seed=1), Regularisation(row_share=1), Regularisation(feature_share=1))
+STABILITY_RUNS = (
+    Regularisation(),
+    Regularisation(seed=1),
+    Regularisation(row_share=1),
+    Regularisation(feature_share=1),
+)
 
 
 def out_of_fold_scores(

@@ -184,8 +184,8 @@ class Table:
     def _changed_keys(self, manifest: dict, layers: list[dict]) -> DataFrame:
         """The keys whose rows these layers replace, with each layer's version, as they were stored beside it."""
         schema = StructType.fromJson(manifest["schema"])
-        reader = self.spark.read.schema(StructType([schema[name] for name in manifest["key"]]).add("_newest", "integer"))
-        keys = reader.parquet(*map(self._keys_folder, layers))
+        stored = StructType([schema[name] for name in manifest["key"]]).add("_newest", "integer")
+        keys = self.spark.read.schema(stored).parquet(*map(self._keys_folder, layers))
         return F.broadcast(keys) if sum(layer["key_bytes"] for layer in layers) <= MAX_BROADCAST_BYTES else keys
 
     def _key_ranges(self, rows: DataFrame) -> list[list]:
