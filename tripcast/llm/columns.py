@@ -1,5 +1,6 @@
 """Column expressions over texts, and ways to add their results to a table whatever its other columns are called."""
 
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +26,7 @@ def whole_text() -> Column:
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once. Spark would compute it again for each element of an array lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.aggregate(F.array(), value, lambda held, _: held, lambda bound: body(bound))
 
 
 def record(**fields: Column) -> Column:
@@ -60,6 +61,37 @@ def class_counts(text: Column) -> Column:
     return bind(F.regexp_replace(text, "[a-z ]+", ""), count)
 
 
+def text_parts(text: Column) -> Column:
+    """A struct of the text's `words`, its `lines` that hold one, and its `classes`.
+
+    Words lie between ASCII white space, and `classes` counts the code points in each of `CHARACTER_CLASSES`.
+    """
+
+    def parts(text: Column, pieces: Column, rest: Column) -> Column:
+        rarer = {
+            name: F.length(rest) - F.length(F.regexp_replace(rest, f"[{members}]+", ""))
+            for name, members in _RARER_CLASSES.items()
+        }
+        any_rarer = "".join(f"[{members}]" for members in _RARER_CLASSES.values())
+        others = F.length(F.regexp_replace(rest, f"[{any_rarer}]+", ""))
+        spaces = F.size(pieces) - 1 - rarer["breaks"]
+        plain_letters = F.octet_length(text) - F.octet_length(rest) - spaces
+        return record(
+            words=F.filter(pieces, lambda piece: F.octet_length(piece) > 0),
+            lines=F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")),
+            classes=record(plain_letters=plain_letters, spaces=spaces, **rarer, others=others),
+        )
+
+    # One pass takes out the two classes that make up nearly all of most texts; the others are counted in the rest.
+    # Java tests a set that lists its characters much faster than one with a range.
+    def scan(text: Column) -> Column:
+        pieces = F.split(F.regexp_replace(text, "[\t\n\x0b\x0c\r]", " "), " ")
+        rest = F.regexp_replace(text, f"[{string.ascii_lowercase} ]+", "")
+        return bind(record(pieces=pieces, rest=rest), lambda of: parts(text, of.pieces, of.rest))
+
+    return bind(text, scan)
+
+
 def free_name(rows: DataFrame, wanted: str) -> str:
     """A name for a working column that `rows` does not have."""
     taken = {name.lower() for name in rows.columns}
@@ -76,4 +108,5 @@ def attach(rows: DataFrame, fields: Column) -> DataFrame:
     """
     name = free_name(rows, "_fields")
     computed = rows.withColumn(name, F.explode(F.array(fields)))
-    return computed.withColumns({field: F.col(name)[field] for field in computed.schema[name].dataType.names}).drop(name)
+    added = {field: F.col(name)[field] for field in computed.schema[name].dataType.names}
+    return computed.withColumns(added).drop(name)

@@ -6,22 +6,26 @@ bit-sliced: a slot holds one bit per language, so three look-ups and two ANDs gi
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripcast.llm.batches import map_partitions, scramble, with_computed
 from tripcast.llm.columns import whole_text
 from tripcast.operators.small import collect_at_most, small_frame
+from tripcast.sources import files
 from tripcast.sources.scratch import Scratch
+from tripcast.sources.versions import current_version, publishing
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512
 _SLOT_BITS, _N_PROBES = 20, 3
 _CHARACTERS_AT_ONCE = 2**16
 _SPACE = ord(" ")
+_BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
 
 @dataclass(frozen=True)
@@ -33,6 +37,20 @@ class LanguageModel:
     planes: np.ndarray
     false_positive_rates: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model last saved at `path`."""
+        _, folder, saved = current_version(spark, path)
+        planes = np.frombuffer(files.read_bytes(spark, f"{folder}/filters"), np.uint8).reshape(-1, 2**_SLOT_BITS)
+        return cls(saved["languages"], saved["orders"], planes, np.array(saved["false_positive_rates"]))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Publish the filters with their languages."""
+        with publishing(spark, path) as version:
+            files.write_bytes(spark, f"{version.folder}/filters", self.planes.tobytes())
+            version.manifest.update(languages=self.languages, orders=self.orders)
+            version.manifest.update(false_positive_rates=self.false_positive_rates.tolist())
+
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add `lang_pred`, the language that holds most of the whole text's n-grams, and `score`.
 
@@ -54,15 +72,13 @@ class LanguageModel:
                 seen += np.bincount(np.bitwise_and.reduce([plane.take(slot) for slot in slots]), minlength=256)
         if not n_grams or not self.languages:
             return UNDETERMINED, 0.0
+        # How often each mask was seen, times its bits, is the population count of every language at once.
         hits = (masks_seen @ _BITS_OF_BYTE).ravel()[: len(self.languages)]
         true_hits = np.maximum(hits - n_grams * self.false_positive_rates, 0) / (1 - self.false_positive_rates)
         best = int(true_hits.argmax())
         return self.languages[best], float(true_hits[best] / true_hits.sum()) if true_hits[best] else 0.0
 
 
-_BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
-
-
 def fit_language_model(
     docs: DataFrame,
     orders: Sequence[int] = (2, 3, 5),

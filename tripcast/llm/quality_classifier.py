@@ -7,24 +7,17 @@ keeps and weighs those that matter (Friedman and Popescu, "Predictive learning v
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
+from typing import Self
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcast.llm.columns import (
-    CHARACTER_CLASSES,
-    attach,
-    bind,
-    class_counts,
-    lines_with_words,
-    record,
-    whole_text,
-    words_of,
-)
+from tripcast.llm.columns import CHARACTER_CLASSES, attach, bind, record, text_parts, whole_text
 from tripcast.llm.examples import collect_examples, labelled_sample
 from tripcast.llm.lasso import fit_lasso
-from tripcast.llm.trees import BoostedTrees, Condition, Path, fit_trees, follows
+from tripcast.llm.trees import BoostedTrees, Condition, Path, fit_trees, follows, weighted_paths
+from tripcast.sources.versions import load_document, save_document
 
 STATISTICS = (
     "n_words",
@@ -44,7 +37,7 @@ def text_statistics(text: Column) -> Column:
     def ratio(part: Column, whole: Column) -> Column:
         return part / F.greatest(whole, F.lit(1))
 
-    def describe(text: Column, words: Column, lines: Column, classes: Column) -> Column:
+    def describe(words: Column, lines: Column, classes: Column) -> Column:
         n_words, n_characters = F.size(words), sum(classes[name] for name in CHARACTER_CLASSES)
         pairs = F.zip_with(words, F.slice(words, 2, n_words), lambda word, following: F.xxhash64(word, following))
         return F.array(
@@ -58,11 +51,7 @@ def text_statistics(text: Column) -> Column:
             *(ratio(classes[name], n_characters) for name in CHARACTER_CLASSES),
         )
 
-    def split(text: Column) -> Column:
-        parts = record(words=words_of(text), lines=lines_with_words(text), classes=class_counts(text))
-        return bind(parts, lambda of: describe(text, of.words, of.lines, of.classes))
-
-    return bind(text, split)
+    return bind(text_parts(text), lambda of: describe(of.words, of.lines, of.classes))
 
 
 @dataclass(frozen=True)
@@ -72,6 +61,16 @@ class RuleEnsemble:
     intercept: float
     rules: list[tuple[Path, float]]
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model last saved at `path`."""
+        saved = load_document(spark, path)
+        return cls(saved["intercept"], weighted_paths(saved["rules"]))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Publish the model as a document, with its rules also in words."""
+        save_document(spark, path, {**vars(self), "in_words": self.describe()})
+
     def probability(self, text: Column) -> Column:
         """The compiled model: the probability that a text is good. It also works in a stream."""
 

@@ -2,10 +2,11 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.llm.batches import map_batches, starts_run, with_computed
@@ -13,8 +14,9 @@ from tripcast.llm.calibration import IsotonicCurve, fit_isotonic
 from tripcast.llm.columns import whole_text
 from tripcast.llm.examples import collect_examples, labelled_sample
 from tripcast.llm.toxicity_features import FEATURES, WEAK, Lexicon, Tokens, toxicity_features
-from tripcast.llm.trees import BoostedTrees, fit_trees
+from tripcast.llm.trees import BoostedTrees, fit_trees, weighted_paths
 from tripcast.sources.scratch import Scratch
+from tripcast.sources.versions import load_document, save_document
 
 _N_FOLDS = 4
 _LONGEST_TERM = 40
@@ -28,6 +30,22 @@ class ToxicityModel:
     trees: BoostedTrees
     calibration: IsotonicCurve
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model last saved at `path`."""
+        saved = load_document(spark, path)
+        return cls(
+            Lexicon(pa.array(saved["terms"], pa.string()), np.array(saved["confidences"])),
+            BoostedTrees(saved["base"], weighted_paths(saved["leaves"])),
+            IsotonicCurve(*np.array(saved["calibration"])),
+        )
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Publish the model as a document."""
+        lexicon = {"terms": self.lexicon.terms.to_pylist(), "confidences": self.lexicon.confidences.tolist()}
+        curve = [self.calibration.margins.tolist(), self.calibration.probabilities.tolist()]
+        save_document(spark, path, {**lexicon, **vars(self.trees), "calibration": curve})
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `score`, the probability that the whole text is toxic, from the text alone and without a shuffle.
 
@@ -78,7 +96,8 @@ def _learn_lexicon(sample: DataFrame, size: int) -> Lexicon:
     """Row `n` of the confidences leaves out fold `n`, and the last row leaves out nothing."""
     schema = ", ".join(["term string", *(f"{label}_{n} long" for label in ("clean", "toxic") for n in range(_N_FOLDS))])
     counts = map_batches(sample.select("text", "label", "fold"), _count_terms, schema)
-    totals = counts.where(F.length(F.trim("term")).between(1, _LONGEST_TERM)).groupBy("term").sum().toDF(*counts.columns)
+    wordlike = counts.where(F.length(F.trim("term")).between(1, _LONGEST_TERM))
+    totals = wordlike.groupBy("term").sum().toDF(*counts.columns)
 
     def outside(label: str, fold: int) -> Column:
         return sum(F.col(f"{label}_{other}") for other in range(_N_FOLDS) if other != fold)

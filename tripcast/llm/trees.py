@@ -22,6 +22,11 @@ class Condition(NamedTuple):
 Path = tuple[Condition, ...]
 
 
+def weighted_paths(records: list) -> list[tuple[Path, float]]:
+    """Paths with their weights, from the nested lists that JSON makes of them."""
+    return [(tuple(map(Condition._make, path)), weight) for path, weight in records]
+
+
 def follows(path: Path, features: np.ndarray) -> np.ndarray:
     """Whether each row meets all conditions of the path."""
     met = np.ones(len(features), bool)
@@ -55,7 +60,7 @@ class BoostedTrees:
 def fit_trees(
     features: np.ndarray, labels: np.ndarray, n_trees: int, max_depth: int, learning_rate: float = 0.2, seed: int = 0
 ) -> BoostedTrees:
-    """Minimise the logistic loss by Newton steps. Each tree sees a random two thirds of the rows and of the features."""
+    """Minimise the logistic loss by Newton steps. Each tree sees a random two thirds of the rows and features."""
     random, base, leaves = np.random.default_rng(seed), prior_log_odds(labels), []
     columns, margins = np.ascontiguousarray(features.T), np.full(len(labels), base)
     order = np.argsort(columns, axis=1, kind="stable")
