@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from tripcast.llm.batches import cut_bytes, flat_bytes, offsets_of, with_computed
 from tripcast.llm.columns import whole_text
-from tripcast.llm.spans import merge_spans, true_runs, without_spans
+from tripcast.llm.spans import SPANS, merge_spans, true_runs, without_spans
 from tripcast.llm.suffix_automaton import FOREIGN, SuffixAutomaton
 from tripcast.sources.scratch import stored
 
 # Lower-cases A-Z, and turns every ASCII byte that is no letter or digit into the separator 0.
 _FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else 0 for byte in range(256)).lower()
-_FOUND = "n_words long, n_hit long, hit_spans array<struct<start: int, end: int>>, item_ids array<string>, cleaned string"
+_FOUND = f"n_words long, n_hit long, hit_spans {SPANS}, item_ids array<string>, cleaned string"
 
 
 def find_contamination(

@@ -30,6 +30,8 @@ def near_links(fingerprints: DataFrame, max_distance: int, scratch: Scratch, sub
     Each task returns a spanning forest of the pairs that it finds, so a dense cluster gives no more links than it
     has members.
     """
+    if max_distance < 0 or subtree_size < 2**_STRIDE:
+        raise ValueError(f"max_distance must not be negative, and subtree_size must be at least {2**_STRIDE}.")
     pairs = fingerprints.sparkSession.range(1, numPartitions=1).select(F.col("id").alias("a"), F.col("id").alias("b"))
     links = []
     for depth in range(_STRIDE, BITS + 1, _STRIDE):
@@ -50,7 +52,7 @@ def _child_pairs(pairs: DataFrame, sizes: DataFrame, max_distance: int) -> DataF
         return F.explode(F.array(*(F.shiftleft(node, _STRIDE).bitwiseOR(path) for path in range(2**_STRIDE))))
 
     children = pairs.select("a", "b").withColumn("a", descend("a")).withColumn("b", descend("b"))
-    close = children.where((F.col("a") <= F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance))
+    close = children.where("a <= b").where(F.expr("bit_count(a ^ b)") <= max_distance)
     sized = close.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
     return sized.select("a", "b", F.greatest("size_a", "size_b").alias("size"))
 

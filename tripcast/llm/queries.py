@@ -45,7 +45,9 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def token_shards(spark: SparkSession, folder: str, output: str | None = None, model_path: str | None = None) -> DataFrame:
+def token_shards(
+    spark: SparkSession, folder: str, output: str | None = None, model_path: str | None = None
+) -> DataFrame:
     """Write all documents to `output` as shuffled token shards, and return the index with one row per slot."""
     docs = read_corpus_table(spark, folder, "documents")
     return write_token_shards(docs, load_piece_model(spark, model_path), output or new_folder(spark, "shards"))
@@ -68,7 +70,8 @@ def line_dedup(spark: SparkSession, folder: str, output: str | None = None) -> D
     """How many common lines each document loses, and a digest of the rest. The index is kept at `output`."""
     docs, index = read_corpus_table(spark, folder, "documents"), LineIndex(spark, output or new_folder(spark, "lines"))
     index.insert(docs)
-    return index.drop_common_lines(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+    kept = F.sha2("kept", 256).alias("kept_sha256")
+    return index.drop_common_lines(docs).select("doc_id", "n_lines", "n_dropped", kept)
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,7 +47,8 @@ def drop_near_duplicates(
     _, groups = _group(docs.select(_identity().alias("member"), "text"), shingle_words, max_distance, subtree_size)
     name = free_name(docs, "_member")
     distinct = docs.withColumn(name, _identity()).dropDuplicates([name])
-    return distinct.join(groups.where("member = first").select(F.col("first").alias(name)), name, "left_semi").drop(name)
+    firsts = groups.where("member = first").select(F.col("first").alias(name))
+    return distinct.join(firsts, name, "left_semi").drop(name)
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -71,8 +72,8 @@ def _identity() -> Column:
 
 def _group(rows: DataFrame, shingle_words: int, max_distance: int, subtree_size: int) -> tuple[DataFrame, DataFrame]:
     """(member, fingerprint) for each row, and for each fingerprint its smallest member and its group's `first`."""
-    if min(shingle_words, subtree_size) < 1 or max_distance < 0:
-        raise ValueError("shingle_words and subtree_size must be positive, and max_distance must not be negative.")
+    if shingle_words < 1:
+        raise ValueError("A shingle must have at least one word.")
 
     def compute(texts: pa.Array) -> list:
         return [[fingerprint(text, shingle_words) for text in texts.to_pylist()]]

@@ -2,6 +2,9 @@
 
 import numpy as np
 
+# How a row holds its spans.
+SPANS = "array<struct<start: int, end: int>>"
+
 
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The maximal runs that the spans cover, in order. Spans that touch become one."""

@@ -144,7 +144,8 @@ def _tokenize_in_order(docs: DataFrame, model: PieceModel, dtype: str) -> DataFr
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     texts = texts.withColumn("tie", F.xxhash64("text"))
-    return map_partitions(texts.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie"), tokenize, _TOKENS)
+    ordered = texts.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
+    return map_partitions(ordered, tokenize, _TOKENS)
 
 
 def _write_wave(tokens: DataFrame, bases: np.ndarray, layout: ShardLayout, shards: range, folder: str) -> DataFrame:
