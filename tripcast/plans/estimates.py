@@ -1,10 +1,11 @@
 """Quick estimates from sketches. Each takes one scan, and shuffles only summaries of bounded size."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripcast.functions.values import constant_array, nan_to_null, or_not_provided, present
 from tripcast.operators.activity import action_values
+from tripcast.operators.ordering import value_at
 from tripcast.operators.vocabulary import PAIR
 from tripcast.schemas import ACTION_COLUMNS, CATEGORIES
 from tripcast.session import new_folder, preferring
@@ -16,8 +17,10 @@ HLL_BITS = 14
 
 PERCENTS = (1, 25, 50, 75, 95, 99)
 
-# A quantile's rank is off by at most one part in this many.
+# A sketch's ranks are off by at most one part in this many. It is then read at evenly spaced points, which adds
+# at most half their spacing.
 QUANTILE_ACCURACY = 2_500
+QUANTILE_POINTS = 2_000
 
 # Counts from this many tracked ids are too high by at most 0.022% of the rows.
 TRACKED_USERS = 10_000
@@ -84,9 +87,16 @@ def approx_duration_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate quantiles of action duration per device, to choose outlier bounds for the long-tailed seconds."""
     log = read_table(spark, source, "sessions")
     timed = log.select(or_not_provided("device_type").alias("device_type"), nan_to_null("secs_elapsed").alias("secs"))
-    quantiles = F.percentile_approx("secs", [percent / 100 for percent in PERCENTS], QUANTILE_ACCURACY)
-    devices = timed.where(present("secs")).groupBy("device_type")
-    per_device = devices.agg(F.count("*").alias("n"), quantiles.alias("quantiles"))
+    shares = ", ".join(f"{(point + 0.5) / QUANTILE_POINTS}D" for point in range(QUANTILE_POINTS))
+    read_off = F.expr(f"percentile_approx(secs, array({shares}), {QUANTILE_ACCURACY})")
+    groups = timed.where(present("secs")).groupBy("device_type", _merge_group())
+    sketched = groups.agg(F.count("*").alias("n"), read_off.alias("points"))
+    running = F.sum("n").over(Window.partitionBy("device_type").orderBy("secs"))
+    points = sketched.withColumn("secs", F.explode("points")).select("device_type", "n", "secs")
+    ranked = points.withColumns({"running": running, "total": F.sum("n").over(Window.partitionBy("device_type"))})
+    quantiles = F.array(*(value_at("secs", F.col("total") * percent / 100) for percent in PERCENTS))
+    n = F.expr(f"sum(n) div {QUANTILE_POINTS}")
+    per_device = ranked.groupBy("device_type").agg(n.alias("n"), quantiles.alias("quantiles"))
     by_percent = F.explode(F.map_from_arrays(constant_array(PERCENTS, "int"), "quantiles")).alias("percent", "secs")
     return per_device.select("*", by_percent).select("device_type", "percent", "n", "secs")
 
