@@ -8,24 +8,28 @@ passes end when nothing is left or the length has reached the window's.
 
 import hashlib
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripcast.llm.batches import cut_bytes, flat_bytes, map_batches, map_partitions, starts_run
+from tripcast.llm.batches import flat_bytes, map_batches, map_partitions, scramble, starts_run
 from tripcast.sources.scratch import Scratch
 
+# The first pairs are strings of up to twice this many bytes, held in four numbers.
 _LONGEST_SEED = 15
+_SEED_PAIRS = "lead long, a long, b long, c long, d long, doc_id long, place long, offset short"
+_RANK_PAIRS = "lead long, a long, b long, doc_id long, place long, offset short"
+# A pair's `lead` is its anchor with these bits taken from a hash of the pair. The anchor keeps a stretch's rows close
+# together, and the hash lets Spark settle nearly every comparison on the first column, without touching the row.
+_PAIR_BITS = 0xFFFF
 
-_PAIRS = "anchor long, head {0}, tail {0}, doc_id long, place long, offset short"
 _RANKS = "anchor long, doc_id long, place long, offsets array<short>, ranks array<long>"
 _REPEATS = "doc_id long, place long, n_bytes int, open_run long"
-_RUN = ("anchor", "head", "tail")
 
 
 def repeated_windows(stretches: DataFrame, window: int, scratch: Scratch) -> DataFrame:
@@ -35,7 +39,7 @@ def repeated_windows(stretches: DataFrame, window: int, scratch: Scratch) -> Dat
     Equal windows must lie in stretches with equal anchors.
     """
     seed, steps = doubling_steps(window)
-    pairs = map_batches(stretches, lambda batch: _pair_seeds(batch, seed, steps), _PAIRS.format("binary"))
+    pairs = map_batches(stretches, lambda batch: _pair_seeds(batch, seed, steps), _SEED_PAIRS)
     for done in range(1, len(steps)):
         ranks = scratch.store(map_partitions(_in_order(pairs), _rerank, _RANKS))
         pairs = _pair_ranks(ranks, steps[done:])
@@ -58,7 +62,7 @@ def doubling_steps(window: int) -> tuple[int, list[int]]:
 
 
 def _in_order(pairs: DataFrame) -> DataFrame:
-    """Sorting by position as well spreads a common pair over many tasks. The anchor keeps a stretch's rows close."""
+    """Sorting by position as well spreads a common pair over many tasks."""
     return pairs.repartitionByRange(*pairs.columns).sortWithinPartitions(*pairs.columns)
 
 
@@ -71,9 +75,10 @@ def _needed(ranked: np.ndarray, steps: Sequence[int]) -> tuple[np.ndarray, np.nd
     return np.nonzero(ranked)
 
 
-def _pair_columns(batch: pa.RecordBatch, rows: np.ndarray, offsets: np.ndarray, heads, tails) -> list:
+def _pair_columns(batch: pa.RecordBatch, rows: np.ndarray, offsets: np.ndarray, pairs: np.ndarray) -> list:
     anchor, doc_id, place = (batch[name].to_numpy()[rows] for name in ("anchor", "doc_id", "place"))
-    return [anchor, heads, tails, doc_id, place, offsets]
+    mixed = reduce(lambda hashes, part: scramble(hashes ^ part), pairs.view(np.uint64), np.uint64(0)).view(np.int64)
+    return [anchor & ~_PAIR_BITS | mixed & _PAIR_BITS, *pairs, doc_id, place, offsets]
 
 
 def _slices(batch: pa.RecordBatch, steps: Sequence[int]) -> Iterator[pa.RecordBatch]:
@@ -86,9 +91,9 @@ def _pair_seeds(whole: pa.RecordBatch, seed: int, steps: Sequence[int]) -> Itera
         data, bounds = flat_bytes(batch["content"])
         n_seeds = np.diff(bounds) - seed + 1
         rows, offsets = _needed(np.arange(n_seeds.max()) < n_seeds[:, None], steps)
-        seeds, cuts = sliding_window_view(data, seed), np.arange(len(rows) + 1) * seed
-        heads, tails = (cut_bytes(seeds[bounds[rows] + offsets + step].ravel(), cuts) for step in (0, steps[0]))
-        yield _pair_columns(batch, rows, offsets, heads, tails)
+        strings = np.zeros((len(rows), 32), np.uint8)
+        strings[:, : seed + steps[0]] = sliding_window_view(data, seed + steps[0])[bounds[rows] + offsets]
+        yield _pair_columns(batch, rows, offsets, strings.view(np.int64).T.copy())
 
 
 def _pair_ranks(ranks: DataFrame, steps: Sequence[int]) -> DataFrame:
@@ -100,21 +105,24 @@ def _pair_ranks(ranks: DataFrame, steps: Sequence[int]) -> DataFrame:
             table = np.zeros((batch.num_rows, max(held.max(), sum(steps)) + 1), np.int64)
             table[np.repeat(owner, parts.field("offsets").value_lengths()), held] = parts.field("ranks").flatten()
             rows, offsets = _needed(table != 0, steps)
-            yield _pair_columns(batch, rows, offsets, table[rows, offsets], table[rows, offsets + steps[0]])
+            yield _pair_columns(batch, rows, offsets, table[rows, [offsets, offsets + steps[0]]])
 
     gathered = F.collect_list(F.struct("offsets", "ranks")).alias("parts")
-    return map_batches(ranks.groupBy("anchor", "doc_id", "place").agg(gathered), pair, _PAIRS.format("long"))
+    return map_batches(ranks.groupBy("anchor", "doc_id", "place").agg(gathered), pair, _RANK_PAIRS)
+
+
+def _pair_of(batch: pa.RecordBatch) -> list[np.ndarray]:
+    return [column.to_numpy() for column in batch.drop_columns(["doc_id", "place", "offset"]).columns]
 
 
 def _runs(batch: pa.RecordBatch) -> np.ndarray:
     """The number of each row's run of equal pairs, from 0."""
-    differs = [pc.not_equal(batch[name][1:], batch[name][:-1]).to_numpy(zero_copy_only=False) for name in _RUN]
-    return np.concatenate(([0], np.cumsum(np.logical_or.reduce(differs))))
+    return np.cumsum(starts_run(*_pair_of(batch))) - 1
 
 
 def _shared_name(batch: pa.RecordBatch, row: int) -> int:
     """A negative name for a row's pair, on which all batches that hold part of its run agree."""
-    digest = hashlib.sha256(repr([batch[name][row].as_py() for name in _RUN]).encode()).digest()
+    digest = hashlib.sha256(np.array([part[row] for part in _pair_of(batch)], "<i8").tobytes()).digest()
     return -1 - (int.from_bytes(digest[:8]) >> 1)
 
 
@@ -138,7 +146,8 @@ def _rerank(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         rows, firsts = _by_stretch(batch, shared[run])
         bounds = pa.array(np.append(firsts, len(rows)), pa.int32())
         yield [
-            *(batch[name].take(rows[firsts]) for name in ("anchor", "doc_id", "place")),
+            batch["lead"].to_numpy()[rows[firsts]] & ~_PAIR_BITS,
+            *(batch[name].take(rows[firsts]) for name in ("doc_id", "place")),
             pa.ListArray.from_arrays(bounds, batch["offset"].take(rows)),
             pa.ListArray.from_arrays(bounds, ranks[run[rows]]),
         ]

@@ -1,61 +1,58 @@
-"""Cutting texts into stretches, so that only windows which may be repeated have to be ranked.
+"""Reducing texts to the stretches whose windows have to be ranked, without losing any repeat.
 
 A window is a string of a fixed length. Its anchor is the shorter string inside it whose first bytes hash lowest
 (its minimizer), so equal windows have equal anchors. A stretch is a run of neighbouring windows that share one
 occurrence of an anchor, and every window of every text lies in exactly one stretch.
+
+Texts and stretches are both rows of (doc_id, place, content), where `place` numbers the content's first byte.
 """
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.llm.batches import flat_bytes, map_batches, scramble, starts_run
+from tripcast.sources.scratch import Scratch
 
-_WORD = 8
+MIN_ANCHOR = _WORD = 8
 # Positions within a block must fit the low half of a 32-bit sort key.
 _BLOCK = 60_000
-MIN_WINDOW, MAX_WINDOW = 16, 2**16 - _BLOCK
-_OFFSET_BITS = 31
-
-_STRETCHES = "anchor long, content long, doc_id long, place long, n_bytes int"
-_SIFTED = "anchor long, doc_id long, place long, n_bytes int, is_copy boolean"
-
+MAX_WINDOW = 2**16 - _BLOCK
 
-def text_tag(place: Column) -> Column:
-    """The CRC-32 of the text that a place lies in, which tells apart different texts that share an id."""
-    return F.shiftright(place, _OFFSET_BITS)
+_STRETCHES = "anchor long, hash long, doc_id long, place long, offset int, n_bytes int"
+_SIFTED = "anchor long, doc_id long, place long, offset int, n_bytes int"
 
 
-def byte_offset(place: Column) -> Column:
-    """How far into its text a place lies."""
-    return place.bitwiseAND(2**_OFFSET_BITS - 1).cast("int")
+def sift(texts: DataFrame, window: int, anchor_length: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The spans (doc_id, place, n_bytes) of plain copies, and the stretches that remain open, with their `anchor`.
 
-
-def sift_stretches(texts: DataFrame, window: int) -> DataFrame:
-    """The stretches of `texts` (doc_id, content) that hold a repeated window, or may.
-
-    One sort brings equal anchors together. A stretch that is alone with its anchor is left out. A stretch that
-    equals an earlier one, by 64-bit hashes of both its anchor and its bytes, is marked `is_copy`: all its windows
-    repeat, and the earlier stretch stands for it from then on. The others are returned with their `anchor` to be
-    ranked. The sort is by range down to the position, so a common anchor is spread over many tasks.
+    One sort brings equal anchors together. A stretch that equals an earlier one, by 64-bit hashes of both its anchor
+    and its bytes, is a copy: all its windows repeat, and the earlier one stands for it from then on. A stretch that
+    is then alone with its anchor holds only first occurrences. The sort is by range down to the position, so a
+    common anchor is spread over many tasks.
     """
-    stretches = map_batches(texts, lambda batch: _cut(batch, window), _STRETCHES)
-    order = ["anchor", "content", "doc_id", "place"]
-    return map_batches(stretches.repartitionByRange(*order).sortWithinPartitions(*order), _sift, _SIFTED)
-
-
-def _cut(batch: pa.RecordBatch, window: int) -> Iterator[list]:
-    data, offsets = flat_bytes(batch["content"])
-    ids = batch["doc_id"].to_numpy()
-    tags = np.array([zlib.crc32(data[start:end]) for start, end in zip(offsets, offsets[1:])], np.int64)
-    anchor_length = window * 16 // 25
+    stretches = map_batches(texts, lambda batch: _cut(batch, window, anchor_length), _STRETCHES)
+    ordered = stretches.repartitionByRange(*stretches.columns).sortWithinPartitions("anchor")
+    sifted = scratch.store(map_batches(ordered, _compare_neighbours, _SIFTED))
+    is_copy, start = F.col("anchor").isNull(), (F.col("place") + F.col("offset")).alias("place")
+
+    gathered = F.collect_list(F.struct("anchor", "offset", "n_bytes")).alias("wanted")
+    wanted = sifted.where(~is_copy).groupBy("doc_id", "place").agg(gathered)
+    each = texts.join(wanted, ["doc_id", "place"]).select("doc_id", "place", "content", F.inline("wanted"))
+    content = F.col("content").substr(F.col("offset") + 1, F.col("n_bytes")).alias("content")
+    remaining = scratch.store(each.select("anchor", "doc_id", start, content).distinct())
+    return sifted.where(is_copy).select("doc_id", start, "n_bytes"), remaining
+
+
+def _cut(batch: pa.RecordBatch, window: int, anchor_length: int) -> Iterator[list]:
+    data, bounds = flat_bytes(batch["content"])
+    doc_id, place = batch["doc_id"].to_numpy(), batch["place"].to_numpy()
     # Windows from `crossing` up to the next text's start would run over the end of their own.
-    crossing = np.maximum(offsets[1:] - window + 1, offsets[:-1])
-    edges = np.union1d(offsets, crossing)
+    crossing = np.maximum(bounds[1:] - window + 1, bounds[:-1])
+    edges, found = np.union1d(bounds, crossing), []
     for first in range(0, len(data) - window + 1, _BLOCK):
         block = data[first : first + _BLOCK + window - 1]
         words = np.ndarray(len(block) - _WORD + 1, "<u8", block, strides=(1,)).copy()
@@ -64,16 +61,14 @@ def _cut(batch: pa.RecordBatch, window: int) -> Iterator[list]:
         begins[edges[(edges >= first) & (edges < first + len(anchors))] - first] = True
         starts = np.flatnonzero(begins)
         lengths = np.diff(starts, append=len(anchors)) + window - 1
-        row = np.searchsorted(offsets, first + starts, "right") - 1
+        row = np.searchsorted(bounds, first + starts, "right") - 1
         inside = first + starts < crossing[row]
         starts, lengths, row = starts[inside], lengths[inside], row[inside]
-        yield [
-            _hash_spans(words, anchors[starts].astype(np.int64), np.full(len(starts), anchor_length), anchor_length),
-            _hash_spans(words, starts, lengths, 2 * window - anchor_length),
-            ids[row],
-            (tags[row] << _OFFSET_BITS) + first + starts - offsets[row],
-            lengths,
-        ]
+        of_anchor = _hash_spans(words, anchors[starts].astype(np.int64), np.full(len(starts), anchor_length))
+        of_bytes = _hash_spans(words, starts, lengths)
+        found.append((of_anchor, of_bytes, doc_id[row], place[row], first + starts - bounds[row], lengths))
+    if found:
+        yield list(map(np.concatenate, zip(*found)))
 
 
 def _lowest_of_each(words: np.ndarray, width: int) -> np.ndarray:
@@ -87,22 +82,27 @@ def _lowest_of_each(words: np.ndarray, width: int) -> np.ndarray:
     return keys & np.uint32(0xFFFF)
 
 
-def _hash_spans(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray, longest: int) -> np.ndarray:
+def _hash_spans(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     last, hashes = starts + lengths - _WORD, scramble(lengths.astype(np.uint64))
-    for step in range(0, longest, _WORD):
+    for step in range(0, lengths.max(initial=0), _WORD):
         hashes = scramble(hashes ^ words[np.minimum(starts + step, last)])
     return hashes.view(np.int64)
 
 
-def _sift(batch: pa.RecordBatch) -> Iterator[list]:
-    anchor, content, doc_id, place, n_bytes = (column.to_numpy() for column in batch.columns)
-    # A document that is given twice is no copy of itself.
-    once = starts_run(doc_id, place)
-    anchor, content, doc_id, place, n_bytes = anchor[once], content[once], doc_id[once], place[once], n_bytes[once]
-    is_copy = ~starts_run(anchor, content)
-    group = np.cumsum(starts_run(anchor)) - 1
-    contested = np.bincount(group[~is_copy]) > 1
+def _compare_neighbours(batch: pa.RecordBatch) -> Iterator[list]:
+    """The copies in a batch that is sorted by anchor, without their anchors, and the stretches that remain open."""
+    anchors = batch["anchor"].to_numpy()
     # The first and the last anchor may go on in another batch, so nothing is concluded from their being alone.
-    contested[[0, -1]] = True
-    kept = is_copy | contested[group]
-    yield [pa.array(anchor[kept], mask=is_copy[kept]), doc_id[kept], place[kept], n_bytes[kept], is_copy[kept]]
+    outermost = anchors[[0, -1]]
+
+    def has_company(anchor: np.ndarray, counted: np.ndarray) -> np.ndarray:
+        group = np.cumsum(starts_run(anchor)) - 1
+        return (np.bincount(group, counted) > 1)[group] | np.isin(anchor, outermost)
+
+    shared = batch.filter(has_company(anchors, np.ones(len(anchors))))
+    shared = shared.sort_by([(name, "ascending") for name in shared.column_names])
+    anchor, of_bytes, *position, _ = (column.to_numpy() for column in shared.columns)
+    is_first = starts_run(anchor, of_bytes)
+    # A document that is given twice is no copy of itself.
+    kept = np.where(is_first, has_company(anchor, is_first), starts_run(*position))
+    yield [pa.array(anchor[kept], mask=~is_first[kept]), *shared.filter(kept).columns[2:]]

@@ -1,5 +1,7 @@
 """Removing every long string that has occurred before, anywhere in the corpus."""
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -8,12 +10,16 @@ from pyspark.sql import functions as F
 from tripcast.llm.batches import with_computed
 from tripcast.llm.columns import free_name, whole_text
 from tripcast.llm.prefix_doubling import repeated_windows
-from tripcast.llm.spans import merge_spans, without_spans
-from tripcast.llm.stretches import MAX_WINDOW, MIN_WINDOW, byte_offset, sift_stretches, text_tag
+from tripcast.llm.spans import SPANS, merge_spans, without_spans
+from tripcast.llm.stretches import MAX_WINDOW, MIN_ANCHOR, sift
 from tripcast.sources.scratch import Scratch, stored
 
-_SPANS = "array<struct<start: int, end: int>>"
-_RESULT = f"removed_spans {_SPANS}, n_removed long, kept binary"
+# A byte's place is its offset, in this many bits, after its text's CRC-32, which tells apart texts that share an id.
+_OFFSET_BITS = 31
+# Short anchors give few, long stretches, which suits the whole corpus. Long ones then trim what remains of it.
+_ANCHOR_SHARES = (0.4, 0.94)
+
+_RESULT = f"removed_spans {SPANS}, n_removed long, kept binary"
 
 
 def remove_repeated_substrings(docs: DataFrame, min_length: int = 100) -> DataFrame:
@@ -28,41 +34,29 @@ def remove_repeated_substrings(docs: DataFrame, min_length: int = 100) -> DataFr
     A null text is empty. Rows with the same id and text are one document and get the same result; different texts
     under one id are ordered by their CRC-32. A row without an id keeps its text and counts for nothing.
     """
-    if not MIN_WINDOW <= min_length <= MAX_WINDOW:
-        raise ValueError(f"min_length must lie between {MIN_WINDOW} and {MAX_WINDOW}.")
-    content = whole_text().cast("binary")
-    texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
+    if not 2 * MIN_ANCHOR <= min_length <= MAX_WINDOW:
+        raise ValueError(f"min_length must lie between {2 * MIN_ANCHOR} and {MAX_WINDOW}.")
+    content, name = whole_text().cast("binary"), free_name(docs, "_removals")
+    start = F.shiftleft(F.crc32(content), _OFFSET_BITS)
+    named = docs.where(F.col("doc_id").isNotNull())
+    stretches = named.select(F.col("doc_id").cast("long"), start.alias("place"), content.alias("content"))
     with Scratch(docs.sparkSession, "substrings") as scratch:
-        sifted = scratch.store(sift_stretches(texts.select("doc_id", content.alias("content")), min_length))
-        contested = scratch.store(_with_content(sifted.where(~F.col("is_copy")), texts))
-        copies = sifted.where("is_copy").select("doc_id", "place", "n_bytes")
-        removals = stored(_spans_by_text(copies.union(repeated_windows(contested, min_length, scratch))), "removals")
-    name = free_name(docs, "_removals")
-    return with_computed(_join_texts(docs, removals, name, "left"), _cut_out, _RESULT, content, F.col(name).spans).drop(name)
-
-
-def _join_texts(docs: DataFrame, by_text: DataFrame, name: str, how: str) -> DataFrame:
-    """`docs` with the row of `by_text` (doc_id, tag, ...) that belongs to each, as the struct column `name`."""
-    same = (F.col("doc_id") == F.col(name).doc_id) & (F.crc32(whole_text()) == F.col(name).tag)
-    return docs.join(by_text.select(F.struct("*").alias(name)), same, how)
-
-
-def _with_content(stretches: DataFrame, texts: DataFrame) -> DataFrame:
-    wanted = stretches.groupBy("doc_id", text_tag(F.col("place")).alias("tag")).agg(
-        F.collect_list(F.struct("anchor", "place", "n_bytes")).alias("stretches")
-    )
-    joined = _join_texts(texts, wanted, "wanted", "inner")
-    rows = joined.select("doc_id", whole_text().cast("binary").alias("content"), "wanted.stretches")
-    rows = rows.select("doc_id", "content", F.inline("stretches"))
-    content = F.col("content").substr(byte_offset(F.col("place")) + 1, F.col("n_bytes"))
-    return rows.select("anchor", "doc_id", "place", content.alias("content")).distinct()
+        repeats = []
+        for share in _ANCHOR_SHARES:
+            copies, stretches = sift(stretches, min_length, max(MIN_ANCHOR, int(share * min_length)), scratch)
+            repeats.append(copies)
+        repeats.append(repeated_windows(stretches, min_length, scratch))
+        removals = stored(_spans_by_text(reduce(DataFrame.union, repeats)), "removals")
+    own = (F.col("doc_id") == F.col(name).doc_id) & (start == F.col(name).place)
+    joined = docs.join(removals.select(F.struct("*").alias(name)), own, "left")
+    return with_computed(joined, _cut_out, _RESULT, content, F.col(name).spans).drop(name)
 
 
 def _spans_by_text(spans: DataFrame) -> DataFrame:
-    start = byte_offset(F.col("place"))
-    span = F.struct(start.alias("start"), (start + F.col("n_bytes")).alias("end"))
-    gathered = spans.groupBy("doc_id", text_tag(F.col("place")).alias("tag")).agg(F.collect_list(span).alias("spans"))
-    return with_computed(gathered, _merge, f"spans {_SPANS}", F.col("spans"))
+    offset = F.col("place").bitwiseAND(2**_OFFSET_BITS - 1).cast("int")
+    span = F.struct(offset.alias("start"), (offset + F.col("n_bytes")).alias("end"))
+    by_text = spans.groupBy("doc_id", (F.col("place") - offset).alias("place"))
+    return with_computed(by_text.agg(F.collect_list(span).alias("spans")), _merge, f"spans {SPANS}", F.col("spans"))
 
 
 def _split_spans(lists: pa.Array) -> list[np.ndarray]:
