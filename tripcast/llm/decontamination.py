@@ -2,19 +2,20 @@
 
 import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.llm.batches import cut_bytes, flat_bytes, offsets_of, with_computed
-from tripcast.llm.columns import whole_text
+from tripcast.llm.columns import free_name, whole_text
 from tripcast.llm.spans import SPANS, merge_spans, true_runs, without_spans
 from tripcast.llm.suffix_automaton import FOREIGN, SuffixAutomaton
-from tripcast.sources.scratch import stored
+from tripcast.sources.scratch import Scratch, stored
 
 # Lower-cases A-Z, and turns every ASCII byte that is no letter or digit into the separator 0.
 _FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else 0 for byte in range(256)).lower()
@@ -35,8 +36,8 @@ def find_contamination(
     (maximal runs of word numbers), `item_ids` (as sorted strings), `cleaned` (the text without those runs; null if
     there are none) and `contaminated` (the hits make up at least `max_coverage` of the words).
 
-    The documents stream past a suffix automaton of the items and are never shuffled. A benchmark of more than
-    `bytes_per_automaton` is dealt into parts of about that size, each with its own pass, which bounds the memory.
+    The documents stream past a suffix automaton of the items, without a shuffle. To bound the memory, a benchmark of
+    more than `bytes_per_automaton` is dealt into parts of about that size, which take a pass each and one join.
 
     Null texts have no words. Items that share an id count as one, and an item without an id hits words but is not
     listed. Documents are judged row by row, whatever their ids.
@@ -45,14 +46,27 @@ def find_contamination(
         raise ValueError("window and bytes_per_automaton must be positive.")
     items = items.select(F.col("item_id").cast("string"), whole_text().alias("text")).where("text != ''").distinct()
     n_parts = max(1, math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / bytes_per_automaton))
-    earlier = []
-    for part in range(n_parts):
+
+    def scan(rows: DataFrame, part: int, *earlier: Column) -> DataFrame:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), n_parts) == part).toArrow()
         scanner = _Scanner(chosen["item_id"].to_pylist(), chosen["text"].combine_chunks(), window)
-        docs = with_computed(stored(docs, "hits") if part else docs, scanner.scan, _FOUND, whole_text(), *earlier)
-        earlier = [F.col("hit_spans"), F.col("item_ids")]
+        return with_computed(rows, scanner.scan, _FOUND, whole_text(), *earlier)
+
+    found = scan(docs, 0) if n_parts == 1 else _scan_in_parts(docs, scan, n_parts)
     limit = F.lit(str(max_coverage)).cast("decimal(12, 9)") * F.col("n_words")
-    return docs.withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") >= limit))
+    return found.withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") >= limit))
+
+
+def _scan_in_parts(docs: DataFrame, scan: Callable[..., DataFrame], n_parts: int) -> DataFrame:
+    """Store only the hits of all parts but one, by a digest of the text, and hand them to the pass for that one."""
+    name, digest = free_name(docs, "_earlier"), F.sha2(whole_text(), 256)
+    with Scratch(docs.sparkSession, "hits") as scratch:
+        passes = (scan(docs.select("text"), part).where("n_hit > 0") for part in range(1, n_parts))
+        hits = (scratch.store(rows.select(digest.alias("of"), "hit_spans", "item_ids").distinct()) for rows in passes)
+        lists = (F.flatten(F.collect_list(column)).alias(column) for column in ("hit_spans", "item_ids"))
+        earlier = stored(reduce(DataFrame.union, hits).groupBy("of").agg(*lists), "hits")
+    joined = docs.join(earlier.select(F.struct("*").alias(name)), digest == F.col(name).of, "left")
+    return scan(joined, 0, F.col(name).hit_spans, F.col(name).item_ids).drop(name)
 
 
 def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -82,8 +96,8 @@ class _Scanner:
         words, offsets, firsts = _split_words(texts)
         spans, item_ids = [[] for _ in range(len(texts))], [set() for _ in range(len(texts))]
         if earlier_spans is not None:
-            spans = [[(span["start"], span["end"]) for span in row] for row in earlier_spans.to_pylist()]
-            item_ids = [set(row) for row in earlier_ids.to_pylist()]
+            spans = [[(span["start"], span["end"]) for span in row or ()] for row in earlier_spans.to_pylist()]
+            item_ids = [set(row or ()) for row in earlier_ids.to_pylist()]
         tokens = pc.index_in(words, value_set=self._vocabulary).fill_null(FOREIGN).to_numpy()
         windows = set()
         for row, first, end in self._known_runs(tokens, firsts):
