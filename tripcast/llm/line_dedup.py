@@ -39,7 +39,8 @@ class LineIndex:
     - `filters` has one cuckoo filter of the common keys per shard. Up to `broadcast_bytes` of them go to the tasks
       that read the texts, so that only lines which pass them, or whose shard was not sent, are looked up in `counts`.
 
-    An update that was stopped is completed by calling it again.
+    An update scans the stored digests but no earlier text, and writes only the references and counts that change.
+    One that was stopped is completed by calling it again.
     """
 
     spark: SparkSession
