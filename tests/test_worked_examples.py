@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import action, assert_rows, csv_lines, deliver, event, stored_table, user
 from tripcast.cli import find_jobs
+from tripcast.operators import as_of
 from tripcast.operators.layout import Layout
 from tripcast.sources.versions import load_document
 
@@ -308,7 +309,9 @@ def test_prune_features(spark, source, output):
     assert_rows(wide.select(["id", "action_type_view"]), [("a", 4), ("a", 4), ("b", 0), ("c", 1), ("d", 0), ("e", 1)])
 
 
-def test_point_in_time_features(spark, source, output):
+def test_point_in_time_features(spark, source, output, monkeypatch):
+    monkeypatch.setattr(as_of, "STEPS_PER_BLOCK", 2)
+
     found = JOBS["point_in_time_features"](spark, source, output)
 
     assert_rows(

@@ -1,6 +1,6 @@
 """A user's activity as it was known at each of several moments, without joining every event to every moment."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripcast.operators.activity import activity_sums, distinct_events
@@ -10,6 +10,9 @@ from tripcast.operators.vocabulary import PAIR
 from tripcast.schemas import SESSIONS
 from tripcast.session import materialize
 
+# No task sees more than this many of one user's moments for one value.
+STEPS_PER_BLOCK = 100_000
+
 
 def known_sums(moments: DataFrame, log: DataFrame, feed: DataFrame) -> DataFrame:
     """`activity_sums` for each distinct (id, moment): of the user's whole log, and of the feed received by then.
@@ -28,9 +31,23 @@ def known_sums(moments: DataFrame, log: DataFrame, feed: DataFrame) -> DataFrame
     arrived = timeline.where("is_moment = 0 AND running < total").withColumn("step", F.col("running") + 1)
     logged = log.join(wanted, "user_id", "left_semi").withColumn("step", F.lit(1))
     sums = activity_sums(logged.unionByName(arrived.select(*logged.columns)), "step")
-    in_order = Window.partitionBy("id", *PAIR).orderBy("step")
-    running = sums.join(steps.groupBy("id").agg(F.max("step").alias("last")), "id").withColumns(
-        {"amount": F.sum("amount").over(in_order), "last": F.coalesce(F.lead("step").over(in_order) - 1, "last")}
-    )
-    carried = running.withColumn("step", F.explode(F.sequence("step", "last")))
-    return carried.join(steps, ["id", "step"]).select("id", "moment", *PAIR, "amount")
+    sums = materialize(sums.join(steps.groupBy("id").agg(F.max("step").alias("last")), "id"))
+    return _running_sums(sums).join(steps, ["id", "step"]).select("id", "moment", *PAIR, "amount")
+
+
+def _running_sums(sums: DataFrame) -> DataFrame:
+    """Each value's total at every step up to the user's `last`, in blocks that open with the total so far."""
+    block, last_block = (F.expr(f"{name} div {STEPS_PER_BLOCK}") for name in ("step", "last"))
+    total = F.sum("amount").alias("amount")
+    per_block = sums.where(block < last_block).groupBy("id", *PAIR, "last", (block + 1).alias("step")).agg(total)
+    openings = _run_on(per_block, last_block).withColumn("step", F.col("step") * STEPS_PER_BLOCK)
+    opened = sums.unionByName(openings).groupBy("id", *PAIR, "last", "step").agg(total)
+    return _run_on(opened, F.least("last", (block + 1) * STEPS_PER_BLOCK - 1))
+
+
+def _run_on(sums: DataFrame, end: Column) -> DataFrame:
+    """Add up the amounts step by step, and repeat each total until it changes or the step reaches `end`."""
+    in_order = Window.partitionBy("id", *PAIR, end).orderBy("step")
+    held = F.sequence("step", F.coalesce(F.lead("step").over(in_order) - 1, end))
+    running = sums.withColumns({"amount": F.sum("amount").over(in_order), "step": held})
+    return running.withColumn("step", F.explode("step"))
