@@ -82,7 +82,9 @@ class LineIndex:
         suspects = self._keys_in(docs, self._load_filters()).join(self._common(), "key").where("doc_id != keeper")
         drops = stored(suspects.groupBy("doc_id").agg(F.collect_set("key").alias("keys")), "common-lines")
         name = free_name(docs, "_drops")
-        joined = docs.join(drops.select(F.struct("*").alias(name)), F.col("doc_id") == F.col(name).doc_id, "left")
+        # The drops grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
+        by_document = drops.select(F.struct("*").alias(name)).hint("shuffle_hash")
+        joined = docs.join(by_document, F.col("doc_id") == F.col(name).doc_id, "left")
         inputs = whole_text().cast("binary"), F.col(name)["keys"]
         return with_computed(joined, _drop_lines, "n_lines long, n_dropped long, kept string", *inputs).drop(name)
 
