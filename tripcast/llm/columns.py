@@ -34,33 +34,6 @@ def record(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
-def words_of(text: Column) -> Column:
-    """The runs of characters between ASCII white space."""
-    return F.array_remove(F.split(text, r"\s"), "")
-
-
-def lines_with_words(text: Column) -> Column:
-    """The lines that hold anything but ASCII white space."""
-    return F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
-
-
-def class_counts(text: Column) -> Column:
-    """A struct that counts the text's code points in each of `CHARACTER_CLASSES`."""
-
-    # One pass takes out the two classes that make up nearly all of most texts; the others are counted in the rest.
-    def count(rest: Column) -> Column:
-        spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
-        rarer = {
-            name: F.length(rest) - F.length(F.regexp_replace(rest, f"[{members}]+", ""))
-            for name, members in _RARER_CLASSES.items()
-        }
-        any_rarer = "".join(f"[{members}]" for members in _RARER_CLASSES.values())
-        others = F.length(F.regexp_replace(rest, f"[{any_rarer}]+", ""))
-        return record(plain_letters=F.length(text) - F.length(rest) - spaces, spaces=spaces, **rarer, others=others)
-
-    return bind(F.regexp_replace(text, "[a-z ]+", ""), count)
-
-
 def text_parts(text: Column) -> Column:
     """A struct of the text's `words`, its `lines` that hold one, and its `classes`.
 

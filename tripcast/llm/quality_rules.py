@@ -12,22 +12,12 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripcast.llm.columns import (
-    CHARACTER_CLASSES,
-    attach,
-    bind,
-    class_counts,
-    lines_with_words,
-    record,
-    whole_text,
-    words_of,
-)
-from tripcast.operators.small import collect_at_most, small_frame
+from tripcast.functions.values import constant_array
+from tripcast.llm.columns import CHARACTER_CLASSES, attach, bind, record, text_parts, whole_text
+from tripcast.operators.small import collect_at_most
 
 MAX_LANGUAGES = 1_000
-_REFERENCES = "array<struct<lang: string, class_shares: array<double>, words: array<string>, word_shares: array<double>>>"
-# A word below this share is not common, so no more than its inverse per language have to be ranked.
-_MIN_COMMON_SHARE = 1e-4
+_REFERENCE = "struct<lang: string, class_shares: array<double>, words: array<string>, word_shares: array<double>>"
 # Texts with more symbols than this share of their characters are markup or noise, and would distort a reference.
 _MAX_REFERENCE_SYMBOLS = 0.02
 
@@ -62,38 +52,33 @@ def fit_references(
 ) -> list[LanguageReference]:
     """The reference of every value of `lang` that has at least `min_language_words` words, null included.
 
-    All texts count that have at least `min_words` words and few symbols.
+    All texts count that have at least `min_words` words and few symbols. A word with a comma is never a common one.
     """
-    if not 1 <= n_common_words <= 200:
-        raise ValueError("n_common_words must lie between 1 and 200.")
-    parts = bind(whole_text(), lambda text: record(words=words_of(text), classes=class_counts(text)))
+    if not 1 <= n_common_words <= 127:
+        raise ValueError("n_common_words must lie between 1 and 127.")
     n_characters = sum(F.col("classes")[name] for name in CHARACTER_CLASSES)
-    prose = attach(docs.select(F.col("lang").cast("string"), "text"), parts).where(
+    prose = attach(docs.select(F.col("lang").cast("string"), "text"), text_parts(whole_text())).where(
         (F.size("words") >= min_words) & (F.col("classes.symbols") <= _MAX_REFERENCE_SYMBOLS * n_characters)
     )
-    class_totals = F.array(*(F.sum(F.col("classes")[name]) for name in CHARACTER_CLASSES))
-    totals = prose.groupBy("lang").agg(F.sum(F.size("words")).alias("n_words"), class_totals.alias("classes"))
-    languages = collect_at_most(totals.where(F.col("n_words") >= max(min_language_words, 1)), MAX_LANGUAGES, "languages")
-
-    sizes = small_frame(docs.sparkSession, [row[:2] for row in languages], "language string, n_words long")
-    counts = prose.select("lang", F.explode("words").alias("word")).groupBy("lang", "word").count()
-    shares = counts.join(F.broadcast(sizes), F.col("lang").eqNullSafe(F.col("language")))
-    shares = shares.select("lang", "word", (F.col("count") / F.col("n_words")).alias("share"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("share"), "word"))
-    ranked = shares.where(F.col("share") >= _MIN_COMMON_SHARE).withColumn("rank", rank)
-    common: dict[str | None, dict[str, float]] = {row.lang: {} for row in languages}
-    for row in sorted(ranked.where(F.col("rank") <= n_common_words).collect(), key=lambda row: row.rank):
-        common[row.lang][row.word] = row.share
-
-    def reference(lang: str | None, classes: list[int]) -> LanguageReference:
-        word_shares = [*common[lang].values(), max(0.0, 1 - sum(common[lang].values()))]
-        return LanguageReference(lang, [count / sum(classes) for count in classes], list(common[lang]), word_shares)
-
-    languages.sort(key=lambda row: (-row.n_words, row.lang or ""))
-    return [reference(row.lang, row.classes) for row in languages]
-
-
-def apply_quality_rules(docs: DataFrame, references: Sequence[LanguageReference], limits: Limits = Limits()) -> DataFrame:
+    # The totals travel through the same aggregation as the words, under names with a space, which no word has.
+    totals = {" ": F.size("words"), **{f" {name}": F.col("classes")[name] for name in CHARACTER_CLASSES}}
+    terms = prose.select("lang", "words", F.array(*totals.values()).alias("totals")).select(
+        "lang", "totals", F.posexplode(F.concat(constant_array(totals, "string"), "words")).alias("at", "term")
+    )
+    counts = terms.groupBy("lang", "term").agg(F.sum(F.coalesce(F.get("totals", "at"), F.lit(1))).alias("n"))
+    # Spark keeps only each task's leading rows before it ranks a language's.
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(~F.col("term").startswith(" "), F.desc("n"), "term"))
+    ranked = counts.where(~F.col("term").contains(",")).withColumn("rank", rank)
+    leading = ranked.where(F.col("rank") <= len(totals) + n_common_words).groupBy("lang")
+    languages = leading.agg(F.map_from_entries(F.collect_list(F.struct("term", "n"))).alias("counts"))
+    well_known = languages.where(F.col("counts")[" "] >= max(min_language_words, 1))
+    found = collect_at_most(well_known, MAX_LANGUAGES, "languages")
+    return [_reference(*row) for row in sorted(found, key=lambda row: (-row.counts[" "], row.lang or ""))]
+
+
+def apply_quality_rules(
+    docs: DataFrame, references: Sequence[LanguageReference], limits: Limits = Limits()
+) -> DataFrame:
     """Add each whole text's counts, its distances from its language's reference and the verdict, without a shuffle.
 
     Words lie between ASCII white space. The counts are `n_words`, `word_chars` (code points in words), `n_symbols`
@@ -104,7 +89,7 @@ def apply_quality_rules(docs: DataFrame, references: Sequence[LanguageReference]
     A text whose `lang` is null or has no reference is compared with the nearest one. If there is none at all, or
     the text is too short, the distances are null and the counts alone decide. A null text has no words and fails.
     """
-    known = F.from_json(F.lit(json.dumps([asdict(reference) for reference in references])), _REFERENCES)
+    known = F.from_json(F.lit(json.dumps([asdict(reference) for reference in references])), f"array<{_REFERENCE}>")
     own = F.filter(known, lambda reference: reference.lang == F.col("lang").cast("string"))
     candidates = F.when(F.size(own) > 0, own).otherwise(known)
 
@@ -121,10 +106,6 @@ def apply_quality_rules(docs: DataFrame, references: Sequence[LanguageReference]
             nearest=F.when(F.size(words) >= max(limits.min_words, 1), F.array_min(comparisons)),
         )
 
-    def split(text: Column) -> Column:
-        parts = record(words=words_of(text), lines=lines_with_words(text), classes=class_counts(text))
-        return bind(parts, lambda of: measure(of.words, of.lines, of.classes))
-
     def judge(of: Column) -> Column:
         failed = (of.n_words < limits.min_words) | (100 * of.n_repeat_words > limits.max_repeat_percent * of.n_words)
         return record(
@@ -135,23 +116,31 @@ def apply_quality_rules(docs: DataFrame, references: Sequence[LanguageReference]
             word_distance=of.nearest.word_distance,
         )
 
-    return attach(docs, bind(bind(whole_text(), split), judge))
+    measured = bind(text_parts(whole_text()), lambda of: measure(of.words, of.lines, of.classes))
+    return attach(docs, bind(measured, judge))
 
 
 def repeated_words(words: Column) -> Column:
     """How many of the words lie in a run of three that occurs more than once, found by sorting the runs."""
 
-    def run_at(start: Column) -> list[Column]:
-        return [words[start], words[start + 1], words[start + 2]]
+    def later(items: Column, by: int) -> Column:
+        return F.slice(items, by + 1, F.size(words) - 2)
+
+    def numbered_runs(hashes: Column) -> Column:
+        pairs = F.zip_with(later(hashes, 0), later(hashes, 1), lambda a, b: F.shiftleft(a, 1).bitwiseXOR(b))
+        runs = F.zip_with(pairs, later(hashes, 2), lambda ab, c: F.shiftleft(ab, 1).bitwiseXOR(c))
+        return F.transform(runs, lambda run, start: F.shiftleft(run, 32).bitwiseOR(start))
+
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND(2**32 - 1).cast("int")
+        return record(run=F.array_join(F.slice(words, start + 1, 3), " "), start=start)
 
     # Sorting numbers made of a short hash and the position is cheap, and leaves few runs to be compared as text.
-    starts = F.sequence(F.lit(0), F.size(words) - 3)
-    hashed = F.transform(starts, lambda start: F.shiftleft(F.xxhash64(*run_at(start)), 32) + start)
-    suspects = _with_equals(hashed, lambda number: F.shiftright(number, 32))
-    positions = F.transform(suspects, lambda number: number.bitwiseAND(2**32 - 1).cast("int"))
-    spelled = F.transform(positions, lambda start: record(run=F.concat_ws(" ", *run_at(start)), start=start))
-    covered = F.transform(_with_equals(spelled, lambda of: of.run), lambda of: F.sequence(of.start, of.start + 2))
-    return F.when(F.size(words) > 3, F.size(F.array_distinct(F.flatten(covered)))).otherwise(0)
+    numbers = bind(F.transform(words, lambda word: F.crc32(word)), numbered_runs)
+    suspects = F.array_distinct(_with_equals(numbers, lambda a, b: F.shiftright(a.bitwiseXOR(b), 32) == 0))
+    repeated = _with_equals(F.transform(suspects, spelled), lambda a, b: a.run == b.run)
+    covered = F.flatten(F.transform(repeated, lambda of: F.sequence(of.start, of.start + 2)))
+    return F.when(F.size(words) > 3, F.size(F.array_distinct(covered))).otherwise(0)
 
 
 def jensen_shannon_distance(counts: Column, shares: Column) -> Column:
@@ -167,30 +156,38 @@ def jensen_shannon_distance(counts: Column, shares: Column) -> Column:
     return F.sqrt(F.greatest(bits, F.lit(0.0)))
 
 
+def _reference(lang: str | None, counts: dict[str, int]) -> LanguageReference:
+    n_words, classes = counts[" "], [counts[f" {name}"] for name in CHARACTER_CLASSES]
+    common = sorted((term for term in counts if " " not in term), key=lambda word: (-counts[word], word))
+    words = [*map(counts.get, common), n_words - sum(map(counts.get, common))]
+    return LanguageReference(lang, [n / sum(classes) for n in classes], common, [n / n_words for n in words])
+
+
 def _sum(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
 
 
-def _with_equals(items: Column, key: Callable[[Column], Column]) -> Column:
-    """The items that share their key with another. Sorting the items must bring equal keys together."""
-
-    def keep(ordered: Column) -> Column:
-        def has_equal(item: Column, at: Column) -> Column:
-            return (key(item) == key(F.get(ordered, at - 1))) | (key(item) == key(F.get(ordered, at + 1)))
+def _with_equals(items: Column, equal: Callable[[Column, Column], Column]) -> Column:
+    """The items that equal another, some of them twice. Sorting the items must bring equal ones together."""
 
-        return F.filter(ordered, has_equal)
+    def pairs(ordered: Column) -> Column:
+        following = F.slice(ordered, 2, F.size(ordered))
+        return F.zip_with(ordered, following, lambda a, b: F.when(equal(a, b), F.array(a, b)))
 
-    return bind(F.sort_array(items), keep)
+    return F.flatten(F.array_compact(bind(F.sort_array(items), pairs)))
 
 
 def _word_histogram(words: Column, common: Column) -> Column:
-    """The count of each common word and then of all others. Each word becomes one character, which is quick to count."""
+    """The count of each common word and then of all others. Each word becomes one byte, which is quick to count."""
+
+    def spell(listed: Column) -> Column:
+        return F.array_join(F.transform(words, lambda word: F.char(F.find_in_set(word, listed))), "")
 
     def count(spelled: Column) -> Column:
         codes = F.array_append(F.transform(common, lambda _, at: at + 1), 0)
-        return F.transform(codes, lambda code: F.size(words) - F.length(F.replace(spelled, F.char(code + 1))))
+        return F.transform(codes, lambda code: F.size(words) - F.octet_length(F.replace(spelled, F.char(code))))
 
-    return bind(F.array_join(F.transform(words, lambda word: F.char(F.array_position(common, word) + 1)), ""), count)
+    return bind(bind(F.array_join(common, ","), spell), count)
 
 
 def _compare(words: Column, classes: Column, reference: Column, limits: Limits) -> Column:
