@@ -9,7 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm import brute_force
-from tests.llm.support import ODD_TEXTS, documents, found_rows, in_order, prose, with_clashes
+from tests.llm.support import ODD_TEXTS, documents, found_rows, in_order, in_small_pieces, prose, with_clashes
+from tests.support import plan_of
 from tripcast.llm import hamming_trie
 from tripcast.llm.components import connected_components, join_sets
 from tripcast.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
@@ -109,3 +110,10 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert len({value for doc_id, value, first in grouped if first == 28}) > 1
     assert kept.columns == docs.columns
     assert found_rows(kept, "doc_id") == in_order([(-3,), *{(first,) for *_, first in grouped}])
+
+
+def test_dropping_shuffles_the_texts_only_once(spark):
+    with in_small_pieces(spark, 100):
+        plan = plan_of(drop_near_duplicates(documents(spark, ROWS[:4])))
+
+    assert plan.count("Exchange hashpartitioning") == 2 and plan.count("SortMergeJoin") == 1

@@ -46,8 +46,9 @@ def drop_near_duplicates(
     """
     _, groups = _group(docs.select(_identity().alias("member"), "text"), shingle_words, max_distance, subtree_size)
     name = free_name(docs, "_member")
-    distinct = docs.withColumn(name, _identity()).dropDuplicates([name])
-    firsts = groups.where("member = first").select(F.col("first").alias(name))
+    # As text, the key has the same type on both sides, so the join reuses the shuffle that drops repeated rows.
+    distinct = docs.withColumn(name, _identity().cast("string")).dropDuplicates([name])
+    firsts = groups.where("member = first").select(F.col("first").cast("string").alias(name))
     return distinct.join(firsts, name, "left_semi").drop(name)
 
 
