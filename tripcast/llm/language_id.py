@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripcast.llm.batches import map_partitions, scramble, with_computed
+from tripcast.llm.batches import map_batches, map_partitions, scramble, with_computed
 from tripcast.llm.columns import whole_text
 from tripcast.operators.small import collect_at_most, small_frame
 from tripcast.sources import files
@@ -101,8 +101,6 @@ def fit_language_model(
     numbered = labelled.join(F.broadcast(small_frame(spark, shares, "lang string, language int, share double")), "lang")
     drawn = numbered.where(F.pmod(F.xxhash64("doc_id", "text"), 2**40) < F.col("share") * 2**40)
 
-    planes = np.zeros((-(-len(sizes) // 8), 2**_SLOT_BITS), np.uint8)
-    fill = np.zeros(len(sizes))
     with Scratch(spark, "ngrams") as scratch:
         counts = scratch.store(_count_ngrams(drawn.select("language", whole_text().alias("text")), orders))
         totals = counts.groupBy("language").agg(F.sum("n").alias("total"))
@@ -110,11 +108,11 @@ def fit_language_model(
         frequent = rates.where(F.col("rate") >= min_rate)
         relative = F.col("rate") / F.max("rate").over(Window.partitionBy("gram"))
         typical = frequent.withColumn("relative", relative).where(F.col("relative") >= min_relative_rate)
-        filters = typical.select("language", "gram").groupBy("language")
-        for language, packed in filters.applyInArrow(_build_filter, "language int, bits binary").collect():
-            bits = np.unpackbits(np.frombuffer(packed, np.uint8))
-            planes[language // 8] |= bits << language % 8
-            fill[language] = bits.sum() / (len(bits) + 1)
+        filters = _build_filters(typical.select("language", "gram"), len(sizes))
+    planes = np.zeros((-(-len(sizes) // 8), 2**_SLOT_BITS), np.uint8)
+    for language, packed in enumerate(filters):
+        planes[language // 8] |= np.unpackbits(packed, bitorder="little") << language % 8
+    fill = np.bitwise_count(filters).sum(axis=1) / (2**_SLOT_BITS + 1)
     return LanguageModel([row.lang for row in sizes], tuple(orders), planes, fill**_N_PROBES)
 
 
@@ -160,7 +158,15 @@ def _tally(held: dict[int, list[np.ndarray]]) -> Iterator[list]:
         yield [np.full(len(grams), language), grams.view(np.int64), counts]
 
 
-def _build_filter(typical: pa.Table) -> pa.Table:
-    bits = np.zeros(2**_SLOT_BITS, bool)
-    bits[np.concatenate(_slots(typical["gram"].to_numpy()))] = True
-    return pa.table({"language": typical["language"][:1], "bits": [np.packbits(bits).tobytes()]})
+def _build_filters(typical: DataFrame, n_languages: int) -> np.ndarray:
+    """Each language's Bloom filter as a row of bytes. The filters are assembled in 64-bit words across all tasks."""
+
+    def set_bits(batch: pa.RecordBatch) -> Iterator[list]:
+        for slots in _slots(batch["gram"].to_numpy()):
+            yield [batch["language"], slots // 64, np.int64(1) << slots % 64]
+
+    bits = map_batches(typical, set_bits, "language int, word int, bits long")
+    found = bits.groupBy("language", "word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    words = np.zeros((n_languages, 2**_SLOT_BITS // 64), "<i8")
+    words[found["language"].to_numpy(), found["word"].to_numpy()] = found["bits"].to_numpy()
+    return words.view(np.uint8)
