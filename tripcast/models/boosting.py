@@ -2,23 +2,24 @@
 
 MLlib's boosted trees are binary and grow one tree at a time, so a search over twelve classes would take tens
 of thousands of passes over the data. Here one pass serves a whole level of every class's tree in every model
-being fitted. The rows stay on the executors, cached in binned blocks beside their running scores; a pass sums
-their gradients per node and bin, and only those sums, whose size does not depend on the number of rows, are
-merged and used to choose the splits.
+that learns from the same rows. The rows stay on the executors, cached in binned blocks beside their running scores;
+a pass sums their gradients per node and bin, and only those sums, whose size does not depend on the number of rows,
+are merged and used to choose the splits.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import Self
 
 import numpy as np
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripcast.models.binning import fit_bins
+from tripcast.models.binning import Bins, fit_bins
 from tripcast.models.blocks import cached_blocks, serialised_once
 from tripcast.models.forest import Forest
 from tripcast.models.histograms import Draw, add_partials, apply_trees, merge_partials, pack_block, sum_nodes
@@ -39,9 +40,15 @@ MAX_COLLECTED_BYTES = 128 * 2**20
 MAX_HISTOGRAM_BYTES = 2**27
 _BYTES_PER_SUM = 20
 
+# Each running fold collects histograms of its own, so this bounds the memory for choosing splits.
+MAX_CONCURRENT_FOLDS = 3
+
 
 class Booster:
-    """Grows several models in step over rows of (id, label, features) and, if any is held out, `fold`.
+    """Grows several models over rows of (id, label, features) and, if any is held out, `fold`.
+
+    Models that hold out different folds run as concurrent Spark jobs, so the executors sum one fold's histograms
+    while another's splits are being chosen.
 
     Use it as a context manager, which releases the cached rows. `start` continues from saved forests; the
     outcome is the same as if there had been no stop.
@@ -60,22 +67,61 @@ class Booster:
         if n_classes < 1 or n_labelled < n_rows:
             raise ValueError(f"Training needs rows that all have a label; {n_labelled} of {n_rows} do.")
         self.forests = list(start or (Forest.empty(n_classes, fit.max_depth) for fit in fits))
-        self._fits, self._regularisation = fits, regularisation
-        self._n_classes, self._n_features = n_classes, n_features
-        self._bins = fit_bins(rows, n_rows, n_features, regularisation.max_bins)
-        self._partitions = _partitions_for(n_rows * n_classes * len(fits), rows)
-        fold = F.col("fold") if "fold" in rows.columns else F.lit(0)
-        seed = F.xxhash64("id").alias("seed")
-        narrow = rows.select(seed, F.col("label").cast("short"), fold.cast("short").alias("fold"), FEATURES)
-        pack = partial(pack_block, bins=self._bins, forests=self.forests, draw=tuple(self._draw()))
-        self._state = cached_blocks(narrow.repartition(self._partitions, "seed"), pack)
-        self._previous, self._broadcasts = None, []
-        self._sum_nodes, self._apply_trees = serialised_once(sum_nodes), serialised_once(apply_trees)
+        self._spark, self._by_fold = rows.sparkSession, defaultdict(list)
+        for model, fit in enumerate(fits):
+            self._by_fold[fit.held_out].append(model)
+        bins = fit_bins(rows, n_rows, n_features, regularisation.max_bins)
+        cores = math.ceil(self._spark.sparkContext.defaultParallelism / min(len(self._by_fold), MAX_CONCURRENT_FOLDS))
+        self._cohorts = []
+        for held_out, models in self._by_fold.items():
+            seen = rows if held_out is None else rows.where(F.col("fold") != held_out)
+            partitions = _partitions_for(n_rows * n_classes * len(models), cores)
+            own = [fits[model] for model in models], [self.forests[model] for model in models]
+            self._cohorts.append(_Cohort(seen, partitions, n_classes, n_features, bins, regularisation, *own))
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:
+        for cohort in self._cohorts:
+            cohort.release()
+
+    def grow_to(self, rounds: int) -> list[Forest]:
+        """Add boosting rounds until every model has `rounds` of them."""
+        with ThreadPoolExecutor(MAX_CONCURRENT_FOLDS) as pool:
+            # Each thread gets its own copy of the caller's job group and scheduler pool.
+            jobs = [pool.submit(inheritable_thread_target(self._spark)(each.grow_to), rounds) for each in self._cohorts]
+        grown = {}
+        for models, job in zip(self._by_fold.values(), jobs, strict=True):
+            grown.update(zip(models, job.result(), strict=True))
+        self.forests = [grown[model] for model in sorted(grown)]
+        return self.forests
+
+
+class _Cohort:
+    """Models that learn from the same rows, and so share their cached blocks and every pass over them."""
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        partitions: int,
+        n_classes: int,
+        n_features: int,
+        bins: Bins,
+        regularisation: Regularisation,
+        fits: Sequence[Fit],
+        forests: list[Forest],
+    ):
+        self.forests, self._fits, self._regularisation = forests, fits, regularisation
+        self._partitions, self._n_classes, self._n_features, self._bins = partitions, n_classes, n_features, bins
+        narrow = rows.select(F.xxhash64("id").alias("seed"), F.col("label").cast("short"), FEATURES)
+        pack = partial(pack_block, bins=bins, forests=forests, draw=tuple(self._draw()))
+        self._state = cached_blocks(narrow.repartition(partitions, "seed"), pack)
+        self._previous, self._broadcasts = None, []
+        self._sum_nodes, self._apply_trees = serialised_once(sum_nodes), serialised_once(apply_trees)
+
+    def release(self) -> None:
+        """Free the cached blocks and the broadcast trees."""
         self._release_previous()
         self._state.unpersist()
         self._release_broadcasts(keep=0)
@@ -119,15 +165,15 @@ class Booster:
         priority = random.random((self._n_classes, self._n_features))
         groups = defaultdict(list)
         for model, fit in enumerate(self._fits):
-            groups[fit.held_out, fit.positions].append(model)
+            groups[fit.positions].append(model)
         views = []
-        for (held_out, positions), models in groups.items():
+        for positions, models in groups.items():
             usable = np.arange(self._n_features) if positions is None else np.array(positions, int)
             n_drawn = math.ceil(len(usable) * self._regularisation.feature_share)
             drawn = np.zeros(priority.shape, bool)
             np.put_along_axis(drawn, usable[priority[:, usable].argsort(axis=1)[:, :n_drawn]], True, axis=1)
             with_totals = np.column_stack([drawn[:, self._bins.feature], np.ones(self._n_classes, bool)])
-            views.append((models, held_out, with_totals))
+            views.append((models, with_totals))
         return Draw(views, row_salt, self._regularisation.row_share)
 
     def _sum(self, trees: GrowingTrees, nodes: np.ndarray, level: int) -> np.ndarray:
@@ -164,6 +210,5 @@ class Booster:
             self._broadcasts.pop(0).unpersist()
 
 
-def _partitions_for(n_scores: int, rows: DataFrame) -> int:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+def _partitions_for(n_scores: int, cores: int) -> int:
     return max(2, min(cores, n_scores // MIN_SCORES_PER_TASK), math.ceil(n_scores / MAX_SCORES_PER_TASK))

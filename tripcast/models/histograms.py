@@ -32,7 +32,6 @@ class Block(NamedTuple):
 
     seed: np.ndarray
     label: np.ndarray
-    fold: np.ndarray
     rows: np.ndarray
     starts: np.ndarray
 
@@ -40,11 +39,10 @@ class Block(NamedTuple):
 class Draw(NamedTuple):
     """The random choices of one boosting round.
 
-    Each of the `views` is (models, held-out fold, bins): models that see the same rows and, class by class, the
-    same bins [class, bin].
+    Each of the `views` is (models, bins): models that see, class by class, the same bins [class, bin].
     """
 
-    views: list[tuple[list[int], int | None, np.ndarray]]
+    views: list[tuple[list[int], np.ndarray]]
     row_salt: np.uint64
     row_share: float
 
@@ -59,7 +57,7 @@ class Sample(NamedTuple):
 
 
 def pack_block(batch: pa.RecordBatch, bins: Bins, forests: Sequence[Forest], draw: tuple) -> Scored:
-    """Turn (seed, label, fold, features) rows into a block, with its scores under the given forests."""
+    """Turn (seed, label, features) rows into a block, with its scores under the given forests."""
     # NumPy orders complex numbers by their real part first, so one search finds the bins of all features.
     edges = bins.feature + 1j * bins.upper
     row, position, amount = finite_entries(batch["features"])
@@ -67,7 +65,7 @@ def pack_block(batch: pa.RecordBatch, bins: Bins, forests: Sequence[Forest], dra
     binned = np.append(np.searchsorted(edges, position + 1j * amount), np.full(len(batch), len(edges)))
     order = np.argsort(binned.astype(np.min_scalar_type(len(edges))), kind="stable")
     starts = np.searchsorted(binned[order], np.arange(len(edges) + 2))
-    block = (*(batch[name].to_numpy() for name in ("seed", "label", "fold")), row[order], starts)
+    block = (batch["seed"].to_numpy(), batch["label"].to_numpy(), row[order], starts)
     return _with_samples(block, np.stack([margins(forest, batch["features"]) for forest in forests]), Draw(*draw))
 
 
@@ -116,10 +114,9 @@ def add_partials(partials: Iterable[Partial], shape: tuple[int, int]) -> np.ndar
 def _with_samples(fields: tuple, scores: np.ndarray, draw: Draw) -> Scored:
     block, samples = Block(*fields), []
     drawn = _uniform(block.seed, draw.row_salt) < draw.row_share
-    for models, held_out, bins in draw.views:
-        chosen = drawn if held_out is None else drawn & (block.fold != held_out)
-        part = _subset(block, chosen)
-        derivatives = [_derivatives(scores[model].compress(chosen, axis=1), part.label) for model in models]
+    part = _subset(block, drawn)
+    for models, bins in draw.views:
+        derivatives = [_derivatives(scores[model].compress(drawn, axis=1), part.label) for model in models]
         samples.append((models, bins, tuple(part), np.array(derivatives, np.complex64)))
     return fields, scores, samples
 
@@ -153,7 +150,7 @@ def _derivatives(scores: np.ndarray, label: np.ndarray) -> np.ndarray:
 def _subset(block: Block, chosen: np.ndarray) -> Block:
     kept = np.flatnonzero(chosen.take(block.rows))
     rows = (np.cumsum(chosen) - 1).astype(block.rows.dtype).take(block.rows.take(kept))
-    return Block(block.seed[chosen], block.label[chosen], block.fold[chosen], rows, np.searchsorted(kept, block.starts))
+    return Block(block.seed[chosen], block.label[chosen], rows, np.searchsorted(kept, block.starts))
 
 
 def _route(block: Block, bins: Bins, splits: np.ndarray, levels: int) -> list[np.ndarray]:
