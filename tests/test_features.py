@@ -216,9 +216,19 @@ def test_correlations_match_the_dense_matrix(spark, monkeypatch, tile):
     dense[:, 4] = 0.1
     sparse = (({position: amount for position, amount in enumerate(row) if amount},) for row in dense.tolist())
 
-    found = statistics.correlations(small_frame(spark, sparse, "features map<int, double>"), 11).collect()
+    found = statistics.correlations(small_frame(spark, sparse, "features map<int, double>")).collect()
 
     assert len(found) == 10 * 9 // 2
     for a, b, n_both, correlation in found:
         assert n_both == np.count_nonzero(dense[:, a] * dense[:, b])
         assert correlation == pytest.approx(np.corrcoef(dense[:, a], dense[:, b])[0, 1])
+
+
+def test_correlations_among_many_rare_features(spark):
+    twins = [({20 * n: 1.0, 20 * n + 7: 3.0},) for n in range(10_000)]
+
+    found = statistics.correlations(small_frame(spark, [*twins, ({},)], "features map<int, double>")).collect()
+
+    assert sorted(row[:3] for row in found) == [(20 * n, 20 * n + 7, 1) for n in range(10_000)]
+    assert min(row.correlation for row in found) == pytest.approx(1)
+    assert statistics.correlations(small_frame(spark, [({},)], "features map<int, double>")).count() == 0

@@ -8,6 +8,7 @@ from tripcast.models.segment_rates import SegmentRates
 from tripcast.operators.activity import activity_sums, device_totals
 from tripcast.operators.features import encode_users, fit_flags
 from tripcast.plans.activity_reports import user_activity_summary
+from tripcast.plans.diagnostics import count_feature_correlation
 from tripcast.plans.features import feature_table, feature_table_active, session_features
 from tripcast.schemas import CATEGORIES
 from tripcast.session import preferring
@@ -49,7 +50,13 @@ def test_the_log_is_summed_before_its_only_shuffle(spark, sample):
 
 @pytest.mark.parametrize(
     ("job", "n_scans"),
-    [(feature_table, 1), (session_features, 1), (feature_table_active, 1), (user_activity_summary, 2)],
+    [
+        (feature_table, 1),
+        (session_features, 1),
+        (feature_table_active, 1),
+        (count_feature_correlation, 1),
+        (user_activity_summary, 2),
+    ],
 )
 def test_how_often_a_whole_job_scans_the_log(spark, inputs, job, n_scans):
     source = deliver(inputs, train_users=[user("a")], test_users=[], sessions=[action("a")] * 1_000)

@@ -3,6 +3,7 @@
 import itertools
 from collections.abc import Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +13,8 @@ from pyspark.sql import functions as F
 from tripcast.functions.values import constant_array, ratio
 from tripcast.operators.vectors import FEATURES, entries_of, unpack
 
-# Products are summed in dense squares of this many features a side; a task holds only a few at a time.
+# Features are multiplied in tiles of this many, which bounds the size of a task's dense matrices.
 TILE = 1_024
-MAX_TILES_HELD = 8
 
 
 def describe_vectors(rows: DataFrame, by: str, groups: Sequence[str]) -> DataFrame:
@@ -56,17 +56,17 @@ def describe_vectors(rows: DataFrame, by: str, groups: Sequence[str]) -> DataFra
     )
 
 
-def correlations(rows: DataFrame, size: int) -> DataFrame:
+def correlations(rows: DataFrame) -> DataFrame:
     """(a, b, n_both, correlation) for the positions a < b that vary and are set together in some row.
 
-    Each task multiplies its rows into one partial product matrix, so nothing is emitted per row and the
-    shuffle is bounded by the number of features. `rows` is read several times and should be stored.
+    Each batch of rows is multiplied into partial products, so nothing is emitted per row. Two tiles of features meet
+    only in the rows that set both, so rare features cost little. `rows` is read several times and should be stored.
     """
     described = describe_vectors(rows.withColumn("rows", F.lit("all")), "rows", ["all"])
     varying = described.where(~F.col("is_constant")).select("position", "n_users", "mean_value", "stddev_value")
     paired = (
         rows.select(FEATURES)
-        .mapInArrow(partial(_sum_products, width=min(size, TILE)), "a bigint, b bigint, product double, n_both bigint")
+        .mapInArrow(partial(_sum_products, width=TILE), "a bigint, b bigint, product double, n_both bigint")
         .groupBy("a", "b")
         .agg(F.sum("product").alias("product"), F.sum("n_both").alias("n_both"))
         .join(varying.toDF("a", "n_users", "mean_a", "stddev_a"), "a")
@@ -78,25 +78,40 @@ def correlations(rows: DataFrame, size: int) -> DataFrame:
 
 
 def _sum_products(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    held = {}
     for batch in batches:
-        row, position, amount = unpack(batch[FEATURES])
-        tile, column = np.divmod(position, width)
-        for pair in itertools.combinations_with_replacement(np.unique(tile).tolist(), 2):
-            left, right = sides = np.zeros((2, len(batch), width))
-            for side, index in zip(sides, pair, strict=True):
-                inside = tile == index
-                side[row[inside], column[inside]] = amount[inside]
-            both = (left != 0).astype(np.float32).T @ (right != 0).astype(np.float32)
-            held[pair] = held.get(pair, 0) + np.stack([left.T @ right, both])
-            if len(held) >= MAX_TILES_HELD:
-                yield from _drain(held, width)
-    yield from _drain(held, width)
-
-
-def _drain(held: dict[tuple[int, int], np.ndarray], width: int) -> Iterator[pa.RecordBatch]:
-    while held:
-        (first, second), (product, both) = held.popitem()
-        i, j = np.nonzero(np.triu(both, 1) if first == second else both)
-        columns = {"a": first * width + i, "b": second * width + j, "product": product[i, j]}
-        yield pa.record_batch(columns | {"n_both": both[i, j].astype(np.int64)})
+        for left, right in itertools.combinations_with_replacement(_tiles(batch[FEATURES], width), 2):
+            if not (shared := left.sets_any & right.sets_any).any():
+                continue
+            (a, of_a), (b, of_b) = left.dense(shared), right.dense(shared)
+            both = (of_a != 0).astype(np.float32).T @ (of_b != 0).astype(np.float32)
+            i, j = np.nonzero(np.triu(both, 1) if left is right else both)
+            pairs = {"a": np.minimum(a[i], b[j]), "b": np.maximum(a[i], b[j])}
+            yield pa.record_batch(pairs | {"product": (of_a.T @ of_b)[i, j], "n_both": both[i, j].astype(np.int64)})
+
+
+class _Tile(NamedTuple):
+    """A batch's entries for some of the features, and whether each of its rows has any."""
+
+    row: np.ndarray
+    position: np.ndarray
+    amount: np.ndarray
+    sets_any: np.ndarray
+
+    def dense(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions that the chosen rows set, and their amounts [row, position]."""
+        inside = chosen[self.row]
+        rows, row = np.unique(self.row[inside], return_inverse=True)
+        positions, column = np.unique(self.position[inside], return_inverse=True)
+        amounts = np.zeros((len(rows), len(positions)))
+        amounts[row, column] = self.amount[inside]
+        return positions.astype(np.int64), amounts
+
+
+def _tiles(vectors: pa.MapArray, width: int) -> Iterator[_Tile]:
+    """The features that occur, commonest first, so that only the first tiles involve many rows."""
+    row, position, amount = unpack(vectors)
+    _, feature, counts = np.unique(position, return_inverse=True, return_counts=True)
+    tile = (np.argsort(np.argsort(-counts)) // width)[feature]
+    for entries in np.split(np.argsort(tile, kind="stable"), np.cumsum(np.bincount(tile))[:-1]):
+        sets_any = np.bincount(row[entries], minlength=len(vectors)) > 0
+        yield _Tile(row[entries], position[entries], amount[entries], sets_any)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripcast.functions.values import constant_array, present, ratio, sum_if
-from tripcast.operators.activity import action_counts, action_values
+from tripcast.operators.activity import action_counts
 from tripcast.operators.layout import COUNT, Layout
 from tripcast.operators.pruning import KEPT, judge_features
 from tripcast.operators.small import small_frame
@@ -16,6 +16,7 @@ from tripcast.schemas import ACTION_COLUMNS, CATEGORIES, LABEL, TEST, TRAIN
 from tripcast.session import materialize, new_folder
 from tripcast.sources.feature_tables import FeatureSet
 from tripcast.sources.inputs import Source, read_table, read_users
+from tripcast.sources.scratch import Scratch
 
 
 def feature_summary(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -76,11 +77,13 @@ def count_feature_correlation(spark: SparkSession, source: Source, *, at_least:
     if at_least <= 0:
         raise ValueError("at_least must be above 0, because counts that no user has together are not compared.")
     log = read_table(spark, source, "sessions").where(present("user_id"))
-    layout = Layout.fit(action_values(log).distinct(), dict.fromkeys(ACTION_COLUMNS, COUNT))
-    amounts = materialize(pack(action_counts(log).withColumn("amount", F.log1p("amount")), "id", layout))
+    with Scratch(spark, "counts") as scratch:
+        counts = scratch.store(action_counts(log))
+        layout = Layout.fit(counts.select(*PAIR).distinct(), dict.fromkeys(ACTION_COLUMNS, COUNT))
+        amounts = materialize(pack(counts.withColumn("amount", F.log1p("amount")), "id", layout))
     names = constant_array([f"{feature.column}={feature.value}" for feature in layout], "string")
     a, b = names[F.col("a")], names[F.col("b")]
-    close = correlations(amounts, len(layout)).where(F.col("correlation") >= at_least)
+    close = correlations(amounts).where(F.col("correlation") >= at_least)
     return close.select(F.least(a, b).alias("feature_a"), F.greatest(a, b).alias("feature_b"), "n_both", "correlation")
 
 
