@@ -16,7 +16,9 @@ from tripcast.llm.tokenization import decode, encode, round_trip
 
 # Pieces of text that merge, normalise, vanish, combine or fall back to bytes.
 FRAGMENTS = [*" \n\r\t▁;.eA1é地😀ﬁ㍿½́¨​　\x00\x7f�", "   ", "the", "ing", "ｶﾞ", "<s>", "<0x41>"]
-TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=25).map("".join)
+# Made-up user-defined pieces that overlap, hold spaces, or would otherwise be normalised.
+SYMBOLS = ["<TURN>", "<TURN>\n", "N><", "▁<mask>", "\t\t", "ﬁﬁ", ";▁▁;", "😀😀"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS + SYMBOLS) | st.text(max_size=3), max_size=25).map("".join)
 
 
 def stored_proto() -> ModelProto:
@@ -34,10 +36,15 @@ def variant(name: str) -> ModelProto:
     if "bare" in name:
         proto.trainer_spec.byte_fallback = False
         del proto.pieces[3:259]
+    for symbol in SYMBOLS if "symbols" in name else ():
+        proto.pieces.add(piece=symbol, type=ModelProto.SentencePiece.USER_DEFINED)
     return proto
 
 
-@pytest.fixture(scope="module", params=["stored", "mapped", "mapped and squeezed", "bare"])
+@pytest.fixture(
+    scope="module",
+    params=["stored", "mapped", "mapped and squeezed", "bare", "symbols", "mapped and squeezed with symbols"],
+)
 def both(request):
     content = variant(request.param).SerializeToString()
     return parse_piece_model(content), SentencePieceProcessor(model_proto=content)
@@ -69,6 +76,16 @@ def test_very_long_words_and_runs_of_spaces(both):
     assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+def test_user_defined_pieces_stay_whole_as_in_the_library(both):
+    model, library = both
+    texts = ["<TURN>\nthe <mask><TURN>", "<mask> ; ;  ;", "<TURN><TURN>", "ﬁﬁﬁ😀😀😀", "\t", "\t", "<TUR", "N>"]
+
+    ids = model.encode(pa.array(texts))
+
+    assert ids.to_pylist() == library.encode(texts)
+    assert model.decode(ids) == library.decode(library.encode(texts))
+
+
 def test_other_algorithms_and_ids_out_of_range_are_refused(both):
     proto = stored_proto()
     proto.trainer_spec.model_type = TrainerSpec.UNIGRAM

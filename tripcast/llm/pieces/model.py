@@ -12,7 +12,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from tripcast.llm.batches import cut_bytes, flat_bytes, offsets_of
 from tripcast.llm.pieces.merging import Merges
-from tripcast.llm.pieces.normalizer import SPACE_MARK, CharacterMap, Normalizer, starts_character
+from tripcast.llm.pieces.normalizer import SPACE_MARK, CharacterMap, Normalizer, Symbols, starts_character
 from tripcast.sources import files
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -33,9 +33,11 @@ def parse_piece_model(content: bytes) -> "PieceModel":
     texts = [piece.piece.replace(SPACE_MARK.decode(), " ") for piece in proto.pieces]
     kinds = np.array([piece.type for piece in proto.pieces])
     ordinary = {texts[id]: id for id in np.flatnonzero(kinds == _KIND.NORMAL).tolist()}
+    whole = {texts[id]: id for id in np.flatnonzero(kinds == _KIND.USER_DEFINED).tolist()}
     unsupported = {
         "another algorithm than BPE": trainer.model_type != TrainerSpec.BPE,
-        "user-defined or unused pieces": np.isin(kinds, (_KIND.USER_DEFINED, _KIND.UNUSED)).any(),
+        "unused pieces": _KIND.UNUSED in kinds,
+        "unmarked spaces in a piece": any(" " in piece.piece for piece in proto.pieces),
         "unmarked or trailing spaces": trainer.treat_whitespace_as_suffix or not spec.escape_whitespaces,
         "denormalisation rules": proto.denormalizer_spec.precompiled_charsmap,
         "characters that are no pieces of their own": not set("".join(ordinary)) <= ordinary.keys(),
@@ -51,19 +53,24 @@ def parse_piece_model(content: bytes) -> "PieceModel":
         byte = int(texts[id][1:-1], 16)
         surfaces[id], byte_ids[byte] = bytes([byte]), id
     character_map = CharacterMap(spec.precompiled_charsmap) if spec.precompiled_charsmap else None
-    normalizer = Normalizer(character_map, spec.add_dummy_prefix, spec.remove_extra_whitespaces)
+    symbols = Symbols([proto.pieces[id].piece.encode() for id in whole.values()]) if whole else None
+    normalizer = Normalizer(character_map, symbols, spec.add_dummy_prefix, spec.remove_extra_whitespaces)
     merges = Merges(ordinary, np.array([piece.score for piece in proto.pieces]))
-    return PieceModel(normalizer, merges, ordinary, surfaces, byte_ids, unknown_id, trainer.eos_id)
+    return PieceModel(normalizer, merges, ordinary, whole, surfaces, byte_ids, unknown_id, trainer.eos_id)
 
 
 class PieceModel:
-    """A vocabulary with its normaliser and merges. Characters that it lacks become byte pieces, or else unknown."""
+    """A vocabulary with its normaliser and merges. Characters that it lacks become byte pieces, or else unknown.
+
+    The user-defined pieces in `whole` are matched before any merge, and never split or joined to a neighbour.
+    """
 
     def __init__(
         self,
         normalizer: Normalizer,
         merges: Merges,
         ordinary: dict[str, int],
+        whole: dict[str, int],
         surfaces: Sequence[bytes],
         byte_ids: np.ndarray,
         unknown_id: int,
@@ -76,7 +83,9 @@ class PieceModel:
         # The normalised bytes that each piece stands for. Until neighbours are joined, an unknown piece is one byte.
         self._widths = np.where(np.arange(self.n_ids) == unknown_id, 1, self._sizes)
         self._opens_word = np.zeros(self.n_ids, bool)
-        self._opens_word[[id for text, id in ordinary.items() if text[0] == " "]] = True
+        self._opens_word[[id for text, id in (ordinary | whole).items() if text[0] == " "]] = True
+        self._symbols = Symbols(list(map(str.encode, whole))) if whole else None
+        self._whole_ids = np.array(list(whole.values()), np.int32)
         characters = {ord(text): id for text, id in ordinary.items() if len(text) == 1}
         self._character_ids = np.full(max(characters, default=0) + 2, -1, np.int32)
         self._character_ids[list(characters)] = list(characters.values())
@@ -113,14 +122,26 @@ class PieceModel:
         data, bounds = np.concatenate(texts), offsets_of([len(text) for text in texts])
         cuts = np.zeros(len(data) + 1, bool)
         cuts[1:-1], cuts[bounds] = self._separable[_byte_pairs(data)], True
+        if self._symbols:
+            for text, first in zip(texts, bounds):
+                for start, end in self._symbols.spans(text.tobytes()):
+                    cuts[first + start : first + end] = False
+                    cuts[first + start] = cuts[first + end] = True
         words = cut_bytes(data, np.flatnonzero(cuts)).dictionary_encode()
-        ids = self._merge_words(words.dictionary).take(words.indices).flatten().to_numpy()
+        ids = self._encode_words(words.dictionary).take(words.indices).flatten().to_numpy()
         edges = offsets_of(self._widths[ids])
         if (unknown := ids == self._unknown_id).any():
             kept = ~(unknown & np.roll(unknown, 1)) | np.isin(edges[:-1], bounds)
             ids, edges = ids[kept], edges[np.append(kept, True)]
         return pa.ListArray.from_arrays(pa.array(np.searchsorted(edges, bounds), pa.int32()), ids), edges
 
+    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
+        merged = self._merge_words(words)
+        if not self._symbols:
+            return merged
+        alone = pa.LargeListArray.from_arrays(np.arange(len(self._whole_ids) + 1), self._whole_ids)
+        return pc.coalesce(alone.take(pc.index_in(words, value_set=self._surfaces.take(self._whole_ids))), merged)
+
     def _merge_words(self, words: pa.Array) -> pa.LargeListArray:
         data, bounds = flat_bytes(words)
         first = starts_character(data)

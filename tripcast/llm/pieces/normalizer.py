@@ -1,5 +1,7 @@
 """Normalising a text as a SentencePiece model asks, while recording where each resulting byte came from."""
 
+import re
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +18,22 @@ def starts_character(data: np.ndarray) -> np.ndarray:
     return (data & 0xC0) != 0x80
 
 
+class Symbols:
+    """Strings that a model keeps whole, such as a chat template's markers. Where several begin, the longest wins."""
+
+    def __init__(self, symbols: Collection[bytes]):
+        longest_first = b"|".join(map(re.escape, sorted(symbols, key=len, reverse=True)))
+        self._apart, self._overlapping = re.compile(longest_first), re.compile(b"(?=(%b))" % longest_first)
+
+    def spans(self, text: bytes) -> list[tuple[int, int]]:
+        """The occurrences met from left to right."""
+        return [match.span() for match in self._apart.finditer(text)]
+
+    def lengths(self, text: bytes) -> dict[int, int]:
+        """The length of the symbol at every offset where one begins, even inside another."""
+        return {match.start(): len(match[1]) for match in self._overlapping.finditer(text)}
+
+
 class CharacterMap:
     """A model's compiled rewrite rules: a double-array trie of source strings, then their zero-ended replacements."""
 
@@ -30,16 +48,23 @@ class CharacterMap:
         self._replacements = np.frombuffer(compiled, np.uint8, offset=4 + trie_size)
         self._terminators = np.flatnonzero(self._replacements == 0)
 
-    def rewrite(self, data: np.ndarray, origin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Apply the longest rule at each position, left to right. A replacement's origin is where its source began."""
+    def rewrite(self, data: np.ndarray, origin: np.ndarray, kept: Mapping[int, int]) -> tuple[np.ndarray, np.ndarray]:
+        """Apply the longest rule at each position, left to right. A replacement's origin is where its source began.
+
+        At the offsets in `kept`, that many bytes are copied instead.
+        """
         length, target = self._longest_rules(data)
+        length[list(kept)] = list(kept.values())
         copied, source, free_from = np.ones(len(data), np.int64), np.arange(len(data)), 0
         ends = self._terminators[np.searchsorted(self._terminators, target[length > 0])]
         for start, end in zip(np.flatnonzero(length).tolist(), ends.tolist()):
             if start >= free_from:
                 free_from = start + length[start]
                 copied[start:free_from] = 0
-                copied[start], source[start] = end - target[start], len(data) + target[start]
+                if start in kept:
+                    copied[start] = length[start]
+                else:
+                    copied[start], source[start] = end - target[start], len(data) + target[start]
         bounds = offsets_of(copied)
         picks = np.repeat(source - bounds[:-1], copied) + np.arange(bounds[-1])
         replaced = self._replacements.take(picks - len(data), mode="clip")
@@ -64,9 +89,10 @@ class CharacterMap:
 
 @dataclass(frozen=True)
 class Normalizer:
-    """A model's character map, if it has one, and its treatment of spaces."""
+    """A model's character map and the symbols exempt from it, if it has any, and its treatment of spaces."""
 
     character_map: CharacterMap | None
+    symbols: Symbols | None
     adds_leading_space: bool
     squeezes_spaces: bool
 
@@ -77,7 +103,10 @@ class Normalizer:
         if not text.isascii():
             origin = np.maximum.accumulate(origin * starts_character(data))
         if self.character_map and text:
-            data, origin = self.character_map.rewrite(data, origin)
+            data, origin = self.character_map.rewrite(data, origin, self.symbols.lengths(text) if self.symbols else {})
+        elif self.symbols:
+            for start, end in self.symbols.spans(text):
+                origin[start:end] = start
         skipped = _leading_spaces(text, data, origin) if self.squeezes_spaces else 0
         if self.squeezes_spaces:
             data, origin = _without_repeated_spaces(data, origin)
