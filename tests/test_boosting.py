@@ -114,6 +114,13 @@ def test_a_model_is_the_same_among_others_and_never_sees_its_held_out_labels(row
     assert set(restricted.feature.ravel()) == {-1, 1, 3}
 
 
+def test_concurrent_folds_return_their_models_in_the_order_asked(rows):
+    fits = [Fit(2, 0.3, held_out=1), Fit(2, 0.3, held_out=0), Fit(1, 0.1, held_out=1)]
+
+    for fit, among_others in zip(fits, grow(rows, fits, 2), strict=True):
+        assert_identical(among_others, grow(rows, [fit], 2)[0])
+
+
 def test_going_on_from_a_saved_forest_gives_the_same_model(spark, rows, forest, output):
     write_forests(spark, output, [forest.cut(2)])
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import Stop, action, assert_same_rows, deliver, event, rows_of, run_sql, stopping, user, versions
 from tripcast.models import linear, tuning
-from tripcast.models.boosting import Booster
+from tripcast.models.boosting import Booster, _Cohort
 from tripcast.models.destination import DestinationModel, Parameters
 from tripcast.models.splitting import Regularisation
 from tripcast.operators.splits import to_score
@@ -298,7 +298,7 @@ def test_a_stopped_loss_curve_goes_on_from_the_last_save(spark, source, output,
     with stopping(Booster, "grow_to", after=2), pytest.raises(Stop):
         experiments.boosting_loss_curve(spark, source, output, parameters=QUICK)
 
-    with stopping(Booster, "_grow_round", after=2):
+    with stopping(_Cohort, "_grow_round", after=2):
         curve = experiments.boosting_loss_curve(spark, source, output, parameters=QUICK).toPandas()
 
     assert list(curve.round_no) == [1, 2, 3, 4, 5, 6] and curve.train_loss.is_monotonic_decreasing
