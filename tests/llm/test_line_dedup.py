@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, documents, found_rows, in_order, prose, with_clashes
-from tests.support import Stop, stopping
+from tests.support import Stop, plan_of, stopping
 from tripcast.llm import cuckoo
 from tripcast.llm.line_dedup import LineIndex
 from tripcast.sources.tables import Table
@@ -94,3 +94,23 @@ def test_an_empty_index_drops_nothing_and_keeps_its_settings(spark, output):
     assert deduplicated(index, documents(spark, [(1, FOOTER)])) == [(1, 1, 0, FOOTER)]
     with pytest.raises(ValueError, match="was built with"):
         LineIndex(spark, output, min_length=10)
+
+
+@pytest.mark.parametrize(("room_for_keys", "shuffled"), [(2**12, False), (2**6, True)])
+def test_texts_are_shuffled_only_if_the_common_keys_are_too_many_to_send(spark, output, room_for_keys, shuffled):
+    rows = [*CHAIN, CHAIN[2], (3, SHARED[40]), (None, SHARED[20]), (50, None)]
+    budget = cuckoo.empty_filter(LineIndex.buckets_per_shard).nbytes + room_for_keys
+    docs, index = documents(spark, rows).localCheckpoint(), LineIndex(spark, output, 40, 3, broadcast_bytes=budget)
+
+    index.insert(docs)
+
+    assert ("Exchange" in plan_of(index.drop_common_lines(docs))) == shuffled
+    assert deduplicated(index, with_clashes(docs, "_drops")) == in_order(brute_force.line_dedup(rows, min_documents=3))
+
+
+def test_a_rare_line_that_passes_the_filters_stays(spark, output, monkeypatch):
+    index = LineIndex(spark, output, min_documents=3)
+    index.insert(documents(spark, CHAIN))
+    monkeypatch.setattr(LineIndex, "_load_filters", lambda _: cuckoo.ShardedFilters({}, 1))
+
+    assert deduplicated(index, documents(spark, CHAIN)) == brute_force.line_dedup(CHAIN, min_documents=3)

@@ -8,6 +8,7 @@ import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,10 @@ from tripcast.sources.versions import current_version, find_version, save_docume
 _REFERENCES = "key binary, doc_id long, held int"
 _COUNTS = "key binary, n_docs long, keeper long"
 _FILTERS = "shard int, content binary"
+_DEDUPLICATED = "n_lines long, n_dropped long, kept string"
 _MAX_LOAD = 0.85
+_SORTABLE_KEY = np.dtype(f"S{cuckoo.KEY.itemsize}")
+_BYTES_PER_KEEPER = cuckoo.KEY.itemsize + 8
 
 
 @dataclass(frozen=True)
@@ -38,6 +42,7 @@ class LineIndex:
     - `counts` has each key's exact number of documents, and its keeper: the largest id among them.
     - `filters` has one cuckoo filter of the common keys per shard. Up to `broadcast_bytes` of them go to the tasks
       that read the texts, so that only lines which pass them, or whose shard was not sent, are looked up in `counts`.
+      If the common keys and their keepers fit into those bytes too, they go along, and no text has to be shuffled.
 
     An update scans the stored digests but no earlier text, and writes only the references and counts that change.
     One that was stopped is completed by calling it again.
@@ -79,14 +84,17 @@ class LineIndex:
         Texts are split and joined again at line feeds; a null or empty text is one empty line. A row without an id
         counts for nothing and loses nothing.
         """
-        suspects = self._keys_in(docs, self._load_filters()).join(self._common(), "key").where("doc_id != keeper")
+        filters, text = self._load_filters(), whole_text().cast("binary")
+        if filters and (keepers := self._load_keepers()):
+            drop = partial(_look_up_and_drop, self.min_length, filters, *keepers)
+            return with_computed(docs, drop, _DEDUPLICATED, text, F.col("doc_id").cast("long"))
+        suspects = self._keys_in(docs, filters).join(self._common(), "key").where("doc_id != keeper")
         drops = stored(suspects.groupBy("doc_id").agg(F.collect_set("key").alias("keys")), "common-lines")
         name = free_name(docs, "_drops")
         # The drops grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
         by_document = drops.select(F.struct("*").alias(name)).hint("shuffle_hash")
         joined = docs.join(by_document, F.col("doc_id") == F.col(name).doc_id, "left")
-        inputs = whole_text().cast("binary"), F.col(name)["keys"]
-        return with_computed(joined, _drop_lines, "n_lines long, n_dropped long, kept string", *inputs).drop(name)
+        return with_computed(joined, _drop_lines, _DEDUPLICATED, text, F.col(name)["keys"]).drop(name)
 
     @property
     def _settings(self) -> dict[str, int]:
@@ -162,6 +170,19 @@ class LineIndex:
         sent = self._filters.read().where((F.col("shard") < n_sent) & F.col("content").isNotNull())
         return cuckoo.ShardedFilters(dict(sent.collect()), n_shards)
 
+    def _load_keepers(self) -> tuple[np.ndarray, np.ndarray] | None:
+        """The common keys in order and their keepers, or None if `broadcast_bytes` leaves no room for them all."""
+        room = self.broadcast_bytes - self._current_shards() * cuckoo.empty_filter(self.buckets_per_shard).nbytes
+        common = self._common().select("key", "keeper")
+        if common.count() * _BYTES_PER_KEEPER > room:
+            return None
+        found = common.toArrow().sort_by("key")
+        return np.frombuffer(b"".join(found["key"].to_pylist()), _SORTABLE_KEY), found["keeper"].to_numpy()
+
+
+def _is_long(key: bytes, min_length: int) -> bool:
+    return len(key) >= 4 * min_length or len(key.decode()) >= min_length
+
 
 def _digest(key: bytes) -> bytes:
     return hashlib.sha256(key).digest()[: cuckoo.KEY.itemsize]
@@ -171,7 +192,7 @@ def _long_lines(batch: pa.RecordBatch, min_length: int, filters: cuckoo.ShardedF
     keys, doc_ids = [], []
     for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
         for key in dict.fromkeys(map(bytes.strip, text.lower().split(b"\n"))):
-            if len(key) >= 4 * min_length or len(key.decode()) >= min_length:
+            if _is_long(key, min_length):
                 keys.append(_digest(key))
                 doc_ids.append(doc_id)
     found = pa.record_batch({"key": pa.array(keys, pa.binary()), "doc_id": pa.array(doc_ids, pa.int64())})
@@ -197,3 +218,33 @@ def _drop_lines(texts: pa.Array, dropped_keys: pa.Array) -> list:
         n_dropped.append(len(lines) - len(rest))
         kept.append(b"\n".join(rest))
     return [n_lines, n_dropped, kept]
+
+
+def _look_up_and_drop(
+    min_length: int,
+    filters: cuckoo.ShardedFilters,
+    common: np.ndarray,
+    keepers: np.ndarray,
+    texts: pa.Array,
+    doc_ids: pa.Array,
+) -> list:
+    """Like `_drop_lines`, but the lines that pass the filters are looked up among the sorted `common` keys."""
+    kept, ids, places, digests = texts.to_pylist(), doc_ids.to_pylist(), [], []
+    for row, text in enumerate(kept):
+        if ids[row] is not None:
+            for number, key in enumerate(map(bytes.strip, text.lower().split(b"\n"))):
+                if _is_long(key, min_length):
+                    places.append((row, number))
+                    digests.append(_digest(key))
+    keys = np.frombuffer(b"".join(digests), cuckoo.KEY)
+    suspects = np.flatnonzero(filters.may_hold(keys))
+    bounds = (common.searchsorted(keys.view(_SORTABLE_KEY)[suspects], side).tolist() for side in ("left", "right"))
+    n_lines, dropped = [text.count(b"\n") + 1 for text in kept], [set() for _ in kept]
+    for suspect, first, end in zip(suspects.tolist(), *bounds):
+        row, number = places[suspect]
+        if first < end and keepers[first] != ids[row]:
+            dropped[row].add(number)
+    for row, numbers in enumerate(dropped):
+        if numbers:
+            kept[row] = b"\n".join(line for number, line in enumerate(kept[row].split(b"\n")) if number not in numbers)
+    return [n_lines, list(map(len, dropped)), kept]
