@@ -3,13 +3,15 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tripcast.models import boosting
-from tripcast.models.binning import fit_bins
+from tripcast.models import boosting, histograms
+from tripcast.models.binning import Bins, fit_bins
 from tripcast.models.boosting import Booster
 from tripcast.models.destination import read_forests, write_forests
+from tripcast.models.forest import Forest
 from tripcast.models.inference import explain, learning_curves, predict
 from tripcast.models.splitting import Fit, Regularisation
 from tripcast.operators.small import small_frame
@@ -200,3 +202,19 @@ def test_a_continuous_feature_gets_bins_of_about_equal_size(spark):
     bins = fit_bins(as_rows(spark, amounts[:, None].tolist(), [0] * len(amounts)), len(amounts), 1, 16)
 
     np.testing.assert_allclose(np.bincount(np.searchsorted(bins.upper, amounts)), [250] * 16, atol=5)
+
+
+@pytest.mark.parametrize(("level", "slots"), [(0, [[0, -1, -1], [1, -1, -1]]), (1, [[-1, -1, 0], [-1, -1, 1]])])
+def test_derivatives_share_one_integer_and_their_sums_stay_exact_over_many_rows(level, slots):
+    n_rows, n_blocks = 30_000, 10
+    vectors = pa.array([[(0, 1.0)]] * n_rows, pa.map_(pa.int32(), pa.float64()))
+    batch = pa.record_batch({"seed": np.arange(n_rows), "label": np.zeros(n_rows, np.int16), "features": vectors})
+    bins = Bins(*map(np.array, ([0], [1.0], [0.0], [0], [1])))
+    draw = [([0], np.ones((2, 2), bool))], np.uint64(1), 1
+    scored = histograms.pack_block(batch, bins, [Forest.empty(2, 1)], draw)
+
+    partials = histograms.sum_nodes([scored] * n_blocks, bins, level, np.array([[[0, -1, -1]] * 2]), np.array([slots]))
+
+    assert histograms.Sample(*scored[2][0]).derivatives.dtype == np.int64
+    of_a_row = np.array([[-0.5 + 0.5j] * 2, [0.5 + 0.5j] * 2])
+    np.testing.assert_array_equal(histograms.add_partials(partials, (2, 2)), of_a_row * n_rows * n_blocks)
