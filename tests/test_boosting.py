@@ -218,3 +218,18 @@ def test_derivatives_share_one_integer_and_their_sums_stay_exact_over_many_rows(
     assert histograms.Sample(*scored[2][0]).derivatives.dtype == np.int64
     of_a_row = np.array([[-0.5 + 0.5j] * 2, [0.5 + 0.5j] * 2])
     np.testing.assert_array_equal(histograms.add_partials(partials, (2, 2)), of_a_row * n_rows * n_blocks)
+
+
+def test_blocks_are_cached_without_being_compressed_for_every_pass(spark, rows):
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(cached())
+
+    with Booster(rows, N_CLASSES, N_FEATURES, [Fit(1, 0.3)]) as booster:
+        booster.grow_to(1)
+        levels = [blocks.getStorageLevel() for number, blocks in cached().items() if number not in before]
+
+    assert levels and all(level.deserialized() and level.useDisk() for level in levels)
+
+
+def test_the_tasks_of_a_large_fit_are_bounded_and_fill_whole_waves():
+    assert boosting._partitions_for(5 * boosting.MAX_SCORES_PER_TASK, cores=4) == 8
