@@ -1,6 +1,7 @@
 """The distributed booster against an exhaustive single-machine version, and the guarantees around it."""
 
 import math
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -211,7 +212,8 @@ def test_derivatives_share_one_integer_and_their_sums_stay_exact_over_many_rows(
     batch = pa.record_batch({"seed": np.arange(n_rows), "label": np.zeros(n_rows, np.int16), "features": vectors})
     bins = Bins(*map(np.array, ([0], [1.0], [0.0], [0], [1])))
     draw = [([0], np.ones((2, 2), bool))], np.uint64(1), 1
-    scored = histograms.pack_block(batch, bins, [Forest.empty(2, 1)], draw)
+    binned = histograms.pack_block(batch.append_column("seen", pa.repeat(True, n_rows)), bins, [Forest.empty(2, 1)])
+    scored = histograms.select_rows(binned, 0, [0], 2, draw)
 
     partials = histograms.sum_nodes([scored] * n_blocks, bins, level, np.array([[[0, -1, -1]] * 2]), np.array([slots]))
 
@@ -233,3 +235,17 @@ def test_blocks_are_cached_without_being_compressed_for_every_pass(spark, rows):
 
 def test_the_tasks_of_a_large_fit_are_bounded_and_fill_whole_waves():
     assert boosting._partitions_for(5 * boosting.MAX_SCORES_PER_TASK, cores=4) == 8
+
+
+def test_folds_share_one_binning_of_the_rows_and_take_turns(rows, monkeypatch):
+    monkeypatch.setattr(boosting, "MAX_CONCURRENT_FOLDS", 1)
+    cohort = boosting._Cohort
+
+    with (
+        mock.patch.object(boosting, "cached_blocks", wraps=boosting.cached_blocks) as binning,
+        mock.patch.object(cohort, "_grow_round", autospec=True, side_effect=cohort._grow_round) as growing,
+    ):
+        grow(rows, [Fit(1, 0.3, held_out=fold) for fold in range(3)], 2)
+
+    turns = [call.args[0] for call in growing.call_args_list]
+    assert binning.call_count == 1 and turns[:3] == turns[3:] and len(set(turns)) == 3

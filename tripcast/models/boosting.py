@@ -9,20 +9,29 @@ are merged and used to choose the splits.
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from queue import Empty, SimpleQueue
 from typing import Self
 
 import numpy as np
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark import RDD, inheritable_thread_target
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.models.binning import Bins, fit_bins
 from tripcast.models.blocks import BLOCK_STORAGE, cached_blocks, serialised_once
 from tripcast.models.forest import Forest
-from tripcast.models.histograms import Draw, add_partials, apply_trees, merge_partials, pack_block, sum_nodes
+from tripcast.models.histograms import (
+    Draw,
+    add_partials,
+    apply_trees,
+    merge_partials,
+    pack_block,
+    select_rows,
+    sum_nodes,
+)
 from tripcast.models.splitting import Fit, GrowingTrees, Regularisation
 from tripcast.operators.vectors import FEATURES
 
@@ -48,7 +57,7 @@ class Booster:
     """Grows several models over rows of (id, label, features) and, if any is held out, `fold`.
 
     Models that hold out different folds run as concurrent Spark jobs, so the executors sum one fold's histograms
-    while another's splits are being chosen.
+    while another's splits are being chosen. The rows are shuffled and binned once for all of them.
 
     Use it as a context manager, which releases the cached rows. `start` continues from saved forests; the
     outcome is the same as if there had been no stop.
@@ -72,12 +81,18 @@ class Booster:
             self._by_fold[fit.held_out].append(model)
         bins = fit_bins(rows, n_rows, n_features, regularisation.max_bins)
         cores = math.ceil(self._spark.sparkContext.defaultParallelism / min(len(self._by_fold), MAX_CONCURRENT_FOLDS))
+        partitions = _partitions_for(n_rows * n_classes * max(map(len, self._by_fold.values())), cores)
+        seen = (_outside(held_out).alias(f"seen_{flag}") for flag, held_out in enumerate(self._by_fold))
+        narrow = rows.select(F.xxhash64("id").alias("seed"), F.col("label").cast("short"), FEATURES, *seen)
+        pack = partial(pack_block, bins=bins, forests=self.forests)
+        self._blocks = cached_blocks(narrow.repartition(partitions, "seed"), pack)
+        # Binned now, or else each of the concurrent folds would start to.
+        self._blocks.count()
         self._cohorts = []
-        for held_out, models in self._by_fold.items():
-            seen = rows if held_out is None else rows.where(F.col("fold") != held_out)
-            partitions = _partitions_for(n_rows * n_classes * len(models), cores)
+        for flag, models in enumerate(self._by_fold.values()):
+            select = partial(select_rows, flag=flag, models=models, n_classes=n_classes)
             own = [fits[model] for model in models], [self.forests[model] for model in models]
-            self._cohorts.append(_Cohort(seen, partitions, n_classes, n_features, bins, regularisation, *own))
+            self._cohorts.append(_Cohort(self._blocks, select, n_classes, n_features, bins, regularisation, *own))
 
     def __enter__(self) -> Self:
         return self
@@ -85,15 +100,21 @@ class Booster:
     def __exit__(self, *_) -> None:
         for cohort in self._cohorts:
             cohort.release()
+        self._blocks.unpersist()
 
     def grow_to(self, rounds: int) -> list[Forest]:
         """Add boosting rounds until every model has `rounds` of them."""
+        waiting = SimpleQueue()
+        for cohort in self._cohorts:
+            waiting.put(cohort)
         with ThreadPoolExecutor(MAX_CONCURRENT_FOLDS) as pool:
             # Each thread gets its own copy of the caller's job group and scheduler pool.
-            jobs = [pool.submit(inheritable_thread_target(self._spark)(each.grow_to), rounds) for each in self._cohorts]
+            targets = (inheritable_thread_target(self._spark)(_take_turns) for _ in range(MAX_CONCURRENT_FOLDS))
+            for job in [pool.submit(target, waiting, rounds) for target in targets]:
+                job.result()
         grown = {}
-        for models, job in zip(self._by_fold.values(), jobs, strict=True):
-            grown.update(zip(models, job.result(), strict=True))
+        for models, cohort in zip(self._by_fold.values(), self._cohorts, strict=True):
+            grown.update(zip(models, cohort.forests, strict=True))
         self.forests = [grown[model] for model in sorted(grown)]
         return self.forests
 
@@ -103,8 +124,8 @@ class _Cohort:
 
     def __init__(
         self,
-        rows: DataFrame,
-        partitions: int,
+        blocks: RDD,
+        select: Callable,
         n_classes: int,
         n_features: int,
         bins: Bins,
@@ -113,10 +134,9 @@ class _Cohort:
         forests: list[Forest],
     ):
         self.forests, self._fits, self._regularisation = forests, fits, regularisation
-        self._partitions, self._n_classes, self._n_features, self._bins = partitions, n_classes, n_features, bins
-        narrow = rows.select(F.xxhash64("id").alias("seed"), F.col("label").cast("short"), FEATURES)
-        pack = partial(pack_block, bins=bins, forests=forests, draw=tuple(self._draw()))
-        self._state = cached_blocks(narrow.repartition(partitions, "seed"), pack)
+        self._n_classes, self._n_features, self._bins = n_classes, n_features, bins
+        self._partitions = blocks.getNumPartitions()
+        self._state = blocks.map(partial(select, draw=tuple(self._draw()))).persist(BLOCK_STORAGE)
         self._previous, self._broadcasts = None, []
         self._sum_nodes, self._apply_trees = serialised_once(sum_nodes), serialised_once(apply_trees)
 
@@ -126,13 +146,11 @@ class _Cohort:
         self._state.unpersist()
         self._release_broadcasts(keep=0)
 
-    def grow_to(self, rounds: int) -> list[Forest]:
-        """Add boosting rounds until every model has `rounds` of them."""
-        while self.forests[0].rounds < rounds:
-            trees = self._grow_round()
-            self.forests = [old.followed_by(new) for old, new in zip(self.forests, trees.as_forests(), strict=True)]
-            self._advance(trees)
-        return self.forests
+    def grow(self) -> None:
+        """Add one boosting round to every model."""
+        trees = self._grow_round()
+        self.forests = [old.followed_by(new) for old, new in zip(self.forests, trees.as_forests(), strict=True)]
+        self._advance(trees)
 
     def _grow_round(self) -> GrowingTrees:
         trees = GrowingTrees(self._fits, self._n_classes, self._bins, self._regularisation)
@@ -210,6 +228,22 @@ class _Cohort:
             self._broadcasts.pop(0).unpersist()
 
 
+def _take_turns(waiting: SimpleQueue, rounds: int) -> None:
+    """Grow the waiting cohorts one boosting round at a time, so that all end together and none is left to run alone."""
+    while True:
+        try:
+            cohort = waiting.get_nowait()
+        except Empty:
+            return
+        if cohort.forests[0].rounds < rounds:
+            cohort.grow()
+            waiting.put(cohort)
+
+
+def _outside(held_out: int | None) -> Column:
+    return F.lit(True) if held_out is None else F.coalesce(F.col("fold") != held_out, F.lit(False))
+
+
 def _partitions_for(n_scores: int, cores: int) -> int:
     """Enough tasks to bound each one's scores. Beyond one per core they come in whole waves, leaving no core idle."""
     needed = math.ceil(n_scores / MAX_SCORES_PER_TASK)

@@ -18,6 +18,9 @@ from tripcast.models.forest import NO_SPLIT, Forest, descend, finite_entries, ma
 # or broadcast is held in plain tuples, which an executor can read without this package.
 Scored = tuple[tuple, np.ndarray, list[tuple]]
 
+# A block's fields, its scores [class, row] under each model that has trees already, and some flags per row.
+Binned = tuple[tuple, list[np.ndarray | None], list[np.ndarray]]
+
 # One bit per cell of some histograms, set if it is not zero, and those cells' sums in steps of the grid.
 Partial = tuple[np.ndarray, np.ndarray]
 
@@ -68,8 +71,8 @@ class Sample(NamedTuple):
     n_strips: np.ndarray
 
 
-def pack_block(batch: pa.RecordBatch, bins: Bins, forests: Sequence[Forest], draw: tuple) -> Scored:
-    """Turn (seed, label, features) rows into a block, with its scores under the given forests."""
+def pack_block(batch: pa.RecordBatch, bins: Bins, forests: Sequence[Forest]) -> Binned:
+    """Turn rows of (seed, label, features) and further flags into a block, with its scores under the given forests."""
     # NumPy orders complex numbers by their real part first, so one search finds the bins of all features.
     edges = bins.feature + 1j * bins.upper
     row, position, amount = finite_entries(batch["features"])
@@ -78,7 +81,19 @@ def pack_block(batch: pa.RecordBatch, bins: Bins, forests: Sequence[Forest], dra
     order = np.argsort(binned.astype(np.min_scalar_type(len(edges))), kind="stable")
     starts = np.searchsorted(binned[order], np.arange(len(edges) + 2))
     block = (batch["seed"].to_numpy(), batch["label"].to_numpy(), row[order], starts)
-    return _with_samples(block, np.stack([margins(forest, batch["features"]) for forest in forests]), Draw(*draw))
+    scores = [margins(forest, batch["features"]) if forest.rounds else None for forest in forests]
+    return block, scores, [flag.to_numpy(zero_copy_only=False) for flag in batch.columns[3:]]
+
+
+def select_rows(binned: Binned, flag: int, models: Sequence[int], n_classes: int, draw: tuple) -> Scored:
+    """The block's rows that have a flag, with the scores of some models, sampled for their first boosting round."""
+    fields, known, flags = binned
+    block = _subset(Block(*fields), flags[flag])
+    scores = np.zeros((len(models), n_classes, len(block.label)), np.float32)
+    for own, model in zip(scores, models, strict=True):
+        if known[model] is not None:
+            own[:] = known[model][:, flags[flag]]
+    return _with_samples(tuple(block), scores, Draw(*draw))
 
 
 def apply_trees(scored: Scored, bins: tuple, splits: np.ndarray, values: np.ndarray, draw: tuple) -> Scored:
