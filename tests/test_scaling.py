@@ -1,15 +1,20 @@
 """The properties of the plans that only matter on large data: pruning, shuffles, broadcasts and hot keys."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import action, counting_scans, deliver, plan_of, user
+from tripcast.models.destination import Parameters
 from tripcast.models.segment_rates import SegmentRates
+from tripcast.operators import activity
 from tripcast.operators.activity import activity_sums, device_totals
 from tripcast.operators.features import encode_users, fit_flags
 from tripcast.plans.activity_reports import user_activity_summary
 from tripcast.plans.diagnostics import count_feature_correlation
 from tripcast.plans.features import feature_table, feature_table_active, session_features
+from tripcast.plans.lifecycle import retrain_and_promote
 from tripcast.schemas import CATEGORIES
 from tripcast.session import preferring
 from tripcast.sources import tables
@@ -97,3 +102,13 @@ def test_copies_of_one_event_are_thinned_before_the_shuffle(spark, output):
 
     [state] = query.lastProgress.stateOperators
     assert state.numRowsTotal == 1 and state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
+def test_retraining_sums_the_original_and_the_current_log_once_each(spark, inputs):
+    users, log = [user(name) for name in "abc"], [action("c")]
+    source = deliver(inputs, train_users=users, test_users=[], user_updates=[], sessions=log, session_feed=[])
+
+    with mock.patch.object(activity, "melt", wraps=activity.melt) as sums:
+        assert retrain_and_promote(spark, source, parameters=Parameters(n_estimators=1)).count() == 1
+
+    assert sums.call_count == 2
