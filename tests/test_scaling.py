@@ -13,7 +13,7 @@ from tripcast.operators.activity import activity_sums, device_totals
 from tripcast.operators.features import encode_users, fit_flags
 from tripcast.plans.activity_reports import user_activity_summary
 from tripcast.plans.diagnostics import count_feature_correlation
-from tripcast.plans.features import feature_table, feature_table_active, session_features
+from tripcast.plans.features import feature_table, feature_table_active, session_features, summed
 from tripcast.plans.lifecycle import retrain_and_promote
 from tripcast.schemas import CATEGORIES
 from tripcast.session import preferring
@@ -112,3 +112,11 @@ def test_retraining_sums_the_original_and_the_current_log_once_each(spark, input
         assert retrain_and_promote(spark, source, parameters=Parameters(n_estimators=1)).count() == 1
 
     assert sums.call_count == 2
+
+
+def test_devices_are_ranked_once_for_all_uses_of_a_summed_log(spark, inputs):
+    source = deliver(inputs, sessions=[action("a", "Phone", 2.0), action("a", "Watch", 1.0)])
+
+    with summed(read_table(spark, source, "sessions")) as sums:
+        assert "Window" not in plan_of(sums.leading)
+        assert sorted(sums.leading.collect()) == [("a", "Phone", 2.0, 1), ("a", "Watch", 1.0, 2)]

@@ -18,6 +18,14 @@ PRIMARY, SECONDARY = 1, 2
 DEVICE_COLUMNS = ("primary_device", "secondary_device")
 SECONDS_COLUMNS = ("primary_secs", "secondary_secs")
 
+# A log has nearly as many sums as rows, and in memory they take some thirty times its stored size. Small splits keep
+# a task's sums from spilling. The first-level hash map, which is meant for few keys, would only be searched in vain.
+SUMMING_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+}
+
 
 def distinct_events(feed: DataFrame, *columns: str) -> DataFrame:
     """The given columns of each event once. Repeat deliveries are exact copies, so they merge before the shuffle."""

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripcast.encoders import one_hot
-from tripcast.operators.activity import DEVICE_COLUMNS, SECONDS_COLUMNS, Activity, activity_sums, device_pairs
+from tripcast.operators.activity import (
+    SUMMING_SETTINGS,
+    DEVICE_COLUMNS,
+    SECONDS_COLUMNS,
+    Activity,
+    activity_sums,
+    device_pairs,
+)
 from tripcast.operators.cleaning import AGE_BOUNDS, active_calendar_features, calendar_features, clean
 from tripcast.operators.features import (
     attach_activity,
@@ -23,7 +30,7 @@ from tripcast.operators.features import (
 )
 from tripcast.operators.vectors import FEATURES, pack, with_vector
 from tripcast.schemas import CATEGORIES, LABEL, SESSIONS, TRAIN_USERS
-from tripcast.session import new_folder
+from tripcast.session import new_folder, preferring
 from tripcast.sources.csv_lines import accepted_rows, lines_table, parse_lines, read_lines
 from tripcast.sources.feature_tables import FeatureSet
 from tripcast.sources.inputs import Source, digest, fingerprint, read_table, read_users
@@ -43,8 +50,9 @@ def summed(log: DataFrame | Activity) -> Iterator[Activity]:
     if isinstance(log, Activity):
         yield log
         return
-    with Scratch(log.sparkSession, "activity") as scratch:
-        yield Activity.of(scratch.store(activity_sums(log)))
+    with preferring(log.sparkSession, SUMMING_SETTINGS), Scratch(log.sparkSession, "activity") as scratch:
+        counts, leading = Activity.of(scratch.store(activity_sums(log)))
+        yield Activity(counts, scratch.store(leading))
 
 
 def clean_users(
