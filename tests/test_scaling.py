@@ -120,3 +120,15 @@ def test_devices_are_ranked_once_for_all_uses_of_a_summed_log(spark, inputs):
     with summed(read_table(spark, source, "sessions")) as sums:
         assert "Window" not in plan_of(sums.leading)
         assert sorted(sums.leading.collect()) == [("a", "Phone", 2.0, 1), ("a", "Watch", 1.0, 2)]
+
+
+def test_layers_are_added_up_only_after_their_shuffle_in_tasks_of_bounded_size(spark, output, monkeypatch):
+    monkeypatch.setattr(tables, "ADDED_ROWS_PER_TASK", 100)
+    table = Table(spark, output, key=["id"], additive=True)
+    for n_rows in (1_000, 100):
+        table.add(spark.range(n_rows).withColumn("amount", F.lit(1)))
+
+    assert "Aggregate" not in plan_of(table.read()).partition("Exchange")[2]
+    assert table.read().rdd.getNumPartitions() == 11
+    assert sorted(table.read().collect()) == [(n, 1 + (n < 100)) for n in range(1_000)]
+    assert "Exchange" not in plan_of(table.read_increments()) and table.read_increments().count() == 1_100

@@ -11,6 +11,7 @@ from tripcast.functions.values import present
 from tripcast.models.destination import DestinationModel
 from tripcast.operators.activity import (
     SECONDARY,
+    SUMMING_SETTINGS,
     action_counts,
     action_values,
     active_ids,
@@ -27,7 +28,7 @@ from tripcast.operators.updates import add_device_totals, latest_versions, newer
 from tripcast.operators.vocabulary import PAIR, with_names
 from tripcast.plans.scoring import encode_for_scoring, prepare_scoring
 from tripcast.schemas import SESSIONS, TIME, TRAIN_USERS, WHOLE
-from tripcast.session import materialize, new_folder
+from tripcast.session import materialize, new_folder, preferring
 from tripcast.sources.feed import FeedIntake
 from tripcast.sources.inputs import Source, read_table
 from tripcast.sources.tables import Table
@@ -69,10 +70,11 @@ def upsert_session_features(spark: SparkSession, source: Source, output: str | N
     feed.take_in(source)
 
     counts = Table(spark, f"{output}/counts", key=["id", *PAIR], additive=True)
-    if not counts.exists():
-        counts.replace(action_counts(read_table(spark, source, "sessions")))
-    for batch, events in feed.pending_days(counts):
-        counts.add(action_counts(events), batch)
+    with preferring(spark, SUMMING_SETTINGS):
+        if not counts.exists():
+            counts.replace(action_counts(read_table(spark, source, "sessions")))
+        for batch, events in feed.pending_days(counts):
+            counts.add(action_counts(events), batch)
 
     devices = Table(spark, f"{output}/devices", key=["id"], clustered=True)
     if not devices.exists():
@@ -81,7 +83,8 @@ def upsert_session_features(spark: SparkSession, source: Source, output: str | N
         new = device_totals(events)
         devices.add(add_device_totals(devices.read_matching(new), new), batch)
 
-    return _named(counts.read().union(device_amounts(devices.read().where(F.col("place") <= SECONDARY))))
+    leading = device_amounts(devices.read().where(F.col("place") <= SECONDARY))
+    return _named(counts.read().union(leading), counts.read_increments().union(leading))
 
 
 def append_new_values(vocabulary: Table, feed: DataFrame) -> None:
@@ -160,9 +163,9 @@ def backfill_daily_snapshots(
     return snapshots.read()
 
 
-def _named(amounts: DataFrame) -> DataFrame:
+def _named(amounts: DataFrame, values: DataFrame) -> DataFrame:
     """(id, feature, value). Names are given on reading, since a new value can shift the suffix of an old one."""
-    names = as_lookup(with_names(amounts.select(*PAIR).where(present("value")).distinct()))
+    names = as_lookup(with_names(values.select(*PAIR).where(present("value")).distinct()))
     named = amounts.join(names, list(PAIR), "left")
     return named.select("id", F.coalesce("name", "column_name").alias("feature"), F.col("amount").alias("value"))
 

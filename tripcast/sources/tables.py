@@ -1,6 +1,7 @@
 """Parquet tables that jobs replace, append to and upsert into, one complete version at a time."""
 
 import bisect
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -25,6 +26,7 @@ from tripcast.sources.versions import (
 
 MAX_LAYERS = 12
 MAX_BROADCAST_BYTES = 8 * 2**20
+ADDED_ROWS_PER_TASK = 500_000
 
 _NO_PROGRESS = {"batches": [], "last_number": -1, "notes": {}}
 
@@ -71,6 +73,11 @@ class Table:
         """The current rows. Later writes do not change the returned frame."""
         return self._read_layers(current_version(self.spark, self.path).manifest)
 
+    def read_increments(self) -> DataFrame:
+        """The rows of an additive table's layers, not added up: the same keys as `read` gives, without a shuffle."""
+        manifest = current_version(self.spark, self.path).manifest
+        return self._read_layers(manifest | {"key": [], "additive": False})
+
     def read_lookup(self) -> DataFrame:
         """The current rows for joining to something large, marked for broadcast if they are small enough.
 
@@ -166,7 +173,9 @@ class Table:
         rows = self._scan(schema, folders if paths is None else paths)
         if layers[1:] and manifest["additive"]:
             sums = (F.sum(name).cast(schema[name].dataType).alias(name) for name in schema.names if name not in key)
-            rows = rows.groupBy(*key).agg(*sums)
+            # Keys repeat between layers rather than within one, so summing before the shuffle would only spill.
+            n_tasks = max(1, math.ceil(rows.count() / ADDED_ROWS_PER_TASK))
+            rows = rows.repartition(n_tasks, *key).groupBy(*key).agg(*sums)
         elif layers[1:] and key:
             outdated = same_values("stored", "changed", key) & (F.col(VERSION) < F.col("_newest"))
             changed = self._changed_keys(manifest, layers[1:])
