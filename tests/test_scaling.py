@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tests.support import action, counting_scans, deliver, plan_of, user
 from tripcast.models.destination import Parameters
 from tripcast.models.segment_rates import SegmentRates
-from tripcast.operators import activity
+from tripcast.operators import activity, small
 from tripcast.operators.activity import activity_sums, device_totals
-from tripcast.operators.features import encode_users, fit_flags
+from tripcast.operators.features import encode_users, fit_activity_layout, fit_flags
+from tripcast.plans import scoring
 from tripcast.plans.activity_reports import user_activity_summary
 from tripcast.plans.diagnostics import count_feature_correlation
 from tripcast.plans.features import feature_table, feature_table_active, session_features, summed
@@ -132,3 +133,17 @@ def test_layers_are_added_up_only_after_their_shuffle_in_tasks_of_bounded_size(s
     assert table.read().rdd.getNumPartitions() == 11
     assert sorted(table.read().collect()) == [(n, 1 + (n < 100)) for n in range(1_000)]
     assert "Exchange" not in plan_of(table.read_increments()) and table.read_increments().count() == 1_100
+
+
+def test_scoring_too_many_users_to_broadcast_does_not_sum_the_log_of_the_others(spark, inputs, monkeypatch):
+    monkeypatch.setattr(small, "MAX_LOOKUP_ROWS", 1)
+    scored, logged = [*map(str, range(100)), "not provided"], [*map(str, range(1_000)), None]
+    source = deliver(inputs, train_users=[], test_users=[*map(user, scored)], sessions=[*map(action, logged)])
+    users, log = read_users(spark, source), read_table(spark, source, "sessions")
+
+    with summed(log) as everyone, mock.patch.object(scoring, "activity_sums", wraps=activity_sums) as sums:
+        layout = fit_activity_layout(everyone)
+        found, expected = (dict(scoring.encode_for_scoring(users, of, layout).collect()) for of in (log, everyone))
+
+    assert found == expected and all(found.values())
+    assert sums.call_args.args[0].count() == len(scored)
