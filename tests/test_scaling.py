@@ -22,6 +22,7 @@ from tripcast.sources import tables
 from tripcast.sources.inputs import read_table, read_users
 from tripcast.sources.tables import Table
 from tripcast.streaming.runtime import first_of_each
+from tripcast.streaming.users import stream_score_users
 
 
 @pytest.fixture(autouse=True)
@@ -147,3 +148,12 @@ def test_scoring_too_many_users_to_broadcast_does_not_sum_the_log_of_the_others(
 
     assert found == expected and all(found.values())
     assert sums.call_args.args[0].count() == len(scored)
+
+
+def test_training_and_the_stored_activity_of_live_scoring_share_one_sum_of_the_log(spark, inputs):
+    source = deliver(inputs, train_users=[user("a")], test_users=[user("b")], sessions=[action("a"), action("b")])
+
+    with mock.patch.object(activity, "melt", wraps=activity.melt) as sums:
+        assert stream_score_users(spark, source).collect() == [("b", 1, "XU", 1.0)]
+
+    assert sums.call_count == 1

@@ -1,5 +1,7 @@
 """Following users as they sign up and change."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripcast.models.destination import DestinationModel
@@ -35,13 +37,15 @@ def stream_score_users(
     and the activity features in `<output>/activity`, which are stored in that model's layout before it starts.
     """
     output = output or new_folder(spark, "live-rankings")
-    if not model_path and not find_version(spark, f"{output}/model"):
-        train_model(spark, source, output)
-    model = DestinationModel.load(spark, model_path or f"{output}/model")
     activity = Table(spark, f"{output}/activity", key=["id"], clustered=True)
-    if (run := digest(fingerprint(spark, source, ["sessions"]), model.layout.features)) not in activity.batches():
-        with summed(read_table(spark, source, "sessions")) as sums:
-            activity.replace(encode_activity(sums, model.layout), run)
+    is_untrained = not model_path and not find_version(spark, f"{output}/model")
+    with summed(read_table(spark, source, "sessions")) if is_untrained else nullcontext() as for_training:
+        if is_untrained:
+            train_model(spark, source, output, activity=for_training)
+        model = DestinationModel.load(spark, model_path or f"{output}/model")
+        if (run := digest(fingerprint(spark, source, ["sessions"]), model.layout.features)) not in activity.batches():
+            with summed(for_training or read_table(spark, source, "sessions")) as sums:
+                activity.replace(encode_activity(sums, model.layout), run)
     labelled_ids = Table(spark, f"{output}/labelled_ids", key=["id"], clustered=True)
     labelled_ids.replace_once(
         fingerprint(spark, source, ["train_users"]), lambda: read_table(spark, source, "train_users").select("id")
