@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tripcast.models import boosting, histograms
+from tripcast.models import boosting, histograms, inference
 from tripcast.models.binning import Bins, fit_bins
 from tripcast.models.boosting import Booster
 from tripcast.models.destination import read_forests, write_forests
@@ -249,3 +249,13 @@ def test_folds_share_one_binning_of_the_rows_and_take_turns(rows, monkeypatch):
 
     turns = [call.args[0] for call in growing.call_args_list]
     assert binning.call_count == 1 and turns[:3] == turns[3:] and len(set(turns)) == 3
+
+
+def test_contributions_are_computed_for_a_bounded_number_of_cells_at_a_time(rows, forest, monkeypatch):
+    whole = explain(rows, forest).toArrow().to_pylist()
+    monkeypatch.setattr(inference, "MAX_DENSE_CELLS", 10 * len(np.unique(forest.feature)))
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda self, apply, _: list(apply(self.toArrow().to_batches())))
+
+    parts = explain(rows, forest)
+
+    assert max(map(len, parts)) == 10 and pa.Table.from_batches(parts).to_pylist() == whole

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tripcast.models.forest import NO_SPLIT, Forest, leaves, margins, softmax, staged_margins
 from tripcast.models.metrics import MIN_PROBABILITY
-from tripcast.operators.vectors import FEATURES
+from tripcast.operators.vectors import FEATURES, MAX_DENSE_CELLS
 
 
 def predict(rows: DataFrame, forest: Forest) -> DataFrame:
@@ -59,7 +59,7 @@ def explain(rows: DataFrame, forest: Forest) -> DataFrame:
         ]
 
     added = "class_index int, probability double, baseline double, contributions map<int, double>"
-    return _map_vectors(rows, attribute, added)
+    return _map_vectors(rows, attribute, added, cells_per_row=len(used))
 
 
 def learning_curves(rows: DataFrame, trials: Sequence[tuple[Forest, Collection[int]]]) -> DataFrame:
@@ -124,13 +124,16 @@ def _expected_values(forest: Forest) -> np.ndarray:
     return expected
 
 
-def _map_vectors(rows: DataFrame, compute: Callable[[pa.MapArray], list[pa.Array]], added: str) -> DataFrame:
+def _map_vectors(
+    rows: DataFrame, compute: Callable[[pa.MapArray], list[pa.Array]], added: str, cells_per_row: int = 1
+) -> DataFrame:
+    """`compute` gets few enough rows at a time to hold a dense matrix of `cells_per_row` for them."""
     kept = [field for field in rows.schema if field.name != FEATURES]
     schema = StructType([*kept, *StructType.fromDDL(added)])
-    names = schema.names
+    names, step = schema.names, max(1, MAX_DENSE_CELLS // max(1, cells_per_row))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch([*batch.drop_columns(FEATURES).columns, *compute(batch[FEATURES])], names=names)
+        for part in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+            yield pa.record_batch([*part.drop_columns(FEATURES).columns, *compute(part[FEATURES])], names=names)
 
     return rows.mapInArrow(apply, schema)
