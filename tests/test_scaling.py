@@ -11,7 +11,7 @@ from tripcast.models.segment_rates import SegmentRates
 from tripcast.operators import activity, small
 from tripcast.operators.activity import activity_sums, device_totals
 from tripcast.operators.features import encode_users, fit_activity_layout, fit_flags
-from tripcast.plans import scoring
+from tripcast.plans import diagnostics, scoring
 from tripcast.plans.activity_reports import user_activity_summary
 from tripcast.plans.diagnostics import count_feature_correlation
 from tripcast.plans.features import feature_table, feature_table_active, session_features, summed
@@ -157,3 +157,20 @@ def test_training_and_the_stored_activity_of_live_scoring_share_one_sum_of_the_l
         assert stream_score_users(spark, source).collect() == [("b", 1, "XU", 1.0)]
 
     assert sums.call_count == 1
+
+
+def test_the_counts_to_correlate_are_summed_over_small_splits(spark, inputs, monkeypatch):
+    for number in range(12):
+        source = deliver(inputs, sessions=[action(str(number))])
+    n_splits = []
+
+    def counted(log):
+        n_splits.append(log.rdd.getNumPartitions())
+        return activity.action_counts(log)
+
+    monkeypatch.setattr(diagnostics, "action_counts", counted)
+    # Each file is planned as if it held 16 MB.
+    with preferring(spark, {"spark.sql.files.openCostInBytes": "16m", "spark.sql.files.minPartitionNum": "1"}):
+        count_feature_correlation(spark, source)
+
+    assert n_splits == [12] and spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripcast.functions.values import constant_array, present, ratio, sum_if
-from tripcast.operators.activity import action_counts
+from tripcast.operators.activity import SUMMING_SETTINGS, action_counts
 from tripcast.operators.layout import COUNT, Layout
 from tripcast.operators.pruning import KEPT, judge_features
 from tripcast.operators.small import small_frame
@@ -13,7 +13,7 @@ from tripcast.operators.vectors import FEATURES, pack, realign
 from tripcast.operators.vocabulary import PAIR, melt
 from tripcast.plans.features import build_features
 from tripcast.schemas import ACTION_COLUMNS, CATEGORIES, LABEL, TEST, TRAIN
-from tripcast.session import materialize, new_folder
+from tripcast.session import materialize, new_folder, preferring
 from tripcast.sources.feature_tables import FeatureSet
 from tripcast.sources.inputs import Source, read_table, read_users
 from tripcast.sources.scratch import Scratch
@@ -77,7 +77,7 @@ def count_feature_correlation(spark: SparkSession, source: Source, *, at_least:
     if at_least <= 0:
         raise ValueError("at_least must be above 0, because counts that no user has together are not compared.")
     log = read_table(spark, source, "sessions").where(present("user_id"))
-    with Scratch(spark, "counts") as scratch:
+    with preferring(spark, SUMMING_SETTINGS), Scratch(spark, "counts") as scratch:
         counts = scratch.store(action_counts(log))
         layout = Layout.fit(counts.select(*PAIR).distinct(), dict.fromkeys(ACTION_COLUMNS, COUNT))
         amounts = materialize(pack(counts.withColumn("amount", F.log1p("amount")), "id", layout))
