@@ -1,6 +1,7 @@
 """The distributed booster against an exhaustive single-machine version, and the guarantees around it."""
 
 import math
+import pickle
 from unittest import mock
 
 import numpy as np
@@ -259,3 +260,35 @@ def test_contributions_are_computed_for_a_bounded_number_of_cells_at_a_time(rows
     parts = explain(rows, forest)
 
     assert max(map(len, parts)) == 10 and pa.Table.from_batches(parts).to_pylist() == whole
+
+
+def sampled_flags(n_rows, views):
+    """The bins of 20 flags, and a block whose rows set them all, with a model for each view of some positions."""
+    positions = np.arange(20)
+    vectors = pa.array([[(position, 1.0) for position in positions]] * n_rows, pa.map_(pa.int32(), pa.float64()))
+    columns = {"seed": np.arange(n_rows), "label": np.zeros(n_rows, np.int16), "features": vectors}
+    batch = pa.record_batch(columns | {"seen": pa.repeat(True, n_rows)})
+    bins = Bins(positions, np.ones(20), np.zeros(20), positions, positions + 1)
+    seen = [([model], np.tile([*np.isin(positions, view), True], (2, 1))) for model, view in enumerate(views)]
+    binned = histograms.pack_block(batch, bins, [Forest.empty(2, 1)] * len(views))
+    return bins, histograms.select_rows(binned, 0, range(len(views)), 2, (seen, np.uint64(1), 1))
+
+
+def test_derivatives_from_the_cache_are_scattered_with_the_dtype_that_numpy_adds_quickly():
+    bins, scored = sampled_flags(10, [range(20)])
+    splits, slots = np.array([[[0, -1, -1]] * 2]), np.array([[[-1, -1, 0], [-1, -1, 1]]])
+
+    with mock.patch.object(np, "add", wraps=np.add) as add:
+        partials = list(histograms.sum_nodes([pickle.loads(pickle.dumps(scored))], bins, 1, splits, slots))
+
+    assert add.at.called and all(call.args[2].dtype is np.dtype(np.int64) for call in add.at.call_args_list)
+    np.testing.assert_array_equal(histograms.add_partials(partials, (2, 21)), [[-5 + 5j] * 21, [5 + 5j] * 21])
+
+
+def test_a_model_of_some_features_is_given_only_their_entries_to_sum():
+    _, (_, _, samples) = sampled_flags(10, [[3, 7], range(20)])
+
+    narrow, whole = (histograms.Sample(*fields) for fields in samples)
+
+    assert narrow.strips.tolist() == [[3, 7, 20, 21, 21, 21, 21, 21]] * 10
+    assert [len(histograms.Block(*sample.block).rows) for sample in (narrow, whole)] == [30, 210]

@@ -59,6 +59,7 @@ class Draw(NamedTuple):
 class Sample(NamedTuple):
     """A view's rows of a block with their derivatives [model, class, row], computed once for all levels.
 
+    `block` holds only the entries of the bins that one of the view's trees may use.
     `strips` lists the same entries row by row, `n_strips` of equal width for each, so that a node's sums cost only
     as much as it has rows. A row's last strip is filled up with a spare bin, whose sums are discarded.
     """
@@ -123,7 +124,8 @@ def sum_nodes(
         n_packed += len(block.label)
         trees = np.take(sample.models, numbers), classes
         drawn_bins.update(dict.fromkeys(sample.models, sample.bins))
-        derivatives = [sample.derivatives[tree] for tree in zip(numbers, classes, strict=True)]
+        # An unpickled array has a copy of its dtype, with which `np.add.at` is many times slower than with NumPy's own.
+        derivatives = [sample.derivatives[tree].view(np.int64) for tree in zip(numbers, classes, strict=True)]
         if level:
             _add_nodes(packed, sample, slots[trees], _route(block, bins, splits[trees], level), derivatives)
         else:
@@ -151,10 +153,11 @@ def _with_samples(fields: tuple, scores: np.ndarray, draw: Draw) -> Scored:
     block, samples = Block(*fields), []
     drawn = _uniform(block.seed, draw.row_salt) < draw.row_share
     part = _subset(block, drawn)
-    strips = _strips(part)
+    by_row = _bins_by_row(part)
     for models, bins in draw.views:
         derivatives = [_derivatives(scores[model].compress(drawn, axis=1), part.label) for model in models]
-        samples.append((models, bins, tuple(part), np.array(derivatives), *strips))
+        seen, seen_by_row = _only_bins(part, by_row, bins.any(axis=0))
+        samples.append((models, bins, tuple(seen), np.array(derivatives), *_strips(seen, seen_by_row)))
     return fields, scores, samples
 
 
@@ -187,16 +190,31 @@ def _add_nodes(packed: np.ndarray, sample: Sample, slots: np.ndarray, reached: n
             np.add.at(packed.reshape(-1), first_cells + bins, amounts)
 
 
-def _strips(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """The `strips` and `n_strips` of a `Sample` of all the block's rows."""
-    spare, n_entries = len(block.starts) - 1, np.bincount(block.rows, minlength=len(block.label))
+def _bins_by_row(block: Block) -> np.ndarray:
+    """The bin of each of the block's entries, row after row."""
+    spare = len(block.starts) - 1
     bin_of_entry = np.repeat(np.arange(spare, dtype=np.min_scalar_type(spare)), np.diff(block.starts))
+    return _take(bin_of_entry, np.argsort(block.rows, kind="stable"))
+
+
+def _only_bins(block: Block, by_row: np.ndarray, wanted: np.ndarray) -> tuple[Block, np.ndarray]:
+    """The block and its `_bins_by_row` without the entries of the bins that are not wanted."""
+    if wanted.all():
+        return block, by_row
+    sizes = np.diff(block.starts)
+    rows, starts = block.rows[np.repeat(wanted, sizes)], np.append(0, np.cumsum(sizes * wanted))
+    return block._replace(rows=rows, starts=starts), by_row[_take(wanted, by_row)]
+
+
+def _strips(block: Block, by_row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The `strips` and `n_strips` of a `Sample` of all the block's rows, given its `_bins_by_row`."""
+    spare, n_entries = len(block.starts) - 1, np.bincount(block.rows, minlength=len(block.label))
     n_strips = -(-n_entries // _BINS_PER_STRIP)
     stretches = np.column_stack([n_entries, n_strips * _BINS_PER_STRIP - n_entries]).ravel()
     is_entry = np.repeat(np.tile([True, False], len(n_entries)), stretches)
-    strips = np.full(len(is_entry), spare, bin_of_entry.dtype)
-    strips[is_entry] = _take(bin_of_entry, np.argsort(block.rows, kind="stable"))
-    return strips.reshape(-1, _BINS_PER_STRIP), n_strips.astype(bin_of_entry.dtype)
+    strips = np.full(len(is_entry), spare, by_row.dtype)
+    strips[is_entry] = by_row
+    return strips.reshape(-1, _BINS_PER_STRIP), n_strips.astype(by_row.dtype)
 
 
 def _take(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
