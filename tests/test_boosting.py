@@ -292,3 +292,18 @@ def test_a_model_of_some_features_is_given_only_their_entries_to_sum():
 
     assert narrow.strips.tolist() == [[3, 7, 20, 21, 21, 21, 21, 21]] * 10
     assert [len(histograms.Block(*sample.block).rows) for sample in (narrow, whole)] == [30, 210]
+
+
+def test_folds_keep_no_outdated_scores_once_the_roots_are_summed(rows, monkeypatch):
+    states, still_cached, summing = {}, [], boosting._Cohort._sum
+
+    def watched(cohort, trees, nodes, level):
+        states.setdefault(cohort, set()).add(cohort._state)
+        if level:
+            still_cached.extend(state.is_cached for state in states[cohort] - {cohort._state})
+        return summing(cohort, trees, nodes, level)
+
+    monkeypatch.setattr(boosting._Cohort, "_sum", watched)
+    grow(rows, [Fit(2, 0.3, held_out=fold) for fold in range(3)], 3)
+
+    assert still_cached and not any(still_cached)
