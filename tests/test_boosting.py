@@ -307,3 +307,16 @@ def test_folds_keep_no_outdated_scores_once_the_roots_are_summed(rows, monkeypat
     grow(rows, [Fit(2, 0.3, held_out=fold) for fold in range(3)], 3)
 
     assert still_cached and not any(still_cached)
+
+
+def test_blocks_exceed_the_default_arrow_batch_unless_the_session_sets_its_size(spark):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    many = spark.range(24_000).withColumns({"label": F.lit(0), "features": F.create_map(F.lit(0), F.lit(1.0))})
+
+    def blocks_per_task() -> float:
+        with Booster(many, N_CLASSES, N_FEATURES, [Fit(1, 0.3)]) as booster:
+            return booster._blocks.count() / booster._blocks.getNumPartitions()
+
+    assert blocks_per_task() == 1 and spark.conf.get(setting, None) is None
+    with preferring(spark, {setting: "5000"}):
+        assert blocks_per_task() == 3

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.models.binning import Bins, fit_bins
-from tripcast.models.blocks import BLOCK_STORAGE, cached_blocks, serialised_once
+from tripcast.models.blocks import BLOCK_STORAGE, MAX_BLOCK_ROWS, cached_blocks, serialised_once
 from tripcast.models.forest import Forest
 from tripcast.models.histograms import (
     Draw,
@@ -34,6 +34,7 @@ from tripcast.models.histograms import (
 )
 from tripcast.models.splitting import Fit, GrowingTrees, Regularisation
 from tripcast.operators.vectors import FEATURES
+from tripcast.session import preferring
 
 CHECKPOINT_EVERY = 10
 
@@ -52,6 +53,9 @@ _BYTES_PER_SUM = 20
 # Each running fold collects histograms of its own, so this bounds the memory for choosing splits.
 MAX_CONCURRENT_FOLDS = 3
 
+# Every pass has a cost per block and tree, and folds and sampling leave only a part of a block's rows to share it.
+_FULL_BLOCKS = {"spark.sql.execution.arrow.maxRecordsPerBatch": str(MAX_BLOCK_ROWS)}
+
 
 class Booster:
     """Grows several models over rows of (id, label, features) and, if any is held out, `fold`.
@@ -85,9 +89,10 @@ class Booster:
         seen = (_outside(held_out).alias(f"seen_{flag}") for flag, held_out in enumerate(self._by_fold))
         narrow = rows.select(F.xxhash64("id").alias("seed"), F.col("label").cast("short"), FEATURES, *seen)
         pack = partial(pack_block, bins=bins, forests=self.forests)
-        self._blocks = cached_blocks(narrow.repartition(partitions, "seed"), pack)
-        # Binned now, or else each of the concurrent folds would start to.
-        self._blocks.count()
+        with preferring(self._spark, _FULL_BLOCKS):
+            self._blocks = cached_blocks(narrow.repartition(partitions, "seed"), pack)
+            # Binned now, or else each of the concurrent folds would start to.
+            self._blocks.count()
         self._cohorts = []
         for flag, models in enumerate(self._by_fold.values()):
             select = partial(select_rows, flag=flag, models=models, n_classes=n_classes)
