@@ -320,3 +320,16 @@ def test_blocks_exceed_the_default_arrow_batch_unless_the_session_sets_its_size(
     assert blocks_per_task() == 1 and spark.conf.get(setting, None) is None
     with preferring(spark, {setting: "5000"}):
         assert blocks_per_task() == 3
+
+
+def test_passes_read_no_scores_and_checkpoints_hold_no_samples(rows, monkeypatch):
+    monkeypatch.setattr(boosting, "CHECKPOINT_EVERY", 2)
+
+    with Booster(rows, N_CLASSES, N_FEATURES, [Fit(2, 0.3)]) as booster:
+        booster.grow_to(2)
+        [cohort] = booster._cohorts
+        saved = cohort._state.collect()
+
+        assert cohort._state.isCheckpointed() and not any(samples for _, _, samples in saved)
+        assert sum(scores.size for _, scores, _ in saved) == N_ROWS * N_CLASSES
+        assert {tuple(map(len, read)) for read in cohort._sampled.collect()} == {(0, 0, 1)}

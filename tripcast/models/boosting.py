@@ -29,6 +29,7 @@ from tripcast.models.histograms import (
     apply_trees,
     merge_partials,
     pack_block,
+    sample_rows,
     select_rows,
     sum_nodes,
 )
@@ -142,12 +143,14 @@ class _Cohort:
         self._n_classes, self._n_features, self._bins = n_classes, n_features, bins
         self._partitions = blocks.getNumPartitions()
         self._state = blocks.map(partial(select, draw=tuple(self._draw()))).persist(BLOCK_STORAGE)
-        self._previous, self._broadcasts = None, []
+        self._sampled, self._previous, self._broadcasts = self._state, None, []
         self._sum_nodes, self._apply_trees = serialised_once(sum_nodes), serialised_once(apply_trees)
+        self._sample_rows = serialised_once(sample_rows)
 
     def release(self) -> None:
         """Free the cached blocks and the broadcast trees."""
         self._release_previous()
+        self._sampled.unpersist()
         self._state.unpersist()
         self._release_broadcasts(keep=0)
 
@@ -205,7 +208,7 @@ class _Cohort:
         shape = len(nodes), len(self._bins.feature) + 1
         count, most_bytes = self._partitions, math.prod(shape) * _BYTES_PER_SUM
         request = {"bins": tuple(self._bins), "level": level, "splits": trees.split, "slots": trees.slots_for(nodes)}
-        partials = self._state.mapPartitions(partial(self._sum_nodes, **request))
+        partials = self._sampled.mapPartitions(partial(self._sum_nodes, **request))
         while count > 1 and count * most_bytes > MAX_COLLECTED_BYTES:
             count = math.ceil(count / MERGE_FAN_IN)
             partials = partials.repartition(count).mapPartitions(partial(merge_partials, shape=shape))
@@ -213,14 +216,18 @@ class _Cohort:
 
     def _advance(self, trees: GrowingTrees) -> None:
         """Add the trees to the scores. The next pass computes that, so the old scores are kept until after it."""
+        if self._sampled is not self._state:
+            self._sampled.unpersist()
         # Lost blocks are computed again from the last checkpoint, which needs only the trees since then.
         self._release_broadcasts(keep=CHECKPOINT_EVERY)
         # In the closure, these trees would be sent again with every pass until the next checkpoint.
         shared = self._state.context.broadcast((tuple(self._bins), trees.split, trees.value, tuple(self._draw())))
         self._broadcasts.append(shared)
-        apply = self._apply_trees
-        advanced = self._state.map(lambda scored: apply(scored, *shared.value))
+        apply, sample = self._apply_trees, self._sample_rows
+        advanced = self._state.map(lambda scored: apply(scored, *shared.value[:-1]))
         self._previous, self._state = self._state, advanced.persist(BLOCK_STORAGE)
+        # Cached apart, so that a pass reads only the samples and a checkpoint writes only the rest.
+        self._sampled = self._state.map(lambda scored: sample(scored, shared.value[-1])).persist(BLOCK_STORAGE)
         if self.forests[0].rounds % CHECKPOINT_EVERY == 0:
             self._state.checkpoint()
 

@@ -94,17 +94,23 @@ def select_rows(binned: Binned, flag: int, models: Sequence[int], n_classes: int
     for own, model in zip(scores, models, strict=True):
         if known[model] is not None:
             own[:] = known[model][:, flags[flag]]
-    return _with_samples(tuple(block), scores, Draw(*draw))
+    return tuple(block), scores, _samples(block, scores, Draw(*draw))
 
 
-def apply_trees(scored: Scored, bins: tuple, splits: np.ndarray, values: np.ndarray, draw: tuple) -> Scored:
-    """The block with one more boosting round's trees added to its scores, and sampled for the next."""
+def apply_trees(scored: Scored, bins: tuple, splits: np.ndarray, values: np.ndarray) -> Scored:
+    """The block with one more boosting round's trees added to its scores, and no samples yet."""
     block, scores, _ = scored
     n_nodes = splits.shape[-1]
     reached = _route(Block(*block), Bins(*bins), splits.reshape(-1, n_nodes), n_nodes.bit_length() - 1)
     advanced = pick(values.reshape(-1, n_nodes), reached).reshape(scores.shape)
     advanced += scores
-    return _with_samples(block, advanced, Draw(*draw))
+    return block, advanced, []
+
+
+def sample_rows(scored: Scored, draw: tuple) -> Scored:
+    """The block's samples for a boosting round, without its fields and scores, which `sum_nodes` does not read."""
+    block, scores, _ = scored
+    return (), np.empty(0), _samples(Block(*block), scores, Draw(*draw))
 
 
 def sum_nodes(
@@ -149,16 +155,15 @@ def add_partials(partials: Iterable[Partial], shape: tuple[int, int]) -> np.ndar
     return sums
 
 
-def _with_samples(fields: tuple, scores: np.ndarray, draw: Draw) -> Scored:
-    block, samples = Block(*fields), []
+def _samples(block: Block, scores: np.ndarray, draw: Draw) -> list[tuple]:
     drawn = _uniform(block.seed, draw.row_salt) < draw.row_share
     part = _subset(block, drawn)
-    by_row = _bins_by_row(part)
+    by_row, samples = _bins_by_row(part), []
     for models, bins in draw.views:
         derivatives = [_derivatives(scores[model].compress(drawn, axis=1), part.label) for model in models]
         seen, seen_by_row = _only_bins(part, by_row, bins.any(axis=0))
         samples.append((models, bins, tuple(seen), np.array(derivatives), *_strips(seen, seen_by_row)))
-    return fields, scores, samples
+    return samples
 
 
 def _add_roots(
